@@ -1,0 +1,22 @@
+"""The eight source tables, stored and published as one."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from lotwatch.sinks.versions import VersionedOutput
+
+
+class StoredSnapshot(VersionedOutput):
+    """An output whose current version is a folder that any job takes as its ``source``."""
+
+    @property
+    def source(self) -> str:
+        """The folder of the published tables."""
+        return self.folders("tables")[0]
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """Yield a fresh folder, which takes the old one's place only if the block succeeds."""
+        folder = self.fresh_folder()
+        yield f"{self.path}/{folder}"
+        self.publish({"tables": [folder]})
