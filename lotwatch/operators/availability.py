@@ -93,7 +93,11 @@ def is_sold_out(booked: str, threshold: int) -> Column:
 
 
 def judge_lot_days(
-    envelope: DataFrame, listings: DataFrame, attrs: DataFrame, settings: Settings, how: str = "inner"
+    envelope: DataFrame,
+    listings: DataFrame,
+    attrs: DataFrame,
+    settings: Settings,
+    how: str = "inner",
 ) -> DataFrame:
     """Add ``sold_out``, true if any counting rule of the lot says so, and the lot's details.
 

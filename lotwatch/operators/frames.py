@@ -24,7 +24,9 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def skew_join(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def skew_join(
+    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join on keys, the first an integer id, of which one value may hold much of ``left``.
 
     Adaptive execution splits an oversized join partition only if the join sits directly on two

@@ -70,7 +70,9 @@ def _match_queues(balances: DataFrame, queue_blocks: int) -> DataFrame:
         F.last(F.when(side, F.col("piece")), ignorenulls=True).over(so_far)
         for side in (F.col("sends"), ~F.col("sends"))
     )
-    facing = pieces.select("avail_date", "place", sender.alias("sender"), receiver.alias("receiver"))
+    facing = pieces.select(
+        "avail_date", "place", sender.alias("sender"), receiver.alias("receiver")
+    )
     return facing.dropna().select(
         "avail_date",
         F.col("sender.lot_id").alias("from_lot_id"),

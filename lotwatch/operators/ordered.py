@@ -81,7 +81,7 @@ def _fuse_equal_neighbours(
     )
     begins = F.col("_before").isNull() | ~F.col("_before")[value].eqNullSafe(F.col(value))
     numbered = linked.withColumn("_stretch", F.count_if(begins).over(window.rowsBetween(_FIRST, 0)))
-    whole = Window.partitionBy(*keys, "_block", "_stretch").orderBy(*order).rowsBetween(_FIRST, _LAST)
+    whole = window.partitionBy(*keys, "_block", "_stretch").rowsBetween(_FIRST, _LAST)
     totals = {"n_rows": F.sum("n_rows").over(whole), "valid_to": F.last("valid_to").over(whole)}
     return numbered.withColumns(totals).where(begins).drop("_stretch")
 

@@ -8,44 +8,24 @@ from lotwatch.plans.alerts.price_updates import price_update_detail
 from lotwatch.plans.alerts.soldout import soldout_detail
 from lotwatch.session import new_folder
 from lotwatch.settings import DEFAULTS, Settings
-from lotwatch.sinks.attachment import CsvAttachment, Field
+from lotwatch.sinks.attachment import PRICE_FIELDS, SOLDOUT_FIELDS, CsvAttachment, Field
 from lotwatch.sources.tables import Source
 
-# The headings are those that recipients' spreadsheets already refer to.
-PRICE_FIELDS = [
-    Field("iata", "Iata", "string"),
-    Field("airport", "Airport", "string"),
-    Field("lot_id", "ListingID", "bigint"),
-    Field("listing", "Listing", "string"),
-    Field("start_ts", "From", "timestamp_ntz"),
-    Field("end_ts", "To", "timestamp_ntz"),
-    Field("base_price", "Base Price", "decimal(12,2)"),
-    Field("new_price", "Price", "decimal(12,2)"),
-    Field("updated_at", "Updated At", "timestamp_ntz"),
-]
-SOLDOUT_FIELDS = [
-    Field("iata", "IATA", "string"),
-    Field("airport", "Airport", "string"),
-    Field("location_id", "ParentId", "bigint"),
-    Field("lot_id", "ChildId", "bigint"),
-    Field("listing", "Listing", "string"),
-    Field("capacity", "Capacity", "int"),
-    Field("booked", "Booked", "int"),
-    Field("available", "Available", "int"),
-    Field("soldout_date", "soldOutDate", "date"),
-    Field("utilization", "Utilization", "decimal(18,4)"),
-]
 _WINDOW_FIELDS = [Field(name, name, "timestamp_ntz") for name in ("from_ts", "to_ts")]
 
 
-def price_update_csv_export(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def price_update_csv_export(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Write the price attachment in place of any earlier one, and return what its files hold."""
     attachment = price_attachment(spark, output or new_folder(spark, "price_attachment"))
     attachment.write(with_run_window(price_update_detail(spark, source, settings), settings))
     return attachment.read()
 
 
-def soldout_csv_export(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def soldout_csv_export(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Write the sold-out attachment in place of any earlier one, and return what its files hold."""
     attachment = soldout_attachment(spark, output or new_folder(spark, "soldout_attachment"))
     attachment.write(with_run_window(soldout_detail(spark, source, settings), settings))

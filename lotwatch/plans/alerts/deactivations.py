@@ -12,17 +12,23 @@ from lotwatch.sources.tables import Source, Tables
 ORDER = ["location_id", "lot_id"]
 
 
-def deactivated_lots(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def deactivated_lots(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Lots that were just deactivated, by themselves or with their whole location."""
     return deactivations(Tables(spark, source).listings, settings).orderBy(*ORDER)
 
 
-def deactivated_children(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def deactivated_children(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Lots that were just deactivated while their location stays open."""
     return _closed_alone(Tables(spark, source).listings, settings).orderBy(*ORDER)
 
 
-def deactivated_parents(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def deactivated_parents(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Lots that went off sale because their location was just deactivated."""
     return _closed_with_location(Tables(spark, source).listings, settings).orderBy(*ORDER)
 

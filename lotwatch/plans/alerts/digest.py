@@ -42,7 +42,9 @@ _SCHEMA = (
 ENTRY_ORDER = ["iata", "location_id", "item_id"]
 
 
-def alert_digest(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def alert_digest(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Store and return the message's sections, each with its rows or a nothing-to-report line."""
     tables = Tables(spark, source)
     digest = digest_table(spark, output or new_folder(spark, "digest"))
@@ -71,7 +73,9 @@ def digest_rows(full_days: DataFrame, tables: Tables, settings: Settings) -> Dat
     sizes = Observation()
     counts = [F.count_if(F.col("section") == s.number).alias(s.report) for s in SECTIONS]
     entries = materialize(numbered.observe(sizes, *counts))
-    return stack(_fill(section, entries, sizes.get[section.report], settings) for section in SECTIONS)
+    return stack(
+        _fill(section, entries, sizes.get[section.report], settings) for section in SECTIONS
+    )
 
 
 def _fill(section: Section, entries: DataFrame, n_rows: int, settings: Settings) -> DataFrame:

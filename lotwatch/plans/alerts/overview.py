@@ -13,7 +13,9 @@ from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
 
-def lot_alert_overview(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def lot_alert_overview(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which alerts each lot raises, to spot sold-out lots that were also repriced or closed."""
     tables = Tables(spark, source)
     lot = ["lot_id", "location_id"]

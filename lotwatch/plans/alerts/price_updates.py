@@ -27,17 +27,23 @@ DETAIL_COLUMNS = [
 DETAIL_ORDER = ["iata", "lot_id", "updated_at", "start_ts", "new_price"]
 
 
-def price_update_detail(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def price_update_detail(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every recent price change with its lot, period and base price, once per nearby airport."""
     return price_update_rows(Tables(spark, source), settings).orderBy(*DETAIL_ORDER)
 
 
-def price_update_detail_shifted(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def price_update_detail_shifted(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The price detail report with its cutoff in GMT, so that the look-back is as long as set."""
     return price_update_detail(spark, source, replace(settings, shift_price_cutoff=True))
 
 
-def price_update_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def price_update_summary(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each lot of the price detail report once, under the first of its airports."""
     return price_summary_rows(Tables(spark, source), settings).orderBy("iata", "lot_id")
 

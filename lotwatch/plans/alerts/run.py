@@ -24,6 +24,11 @@ from lotwatch.sources.schemas import SNAPSHOT_TABLES
 from lotwatch.sources.tables import Source, Tables
 
 
+def run_log(spark: SparkSession, output: str) -> RunLog:
+    """The log of the complete runs in an output folder."""
+    return RunLog(spark, f"{output}/state")
+
+
 class AlertRun:
     """The run at ``settings.now``, in an output folder that all runs share.
 
@@ -41,7 +46,7 @@ class AlertRun:
         spark = tables.spark
         folder = f"{output}/runs/{settings.now:%Y-%m-%dT%H%M%S}"
         self._tables = tables
-        self._log_path = f"{output}/state"
+        self._output = output
         self.price_attachment = price_attachment(spark, f"{folder}/price_update_detail")
         self.soldout_attachment = soldout_attachment(spark, f"{folder}/soldout_detail")
         self.digest = digest_table(spark, f"{folder}/digest")
@@ -68,7 +73,9 @@ class AlertRun:
         tables.verify(SNAPSHOT_TABLES)
 
         rows = price_updates.price_update_rows(tables, settings)
-        self.price_attachment.write(with_run_window(rows, settings).sort(price_updates.DETAIL_ORDER))
+        self.price_attachment.write(
+            with_run_window(rows, settings).sort(price_updates.DETAIL_ORDER)
+        )
         yield "price_update_detail"
 
         # Both sold-out reports are made from this, so the largest table is read once.
@@ -106,7 +113,7 @@ class AlertRun:
         return counts.withColumn("stored_last_run", moment(self.stored_last_run()))
 
     def _log(self) -> RunLog:
-        return RunLog(self._tables.spark, self._log_path)
+        return run_log(self._tables.spark, self._output)
 
     def _window_start(self, settings: Settings, inherited: datetime | None) -> datetime:
         if self.digest.version and self._log().holds(settings.now):
@@ -117,7 +124,9 @@ class AlertRun:
         return stored or inherited or settings.now
 
 
-def alert_run(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def alert_run(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Do the scheduled run at ``settings.now`` and account for the rows of its five reports.
 
     The first run in an output folder carries on from the source's ``run_state``, if it has one.

@@ -30,14 +30,18 @@ def soldout_detail(spark: SparkSession, source: Source, settings: Settings = DEF
     return rows.orderBy(*DETAIL_ORDER)
 
 
-def soldout_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def soldout_summary(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each location with a sold-out lot within the horizon, with all such dates in one text."""
     tables = Tables(spark, source)
     rows = soldout_summary_rows(full_lot_days(tables, settings), tables, settings)
     return rows.orderBy("iata", "location_id")
 
 
-def soldout_dates_by_location(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def soldout_dates_by_location(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The sold-out dates within the horizon of every location, near an airport or not."""
     tables = Tables(spark, source)
     locations = _pool_by_location(full_lot_days(tables, settings), tables, settings)
@@ -51,7 +55,9 @@ def full_lot_days(tables: Tables, settings: Settings) -> DataFrame:
     """
     envelope = daily_envelope(tables.rolling_availability, tables.schedules)
     return envelope.where(F.col("avail_date") >= settings.today).where(
-        is_sold_out("max_booked", settings.threshold) | is_sold_out("min_booked", settings.threshold)
+        is_sold_out("max_booked", settings.threshold) | is_sold_out(
+            "min_booked", settings.threshold
+        )
     )
 
 

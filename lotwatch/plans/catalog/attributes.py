@@ -13,7 +13,9 @@ AMENITY_KEYS = {"covered": 11, "valet": 12, "charger": 39}
 SHUTTLE_MINUTES_KEY = 17
 
 
-def listing_attr_pivot(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def listing_attr_pivot(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One typed row per listing with attributes, and how many of its keys contradict themselves."""
     return typed_attributes(Tables(spark, source).listing_attrs, settings)
 

@@ -8,7 +8,9 @@ from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
 
-def schedule_windows_gmt(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def schedule_windows_gmt(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each schedule's period in GMT, with its true length across clock changes."""
     start, end = (to_gmt(F.col(name), settings.zone) for name in ("start_ts", "end_ts"))
     return Tables(spark, source).schedules.select(
@@ -20,7 +22,9 @@ def schedule_windows_gmt(spark: SparkSession, source: Source, settings: Settings
     )
 
 
-def tz_local_to_utc(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def tz_local_to_utc(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each schedule's start in GMT, flagged if a clock change skipped or repeated that time."""
     local = F.col("start_ts")
     gmt = to_gmt(local, settings.zone)
@@ -32,7 +36,9 @@ def tz_local_to_utc(spark: SparkSession, source: Source, settings: Settings = DE
     )
 
 
-def tz_utc_to_local(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def tz_utc_to_local(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Every price edit at the local time at which its operator made it."""
     local = to_local(F.col("last_modified"), settings.zone)
     return Tables(spark, source).schedule_prices.select(

@@ -25,14 +25,18 @@ def availability_envelope(spark: SparkSession, source: Source) -> DataFrame:
     return daily_envelope(tables.rolling_availability, tables.schedules)
 
 
-def lot_day_utilization(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def lot_day_utilization(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Store and return the utilization of every lot and date under the lot's counting rules."""
     rows = _ruled_lot_days(Tables(spark, source), settings)
     table = StoredTable(spark, output or new_folder(spark, "utilization"))
     return table.overwrite(rows.select(*LOT_DAY, "optimistic", *COUNTS, "utilization"))
 
 
-def attr_conditional_pick(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def attr_conditional_pick(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The counts that each lot's rule picks for a date, and how many peak bookings that hides."""
     hidden = F.col("max_booked").cast("bigint") - F.col("booked")
     return _ruled_lot_days(Tables(spark, source), settings).select(
@@ -74,7 +78,9 @@ def overbooked_lots(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def capacity_changes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def capacity_changes(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The dates on which a lot's capacity changes, flagged where the cut alone makes it full."""
     tables = Tables(spark, source)
     by_date = Window.partitionBy("lot_id").orderBy("avail_date")

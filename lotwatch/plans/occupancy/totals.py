@@ -12,7 +12,9 @@ from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
 
-def airport_daily_occupancy(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def airport_daily_occupancy(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How full each airport's parking is on each date, and how many of its lots are full."""
     return (
         _airport_lot_days(Tables(spark, source))

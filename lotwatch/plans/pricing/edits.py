@@ -16,7 +16,9 @@ from lotwatch.sinks.table import StoredTable
 from lotwatch.sources.tables import Source, Tables
 
 
-def price_change_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def price_change_history(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Store and return each schedule's prices as periods, without edits that changed nothing."""
     edits = settled_edits(Tables(spark, source).schedule_prices)
     old, new = F.col("previous"), F.col("listing_price")
@@ -31,7 +33,9 @@ def price_change_history(spark: SparkSession, source: Source, output: str | None
     return StoredTable(spark, output or new_folder(spark, "price_history")).overwrite(history)
 
 
-def price_outliers(spark: SparkSession, source: Source, factor: int = 3, min_prices: int = 5) -> DataFrame:
+def price_outliers(
+    spark: SparkSession, source: Source, factor: int = 3, min_prices: int = 5
+) -> DataFrame:
     """Edits that look mistyped: not positive, or off the lot's median by more than ``factor``.
 
     A lot has a median once it has ``min_prices`` positive edits.
@@ -61,7 +65,9 @@ def occupancy_at_price_change(spark: SparkSession, source: Source) -> DataFrame:
         "schedule_id", "changed_at", "update_id", "avail_date", utilization().alias("utilization")
     )
     edits = _distinct_edits(tables)
-    matched = asof_join(edits, readings, ["schedule_id"], "last_modified", ["changed_at", "update_id"])
+    matched = asof_join(
+        edits, readings, ["schedule_id"], "last_modified", ["changed_at", "update_id"]
+    )
     return matched.select(*edits.columns, "update_id", "changed_at", "avail_date", "utilization")
 
 

@@ -65,7 +65,9 @@ def booked_value_by_location(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def price_sensitivity_fit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_points: int = 5) -> DataFrame:
+def price_sensitivity_fit(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, min_points: int = 5
+) -> DataFrame:
     """Per airport, the least-squares line of log fill on log price ratio: demand's elasticity."""
     tables = Tables(spark, source)
     points = price_responses(

@@ -10,7 +10,9 @@ from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
 
-def effective_daily_price(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def effective_daily_price(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The price calendar of the horizon: the scheduled price in force, or else the base price."""
     tables = Tables(spark, source)
     calendar = price_calendar(

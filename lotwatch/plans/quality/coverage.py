@@ -1,11 +1,14 @@
-"""Missing and repeated set-up rows, through which lots vanish from reports or come twice."""
+"""Missing and repeated rows, through which lots vanish from reports or come twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwatch.functions.occupancy import is_time_slice
 from lotwatch.functions.text import is_active
+from lotwatch.operators.availability import LOT_DAY
 from lotwatch.operators.frames import skew_join, stack
-from lotwatch.operators.listings import airport_links, lots_with_locations
+from lotwatch.operators.listings import airport_links, as_lots, lots_with_locations, with_lot
+from lotwatch.operators.prices import covered_dates
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
@@ -46,7 +49,9 @@ def dangling_references(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def alert_blind_spots(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_blind_spots(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Active lots that the reports would silently drop or list more than once."""
     tables = Tables(spark, source)
     is_rule = F.col("service_key_id") == settings.counting_rule_key
@@ -77,6 +82,36 @@ def alert_blind_spots(spark: SparkSession, source: Source, settings: Settings =
         .select("lot_id", "location_id", *counts)
         .fillna(0, counts)
         .withColumn("dropped", F.least(*counts) == 0)
-        .withColumn("multiplied", (F.greatest("n_base_prices", "n_rule_attrs") > 1) | repeated_links)
+        .withColumn(
+            "multiplied", (F.greatest("n_base_prices", "n_rule_attrs") > 1) | repeated_links
+        )
         .where(F.col("dropped") | F.col("multiplied"))
     )
+
+
+def availability_gaps(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Dates within the horizon on which an active lot is on sale but sends no usable counts."""
+    tables = Tables(spark, source)
+    first, last = settings.today, settings.horizon_end
+    usable = is_time_slice() & F.col("capacity").isNotNull() & F.col("booked").isNotNull()
+    sent = (
+        tables.rolling_availability.where(F.col("avail_date").between(first, last))
+        .groupBy("schedule_id", "avail_date")
+        .agg(F.count("*").alias("n_sent"), F.count_if(usable).alias("n_usable"))
+    )
+    on_sale = covered_dates(tables.schedules, first, last).withColumn("on_sale", F.lit(True))
+    active = as_lots(tables.listings).where(is_active("lot_status"))
+    return (
+        stack([on_sale, with_lot(sent, tables.schedules)])
+        .groupBy(*LOT_DAY)
+        .agg(
+            F.count("on_sale").alias("n_schedules"),
+            F.zeroifnull(F.sum("n_sent")).alias("n_unusable_rows"),
+            F.zeroifnull(F.sum("n_usable")).alias("n_usable"),
+        )
+        .where((F.col("n_schedules") > 0) & (F.col("n_usable") == 0))
+        .join(active.select("lot_id"), "lot_id")
+        .drop("n_usable")
+    )

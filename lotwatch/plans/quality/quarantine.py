@@ -14,7 +14,9 @@ CLEAN, QUARANTINE = "clean", "quarantine"
 _TIME_OF_DAY = r"\A([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
-def availability_quarantine(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def availability_quarantine(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Set aside and return the availability rows that would distort alerts, each with a reason.
 
     One pass writes both parts of the output, ``clean`` and ``quarantine``, which appear together

@@ -20,7 +20,9 @@ from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
 
-def soldout_without_price_rise(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def soldout_without_price_rise(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Coming sold-out dates on which none of the lot's schedules charges above the base price."""
     tables = Tables(spark, source)
     priced = tables.schedules.join(current_prices(tables.schedule_prices), "schedule_id", "left")
@@ -34,7 +36,9 @@ def soldout_without_price_rise(spark: SparkSession, source: Source, settings: Se
     )
 
 
-def soldout_alternatives(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, top: int = 3) -> DataFrame:
+def soldout_alternatives(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, top: int = 3
+) -> DataFrame:
     """For each lot sold out within the horizon, the roomiest other lots at each of its airports."""
     tables = Tables(spark, source)
     soon = F.col("avail_date").between(settings.today, settings.horizon_end)
@@ -62,10 +66,14 @@ def soldout_alternatives(spark: SparkSession, source: Source, settings: Settings
     )
 
 
-def stranded_bookings(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def stranded_bookings(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Deactivated lots that still hold bookings for coming dates."""
     tables = Tables(spark, source)
-    cause = F.when(is_inactive("location_status"), "location").when(is_inactive("lot_status"), "lot")
+    cause = F.when(is_inactive("location_status"), "location").when(
+        is_inactive("lot_status"), "lot"
+    )
     closed = (
         lots_with_locations(tables.listings, "left")
         .select("lot_id", "location_id", cause.alias("cause"))
@@ -85,7 +93,9 @@ def stranded_bookings(spark: SparkSession, source: Source, settings: Settings =
     return closed.join(bookings, "lot_id")
 
 
-def overflow_relocation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def overflow_relocation(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Move cars from over-full and deactivated lots to free spaces at lots of the same airport.
 
     No lot takes more than it has room for, and no car is left while one of its airports has room.
@@ -93,7 +103,9 @@ def overflow_relocation(spark: SparkSession, source: Source, settings: Settings
     tables = Tables(spark, source)
     closed = is_inactive("lot_status") | is_inactive("location_status")
     open_for_more = is_active("lot_status") & is_active("location_status")
-    balance = F.when(closed, -F.col("booked")).when(open_for_more | (free_spaces() < 0), free_spaces())
+    balance = F.when(closed, -F.col("booked")).when(
+        open_for_more | (free_spaces() < 0), free_spaces()
+    )
     balances = (
         lot_days(tables.rolling_availability, tables.schedules)
         .where(F.col("avail_date") >= settings.today)

@@ -18,7 +18,9 @@ from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
 
-def soldout_streaks(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def soldout_streaks(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each lot's sold-out dates, past and coming, merged into stretches of consecutive days."""
     tables = Tables(spark, source)
     envelope = daily_envelope(tables.rolling_availability, tables.schedules)
@@ -37,7 +39,9 @@ def soldout_streaks(spark: SparkSession, source: Source, settings: Settings = DE
     )
 
 
-def top_soldout_lots_by_airport(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, top: int = 10) -> DataFrame:
+def top_soldout_lots_by_airport(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, top: int = 10
+) -> DataFrame:
     """Per airport, the lots that sell out on the most days."""
     tables = Tables(spark, source)
     envelope = daily_envelope(tables.rolling_availability, tables.schedules)
@@ -55,12 +59,16 @@ def top_soldout_lots_by_airport(spark: SparkSession, source: Source, settings: S
     )
 
 
-def soldout_alert_changes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def soldout_alert_changes(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which sold-out alerts the readings since the snapshot raise, clear or leave unchanged."""
     tables = Tables(spark, source)
     coming = F.col("avail_date") >= settings.today
     readings = readings_after_snapshot(tables.availability_updates, settings).where(coming)
-    touched = refreshed_lot_days(tables.rolling_availability.where(coming), readings, tables.schedules)
+    touched = refreshed_lot_days(
+        tables.rolling_availability.where(coming), readings, tables.schedules
+    )
     versions = stack(
         [
             full_lot_days(tables, settings).withColumn("refreshed", F.lit(False)),

@@ -51,7 +51,9 @@ def soldout_threshold_sweep(
     )
 
 
-def price_updates_by_local_hour(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def price_updates_by_local_hour(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """At which local weekdays and hours prices change at each airport, to place the runs well."""
     tables = Tables(spark, source)
     local = to_local(F.col("last_modified"), settings.zone)

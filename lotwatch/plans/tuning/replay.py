@@ -19,7 +19,9 @@ from lotwatch.sinks.table import StoredTable
 from lotwatch.sources.tables import Source, Tables
 
 
-def price_alert_backfill(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def price_alert_backfill(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Store and return, for every recorded run at once, the lots with price changes in its window.
 
     The history is partitioned by run date. Runs that it holds already are replaced; others stay.
@@ -71,7 +73,9 @@ def price_alert_repeats(
     as_is = hours_before(F.col("last_run"), F.col("lookback_hours"))
     shifted = F.col("cutoff_rule") == "shifted"
     cutoff = F.when(shifted, to_gmt(as_is, settings.zone)).otherwise(as_is).alias("after")
-    windows = materialize(under_each_setting(_runs(tables, settings)).select(*setting, cutoff, "until"))
+    windows = materialize(
+        under_each_setting(_runs(tables, settings)).select(*setting, cutoff, "until")
+    )
     bounds = windows.select(F.explode(F.array("after", "until")).alias("bound"))
     stretches = (
         _with_next(dated_edits(tables.schedule_prices), "last_modified", bounds)
@@ -90,7 +94,9 @@ def price_alert_repeats(
     )
 
 
-def deactivation_alert_delay(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def deactivation_alert_delay(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How long each deactivation waited for a run, and whether it was undone before one came."""
     tables = Tables(spark, source)
     closed = is_inactive("status").eqNullSafe(True).alias("closed")

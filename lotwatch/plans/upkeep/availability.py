@@ -27,7 +27,9 @@ from lotwatch.sources.tables import Source, Tables
 _SLOTS = SCHEMAS["rolling_availability"]
 
 
-def availability_upsert(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def availability_upsert(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Apply the readings since the snapshot to a stored copy of it, and return that copy.
 
     The first call makes the copy. ``changed_at`` is null for rows that no reading has replaced.
@@ -48,7 +50,9 @@ def availability_upsert(spark: SparkSession, source: Source, settings: Settings
     return table.read().drop("update_id")
 
 
-def envelope_incremental_refresh(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def envelope_incremental_refresh(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Refresh the stored extremes of just the lot-days that readings touch, and return them all.
 
     The first call stores the envelope of the snapshot.
@@ -94,7 +98,9 @@ class AvailabilityWindow:
         self.live.drop_folders({folder for folders in taken.values() for folder in folders})
 
 
-def availability_archive(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None) -> DataFrame:
+def availability_archive(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
     """Roll the availability window forward, day by day since the last run, and count both stores.
 
     The first call makes the live copy.

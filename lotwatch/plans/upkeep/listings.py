@@ -13,7 +13,9 @@ _CONTENT = ["parent_listing_id", "listing_name", "status", "service_id"]
 _VERSION = ["last_modified", "update_id"]
 
 
-def listing_upsert(spark: SparkSession, source: Source, output: str | None = None, buckets: int = 16) -> DataFrame:
+def listing_upsert(
+    spark: SparkSession, source: Source, output: str | None = None, buckets: int = 16
+) -> DataFrame:
     """Merge captured changes into a stored copy of the listings, and return that copy.
 
     The first call makes the copy. ``merge_action`` tells how each row relates to that original.
@@ -50,7 +52,9 @@ def merge_listings(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def listing_status_history(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def listing_status_history(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Store and return the periods in which each listing had each status."""
     last_word = F.max_by(F.lower("status"), "update_id").alias("status")
     updates = Tables(spark, source).listing_updates

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.operators.frames import stack
 from lotwatch.session import concurrently, new_folder
-from lotwatch.sinks.snapshot import StoredSnapshot
+from lotwatch.sinks.versions import StoredFolder
 from lotwatch.sources.schemas import SCHEMAS, SNAPSHOT_TABLES
 from lotwatch.sources.tables import Source, Tables
 
@@ -22,15 +22,17 @@ REQUIRED_COLUMNS = {
 }
 
 
-def source_snapshot_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def source_snapshot_load(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Check and store the eight source tables, and account for every row of each.
 
-    The load replaces an earlier one as a whole. ``StoredSnapshot(spark, output).source`` is the
+    The load replaces an earlier one as a whole. ``StoredFolder(spark, output).current`` is the
     folder to run reports on, and ``rejected_rows`` reads what was set aside.
     """
     tables = Tables(spark, source)
     tables.verify(SNAPSHOT_TABLES)
-    snapshot = StoredSnapshot(spark, output or new_folder(spark, "snapshot"))
+    snapshot = StoredFolder(spark, output or new_folder(spark, "snapshot"))
     with snapshot.replacing() as folder:
         accounts = concurrently(spark, lambda name: _load(tables, name, folder), SNAPSHOT_TABLES)
     return stack(accounts)

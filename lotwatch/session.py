@@ -27,6 +27,8 @@ TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Status words are ASCII, and loading the ICU case tables costs every JVM seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
+    # A run or a micro-batch compiles more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.sinks.versions import VersionedOutput
+from lotwatch.sinks.versions import StoredFolder
 
 # Quoted line breaks keep a reader from splitting a file, so no file may grow without bound.
 ROWS_PER_FILE = 1_000_000
@@ -33,25 +33,47 @@ class Field(NamedTuple):
     type: str
 
 
-class CsvAttachment(VersionedOutput):
-    """A folder of CSV files. Null is an empty field, and empty text is a pair of quotes."""
+# The headings are those that recipients' spreadsheets already refer to.
+PRICE_FIELDS = [
+    Field("iata", "Iata", "string"),
+    Field("airport", "Airport", "string"),
+    Field("lot_id", "ListingID", "bigint"),
+    Field("listing", "Listing", "string"),
+    Field("start_ts", "From", "timestamp_ntz"),
+    Field("end_ts", "To", "timestamp_ntz"),
+    Field("base_price", "Base Price", "decimal(12,2)"),
+    Field("new_price", "Price", "decimal(12,2)"),
+    Field("updated_at", "Updated At", "timestamp_ntz"),
+]
+SOLDOUT_FIELDS = [
+    Field("iata", "IATA", "string"),
+    Field("airport", "Airport", "string"),
+    Field("location_id", "ParentId", "bigint"),
+    Field("lot_id", "ChildId", "bigint"),
+    Field("listing", "Listing", "string"),
+    Field("capacity", "Capacity", "int"),
+    Field("booked", "Booked", "int"),
+    Field("available", "Available", "int"),
+    Field("soldout_date", "soldOutDate", "date"),
+    Field("utilization", "Utilization", "decimal(18,4)"),
+]
+
+
+class CsvAttachment(StoredFolder):
+    """A folder of CSV files that, taken by name, hold the rows in the order they were given.
+
+    Null is an empty field, and empty text is a pair of quotes.
+    """
 
     def __init__(self, spark: SparkSession, path: str, fields: Sequence[Field]) -> None:
         super().__init__(spark, path)
         self._fields = fields
 
-    @property
-    def folder(self) -> str:
-        """Where the published files are. Taken by name, they hold the rows in written order."""
-        return self.folders("csv")[0]
-
     def write(self, rows: DataFrame) -> None:
         """Publish ``rows`` in place of any earlier export. Headings are written even for none."""
-        folder = self.fresh_folder()
         headed = rows.select([F.col(f.name).cast(f.type).alias(f.heading) for f in self._fields])
-        writer = headed.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-        writer.csv(f"{self.path}/{folder}")
-        self.publish({"csv": [folder]})
+        with self.replacing() as folder:
+            headed.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
     def read(self) -> DataFrame:
         """The published rows under their column names. Wrong headings or values are an error."""
@@ -64,4 +86,4 @@ class CsvAttachment(VersionedOutput):
             # An empty field is null under any marker; the default one would swallow "" as well.
             nullValue=uuid.uuid4().hex,
         )
-        return reader.csv(self.folder).toDF(*(field.name for field in self._fields))
+        return reader.csv(self.current).toDF(*(field.name for field in self._fields))

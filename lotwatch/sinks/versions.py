@@ -7,7 +7,8 @@ manifest, written last, names the folders that count. Nothing is deleted.
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -70,3 +71,19 @@ class VersionedOutput:
 
     def _manifest(self, version: int) -> str:
         return f"{self.path}/_versions/{version:012d}.json"
+
+
+class StoredFolder(VersionedOutput):
+    """An output that is a single folder, replaced as a whole: an export, a snapshot or a model."""
+
+    @property
+    def current(self) -> str:
+        """The published folder."""
+        return self.folders("all")[0]
+
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """Yield a fresh folder, which takes the old one's place only if the block succeeds."""
+        folder = self.fresh_folder()
+        yield f"{self.path}/{folder}"
+        self.publish({"all": [folder]})

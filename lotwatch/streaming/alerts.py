@@ -29,7 +29,13 @@ _DEACTIVATION_ALERTS = (
 )
 
 
-def price_update_stream(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def price_update_stream(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
     """Append each price change to a table of alerts once, however late or often it arrives."""
     folder = output or new_folder(spark, "price_alerts")
     alerts = _price_alert_table(spark, folder)
@@ -45,7 +51,13 @@ def price_update_stream(spark: SparkSession, source: Source, settings: Settings
     return alerts.read()
 
 
-def price_update_stream_watermarked(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def price_update_stream_watermarked(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
     """The price alert stream with the scheduled run's patience: one look-back and no more.
 
     Repeats are caught in Spark's state store, which the watermark keeps to one look-back of edits.
@@ -69,7 +81,13 @@ def price_update_stream_watermarked(spark: SparkSession, source: Source, setting
     return alerts.read()
 
 
-def deactivation_stream(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def deactivation_stream(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
     """Append an alert for each lot that a listing change closes, even if it is soon undone."""
     folder = output or new_folder(spark, "deactivation_alerts")
     by_week = week_start(F.col("deactivated_at"))
@@ -97,9 +115,13 @@ def _price_alert_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def _closed_lots(closures: DataFrame, listings: DataFrame) -> DataFrame:
     """The lots below each closed listing, and the listing itself if its location stays open."""
-    as_location = closures.withColumnsRenamed({"listing_id": "location_id", "listing_name": "listing"})
+    as_location = closures.withColumnsRenamed(
+        {"listing_id": "location_id", "listing_name": "listing"}
+    )
     below = skew_join(as_location, lot_parents(listings), "location_id")
-    as_lot = closures.withColumnsRenamed({"listing_id": "lot_id", "parent_listing_id": "location_id"})
+    as_lot = closures.withColumnsRenamed(
+        {"listing_id": "lot_id", "parent_listing_id": "location_id"}
+    )
     open_locations = as_locations(listings).where(~is_inactive("location_status"))
     itself = skew_join(as_lot, open_locations, "location_id").withColumn(
         "listing", display_label("location_name", "listing_name")

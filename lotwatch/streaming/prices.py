@@ -18,10 +18,19 @@ from lotwatch.streaming.runner import CATCH_UP, Change, Pace, run_stream
 _PRICE_RANGE = "min_price decimal(12,2), max_price decimal(12,2)"
 _CURRENT = "schedule_id bigint, current_price decimal(12,2), last_modified timestamp_ntz"
 _WINDOWS = f"near_id bigint, window_start timestamp_ntz, n_updates bigint, {_PRICE_RANGE}"
-_SESSIONS = f"lot_id bigint, first_edit timestamp_ntz, last_edit timestamp_ntz, n_edits bigint, {_PRICE_RANGE}"
-
-
-def current_price_stream(spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP, buckets: int = 16) -> DataFrame:
+_SESSIONS = (
+    "lot_id bigint, first_edit timestamp_ntz, last_edit timestamp_ntz, "
+    f"n_edits bigint, {_PRICE_RANGE}"
+)
+
+
+def current_price_stream(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    buckets: int = 16,
+) -> DataFrame:
     """Keep a table of each schedule's current price. A late edit never replaces a newer one."""
     folder = output or new_folder(spark, "current_prices")
     prices = StoredTable(spark, f"{folder}/prices", _CURRENT, hash_bucket("schedule_id", buckets))
@@ -36,7 +45,14 @@ def current_price_stream(spark: SparkSession, source: Source, output: str | None
     return prices.read()
 
 
-def price_activity_window_stream(spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP, slide_hours: int = 4, slides_per_window: int = 3) -> DataFrame:
+def price_activity_window_stream(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    slide_hours: int = 4,
+    slides_per_window: int = 3,
+) -> DataFrame:
     """Keep the number and range of price edits per airport over a sliding look-back.
 
     Edits are counted once per slide. Only each airport's count is spread over its windows.
@@ -65,7 +81,13 @@ def price_activity_window_stream(spark: SparkSession, source: Source, output: st
     return windows.read()
 
 
-def repricing_session_stream(spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
+def repricing_session_stream(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    pause: timedelta = timedelta(minutes=30),
+) -> DataFrame:
     """Keep each lot's edits bundled into sittings, which end at a pause longer than ``pause``.
 
     A late edit may extend a stored sitting, or join two into one.
@@ -84,7 +106,9 @@ def repricing_session_stream(spark: SparkSession, source: Source, output: str |
         touched = sessions.partitions_of(_within_reach(sessions.read(), bursts, pause))
         spans = stack([bursts, sessions.read(touched)])
         totals = _merged_totals("n_edits")
-        return Change(merge_spans(spans, "lot_id", "first_edit", "last_edit", pause, *totals), touched)
+        return Change(
+            merge_spans(spans, "lot_id", "first_edit", "last_edit", pause, *totals), touched
+        )
 
     edits = dated_edits(Tables(spark, source).stream("schedule_prices", pace.files_per_batch))
     run_stream(edits, folder, pace, {sessions: add})

@@ -41,7 +41,13 @@ _SPELLS = "lot_id bigint, first_heard timestamp_ntz, last_heard timestamp_ntz"
 _SILENCES = "lot_id bigint, silent_from timestamp_ntz, resumed_at timestamp_ntz"
 
 
-def soldout_board_stream(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def soldout_board_stream(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
     """Keep a board of the lot-days that are sold out by their slots' newest readings."""
     folder = output or new_folder(spark, "soldout_board")
     by_week = week_start(F.col("avail_date"))
@@ -59,14 +65,24 @@ def soldout_board_stream(spark: SparkSession, source: Source, settings: Settings
         current = slots_of_lot_days(slots.read(weeks), touched, tables.schedules)
         envelope = daily_envelope(current, tables.schedules, maxima=["changed_at"])
         sold_out = sold_out_days(envelope, tables.listings, tables.listing_attrs, settings)
-        return Change(stack([sold_out, board.read(weeks).join(touched, LOT_DAY, "left_anti")]), weeks)
+        return Change(
+            stack([sold_out, board.read(weeks).join(touched, LOT_DAY, "left_anti")]), weeks
+        )
 
     readings = Tables(spark, source).stream("availability_updates", pace.files_per_batch)
-    run_stream(readings.where(is_time_slice()), folder, pace, {slots: keep_newest, board: judge_again})
+    run_stream(
+        readings.where(is_time_slice()), folder, pace, {slots: keep_newest, board: judge_again}
+    )
     return board.read()
 
 
-def slot_transition_stream(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def slot_transition_stream(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
     """Keep the readings at which a time slice sells out or reopens.
 
     A late reading can move or add crossings, so those of each touched slot are found anew from
@@ -89,11 +105,19 @@ def slot_transition_stream(spark: SparkSession, source: Source, settings: Settin
         return Change(stack([found, others]), weeks)
 
     readings = Tables(spark, source).stream("availability_updates", pace.files_per_batch)
-    run_stream(usable_readings(readings), folder, pace, {history: remember, transitions: find_again})
+    run_stream(
+        usable_readings(readings), folder, pace, {history: remember, transitions: find_again}
+    )
     return transitions.read()
 
 
-def silent_feed_stream(spark: SparkSession, source: Source, output: str | None = None, pace: Pace = CATCH_UP, patience: timedelta = DAY) -> DataFrame:
+def silent_feed_stream(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    patience: timedelta = DAY,
+) -> DataFrame:
     """Keep the times at which a lot's readings stopped for longer than ``patience``.
 
     The state is one row per lot and unbroken spell of readings, not the readings themselves. The
@@ -110,7 +134,9 @@ def silent_feed_stream(spark: SparkSession, source: Source, output: str | None =
         )
         # Unknown schedules stay, under a null lot, because they too move the clock.
         spans = stack([with_lot(heard, Tables(spark, source).schedules, "left"), spells.read()])
-        return Change(merge_spans(spans, "lot_id", "first_heard", "last_heard", patience), spells.parts)
+        return Change(
+            merge_spans(spans, "lot_id", "first_heard", "last_heard", patience), spells.parts
+        )
 
     def list_gaps(_: DataFrame) -> Change:
         return Change(_silences(spells.read(), patience), silences.parts)

@@ -25,7 +25,14 @@ _RESPONSES = (
 )
 
 
-def sellout_price_response_stream(spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None, pace: Pace = CATCH_UP, within: timedelta = timedelta(hours=12)) -> DataFrame:
+def sellout_price_response_stream(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    pace: Pace = CATCH_UP,
+    within: timedelta = timedelta(hours=12),
+) -> DataFrame:
     """Keep each schedule's first sell-out of a date with the first price edit soon after, if any.
 
     Either side may come late. A reading can move a sell-out earlier and an edit can answer it
@@ -84,7 +91,9 @@ def _affected_sellouts(batch: DataFrame, stored: DataFrame, within: timedelta) -
 
 
 def _respond(sellouts: DataFrame, edits: DataFrame, within: timedelta) -> DataFrame:
-    relevant = skew_join(edits, sellouts.select("schedule_id").distinct(), "schedule_id", "left_semi")
+    relevant = skew_join(
+        edits, sellouts.select("schedule_id").distinct(), "schedule_id", "left_semi"
+    )
     order = ["last_modified", "listing_price"]
     matched = asof_join(sellouts, relevant, ["schedule_id"], "soldout_at", order, forward=True)
     in_time = F.col("last_modified") - F.col("soldout_at") <= F.lit(within)
