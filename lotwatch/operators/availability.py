@@ -162,14 +162,16 @@ def slots_of_lot_days(slots: DataFrame, days: DataFrame, schedules: DataFrame) -
     return skew_join(slots, schedule_days, ["schedule_id", "avail_date"], "left_semi")
 
 
-def refreshed_lot_days(slots: DataFrame, readings: DataFrame, schedules: DataFrame) -> DataFrame:
-    """The envelope of just the lot-days that ``readings`` touch, once they replace their slots.
+def refreshed_lot_days(
+    slots: DataFrame, newest: DataFrame, days: DataFrame, schedules: DataFrame
+) -> DataFrame:
+    """The envelope of just the lot-days ``days``, once the ``newest`` readings replace their slots.
 
     An extreme cannot be corrected from its old value alone, so these lot-days are condensed again
     from all their slots.
     """
-    readings = readings.where(is_time_slice())
-    newest = newest_readings(readings)
-    affected = slots_of_lot_days(slots, touched_lot_days(readings, schedules), schedules)
-    kept = skew_join(affected, readings.select(*SLOT).distinct(), SLOT, "left_anti")
-    return daily_envelope(stack(rows.select(*SLOT, *COUNTS) for rows in (kept, newest)), schedules)
+    versions = stack([slots.select(*SLOT, *COUNTS), newest.select(*SLOT, *COUNTS, "update_id")])
+    replaced = newest.select(*SLOT, F.lit(True).alias("replaced"))
+    marked = skew_join(slots_of_lot_days(versions, days, schedules), replaced, SLOT, "left")
+    current = marked.where(F.col("update_id").isNotNull() | F.col("replaced").isNull())
+    return daily_envelope(current, schedules)

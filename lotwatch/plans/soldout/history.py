@@ -7,9 +7,11 @@ from lotwatch.operators.availability import (
     LOT_DAY,
     daily_envelope,
     judge_lot_days,
+    newest_readings,
     readings_after_snapshot,
     refreshed_lot_days,
     sold_out_days,
+    touched_lot_days,
 )
 from lotwatch.operators.frames import stack
 from lotwatch.operators.listings import lot_airports
@@ -67,7 +69,10 @@ def soldout_alert_changes(
     coming = F.col("avail_date") >= settings.today
     readings = readings_after_snapshot(tables.availability_updates, settings).where(coming)
     touched = refreshed_lot_days(
-        tables.rolling_availability.where(coming), readings, tables.schedules
+        tables.rolling_availability.where(coming),
+        newest_readings(readings),
+        touched_lot_days(readings, tables.schedules),
+        tables.schedules,
     )
     versions = stack(
         [

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import DAY, week_start
+from lotwatch.functions.occupancy import is_time_slice
 from lotwatch.operators.availability import (
     LOT_DAY,
     SLOT,
@@ -16,15 +17,17 @@ from lotwatch.operators.availability import (
     newest_readings,
     readings_after_snapshot,
     refreshed_lot_days,
+    touched_lot_days,
 )
 from lotwatch.operators.frames import skew_join, stack
-from lotwatch.session import materialize, new_folder
+from lotwatch.session import materialize_counting, new_folder
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sinks.table import StoredTable
 from lotwatch.sources.schemas import SCHEMAS
 from lotwatch.sources.tables import Source, Tables
 
 _SLOTS = SCHEMAS["rolling_availability"]
+_READINGS = f"{_SLOTS}, changed_at timestamp_ntz, update_id bigint"
 
 
 def availability_upsert(
@@ -35,9 +38,8 @@ def availability_upsert(
     The first call makes the copy. ``changed_at`` is null for rows that no reading has replaced.
     """
     tables = Tables(spark, source)
-    schema = f"{_SLOTS}, changed_at timestamp_ntz, update_id bigint"
     path = output or new_folder(spark, "availability")
-    table = StoredTable(spark, path, schema, week_start(F.col("avail_date")))
+    table = StoredTable(spark, path, _READINGS, week_start(F.col("avail_date")))
     if not table.version:
         unread = {"changed_at": F.lit(None), "update_id": F.lit(None)}
         table.overwrite(tables.rolling_availability.withColumns(unread))
@@ -55,22 +57,33 @@ def envelope_incremental_refresh(
 ) -> DataFrame:
     """Refresh the stored extremes of just the lot-days that readings touch, and return them all.
 
-    The first call stores the envelope of the snapshot.
+    The first call stores the envelope of the snapshot. The readings that were applied are stored
+    too, so later calls may bring the whole feed or only its new part, and redo only what changed.
     """
     tables = Tables(spark, source)
     slots, schedules = tables.rolling_availability, tables.schedules
-    path = output or new_folder(spark, "envelope")
-    table = StoredTable(spark, path, partition=week_start(F.col("avail_date")))
-    if not table.version:
-        table.overwrite(daily_envelope(slots, schedules).withColumn("refreshed", F.lit(False)))
-    readings = readings_after_snapshot(tables.availability_updates, settings)
-    # The first touched date reaches the scan, which then skips all earlier ones.
-    recent = slots.where(F.col("avail_date") >= readings.select(F.min("avail_date")).scalar())
-    fresh = materialize(refreshed_lot_days(recent, readings, schedules))
-    weeks = table.partitions_of(fresh)
-    untouched = table.read(weeks).join(fresh, LOT_DAY, "left_anti")
-    table.write(stack([untouched, fresh.withColumn("refreshed", F.lit(True))]), replacing=weeks)
-    return table.read()
+    folder = output or new_folder(spark, "envelope")
+    by_week = week_start(F.col("avail_date"))
+    envelope = StoredTable(spark, f"{folder}/envelope", partition=by_week)
+    applied = StoredTable(spark, f"{folder}/readings", _READINGS, by_week)
+    if not envelope.version:
+        envelope.write(daily_envelope(slots, schedules).withColumn("refreshed", F.lit(False)))
+
+    readings = readings_after_snapshot(tables.availability_updates, settings).where(is_time_slice())
+    known = applied.read(applied.partitions_of(readings))
+    new, n_new = materialize_counting(
+        newest_readings(stack([readings, known])).join(known, "update_id", "left_anti"), F.lit(True)
+    )
+    if n_new:
+        # The first touched date reaches the scan, which then skips all earlier ones.
+        recent = slots.where(F.col("avail_date") >= new.select(F.min("avail_date")).scalar())
+        days = touched_lot_days(new, schedules)
+        fresh = refreshed_lot_days(recent, newest_readings(stack([new, known])), days, schedules)
+        weeks = envelope.partitions_of(new)
+        untouched = envelope.read(weeks).join(days, LOT_DAY, "left_anti")
+        envelope.write(stack([untouched, fresh.withColumn("refreshed", F.lit(True))]), weeks)
+        applied.write(new)
+    return envelope.read()
 
 
 class AvailabilityWindow:
