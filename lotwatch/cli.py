@@ -11,7 +11,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.jobs import BY_NAME
-from lotwatch.session import build_session
+from lotwatch.session import build_session, scratch_scope
 from lotwatch.settings import Settings
 from lotwatch.sinks.table import StoredTable
 from lotwatch.sources.database import Database, extract_snapshot
@@ -34,7 +34,9 @@ _RULES = [field for field in fields(Settings) if field.type is not datetime]
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job, store its result if there is an output folder, and show the first rows."""
     options = build_parser().parse_args(argv)
-    run_job(build_session(options.master), options).show(options.show, truncate=80)
+    spark = build_session(options.master)
+    with scratch_scope(spark):
+        run_job(spark, options).show(options.show, truncate=80)
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

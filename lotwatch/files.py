@@ -45,3 +45,7 @@ class FileSystem:
             stream.close()
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(path)
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that this process made, with its content."""
+        self._fs.delete(self._path(folder), True)

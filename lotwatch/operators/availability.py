@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions.clock import moment, to_gmt
 from lotwatch.functions.occupancy import has_usable_counts, is_time_slice, utilization
 from lotwatch.functions.text import is_active
-from lotwatch.operators.frames import skew_join, stack
+from lotwatch.operators.frames import fits_broadcast, skew_join, stack
 from lotwatch.operators.listings import counting_rules, lots_with_locations, with_lot
 from lotwatch.settings import Settings
 
@@ -34,28 +34,25 @@ _EXTREMES = {
 def daily_envelope(slots: DataFrame, schedules: DataFrame, maxima: Sequence[str] = ()) -> DataFrame:
     """The extremes of each lot-day's time slices, and the ``maxima`` of columns of either input.
 
-    Slots are condensed per schedule before the join, so that the largest table is shuffled only
-    in reduced form and a schedule that reports by the minute weighs no more than any other.
+    If the schedules are few enough to broadcast, slots go straight to their lot. Otherwise they
+    are condensed per schedule first, so that the largest table is shuffled only in reduced form
+    and a schedule that reports by the minute weighs no more in the join than any other.
     """
     of_slots = [name for name in maxima if name in slots.columns]
     of_schedules = [name for name in maxima if name not in of_slots]
-    per_schedule = (
-        slots.where(is_time_slice())
-        .groupBy("schedule_id", "avail_date")
-        .agg(
-            *(extreme(column).alias(name) for name, (extreme, column) in _EXTREMES.items()),
-            *(F.max(name).alias(name) for name in of_slots),
-        )
-    )
     owners = schedules.select("schedule_id", F.col("listing_id").alias("lot_id"), *of_schedules)
-    return (
-        per_schedule.join(owners, "schedule_id")
-        .groupBy(*LOT_DAY)
-        .agg(
+
+    def condense(rows: DataFrame, owner: str, further: Sequence[str]) -> DataFrame:
+        return rows.groupBy(owner, "avail_date").agg(
             *(extreme(name).alias(name) for name, (extreme, _) in _EXTREMES.items()),
-            *(F.max(name).alias(name) for name in maxima),
+            *(F.max(name).alias(name) for name in further),
         )
-    )
+
+    counts = {name: F.col(column) for name, (_, column) in _EXTREMES.items()}
+    slices = slots.where(is_time_slice()).withColumns(counts)
+    if not fits_broadcast(owners):
+        slices = condense(slices, "schedule_id", of_slots)
+    return condense(slices.join(owners, "schedule_id"), "lot_id", maxima)
 
 
 def lot_days(slots: DataFrame, schedules: DataFrame) -> DataFrame:

@@ -24,6 +24,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within the session's broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
@@ -36,6 +42,6 @@ def skew_join(
     is measured to be small is still broadcast.
     """
     key = on if isinstance(on, str) else on[0]
-    anew = F.col(key) + 0
+    anew = F.col(key).bitwiseOR(0)
     joined = left.withColumn(key, anew).join(right.withColumn(key, anew), on, how)
     return joined.withColumn(key, anew)

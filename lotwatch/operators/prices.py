@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import each_date, noon
@@ -49,7 +49,7 @@ def base_prices(listing_prices: DataFrame) -> DataFrame:
 def covered_dates(schedules: DataFrame, first: date, last: date) -> DataFrame:
     """Repeat each schedule for every ``avail_date`` in the range on whose noon it is on sale."""
 
-    def on_sale(earliest, latest):
+    def on_sale(earliest: Column, latest: Column) -> Column:
         open_ended = F.col("end_ts").isNull()
         return (F.col("start_ts") <= latest) & (open_ended | (F.col("end_ts") > earliest))
 

@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.operators.frames import one_row, stack
@@ -73,16 +73,18 @@ def digest_rows(full_days: DataFrame, tables: Tables, settings: Settings) -> Dat
     sizes = Observation()
     counts = [F.count_if(F.col("section") == s.number).alias(s.report) for s in SECTIONS]
     entries = materialize(numbered.observe(sizes, *counts))
-    return stack(
-        _fill(section, entries, sizes.get[section.report], settings) for section in SECTIONS
-    )
-
-
-def _fill(section: Section, entries: DataFrame, n_rows: int, settings: Settings) -> DataFrame:
-    rows = entries.where(F.col("section") == section.number)
-    message = _NOTHING_TO_REPORT.format(subject=section.subject, last_run=settings.last_run)
-    marker = one_row(entries.sparkSession, section=F.lit(section.number), message=F.lit(message))
-    title = section.title.format(days=settings.horizon_days)
-    return stack([rows, marker.where(F.lit(n_rows == 0))]).withColumns(
-        {"title": F.lit(title), "n_rows": F.lit(n_rows).cast("bigint")}
+    n_rows = {section: sizes.get[section.report] for section in SECTIONS}
+    markers = [one_row(tables.spark, section=F.lit(s.number)) for s in SECTIONS if not n_rows[s]]
+    heading = F.coalesce(*(_heading(section, n_rows[section], settings) for section in SECTIONS))
+    return stack([entries, *markers]).withColumn("heading", heading).select("*", "heading.*")
+
+
+def _heading(section: Section, n_rows: int, settings: Settings) -> Column:
+    """What all rows of a section have in common; null on the rows of other sections."""
+    nothing = _NOTHING_TO_REPORT.format(subject=section.subject, last_run=settings.last_run)
+    shared = F.struct(
+        F.lit(section.title.format(days=settings.horizon_days)).alias("title"),
+        F.lit(n_rows).cast("bigint").alias("n_rows"),
+        F.lit(None if n_rows else nothing).cast("string").alias("message"),
     )
+    return F.when(F.col("section") == section.number, shared)

@@ -6,9 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import hours_before, moment, to_gmt, to_local
-from lotwatch.functions.text import to_ascii
+from lotwatch.functions.text import display_label, to_ascii
 from lotwatch.operators.frames import skew_join
-from lotwatch.operators.listings import airport_links, lots_with_locations, named_airport, with_lot
+from lotwatch.operators.listings import (
+    airport_links,
+    as_locations,
+    as_lots,
+    lots_with_locations,
+    named_airport,
+    with_lot,
+)
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
@@ -71,12 +78,18 @@ def describe_edits(
     schedules = tables.schedules.select(
         "schedule_id", F.col("listing_id").alias("lot_id"), "start_ts", "end_ts"
     )
+    links = airport_links(near_me, tables.near_me_listings)
+    # Tables that share a key are joined to each other first, so the edits move once per key.
+    lots = skew_join(prices, as_lots(tables.listings), "lot_id")
+    locations = skew_join(links, as_locations(tables.listings), "location_id")
     rows = skew_join(edits, schedules, "schedule_id")
-    rows = skew_join(rows, lots_with_locations(tables.listings), "lot_id")
-    rows = skew_join(rows, prices, "lot_id")
-    rows = skew_join(rows, airport_links(near_me, tables.near_me_listings), "location_id")
-    return rows.withColumns(
-        {"new_price": F.col("listing_price"), "updated_at": to_local(F.col("last_modified"), zone)}
+    rows = skew_join(rows, lots, "lot_id")
+    return skew_join(rows, locations, "location_id").withColumns(
+        {
+            "listing": display_label("location_name", "lot_name"),
+            "new_price": F.col("listing_price"),
+            "updated_at": to_local(F.col("last_modified"), zone),
+        }
     )
 
 

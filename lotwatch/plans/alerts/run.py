@@ -8,6 +8,8 @@ started again: it finds the same window and replaces whatever it had written.
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from lotwatch.plans.alerts import price_updates, soldout
 from lotwatch.plans.alerts.attachments import price_attachment, soldout_attachment, with_run_window
 from lotwatch.plans.alerts.digest import SECTIONS, digest_rows, digest_table
 from lotwatch.plans.alerts.state import RunLog, last_run_in
-from lotwatch.session import materialize, new_folder
+from lotwatch.session import concurrently, materialize, new_folder
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.schemas import SNAPSHOT_TABLES
 from lotwatch.sources.tables import Source, Tables
@@ -72,24 +74,14 @@ class AlertRun:
         tables, settings = self._tables, self.settings
         tables.verify(SNAPSHOT_TABLES)
 
-        rows = price_updates.price_update_rows(tables, settings)
-        self.price_attachment.write(
-            with_run_window(rows, settings).sort(price_updates.DETAIL_ORDER)
-        )
+        # Both sold-out reports are made from the full days, so the largest table is read once.
+        find_full_days = partial(materialize, soldout.full_lot_days(tables, settings))
+        full_days, _ = concurrently(tables.spark, call, [find_full_days, self._write_prices])
         yield "price_update_detail"
 
-        # Both sold-out reports are made from this, so the largest table is read once.
-        full_days = materialize(soldout.full_lot_days(tables, settings))
-        rows = soldout.soldout_detail_rows(full_days, tables, settings)
-        self.soldout_attachment.write(with_run_window(rows, settings).sort(soldout.DETAIL_ORDER))
-        yield "soldout_detail"
-
-        self.digest.write(
-            digest_rows(full_days, tables, settings),
-            replacing=list(self.digest.parts),
-            notes={"last_run": settings.last_run.isoformat()},
-        )
-        yield "digest"
+        writers = [partial(write, full_days) for write in (self._write_soldout, self._write_digest)]
+        concurrently(tables.spark, call, writers)
+        yield from ("soldout_detail", "digest")
 
         self._log().commit(settings.now, datetime.now(UTC).replace(tzinfo=None))
         yield "state"
@@ -112,6 +104,21 @@ class AlertRun:
         counts = with_run_window(self.row_counts(), self.settings)
         return counts.withColumn("stored_last_run", moment(self.stored_last_run()))
 
+    def _write_prices(self) -> None:
+        rows = price_updates.price_update_rows(self._tables, self.settings)
+        ordered = rows.orderBy(*price_updates.DETAIL_ORDER)
+        self.price_attachment.write(with_run_window(ordered, self.settings))
+
+    def _write_soldout(self, full_days: DataFrame) -> None:
+        rows = soldout.soldout_detail_rows(full_days, self._tables, self.settings)
+        ordered = rows.orderBy(*soldout.DETAIL_ORDER)
+        self.soldout_attachment.write(with_run_window(ordered, self.settings))
+
+    def _write_digest(self, full_days: DataFrame) -> None:
+        rows = digest_rows(full_days, self._tables, self.settings)
+        window = {"last_run": self.settings.last_run.isoformat()}
+        self.digest.write(rows, replacing=self.digest.parts, notes=window)
+
     def _log(self) -> RunLog:
         return run_log(self._tables.spark, self._output)
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import moment, parse_run_time
@@ -61,16 +61,19 @@ def run_state_advance(
     settings: Settings = DEFAULTS,
     output: str | None = None,
     duration: timedelta = timedelta(minutes=1),
+    attempts: int = 2,
 ) -> DataFrame:
     """Take over the run history, commit this run to it, and show the window of every run.
 
-    The run counts as committed ``duration`` after its start.
+    The run counts as committed ``duration`` after its start. The commit is made ``attempts``
+    times, as by a scheduler that retries, and the run is on record once.
     """
     log = RunLog(spark, output or new_folder(spark, "run_state"))
     if not log.table.version:
-        log.table.overwrite(Tables(spark, source).run_state)
+        log.table.write(Tables(spark, source).run_state)
     started = settings.now.replace(tzinfo=ZoneInfo(settings.zone)).astimezone(UTC)
-    log.commit(settings.now, started.replace(tzinfo=None) + duration)
+    for _ in range(attempts):
+        log.commit(settings.now, started.replace(tzinfo=None) + duration)
     entries = log.table.read()
     current = _newest(entries).select("run_id").scalar()
     return _run_windows(entries).withColumn("is_current", F.col("run_id") == current)
@@ -90,7 +93,7 @@ def window_cutoff(spark: SparkSession, source: Source, settings: Settings = DEFA
     settings = replace(settings, last_run=last_run_in(tables.run_state) or settings.now)
     last_run = moment(settings.last_run)
 
-    def changes(table: str, key: str, cutoff) -> DataFrame:
+    def changes(table: str, key: str, cutoff: Column) -> DataFrame:
         return tables.read(table).select(
             F.lit(table).alias("table_name"),
             F.col(key).alias("changed_id"),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.occupancy import free_spaces
 from lotwatch.operators.availability import COUNTS, SLOT
-from lotwatch.operators.listings import with_lot
-from lotwatch.session import new_folder
+from lotwatch.operators.frames import skew_join
+from lotwatch.session import materialize, new_folder
 from lotwatch.sinks.table import StoredTable
 from lotwatch.sources.tables import Source, Tables
 
@@ -24,20 +24,27 @@ def availability_quarantine(
     """
     tables = Tables(spark, source)
     verdict = F.nvl2("reason", F.lit(QUARANTINE), F.lit(CLEAN))
-    table = StoredTable(spark, output or new_folder(spark, "checked_slots"), partition=verdict)
+    path = output or new_folder(spark, "checked_slots")
+    table = StoredTable(spark, path, partition=verdict, gather=False)
     table.overwrite(with_fault(tables.rolling_availability, tables.schedules))
     return table.read([QUARANTINE])
 
 
 def with_fault(slots: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Add ``reason``: the first check that a row fails, or null. Over-booking is no fault."""
+    """Add ``reason``: the first check that a row fails, or null. Over-booking is no fault.
+
+    The rows are joined to the unknown schedules instead of the known ones. Once stored, those are
+    normally measured to be few enough to broadcast, and the rows need no shuffle at all.
+    """
+    unknown = slots.select("schedule_id").distinct().join(schedules, "schedule_id", "left_anti")
+    flagged = materialize(unknown).withColumn("unknown", F.lit(True))
     columns = [*SLOT, *COUNTS]
     adds_up = F.col("available").isin(free_spaces(), F.greatest(free_spaces(), F.lit(0)))
     reason = (
         F.when(F.greatest(*(F.isnull(name) for name in columns)), "missing_value")
         .when(~F.col("end_time").rlike(_TIME_OF_DAY), "bad_end_time")
         .when(F.least("capacity", "booked") < 0, "negative_count")
-        .when(F.col("lot_id").isNull(), "unknown_schedule")
+        .when(F.col("unknown"), "unknown_schedule")
         .when(~adds_up, "counts_disagree")
     )
-    return with_lot(slots, schedules, "left").select(*columns, reason.alias("reason"))
+    return skew_join(slots, flagged, "schedule_id", "left").select(*columns, reason.alias("reason"))

@@ -27,27 +27,30 @@ def price_alert_backfill(
     The history is partitioned by run date. Runs that it holds already are replaced; others stay.
     """
     tables = Tables(spark, source)
-    windows = _runs(tables, settings).withColumn("after", price_cutoff(F.col("last_run"), settings))
-    times = [F.min("first_modified"), F.max("last_modified")]
-    totals = ["n_updates", "first_modified", "last_modified"]
-    per_schedule = (
-        join_periods(tables.schedule_prices, "last_modified", windows)
-        .withColumn("first_modified", F.col("last_modified"))
-        .groupBy("run_ts", "schedule_id")
-        .agg(F.count("*"), *times)
-        .toDF("run_ts", "schedule_id", *totals)
+    cutoff = price_cutoff(F.col("last_run"), settings)
+    windows = materialize(_runs(tables, settings).withColumn("after", cutoff))
+    per_stretch = (
+        _edits_by_stretch(tables, windows)
+        .groupBy("schedule_id", "bound")
+        .agg(
+            F.count("*").alias("n_updates"),
+            F.min("last_modified").alias("first_modified"),
+            F.max("last_modified").alias("last_modified"),
+        )
     )
     alerts = (
-        with_lot(per_schedule, tables.schedules)
+        join_periods(with_lot(per_stretch, tables.schedules), "bound", windows)
         .groupBy("run_ts", "lot_id")
-        .agg(F.sum("n_updates"), *times)
-        .toDF("run_ts", "lot_id", *totals)
+        .agg(
+            F.sum("n_updates").alias("n_updates"),
+            F.min("first_modified").alias("first_modified"),
+            F.max("last_modified").alias("last_modified"),
+        )
     )
     path = output or new_folder(spark, "price_alert_history")
     history = StoredTable(spark, path, alerts.schema.toDDL(), F.col("run_ts").cast("date"))
-    replayed = readable_runs(tables.run_state).select("run_ts")
-    dates = history.partitions_of(replayed)
-    other_runs = history.read(dates).join(replayed, "run_ts", "left_anti")
+    dates = history.partitions_of(windows)
+    other_runs = history.read(dates).join(windows, "run_ts", "left_anti")
     history.write(alerts.unionByName(other_runs), replacing=dates)
     return history.read()
 
@@ -60,8 +63,7 @@ def price_alert_repeats(
 ) -> DataFrame:
     """How many price changes are reported never, once, twice..., per look-back and cutoff rule.
 
-    The bounds of all windows cut time into stretches within which every change fares alike. The
-    changes are only counted per stretch, and all settings are then tried on those counts.
+    The changes are only counted per stretch of time, and all settings are tried on those counts.
     """
     tables = Tables(spark, source)
     setting = ["lookback_hours", "cutoff_rule"]
@@ -76,12 +78,8 @@ def price_alert_repeats(
     windows = materialize(
         under_each_setting(_runs(tables, settings)).select(*setting, cutoff, "until")
     )
-    bounds = windows.select(F.explode(F.array("after", "until")).alias("bound"))
-    stretches = (
-        _with_next(dated_edits(tables.schedule_prices), "last_modified", bounds)
-        .groupBy("bound")
-        .agg(F.count("*").alias("n_updates"))
-    )
+    by_stretch = _edits_by_stretch(tables, windows).groupBy("bound")
+    stretches = by_stretch.agg(F.count("*").alias("n_updates"))
     reported = join_periods(stretches, "bound", windows, "left").select(
         "bound", "n_updates", F.struct(*setting).alias("reported_under")
     )
@@ -130,6 +128,15 @@ def _runs(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
+def _edits_by_stretch(tables: Tables, windows: DataFrame) -> DataFrame:
+    """Price edits with the next ``bound`` of any window, null after the last.
+
+    All edits in the stretch up to a bound lie in just those windows that the bound itself does.
+    """
+    bounds = windows.select(F.explode(F.array("after", "until")).alias("bound"))
+    return _with_next(dated_edits(tables.schedule_prices), "last_modified", bounds)
+
+
 def _with_next(rows: DataFrame, time: str, marks: DataFrame) -> DataFrame:
     """Add the earliest of the ``marks`` (one column of times) at or after each row's ``time``.
 

@@ -3,12 +3,13 @@
 The tables are partitioned by date or week, and a change rewrites only the partitions it touches.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.functions.clock import DAY, week_start
+from lotwatch.functions.clock import week_start
 from lotwatch.functions.occupancy import is_time_slice
 from lotwatch.operators.availability import (
     LOT_DAY,
@@ -22,7 +23,7 @@ from lotwatch.operators.availability import (
 from lotwatch.operators.frames import skew_join, stack
 from lotwatch.session import materialize_counting, new_folder
 from lotwatch.settings import DEFAULTS, Settings
-from lotwatch.sinks.table import StoredTable
+from lotwatch.sinks.table import NULL_PARTITION, StoredTable
 from lotwatch.sources.schemas import SCHEMAS
 from lotwatch.sources.tables import Source, Tables
 
@@ -42,7 +43,7 @@ def availability_upsert(
     table = StoredTable(spark, path, _READINGS, week_start(F.col("avail_date")))
     if not table.version:
         unread = {"changed_at": F.lit(None), "update_id": F.lit(None)}
-        table.overwrite(tables.rolling_availability.withColumns(unread))
+        table.write(tables.rolling_availability.withColumns(unread))
     readings = readings_after_snapshot(tables.availability_updates, settings)
     weeks = table.partitions_of(readings)
     stored = table.read(weeks)
@@ -100,7 +101,7 @@ class AvailabilityWindow:
         from. A roll that stopped after that step is finished by the next one, not repeated.
         """
         self._release_archived()
-        past = self.live.partitions_of(self.live.read().where(F.col("avail_date") < today))
+        past = [day for day in self.live.parts.keys() - {NULL_PARTITION} if day < today.isoformat()]
         if past:
             origin = {day: self.live.parts[day] for day in past}
             self.archive.write(self.live.read(past), notes={"taken_from": origin})
@@ -112,17 +113,22 @@ class AvailabilityWindow:
 
 
 def availability_archive(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    run_dates: Sequence[date] = (),
 ) -> DataFrame:
-    """Roll the availability window forward, day by day since the last run, and count both stores.
+    """Roll the availability window forward once per run date, and count what both stores hold.
 
-    The first call makes the live copy.
+    By default the runs are the last one, this one and a later one today, which finds nothing left
+    to move. The first call makes the live copy.
     """
     window = AvailabilityWindow(spark, output or new_folder(spark, "availability_window"))
     if not window.live.version:
-        window.live.overwrite(Tables(spark, source).rolling_availability)
-    for days_ago in range(max((settings.today - settings.last_run.date()).days, 0), -1, -1):
-        window.roll(settings.today - days_ago * DAY)
+        window.live.write(Tables(spark, source).rolling_availability)
+    for today in run_dates or (settings.last_run.date(), settings.today, settings.today):
+        window.roll(today)
     stores = {"live": window.live, "archive": window.archive}
     return (
         stack(table.read().withColumn("store", F.lit(name)) for name, table in stores.items())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.operators.ordered import value_periods
 from lotwatch.session import new_folder
-from lotwatch.sinks.table import StoredTable, hash_bucket
+from lotwatch.sinks.table import BucketedTable, StoredTable
 from lotwatch.sources.schemas import SCHEMAS
 from lotwatch.sources.tables import Source, Tables
 
@@ -23,10 +23,10 @@ def listing_upsert(
     tables = Tables(spark, source)
     schema = f"{SCHEMAS['listings']}, merge_action string, update_id bigint"
     path = output or new_folder(spark, "listings")
-    table = StoredTable(spark, path, schema, hash_bucket("listing_id", buckets))
+    table = BucketedTable(spark, path, schema, "listing_id", buckets)
     if not table.version:
         origin = {"merge_action": F.lit("kept"), "update_id": F.lit(None)}
-        table.overwrite(tables.listings.withColumns(origin))
+        table.write(tables.listings.withColumns(origin))
     touched = table.partitions_of(tables.listing_updates)
     table.write(merge_listings(table.read(touched), tables.listing_updates), replacing=touched)
     return table.read().drop("update_id")

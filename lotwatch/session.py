@@ -2,14 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lotwatch.files import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -21,6 +25,8 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled counts compress well, so a small partition can still be worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Hash instead of sorting when every partition of a join's smaller side is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches per airport and weekday outnumber the 128 groups at which Spark starts to sort.
@@ -32,6 +38,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("scratch tables made in the open scope")
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Leave ``master`` out under ``spark-submit``."""
@@ -62,6 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
+    _made_in_scope.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -73,13 +82,29 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     return stored, observation.get["n"]
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that ``materialize`` made within it.
+
+    For work whose results are stored by then, such as a micro-batch.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in made:
+            FileSystem(spark, path).remove(path)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Submit independent Spark actions side by side, so that small ones fill idle cores."""
 
-    def submit(pool: ThreadPoolExecutor, item: Item):
-        return pool.submit(inheritable_thread_target(spark)(action), item)
+    def submit(pool: ThreadPoolExecutor, item: Item) -> Future:
+        return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
 
     with ThreadPoolExecutor() as pool:
         futures = [submit(pool, item) for item in items]

@@ -22,9 +22,11 @@ class StoredTable(VersionedOutput):
 
     Args:
         path: The table's folder, which is all that a reader needs.
-        schema: The columns. If left out, they are those of the first write.
+        schema: The columns. If left out, they are those of the rows last written in full.
         partition: What to partition by. It must have few values, such as dates or buckets.
         order_by: Columns that the files of a partition, taken by name, are sorted by.
+        gather: Whether to shuffle each partition's rows together. With very few partitions it is
+            cheaper to let every task write a file to each.
     """
 
     def __init__(
@@ -34,12 +36,15 @@ class StoredTable(VersionedOutput):
         schema: str | None = None,
         partition: Column | None = None,
         order_by: Sequence[str] = (),
+        gather: bool = True,
     ) -> None:
         super().__init__(spark, path)
+        self._declared = schema is not None
         ddl = schema or self.notes.get("schema")
         self._schema = StructType.fromDDL(ddl).toNullable() if ddl else None
         self._partition = partition
         self._order_by = order_by
+        self._gather = gather
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The published rows, of all or only of the given partitions."""
@@ -61,7 +66,9 @@ class StoredTable(VersionedOutput):
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
-        self.write(rows, replacing=list(self.parts))
+        if not self._declared:
+            self._schema = rows.schema.toNullable()
+        self.write(rows, replacing=self.parts)
         return self.read()
 
     def write(
@@ -101,7 +108,7 @@ class StoredTable(VersionedOutput):
         # Either layout gives a small partition one file and spreads a large one over many tasks.
         if self._order_by:
             rows = rows.orderBy(_PART, *self._order_by)
-        else:
+        elif self._gather:
             rows = rows.hint("rebalance", _PART)
         rows.write.partitionBy(_PART).parquet(target)
         return {
@@ -111,6 +118,12 @@ class StoredTable(VersionedOutput):
         }
 
 
-def hash_bucket(key: str, buckets: int) -> Column:
-    """A partition for tables that have an id but no stable date."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+class BucketedTable(StoredTable):
+    """A table with an id but no stable date, partitioned by a hash of the id.
+
+    The number of buckets is fixed by the first write, so that an id never changes its bucket.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> None:
+        super().__init__(spark, path, schema)
+        self._partition = F.pmod(F.xxhash64(key), F.lit(self.notes.setdefault("buckets", buckets)))

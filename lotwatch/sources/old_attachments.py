@@ -9,7 +9,7 @@ fields have no separator at all, and the title may break after its first time.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import parse_run_time
@@ -25,16 +25,15 @@ class OldFormat(NamedTuple):
 
     fields: Sequence[Field]
 
-    @property
-    def headings(self) -> str:
-        """The line of headings, without the blanks that some commas have after them."""
-        return ",".join(field.heading for field in self.fields)
+    def is_headings(self, text: Column) -> Column:
+        """Whether a line holds the headings, with or without blanks after the commas."""
+        return text.rlike(r"\A" + ", ?".join(field.heading for field in self.fields) + r"\r?\z")
 
-    @property
-    def row_end(self) -> str:
-        """A pattern for the end of a row."""
+    def ends_row(self, text: Column) -> Column:
+        """Whether a text ends in the typed fields of a row."""
         values = (_VALUE_PATTERNS.get(field.type, _NUMBER) for field in self.fields[-_TYPED:])
-        return "".join(f"{_SEPARATOR}(?:{value}|{_NULL})" for value in values) + r"\r?\z"
+        typed = _SEPARATOR.join(f"(?:{value}|{_NULL})" for value in values)
+        return F.substring_index(text, _SEPARATOR, -_TYPED).rlike(rf"\A{typed}\r?\z")
 
 
 FORMATS = {
@@ -69,7 +68,7 @@ def import_old_attachments(
 
     verdicts = [records.join(files.where(F.col("status") == "unreadable"), "file", "left_semi")]
     for report, old_format in FORMATS.items():
-        parsed = _parse(rows.where(F.col("report") == report), old_format)
+        parsed = materialize(_parse(rows.where(F.col("report") == report), old_format))
         runs = files.where((F.col("report") == report) & (F.col("status") == "imported"))
         table = history_table(spark, output, report)
         months = table.partitions_of(runs)
@@ -97,34 +96,29 @@ def history_table(spark: SparkSession, output: str, report: str) -> StoredTable:
 def _lines(spark: SparkSession, archive: str) -> DataFrame:
     """Each line with its file, its place in it and the report that the file's headings name."""
     raw = F.col("value")
-    text = F.when(F.is_valid_utf8(raw), raw).otherwise(F.decode(raw.cast("binary"), "ISO-8859-1"))
+    latin = F.decode(raw.cast("binary"), "ISO-8859-1")
     lines = spark.read.text(archive, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
-        text.alias("text"),
+        F.when(F.is_valid_utf8(raw), raw).otherwise(latin).alias("text"),
     )
-    headings = F.regexp_replace("text", r"(?<=,) +|\r\z", "")
-    report = F.coalesce(*(F.when(headings == old.headings, name) for name, old in FORMATS.items()))
-    return lines.join(lines.groupBy("file").agg(F.min(report).alias("report")), "file").withColumn(
-        "ends_record",
-        F.col("report").isNull()
-        | report.isNotNull()
-        | F.coalesce(
-            *(
-                F.when(F.col("report") == name, F.col("text").rlike(old.row_end))
-                for name, old in FORMATS.items()
-            )
-        ),
+    text = F.col("text")
+    report = F.coalesce(*(F.when(old.is_headings(text), name) for name, old in FORMATS.items()))
+    ends_row = (
+        F.when(F.col("report") == name, old.ends_row(text)) for name, old in FORMATS.items()
     )
+    ends_record = F.col("report").isNull() | F.coalesce(*ends_row) | report.isNotNull()
+    # Stored, the list of files is measured, and broadcast if it is small enough.
+    reports = materialize(lines.groupBy("file").agg(F.min(report).alias("report")))
+    return lines.join(reports, "file").withColumn("ends_record", ends_record.cast("int"))
 
 
 def _records(lines: DataFrame) -> DataFrame:
     """Put the lines of each row together again. Title and headings make record ``number`` 0."""
-    ends = lines.withColumn("ends_record", F.col("ends_record").cast("int"))
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
     return (
-        with_running_total(ends, ["file"], "line", F.col("split"), "ends_record")
+        with_running_total(lines, ["file"], "line", F.col("split"), "ends_record")
         .groupBy("file", "report", F.col("before").alias("number"))
         .agg(F.array_join(in_order["text"], "\n").alias("text"))
     )
@@ -146,20 +140,23 @@ def _files(records: DataFrame) -> DataFrame:
 
 
 def _parse(rows: DataFrame, old_format: OldFormat) -> DataFrame:
-    """Add the report's columns, and whether the row ``parsed`` without losing a value."""
+    """Add the report's columns and whether all values ``parsed``. If not, the text is kept."""
     text, fields = F.col("text"), old_format.fields
     tail = F.substring_index(text, _SEPARATOR, -_TYPED)
     head = F.left(text, F.length(text) - F.length(tail) - len(_SEPARATOR))
     # The first run of ids ends the airport's name; all that follows is the label.
     ids = r"(-?\d+), " * sum(field.type == "bigint" for field in fields)
     head_pattern = rf"(?s)\A(?:([A-Za-z]{{3,4}}), )?(?:(.*?), )??{ids}(.*)\z"
-    texts = [
-        *(F.regexp_extract(head, head_pattern, n + 1) for n in range(len(fields) - _TYPED)),
-        *(F.get(F.split(F.rtrim(tail, F.lit("\r")), _SEPARATOR), n) for n in range(_TYPED)),
-    ]
-    split = rows.withColumn("values", F.array(*(F.nullif(value, F.lit(_NULL)) for value in texts)))
-    typed = {field.name: F.col("values")[n].try_cast(field.type) for n, field in enumerate(fields)}
+    leading = (F.regexp_extract("head", head_pattern, n + 1) for n in range(len(fields) - _TYPED))
+    texts = F.concat(F.array(*leading), F.split(F.rtrim(tail, F.lit("\r")), _SEPARATOR))
+    values = F.transform(texts, lambda value: F.when(value != _NULL, value))
+    split = rows.withColumn("head", head).withColumn("values", values)
+    typed = {field.name: F.get("values", n).try_cast(field.type) for n, field in enumerate(fields)}
     n_typed = sum(value.isNotNull().cast("int") for value in typed.values())
     lossless = n_typed == F.size(F.array_compact("values"))
-    parsed = text.rlike(old_format.row_end) & head.rlike(head_pattern) & lossless
-    return split.withColumns({**typed, "parsed": parsed})
+    parsed = old_format.ends_row(text) & F.col("head").rlike(head_pattern) & lossless
+    return (
+        split.withColumns({**typed, "parsed": parsed})
+        .withColumn("text", F.when(~F.col("parsed"), text))
+        .drop("head", "values")
+    )

@@ -11,7 +11,7 @@ from lotwatch.operators.intervals import merge_spans
 from lotwatch.operators.listings import lot_airports, with_lot
 from lotwatch.operators.prices import complete_edits, current_prices, dated_edits
 from lotwatch.session import materialize, new_folder
-from lotwatch.sinks.table import StoredTable, hash_bucket
+from lotwatch.sinks.table import BucketedTable, StoredTable
 from lotwatch.sources.tables import Source, Tables
 from lotwatch.streaming.runner import CATCH_UP, Change, Pace, run_stream
 
@@ -33,7 +33,7 @@ def current_price_stream(
 ) -> DataFrame:
     """Keep a table of each schedule's current price. A late edit never replaces a newer one."""
     folder = output or new_folder(spark, "current_prices")
-    prices = StoredTable(spark, f"{folder}/prices", _CURRENT, hash_bucket("schedule_id", buckets))
+    prices = BucketedTable(spark, f"{folder}/prices", _CURRENT, "schedule_id", buckets)
 
     def upsert(edits: DataFrame) -> Change:
         touched = prices.partitions_of(edits)

@@ -48,21 +48,23 @@ def soldout_board_stream(
     output: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep a board of the lot-days that are sold out by their slots' newest readings."""
+    """Keep a board of the lot-days that are sold out by their slots' newest readings.
+
+    A batch appends its readings and judges only the lot-days that they touch.
+    """
     folder = output or new_folder(spark, "soldout_board")
     by_week = week_start(F.col("avail_date"))
     slots = StoredTable(spark, f"{folder}/slots", _READINGS, by_week)
     board = StoredTable(spark, f"{folder}/board", _BOARD, by_week)
 
-    def keep_newest(readings: DataFrame) -> Change:
-        weeks = slots.partitions_of(readings)
-        return Change(newest_readings(stack([readings, slots.read(weeks)])), weeks)
+    def remember(readings: DataFrame) -> Change:
+        return Change(newest_readings(readings))
 
     def judge_again(readings: DataFrame) -> Change:
         tables = Tables(spark, source)
         weeks = slots.partitions_of(readings)
         touched = touched_lot_days(readings, tables.schedules)
-        current = slots_of_lot_days(slots.read(weeks), touched, tables.schedules)
+        current = newest_readings(slots_of_lot_days(slots.read(weeks), touched, tables.schedules))
         envelope = daily_envelope(current, tables.schedules, maxima=["changed_at"])
         sold_out = sold_out_days(envelope, tables.listings, tables.listing_attrs, settings)
         return Change(
@@ -71,7 +73,7 @@ def soldout_board_stream(
 
     readings = Tables(spark, source).stream("availability_updates", pace.files_per_batch)
     run_stream(
-        readings.where(is_time_slice()), folder, pace, {slots: keep_newest, board: judge_again}
+        readings.where(is_time_slice()), folder, pace, {slots: remember, board: judge_again}
     )
     return board.read()
 

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from lotwatch.files import FileSystem
+from lotwatch.session import scratch_scope
 from lotwatch.sinks.table import StoredTable
 
 
@@ -59,8 +60,9 @@ def run_stream(
     def apply(batch: DataFrame, number: int) -> None:
         for table, step in steps.items():
             if table.notes.get("batch", -1) < number:
-                change = step(batch)
-                table.write(change.rows, change.replacing, notes={"batch": number})
+                with scratch_scope(table.spark):
+                    change = step(batch)
+                    table.write(change.rows, change.replacing, notes={"batch": number})
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if pace.every is None:

@@ -16,6 +16,7 @@ def spark():
     config = {
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "2000",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
@@ -23,6 +24,14 @@ def spark():
     return build_session("local[*]", config)
 
 
+@pytest.fixture(scope="session")
+def cluster_like(spark):
+    """A session in which, as with large tables, nothing is small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The sample tables, at the smallest size at which the models have enough to learn from."""

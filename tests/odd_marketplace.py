@@ -20,7 +20,7 @@ AWKWARD_NAMES = [
     " outer blanks ",
     "\ttab",
     "#1",
-    "Aéroport Café",
+    "Aéroport Cafe\u0301",
     "Car \U0001f697 Park",
     "null",
     "\\N",

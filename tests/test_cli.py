@@ -7,7 +7,8 @@ import pytest
 
 from lotwatch import Settings, jobs
 from lotwatch.cli import COMMANDS, build_parser, main
-from lotwatch.session import new_folder, shared_folder
+from lotwatch.files import FileSystem
+from lotwatch.session import concurrently, materialize, new_folder, scratch_scope, shared_folder
 from lotwatch.sinks.table import StoredTable
 from tests.support import assert_meets_definition
 
@@ -52,6 +53,16 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, materialize, [spark.range(3)])
+        file = inside.inputFiles()[0]
+        assert FileSystem(spark, file).exists(file)
+    assert not FileSystem(spark, file).exists(file)
+    assert earlier.count() == 3
+
+
 def test_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

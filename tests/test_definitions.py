@@ -10,12 +10,22 @@ from lotwatch.jobs import BY_NAME
 from tests.support import assert_meets_definition
 
 STATEMENTS = sorted(Path(lotwatch.__file__).parent.glob("*/**/*.sql"))
+JOBS = [BY_NAME[path.stem] for path in STATEMENTS]
 
 
-@pytest.mark.parametrize("name", [path.stem for path in STATEMENTS])
-def test_job_meets_its_definition(spark, any_source, name):
-    job = BY_NAME[name]
-    assert_meets_definition(job(spark, any_source), job, any_source)
+@pytest.mark.parametrize("job", JOBS)
+def test_sample_tables(spark, sample, job):
+    assert_meets_definition(job(spark, sample), job, sample)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_odd_tables_without_broadcasts(cluster_like, odd, job):
+    assert_meets_definition(job(cluster_like, odd), job, odd)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_empty_tables(spark, empty, job):
+    assert_meets_definition(job(spark, empty), job, empty)
 
 
 def test_every_statement_lies_beside_its_job():

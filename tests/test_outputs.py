@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lotwatch import jobs
 from lotwatch.sinks import attachment, table
 from lotwatch.sinks.attachment import CsvAttachment, Field
-from lotwatch.sinks.table import StoredTable
+from lotwatch.sinks.table import BucketedTable, StoredTable
 from lotwatch.sinks.versions import ConcurrentWrite, StoredFolder
 from tests.odd_marketplace import AWKWARD_NAMES
 from tests.support import assert_same_rows, nulls_first, rows_of
@@ -78,13 +78,25 @@ def test_appends_are_compacted(spark, output, monkeypatch):
     assert (ids(stored.read()), len(stored.parts["0"])) == ([0, 2, 4], 1)
 
 
+def test_number_of_buckets_is_fixed_by_the_first_write(spark, output):
+    BucketedTable(spark, output, "id bigint", "id", 3).write(spark.range(20))
+    reopened, again = BucketedTable(spark, output, "id bigint", "id", 50), spark.range(7, 8)
+    assert 7 in ids(reopened.read(reopened.partitions_of(again)))
+
+
+def test_overwrite_may_change_undeclared_columns(spark, output):
+    StoredTable(spark, output).overwrite(spark.range(1))
+    StoredTable(spark, output).overwrite(spark.range(1).withColumn("more", F.lit(2)))
+    assert rows_of(StoredTable(spark, output).read()) == [(0, 2)]
+
+
 def test_reading_what_was_never_published_fails(spark, output):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, output).read()
 
 
 def test_attachment_keeps_any_text(spark, output):
-    texts = [*AWKWARD_NAMES, "\n", "\r", '"', ",", " ", "\x00", "﻿mark", '",\n"', "First"]
+    texts = [*AWKWARD_NAMES, "\n", "\r", '"', ",", " ", "\x00", "\ufeffmark", '",\n"', "First"]
     rows = [(first, second) for first in texts for second in texts]
     stored = CsvAttachment(
         spark, output, [Field("a", "First", "string"), Field("b", "B", "string")]
