@@ -1,7 +1,7 @@
 """All jobs in one place, to be imported from here or looked up by name."""
 
 from lotwatch.models.base_price import base_price_model
-from lotwatch.models.forecast import occupancy_forecast
+from lotwatch.models.forecast import occupancy_forecast, occupancy_outlook
 from lotwatch.models.recommendation import price_recommendation
 from lotwatch.models.segments import lot_demand_segments
 from lotwatch.models.sellout_risk import sellout_risk_model, sellout_risk_warnings
@@ -220,6 +220,7 @@ BY_TOPIC = {
     "Models": [
         base_price_model,
         occupancy_forecast,
+        occupancy_outlook,
         price_recommendation,
         lot_demand_segments,
         sellout_risk_model,

@@ -31,6 +31,23 @@ def occupancy_forecast(
     )
 
 
+def occupancy_outlook(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How full each lot should end up on each date of the horizon, beside how full it is so far.
+
+    ``heading_for_sellout`` marks the dates that are expected to reach the threshold but have not.
+    """
+    tables = Tables(spark, source)
+    days = counted_lot_days(tables.rolling_availability, tables.schedules)
+    so_far, expected = F.col("utilization"), F.greatest("utilization", "predicted")
+    heading = (so_far < settings.threshold) & (expected >= settings.threshold)
+    known = days.where(F.col("avail_date") <= settings.horizon_end)
+    return forecast_from(known, settings.today).select(
+        *LOT_DAY, so_far, expected.alias("expected"), heading.alias("heading_for_sellout")
+    )
+
+
 def forecast_from(days: DataFrame, first_day: date) -> DataFrame:
     """The lot-days from ``first_day`` on, ``predicted`` from their lot's earlier ones alone.
 

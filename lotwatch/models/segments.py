@@ -69,7 +69,8 @@ def _fit(profiles: DataFrame, n_lots: int, segments: int) -> KMeansModel:
     points = profiles.repartition(tasks, "lot_id").sortWithinPartitions("lot_id")
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100).fit(points)
+        # The default block solver fails when there are fewer distinct profiles than segments.
+        return KMeans(k=segments, seed=seed, maxIter=100, solver="row").fit(points)
 
     models = concurrently(profiles.sparkSession, fit, _SEEDS)
     return min(models, key=lambda model: round(model.summary.trainingCost / n_lots, 9))

@@ -1,7 +1,7 @@
 """The models beat their baselines on data they have not seen, and never see what they predict."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -58,6 +58,21 @@ def test_forecast_ignores_the_held_out_counts(spark, odd):
     assert sorted(rows_of(first)) == sorted(rows_of(second))
 
 
+def test_outlook_expects_the_weekly_peak_again(spark, source_of):
+    days = [TODAY + timedelta(offset) for offset in range(-56, 15)]
+    booked = {day: 10 if day >= TODAY else 100 if day.weekday() == 5 else 40 for day in days}
+    source = source_of(
+        schedules=[(7, 2, None, None)],
+        rolling_availability=[
+            (7, day, "12:00:00", 100, n, 0) for day, n in (booked | {TODAY: 95}).items()
+        ],
+    )
+    outlook = {row.avail_date.day: row for row in jobs.occupancy_outlook(spark, source).collect()}
+    assert sorted(outlook) == list(range(10, 21))
+    assert [day for day, row in outlook.items() if row.heading_for_sellout] == [15]
+    assert (outlook[10].expected, outlook[11].expected) == pytest.approx((95, 40), abs=1)
+
+
 def test_segments_are_tight_and_stable(spark, any_source, sample):
     rows, lots = sorted(rows_of(jobs.lot_demand_segments(spark, any_source))), ask(
         any_source, PROFILES
@@ -78,6 +93,20 @@ def test_segments_are_tight_and_stable(spark, any_source, sample):
         assert_same_rows(jobs.lot_demand_segments(spark, reshuffled), rows)
 
 
+def test_fewer_patterns_than_segments(spark, source_of):
+    busy_day = {1: 3, 2: 3, 3: 8}
+    source = source_of(
+        schedules=[(lot, lot, None, None) for lot in busy_day],
+        rolling_availability=[
+            (lot, date(2025, 3, day), "12:00:00", 10, 9 if day == busy else 1, 0)
+            for lot, busy in busy_day.items()
+            for day in range(3, 10)
+        ],
+    )
+    expected = [(1, 7, 0, 0.0), (2, 7, 0, 0.0), (3, 7, 1, 0.0)]
+    assert_same_rows(jobs.lot_demand_segments(spark, source), expected)
+
+
 def test_base_prices_cover_all_lots_and_beat_the_median(spark, any_source, sample):
     expected = """
         SELECT listing_id, base_price FROM listings LEFT JOIN base_prices ON lot_id = listing_id
