@@ -120,5 +120,4 @@ def price_summary_rows(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def _recent_edits(tables: Tables, settings: Settings) -> DataFrame:
-    cutoff = price_cutoff(moment(settings.last_run), settings)
-    return tables.schedule_prices.where(F.col("last_modified") > cutoff)
+    return tables.price_edits_after(price_cutoff(moment(settings.last_run), settings))

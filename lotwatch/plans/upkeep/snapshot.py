@@ -1,13 +1,13 @@
 """Loading the source tables into checked tables of the library's own."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.operators.frames import stack
 from lotwatch.session import concurrently, new_folder
 from lotwatch.sinks.versions import StoredFolder
 from lotwatch.sources.schemas import SCHEMAS, SNAPSHOT_TABLES
-from lotwatch.sources.tables import Source, Tables
+from lotwatch.sources.tables import Source, Tables, write_source_table
 
 # A null in one of these columns keeps a row out of every report.
 REQUIRED_COLUMNS = {
@@ -48,20 +48,16 @@ def _load(tables: Tables, name: str, folder: str) -> DataFrame:
     rows, required = tables.read(name), REQUIRED_COLUMNS[name]
     complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in required))
     null_column = F.coalesce(*(F.when(F.isnull(column), column) for column in required))
-    scan = Observation()
-    counted = rows.observe(scan, F.count("*").alias("n_read"))
-    counted.where(complete).write.parquet(f"{folder}/{name}.parquet")
-    # This filter reaches the scan, which skips every row group without nulls.
+    loaded = write_source_table(rows.where(complete), folder, name)
     rejected = rows.where(~complete).withColumn("null_column", null_column)
     rejected.write.parquet(_rejects_path(folder, name))
-    return _account(tables.spark, folder, name, scan.get["n_read"])
+    return _account(name, rows.count(), loaded, rejected_rows(tables.spark, folder, name))
 
 
-def _account(spark: SparkSession, folder: str, name: str, n_read: int) -> DataFrame:
-    loaded = Tables(spark, folder).read(name)
+def _account(name: str, n_read: int, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
     copies = loaded.groupBy(*loaded.columns).count().select("count")
     n_loaded = F.zeroifnull(F.sum("count"))
-    return stack([copies, rejected_rows(spark, folder, name).select("null_column")]).select(
+    return stack([copies, rejected.select("null_column")]).select(
         F.lit(name).alias("table_name"),
         F.lit(n_read).cast("bigint").alias("n_read"),
         n_loaded.alias("n_loaded"),

@@ -59,10 +59,12 @@ class StoredTable(VersionedOutput):
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Names of the stored partitions that some of ``rows`` fall into."""
-        if not self.parts:
-            return []
-        names = {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
-        return sorted(names & self.parts.keys())
+        return sorted(self._names_in(rows) & self.parts.keys()) if self.parts else []
+
+    def partitions_since(self, rows: DataFrame) -> list[str]:
+        """The stored date partitions from the earliest of ``rows`` on, and the null partition."""
+        first = min(self._names_in(rows), default=NULL_PARTITION) if self.parts else NULL_PARTITION
+        return sorted(name for name in self.parts if name >= first)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
@@ -95,6 +97,9 @@ class StoredTable(VersionedOutput):
         if parts != self.parts:
             self.publish({name: folders for name, folders in parts.items() if folders})
 
+    def _names_in(self, rows: DataFrame) -> set[str]:
+        return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
+
     def _partition_name(self) -> Column:
         return F.coalesce(F.lit(self._partition).cast("string"), F.lit(NULL_PARTITION))
 
@@ -127,3 +132,40 @@ class BucketedTable(StoredTable):
     def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> None:
         super().__init__(spark, path, schema)
         self._partition = F.pmod(F.xxhash64(key), F.lit(self.notes.setdefault("buckets", buckets)))
+
+
+class LatestRowTable(BucketedTable):
+    """A table of one row per id, the greatest by ``newest_by``, in which every write is an upsert.
+
+    Scattered changes touch all buckets, and rewriting those each time would cost the whole table.
+    So a write stores just its own rows. Readers pick the newest row of an id, and compaction drops
+    the others for good. The table must therefore be read through this class.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        buckets: int,
+        newest_by: Sequence[str],
+    ) -> None:
+        super().__init__(spark, path, schema, key, buckets)
+        self._key, self._newest_by = key, newest_by
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The newest row of each id, of all or only of the given buckets."""
+        rows = super().read(partitions)
+        compact = all(len(folders) == 1 for folders in self.parts.values())
+        return rows if compact else self._newest(rows)
+
+    def _write_files(self, rows: DataFrame) -> dict[str, str]:
+        return super()._write_files(self._newest(rows))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        others = [name for name in rows.columns if name not in (self._key, *self._newest_by)]
+        newest = rows.groupBy(self._key).agg(
+            F.max(F.struct(*self._newest_by, *others)).alias("row")
+        )
+        return newest.select(self._key, "row.*").select(rows.columns)

@@ -33,3 +33,8 @@ SCHEMAS = SNAPSHOT_SCHEMAS | {
 
 # The tables of the operational database, as opposed to change feeds and run state.
 SNAPSHOT_TABLES = tuple(SNAPSHOT_SCHEMAS)
+
+
+def column_types(table: str) -> dict[str, str]:
+    """The declared type of each of a table's columns, in their order."""
+    return dict(column.split() for column in SCHEMAS[table].split(", "))

@@ -3,15 +3,21 @@
 import os
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwatch.files import FileSystem
+from lotwatch.functions.clock import week_start
 from lotwatch.session import concurrently
-from lotwatch.sources.schemas import SCHEMAS
+from lotwatch.sources.schemas import SCHEMAS, column_types
 
 Source = str | os.PathLike | Mapping[str, DataFrame]
 
+# An optional partition column of ``schedule_prices``: the Monday on or before ``last_modified``.
+# Spark's Parquet reader cannot skip row groups by a zone-less timestamp, so without this column a
+# report on the last few hours has to scan the whole history.
+EDIT_WEEK = "modified_week"
+
 
 class SchemaMismatch(ValueError):
     """A source table lacks a declared column or holds it with another type."""
@@ -47,22 +53,27 @@ class Tables:
         self._opened = dict(source) if given else {}
 
     def read(self, name: str) -> DataFrame:
-        """The table with its declared schema."""
-        if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
-        return self._opened[name]
+        """The table with its declared columns."""
+        return _declared(self._open(name), name)
+
+    def price_edits_after(self, cutoff: Column) -> DataFrame:
+        """The ``schedule_prices`` modified after a constant time, from as few files as possible."""
+        edits = self._open("schedule_prices").where(F.col("last_modified") > cutoff)
+        if EDIT_WEEK in edits.columns:
+            edits = edits.where(F.col(EDIT_WEEK) >= week_start(cutoff))
+        return _declared(edits, "schedule_prices")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of the files that it has and gains."""
+        """The files that the table has and gains, or the streaming DataFrame given for it."""
         if self._folder is None:
             return self.read(name)
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader, path = self.spark.readStream.schema(SCHEMAS[name]), self._path(name)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if FileSystem(self.spark, self._folder).is_file(self._path(name)):
+        if FileSystem(self.spark, path).is_file(path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-            return reader.parquet(f"{self._folder}/{{{name}.parquet}}")
-        return reader.parquet(self._path(name))
+            path = f"{self._folder}/{{{name}.parquet}}"
+        return _declared(reader.parquet(path), name)
 
     def has(self, name: str) -> bool:
         """Whether the source holds the table."""
@@ -75,24 +86,46 @@ class Tables:
 
         Without this check Spark reads a missing column as nulls, which would empty a report.
         """
-        faults = [
-            fault for found in concurrently(self.spark, self._faults, names) for fault in found
-        ]
-        if faults:
+        per_table = concurrently(self.spark, self._faults, names)
+        if faults := [fault for found in per_table for fault in found]:
             raise SchemaMismatch("; ".join(faults))
 
     def _faults(self, name: str) -> list[str]:
         given = self._folder is None
-        stored = self.read(name) if given else self.spark.read.parquet(self._path(name))
+        stored = self._open(name) if given else self.spark.read.parquet(self._path(name))
         types = dict(stored.dtypes)
-        declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
         return [
             f"{name}.{column} should be {kind} but is {types.get(column, 'missing')}"
-            for column, kind in declared.items()
+            for column, kind in column_types(name).items()
             if types.get(column) != kind
         ]
 
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self._opened[name]
+
     def _path(self, name: str) -> str:
         if self._folder is None:
             raise KeyError(f"the source has no table {name!r}")
         return f"{self._folder}/{name}.parquet"
+
+
+def write_source_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Add a table to a new source folder, laid out for the reports, and return it as stored."""
+    if name == "schedule_prices":
+        by_week = rows.withColumn(EDIT_WEEK, week_start(F.col("last_modified")))
+        writer = by_week.hint("rebalance", EDIT_WEEK).write.partitionBy(EDIT_WEEK)
+    elif name == "rolling_availability":
+        # In date order, the row groups and pages of past dates can be skipped.
+        writer = rows.sortWithinPartitions("avail_date").write
+    else:
+        writer = rows.write
+    writer.parquet(f"{folder}/{name}.parquet")
+    return Tables(rows.sparkSession, folder).read(name)
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    """Undo what partitioning does to a table: it adds columns and moves others to the end."""
+    columns = list(column_types(name))
+    return rows if rows.columns == columns else rows.select(columns)

@@ -9,9 +9,9 @@ from lotwatch.functions.clock import time_cell, week_start
 from lotwatch.operators.frames import skew_join, stack
 from lotwatch.operators.intervals import merge_spans
 from lotwatch.operators.listings import lot_airports, with_lot
-from lotwatch.operators.prices import complete_edits, current_prices, dated_edits
+from lotwatch.operators.prices import complete_edits, dated_edits
 from lotwatch.session import materialize, new_folder
-from lotwatch.sinks.table import BucketedTable, StoredTable
+from lotwatch.sinks.table import LatestRowTable, StoredTable
 from lotwatch.sources.tables import Source, Tables
 from lotwatch.streaming.runner import CATCH_UP, Change, Pace, run_stream
 
@@ -33,18 +33,22 @@ def current_price_stream(
 ) -> DataFrame:
     """Keep a table of each schedule's current price. A late edit never replaces a newer one."""
     folder = output or new_folder(spark, "current_prices")
-    prices = BucketedTable(spark, f"{folder}/prices", _CURRENT, "schedule_id", buckets)
+    prices = current_price_table(spark, folder, buckets)
 
     def upsert(edits: DataFrame) -> Change:
-        touched = prices.partitions_of(edits)
-        stored = prices.read(touched).withColumnRenamed("current_price", "listing_price")
-        return Change(current_prices(stack([edits, stored])), touched)
+        return Change(edits.withColumnRenamed("listing_price", "current_price"))
 
     edits = complete_edits(Tables(spark, source).stream("schedule_prices", pace.files_per_batch))
     run_stream(edits, folder, pace, {prices: upsert})
     return prices.read()
 
 
+def current_price_table(spark: SparkSession, output: str, buckets: int = 16) -> LatestRowTable:
+    """The table that ``current_price_stream`` keeps. Of simultaneous edits, the highest stands."""
+    newest_by = ["last_modified", "current_price"]
+    return LatestRowTable(spark, f"{output}/prices", _CURRENT, "schedule_id", buckets, newest_by)
+
+
 def price_activity_window_stream(
     spark: SparkSession,
     source: Source,
@@ -103,7 +107,9 @@ def repricing_session_stream(
             *_edit_totals("n_edits"),
         )
         bursts = with_lot(per_schedule, Tables(spark, source).schedules)
-        touched = sessions.partitions_of(_within_reach(sessions.read(), bursts, pause))
+        earliest_ends = edits.select((F.col("last_modified") - F.lit(pause)).alias("last_edit"))
+        recent = sessions.read(sessions.partitions_since(earliest_ends))
+        touched = sessions.partitions_of(_within_reach(recent, bursts, pause))
         spans = stack([bursts, sessions.read(touched)])
         totals = _merged_totals("n_edits")
         return Change(
@@ -122,9 +128,7 @@ def _within_reach(sessions: DataFrame, bursts: DataFrame, pause: timedelta) -> D
         (F.max("last_edit") + F.lit(pause)).alias("reach_to"),
     )
     near = (F.col("last_edit") >= F.col("reach_from")) & (F.col("first_edit") <= F.col("reach_to"))
-    # The overall bound reaches the scan, which then skips the older history.
-    recent = sessions.where(F.col("last_edit") >= reach.select(F.min("reach_from")).scalar())
-    return recent.join(reach, (F.col("lot_id") == F.col("edited_lot")) & near, "left_semi")
+    return sessions.join(reach, (F.col("lot_id") == F.col("edited_lot")) & near, "left_semi")
 
 
 def _edit_totals(count: str) -> list[Column]:

@@ -37,8 +37,10 @@ _TRANSITIONS = (
     "update_id bigint, schedule_id bigint, avail_date date, end_time string, "
     "changed_at timestamp_ntz, transition string, capacity int, booked int"
 )
-_SPELLS = "lot_id bigint, first_heard timestamp_ntz, last_heard timestamp_ntz"
-_SILENCES = "lot_id bigint, silent_from timestamp_ntz, resumed_at timestamp_ntz"
+_SPELLS = (
+    "lot_id bigint, heard_from timestamp_ntz, silent_from timestamp_ntz, "
+    "resumed_at timestamp_ntz, is_silence boolean"
+)
 
 
 def soldout_board_stream(
@@ -122,31 +124,34 @@ def silent_feed_stream(
 ) -> DataFrame:
     """Keep the times at which a lot's readings stopped for longer than ``patience``.
 
-    The state is one row per lot and unbroken spell of readings, not the readings themselves. The
-    feed's latest arrival serves as the clock, so any batch can open a silence for any lot.
+    The table has a row per lot and unbroken spell of readings, with the pause that follows it. A
+    batch rewrites only the pauses that were still open when its earliest reading arrived.
     """
     folder = output or new_folder(spark, "silent_feeds")
-    spells = StoredTable(spark, f"{folder}/spells", _SPELLS)
-    silences = StoredTable(spark, f"{folder}/silences", _SILENCES)
+    spells = StoredTable(spark, f"{folder}/silences", _SPELLS, week_start(F.col("resumed_at")))
 
     def extend(readings: DataFrame) -> Change:
+        weeks = spells.partitions_since(readings.withColumnRenamed("received_at", "resumed_at"))
+        stored = spells.read(weeks)
         cell = time_cell(F.col("received_at"), patience).alias("cell")
         heard = readings.groupBy("schedule_id", cell).agg(
-            F.min("received_at").alias("first_heard"), F.max("received_at").alias("last_heard")
+            F.min("received_at").alias("heard_from"), F.max("received_at").alias("silent_from")
         )
-        # Unknown schedules stay, under a null lot, because they too move the clock.
-        spans = stack([with_lot(heard, Tables(spark, source).schedules, "left"), spells.read()])
-        return Change(
-            merge_spans(spans, "lot_id", "first_heard", "last_heard", patience), spells.parts
+        # The latest arrival is the clock. Unknown schedules move it too, and stay under a null lot.
+        clock = stack([heard, stored]).select(F.max("silent_from")).scalar()
+        spans = stack([with_lot(heard, Tables(spark, source).schedules, "left"), stored])
+        resumed = F.lead("heard_from").over(Window.partitionBy("lot_id").orderBy("heard_from"))
+        pause = F.coalesce("resumed_at", clock) - F.col("silent_from")
+        merged = (
+            merge_spans(spans, "lot_id", "heard_from", "silent_from", patience)
+            .withColumn("resumed_at", resumed)
+            .withColumn("is_silence", F.col("lot_id").isNotNull() & (pause > F.lit(patience)))
         )
-
-    def list_gaps(_: DataFrame) -> Change:
-        return Change(_silences(spells.read(), patience), silences.parts)
+        return Change(merged, weeks)
 
     readings = Tables(spark, source).stream("availability_updates", pace.files_per_batch)
-    arrivals = readings.select("schedule_id", "received_at")
-    run_stream(arrivals, folder, pace, {spells: extend, silences: list_gaps})
-    return silences.read()
+    run_stream(readings.select("schedule_id", "received_at"), folder, pace, {spells: extend})
+    return spells.read().where("is_silence").select("lot_id", "silent_from", "resumed_at")
 
 
 def _crossings(readings: DataFrame, settings: Settings) -> DataFrame:
@@ -156,13 +161,3 @@ def _crossings(readings: DataFrame, settings: Settings) -> DataFrame:
         .where(F.col("full") != F.coalesce("previous", F.lit(False)))
         .withColumn("transition", F.when(F.col("full"), "sold_out").otherwise("reopened"))
     )
-
-
-def _silences(spells: DataFrame, patience: timedelta) -> DataFrame:
-    clock = spells.select(F.max("last_heard")).scalar()
-    resumed = F.lead("first_heard").over(Window.partitionBy("lot_id").orderBy("first_heard"))
-    return (
-        spells.where(F.col("lot_id").isNotNull())
-        .select("lot_id", F.col("last_heard").alias("silent_from"), resumed.alias("resumed_at"))
-        .where(F.coalesce("resumed_at", clock) - F.col("silent_from") > F.lit(patience))
-    )

@@ -70,7 +70,7 @@ def sellout_price_response_stream(
 def _affected_sellouts(batch: DataFrame, stored: DataFrame, within: timedelta) -> DataFrame:
     """The sell-outs, with their earliest time, that the batch's readings or edits bear on.
 
-    The batch's earliest date and edit reach the scans, which then skip the older history.
+    The batch's earliest date and edit keep the older history out of the joins.
     """
     soldout_at = F.col("soldout_at")
     earliest = F.min(soldout_at).alias("soldout_at")

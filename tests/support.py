@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from lotwatch.definitions import sql_definition, with_shared_terms
 from lotwatch.sinks.versions import VersionedOutput
-from lotwatch.sources.schemas import SCHEMAS
+from lotwatch.sources.schemas import SCHEMAS, column_types
 
 at = datetime.fromisoformat
 
@@ -31,10 +31,9 @@ class Stopped(Exception):
 
 
 def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:
-    columns = [column.split() for column in SCHEMAS[name].split(", ")]
     arrays = {
         column: pa.array([row[index] for row in rows], _ARROW_TYPES[kind])
-        for index, (column, kind) in enumerate(columns)
+        for index, (column, kind) in enumerate(column_types(name).items())
     }
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(arrays), path)

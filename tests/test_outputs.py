@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lotwatch import jobs
 from lotwatch.sinks import attachment, table
 from lotwatch.sinks.attachment import CsvAttachment, Field
-from lotwatch.sinks.table import BucketedTable, StoredTable
+from lotwatch.sinks.table import BucketedTable, LatestRowTable, StoredTable
 from lotwatch.sinks.versions import ConcurrentWrite, StoredFolder
 from tests.odd_marketplace import AWKWARD_NAMES
 from tests.support import assert_same_rows, nulls_first, rows_of
@@ -84,6 +84,15 @@ def test_number_of_buckets_is_fixed_by_the_first_write(spark, output):
     assert 7 in ids(reopened.read(reopened.partitions_of(again)))
 
 
+def test_upserts_write_only_their_rows_until_compaction(spark, output, monkeypatch):
+    monkeypatch.setattr(table, "MAX_FOLDERS_PER_PARTITION", 3)
+    latest = LatestRowTable(spark, output, "id bigint, time int", "id", 1, ["time"])
+    for n_ids, time, n_stored in [(3, 5, 3), (1, 9, 4), (2, 1, 6), (2, 7, 3)]:
+        latest.write(spark.range(n_ids).withColumn("time", F.lit(time)))
+        assert (latest.read().count(), StoredTable(spark, output).read().count()) == (3, n_stored)
+    assert_same_rows(latest.read(), [(0, 9), (1, 7), (2, 5)])
+
+
 def test_overwrite_may_change_undeclared_columns(spark, output):
     StoredTable(spark, output).overwrite(spark.range(1))
     StoredTable(spark, output).overwrite(spark.range(1).withColumn("more", F.lit(2)))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwatch import jobs
 from lotwatch.operators.frames import skew_join
+from lotwatch.sinks.versions import StoredFolder
 
 LAZY_JOBS = [
     job for job in jobs.BY_NAME.values() if "output" not in inspect.signature(job).parameters
@@ -71,6 +72,13 @@ def test_filters_reach_the_scan(spark, odd, plan_of, job, table, pushed):
     assert any(pushed in scan for scan in scans(plan_of(job(spark, odd)), table))
 
 
+def test_price_reports_read_only_the_last_weeks_of_a_loaded_snapshot(spark, odd, output, plan_of):
+    jobs.source_snapshot_load(spark, odd, output)
+    report = jobs.price_update_detail(spark, StoredFolder(spark, output).current)
+    (scan,) = scans(plan_of(report), "schedule_prices")
+    assert re.search(r"PartitionFilters: \[[^]]*modified_week#\d+ >= 2025-03-03", scan)
+
+
 def test_unused_counts_are_not_read(spark, odd, plan_of):
     (scan,) = scans(plan_of(jobs.soldout_summary(spark, odd)), "rolling_availability")
     assert "available:" not in scan.partition("ReadSchema")[2]

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from lotwatch import jobs
 from lotwatch.sinks.table import StoredTable
+from lotwatch.streaming.prices import current_price_table
 from lotwatch.streaming.runner import Pace
 from tests.odd_marketplace import odd_marketplace
 from tests.support import (
@@ -148,7 +149,7 @@ def test_stream_with_an_interval_keeps_taking_files(spark, one_lot, output):
         for query in spark.streams.active:
             query.stop()
         running.join()
-    assert rows_of(StoredTable(spark, f"{output}/prices").read()) == [edit("2025-03-01")]
+    assert rows_of(current_price_table(spark, output).read()) == [edit("2025-03-01")]
 
 
 def test_tables_without_their_checkpoint_are_not_continued(spark, one_lot, output):

@@ -88,7 +88,8 @@ def test_loaded_snapshot_gives_the_same_reports(spark, odd, empty, output):
     jobs.source_snapshot_load(spark, empty, output)
     jobs.source_snapshot_load(spark, odd, output)
     loaded = StoredFolder(spark, output).current
-    for job in (jobs.deactivated_lots, jobs.price_update_detail, jobs.soldout_detail):
+    reports = [jobs.alert_digest, jobs.price_update_detail, jobs.soldout_detail]
+    for job in [*reports, jobs.current_price_stream]:
         assert_meets_definition(job(spark, loaded), job, odd)
     rejected = """
         SELECT *, if(avail_date IS NULL, 'avail_date', 'end_time')
