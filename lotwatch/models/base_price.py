@@ -6,9 +6,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.operators.frames import skew_join, stack
+from lotwatch.operators.frames import stack
 from lotwatch.operators.listings import as_lots
 from lotwatch.operators.prices import base_prices
+from lotwatch.operators.skew import skew_join
 from lotwatch.plans.catalog.attributes import AMENITY_KEYS, typed_attributes
 from lotwatch.session import concurrently, materialize
 from lotwatch.settings import DEFAULTS, Settings

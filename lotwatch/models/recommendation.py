@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.occupancy import free_spaces, has_usable_counts
 from lotwatch.operators.availability import LOT_DAY, SLOT, daily_envelope, usable_readings
-from lotwatch.operators.frames import skew_join
 from lotwatch.operators.prices import base_prices, current_prices, price_responses
+from lotwatch.operators.skew import skew_join
 from lotwatch.session import concurrently
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables

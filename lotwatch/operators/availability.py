@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from lotwatch.functions.clock import moment, to_gmt
 from lotwatch.functions.occupancy import has_usable_counts, is_time_slice, utilization
 from lotwatch.functions.text import is_active
-from lotwatch.operators.frames import fits_broadcast, skew_join, stack
+from lotwatch.operators.frames import stack
 from lotwatch.operators.listings import counting_rules, lots_with_locations, with_lot
+from lotwatch.operators.skew import fits_broadcast, salted_join, skew_join
+from lotwatch.session import materialize
 from lotwatch.settings import Settings
 
 SLOT = ["schedule_id", "avail_date", "end_time"]
+SCHEDULE_DAY = ["schedule_id", "avail_date"]
 LOT_DAY = ["lot_id", "avail_date"]
 COUNTS = ["capacity", "booked", "available"]
 
@@ -148,15 +151,14 @@ def readings_after_snapshot(readings: DataFrame, settings: Settings) -> DataFram
 
 def touched_lot_days(readings: DataFrame, schedules: DataFrame) -> DataFrame:
     """The lot-days that have a reading, each once."""
-    schedule_days = readings.select("schedule_id", "avail_date").distinct()
-    return with_lot(schedule_days, schedules).select(*LOT_DAY).distinct()
+    touched = readings.select(*SCHEDULE_DAY).distinct()
+    return with_lot(touched, schedules).select(*LOT_DAY).distinct()
 
 
-def slots_of_lot_days(slots: DataFrame, days: DataFrame, schedules: DataFrame) -> DataFrame:
-    """The slots that belong to the given lot-days, under whichever schedule of the lot."""
+def schedule_days(days: DataFrame, schedules: DataFrame) -> DataFrame:
+    """The schedules and dates under which the slots of the given lot-days are filed."""
     owners = schedules.select(F.col("listing_id").alias("lot_id"), "schedule_id")
-    schedule_days = skew_join(owners, days, "lot_id").select("schedule_id", "avail_date")
-    return skew_join(slots, schedule_days, ["schedule_id", "avail_date"], "left_semi")
+    return skew_join(owners, days, "lot_id").select(*SCHEDULE_DAY)
 
 
 def refreshed_lot_days(
@@ -167,8 +169,7 @@ def refreshed_lot_days(
     An extreme cannot be corrected from its old value alone, so these lot-days are condensed again
     from all their slots.
     """
-    versions = stack([slots.select(*SLOT, *COUNTS), newest.select(*SLOT, *COUNTS, "update_id")])
-    replaced = newest.select(*SLOT, F.lit(True).alias("replaced"))
-    marked = skew_join(slots_of_lot_days(versions, days, schedules), replaced, SLOT, "left")
-    current = marked.where(F.col("update_id").isNotNull() | F.col("replaced").isNull())
-    return daily_envelope(current, schedules)
+    wanted = materialize(schedule_days(days, schedules))
+    stored = salted_join(slots.where(is_time_slice()), wanted, SCHEDULE_DAY, "left_semi").distinct()
+    kept = skew_join(stored, newest, SLOT, "left_anti")
+    return daily_envelope(stack([kept, newest.join(wanted, SCHEDULE_DAY, "left_semi")]), schedules)

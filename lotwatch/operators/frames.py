@@ -22,26 +22,3 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of ``rows`` is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def skew_join(
-    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
-    """Join on keys, the first an integer id, of which one value may hold much of ``left``.
-
-    Adaptive execution splits an oversized join partition only if the join sits directly on two
-    shuffles and nothing after it relies on its partitioning. A neighbouring join or aggregate on
-    the same key breaks that, and the hot key lands in one task. Deriving the id anew on the way in
-    and out hides the partitioning from the planner, so the split is always possible. A side that
-    is measured to be small is still broadcast.
-    """
-    key = on if isinstance(on, str) else on[0]
-    anew = F.col(key).bitwiseOR(0)
-    joined = left.withColumn(key, anew).join(right.withColumn(key, anew), on, how)
-    return joined.withColumn(key, anew)

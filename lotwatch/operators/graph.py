@@ -7,7 +7,8 @@ than its share of one pass.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.operators.frames import skew_join, stack
+from lotwatch.operators.frames import stack
+from lotwatch.operators.skew import skew_join
 from lotwatch.session import materialize_counting
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import DAY, moment, serial_second, time_cell
-from lotwatch.operators.frames import skew_join
+from lotwatch.operators.skew import skew_join
 
 # Each grid that ``overlapping_pairs`` uses has cells 2 ** _GRID_STEP times as wide as the last.
 _GRID_STEP = 3

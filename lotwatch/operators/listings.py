@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.text import display_label, says_yes
-from lotwatch.operators.frames import skew_join
+from lotwatch.operators.skew import skew_join
 
 
 def as_lots(listings: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def with_lot(rows: DataFrame, schedules: DataFrame, how: str = "inner") -> DataF
 
 def airport_links(near_me: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per stored link from a ``location_id`` to a known airport, repeats included."""
-    links = near_me.select(F.col("listing_id").alias("location_id"), "near_id")
+    links = near_me.withColumnRenamed("listing_id", "location_id")
     return skew_join(links, airports.select("near_id", "iata", "airport"), "near_id")
 
 
@@ -65,7 +65,7 @@ def location_airports(near_me: DataFrame, airports: DataFrame) -> DataFrame:
 def named_airport(near_me: DataFrame, airports: DataFrame) -> DataFrame:
     """The one airport that summaries show for a ``location_id``: the first by code and name."""
     first = F.min(F.struct("iata", "airport")).alias("first")
-    named = airport_links(near_me, airports).groupBy("location_id").agg(first)
+    named = location_airports(near_me, airports).groupBy("location_id").agg(first)
     return named.select("location_id", "first.*")
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwatch.operators.availability import LOT_DAY
-from lotwatch.operators.frames import no_rows, skew_join, stack
+from lotwatch.operators.frames import no_rows, stack
 from lotwatch.operators.ordered import with_running_total
+from lotwatch.operators.skew import skew_join
 from lotwatch.session import materialize, materialize_counting
 
 _AIRPORT_DAY = ["near_id", "avail_date"]

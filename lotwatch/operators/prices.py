@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lotwatch.functions.clock import each_date, noon
 from lotwatch.functions.occupancy import has_usable_counts, is_time_slice
 from lotwatch.operators.availability import COUNTS, SLOT
-from lotwatch.operators.frames import skew_join, stack
+from lotwatch.operators.frames import stack
 from lotwatch.operators.listings import with_lot
+from lotwatch.operators.skew import skew_join
 
 EDIT = ["schedule_id", "last_modified", "listing_price"]
 

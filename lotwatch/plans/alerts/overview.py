@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.operators.availability import sold_out_days
-from lotwatch.operators.frames import skew_join, stack
+from lotwatch.operators.frames import stack
 from lotwatch.operators.listings import airport_links
+from lotwatch.operators.skew import skew_join
 from lotwatch.plans.alerts.deactivations import deactivations
 from lotwatch.plans.alerts.price_updates import repriced_lots
 from lotwatch.plans.alerts.soldout import full_lot_days

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import hours_before, moment, to_gmt, to_local
 from lotwatch.functions.text import display_label, to_ascii
-from lotwatch.operators.frames import skew_join
 from lotwatch.operators.listings import (
     airport_links,
     as_locations,
@@ -16,6 +15,7 @@ from lotwatch.operators.listings import (
     named_airport,
     with_lot,
 )
+from lotwatch.operators.skew import skew_join, tag_repeats
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
@@ -30,15 +30,13 @@ DETAIL_COLUMNS = [
     "new_price",
     "updated_at",
 ]
-# Readers need only the first column in order. The others let the sort split a busy airport.
-DETAIL_ORDER = ["iata", "lot_id", "updated_at", "start_ts", "new_price"]
 
 
 def price_update_detail(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every recent price change with its lot, period and base price, once per nearby airport."""
-    return price_update_rows(Tables(spark, source), settings).orderBy(*DETAIL_ORDER)
+    return price_update_rows(Tables(spark, source), settings)
 
 
 def price_update_detail_shifted(
@@ -61,20 +59,17 @@ def price_cutoff(last_run: Column, settings: Settings) -> Column:
     return to_gmt(cutoff, settings.zone) if settings.shift_price_cutoff else cutoff
 
 
-def describe_edits(
-    edits: DataFrame, tables: Tables, zone: str, keep_repeats: bool = True
-) -> DataFrame:
+def describe_edits(edits: DataFrame, tables: Tables, zone: str, keep_repeats: bool) -> DataFrame:
     """Join price edits to their schedule, lot, base prices and airports.
 
-    An edit that lacks any of these drops out. Repeated base prices and airport links repeat the
-    edit, unless ``keep_repeats`` is off.
+    An edit that lacks any of these drops out. With ``keep_repeats``, repeated base prices and
+    airport links repeat the edit, and ``price_tag`` and ``link_tag`` tell the repeats apart.
     """
-    prices = tables.listing_prices.select(
-        F.col("listing_id").alias("lot_id"), F.col("listing_price").alias("base_price")
-    )
-    near_me = tables.near_me.select("listing_id", "near_id")
-    if not keep_repeats:
-        prices, near_me = prices.distinct(), near_me.distinct()
+    prices = tables.listing_prices.toDF("lot_id", "base_price")
+    if keep_repeats:
+        prices, near_me = tag_repeats(prices, "price_tag"), tag_repeats(tables.near_me, "link_tag")
+    else:
+        prices, near_me = prices.distinct(), tables.near_me.distinct()
     schedules = tables.schedules.select(
         "schedule_id", F.col("listing_id").alias("lot_id"), "start_ts", "end_ts"
     )
@@ -94,9 +89,13 @@ def describe_edits(
 
 
 def price_update_rows(tables: Tables, settings: Settings) -> DataFrame:
-    """The detail report's rows, in no order."""
-    described = describe_edits(_recent_edits(tables, settings), tables, settings.zone)
-    return described.select(*DETAIL_COLUMNS)
+    """The detail report. It is sorted by more than the airport, so a busy one is split."""
+    edits = tag_repeats(_recent_edits(tables, settings), "edit_tag")
+    return (
+        describe_edits(edits, tables, settings.zone, keep_repeats=True)
+        .orderBy("iata", "lot_id", "updated_at", "start_ts", "edit_tag", "price_tag", "link_tag")
+        .select(*DETAIL_COLUMNS)
+    )
 
 
 def repriced_lots(tables: Tables, settings: Settings) -> DataFrame:

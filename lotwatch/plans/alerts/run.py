@@ -106,13 +106,11 @@ class AlertRun:
 
     def _write_prices(self) -> None:
         rows = price_updates.price_update_rows(self._tables, self.settings)
-        ordered = rows.orderBy(*price_updates.DETAIL_ORDER)
-        self.price_attachment.write(with_run_window(ordered, self.settings))
+        self.price_attachment.write(with_run_window(rows, self.settings))
 
     def _write_soldout(self, full_days: DataFrame) -> None:
         rows = soldout.soldout_detail_rows(full_days, self._tables, self.settings)
-        ordered = rows.orderBy(*soldout.DETAIL_ORDER)
-        self.soldout_attachment.write(with_run_window(ordered, self.settings))
+        self.soldout_attachment.write(with_run_window(rows, self.settings))
 
     def _write_digest(self, full_days: DataFrame) -> None:
         rows = digest_rows(full_days, self._tables, self.settings)

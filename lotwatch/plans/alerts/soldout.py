@@ -10,24 +10,23 @@ from lotwatch.operators.availability import (
     is_sold_out,
     sold_out_days,
 )
-from lotwatch.operators.frames import skew_join
 from lotwatch.operators.listings import (
     airport_links,
     counting_rules,
     lots_with_locations,
     named_airport,
 )
+from lotwatch.operators.skew import skew_join, tag_repeats
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
-DETAIL_ORDER = ["iata", "location_id", "soldout_date", "lot_id"]
+_DETAIL_ORDER = ["iata", "location_id", "avail_date", "lot_id", "rule_tag", "link_tag"]
 
 
 def soldout_detail(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every lot and coming date that is sold out, once per nearby airport."""
     tables = Tables(spark, source)
-    rows = soldout_detail_rows(full_lot_days(tables, settings), tables, settings)
-    return rows.orderBy(*DETAIL_ORDER)
+    return soldout_detail_rows(full_lot_days(tables, settings), tables, settings)
 
 
 def soldout_summary(
@@ -62,13 +61,14 @@ def full_lot_days(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def soldout_detail_rows(full_days: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    """The detail report's rows, in no order. Repeated rules and airport links repeat a row."""
+    """The detail report, in its order. Repeated rules and airport links repeat a row."""
     rules = counting_rules(tables.listing_attrs, settings.counting_rule_key)
     lots = lots_with_locations(tables.listings).where(is_active("location_status"))
-    ruled = apply_counting_rules(full_days.join(lots, "lot_id"), rules)
+    ruled = apply_counting_rules(full_days.join(lots, "lot_id"), tag_repeats(rules, "rule_tag"))
     sold_out = ruled.where(is_sold_out("booked", settings.threshold))
-    links = airport_links(tables.near_me, tables.near_me_listings)
-    return skew_join(sold_out, links, "location_id").select(
+    links = airport_links(tag_repeats(tables.near_me, "link_tag"), tables.near_me_listings)
+    ordered = skew_join(sold_out, links, "location_id").orderBy(*_DETAIL_ORDER)
+    return ordered.select(
         "iata",
         "airport",
         "location_id",

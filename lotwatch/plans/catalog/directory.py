@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.text import distinct_list, to_ascii
-from lotwatch.operators.frames import skew_join
 from lotwatch.operators.listings import airport_links, location_airports, lots_with_locations
+from lotwatch.operators.skew import skew_join
 from lotwatch.sources.tables import Source, Tables
 
 

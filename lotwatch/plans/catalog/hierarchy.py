@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.text import is_active, is_inactive
-from lotwatch.operators.frames import skew_join, stack
+from lotwatch.operators.frames import stack
 from lotwatch.operators.graph import connected_components, follow_to_end
 from lotwatch.operators.listings import location_airports
+from lotwatch.operators.skew import skew_join
 from lotwatch.session import materialize
 from lotwatch.sources.tables import Source, Tables
 

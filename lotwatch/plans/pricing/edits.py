@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from lotwatch.functions.clock import week_start
 from lotwatch.functions.occupancy import percent, utilization
 from lotwatch.operators.availability import usable_readings
-from lotwatch.operators.frames import skew_join
 from lotwatch.operators.listings import lot_airports, with_lot
 from lotwatch.operators.ordered import asof_join, value_periods
 from lotwatch.operators.prices import complete_edits, dated_edits, settled_edits
 from lotwatch.operators.ranking import median_prices, price_ladder
+from lotwatch.operators.skew import skew_join
 from lotwatch.session import materialize, new_folder
 from lotwatch.sinks.table import StoredTable
 from lotwatch.sources.tables import Source, Tables

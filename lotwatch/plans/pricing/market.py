@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from lotwatch.functions.occupancy import free_spaces, percent
 from lotwatch.functions.text import is_active
 from lotwatch.operators.availability import counted_lot_days
-from lotwatch.operators.frames import skew_join
 from lotwatch.operators.listings import lot_airports, lot_parents
 from lotwatch.operators.prices import base_prices, price_responses
 from lotwatch.operators.ranking import median_prices, price_ladder
+from lotwatch.operators.skew import skew_join
 from lotwatch.session import materialize
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables

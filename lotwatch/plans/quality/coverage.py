@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from lotwatch.functions.occupancy import is_time_slice
 from lotwatch.functions.text import is_active
 from lotwatch.operators.availability import LOT_DAY
-from lotwatch.operators.frames import skew_join, stack
+from lotwatch.operators.frames import stack
 from lotwatch.operators.listings import airport_links, as_lots, lots_with_locations, with_lot
 from lotwatch.operators.prices import covered_dates
+from lotwatch.operators.skew import skew_join
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 

@@ -1,20 +1,17 @@
 """How late changes arrive, and who sends too many."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import seconds_between
 from lotwatch.functions.sketches import approx_percentiles
 from lotwatch.operators.frames import stack
+from lotwatch.operators.skew import frequent_values
 from lotwatch.sources.tables import Source, Tables
 
 # Each change feed, with the column that says when the change was made.
 _FEEDS = {"listing_updates": "last_modified", "availability_updates": "changed_at"}
 _SCHEDULE_TABLES = ["rolling_availability", "schedule_prices", "availability_updates"]
-# The scan tasks' sketches are first merged in this many groups, so that no task merges them all.
-_MERGE_GROUPS = 256
 
 
 def feed_delay_quantiles_approx(spark: SparkSession, source: Source) -> DataFrame:
@@ -39,37 +36,14 @@ def feed_delay_quantiles_approx(spark: SparkSession, source: Source) -> DataFram
 
 
 def heavy_schedules_approx(spark: SparkSession, source: Source, share: float = 0.001) -> DataFrame:
-    """The schedules that hold more than ``share`` of the rows of a price or availability table."""
+    """The schedules that hold more than ``share`` of the rows of a price or availability table.
+
+    Counts are estimates, off by less than a quarter of ``share`` of the table's rows.
+    """
     tables = Tables(spark, source)
     return stack(
-        _frequent_schedules(tables.read(name), share).select(F.lit(name).alias("table_name"), "*")
+        frequent_values(tables.read(name), F.col("schedule_id"), share)
+        .select(F.lit(name), "*")
+        .toDF("table_name", "schedule_id", "approx_rows", "table_rows")
         for name in _SCHEDULE_TABLES
     )
-
-
-def _frequent_schedules(rows: DataFrame, share: float) -> DataFrame:
-    """Find the heavy hitters in one scan that shuffles nothing but frequent-items sketches.
-
-    A sketch that tracks ``k`` ids miscounts by at most ``2.625 / k`` of the rows. It is sized to
-    miscount by less than a quarter of ``share``, and the cut lies at three quarters. So every
-    schedule above ``share`` is found and none below half of it.
-    """
-    tracked = math.ceil(12 / share)
-    reported = math.ceil(2 / share)
-    merged = f"approx_top_k_combine(sketch, {tracked})"
-    return (
-        rows.select("schedule_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(schedule_id, {tracked})").alias("sketch"),
-            F.count("*").alias("n_rows"),
-        )
-        # Unlike a global aggregate, a constant key makes no group, and so no sketch, of no rows.
-        .groupBy(F.lit(True))
-        .agg(
-            F.expr(f"approx_top_k_estimate({merged}, {reported})").alias("frequent"),
-            F.sum("n_rows").alias("table_rows"),
-        )
-        .select(F.inline("frequent").alias("schedule_id", "approx_rows"), "table_rows")
-        .where(F.col("approx_rows") >= F.col("table_rows") * (0.75 * share))
-    )

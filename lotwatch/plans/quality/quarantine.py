@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.occupancy import free_spaces
 from lotwatch.operators.availability import COUNTS, SLOT
-from lotwatch.operators.frames import skew_join
+from lotwatch.operators.skew import salted_join
 from lotwatch.session import materialize, new_folder
 from lotwatch.sinks.table import StoredTable
 from lotwatch.sources.tables import Source, Tables
@@ -47,4 +47,5 @@ def with_fault(slots: DataFrame, schedules: DataFrame) -> DataFrame:
         .when(F.col("unknown"), "unknown_schedule")
         .when(~adds_up, "counts_disagree")
     )
-    return skew_join(slots, flagged, "schedule_id", "left").select(*columns, reason.alias("reason"))
+    checked = salted_join(slots, flagged, ["schedule_id"], "left")
+    return checked.select(*columns, reason.alias("reason"))

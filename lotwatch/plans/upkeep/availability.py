@@ -20,8 +20,9 @@ from lotwatch.operators.availability import (
     refreshed_lot_days,
     touched_lot_days,
 )
-from lotwatch.operators.frames import skew_join, stack
-from lotwatch.session import materialize_counting, new_folder
+from lotwatch.operators.frames import stack
+from lotwatch.operators.skew import salted_join
+from lotwatch.session import materialize, materialize_counting, new_folder
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sinks.table import NULL_PARTITION, StoredTable
 from lotwatch.sources.schemas import SCHEMAS
@@ -48,8 +49,9 @@ def availability_upsert(
     weeks = table.partitions_of(readings)
     stored = table.read(weeks)
     # Readings merged earlier compete again, so a late one cannot displace a newer one.
-    newest = newest_readings(stack([readings, stored.where(F.col("changed_at").isNotNull())]))
-    table.write(skew_join(stored, newest, SLOT, "left_anti").unionByName(newest), replacing=weeks)
+    merged_earlier = stored.where(F.col("update_id").isNotNull())
+    newest = materialize(newest_readings(stack([readings, merged_earlier])))
+    table.write(stack([salted_join(stored, newest, SLOT, "left_anti"), newest]), replacing=weeks)
     return table.read().drop("update_id")
 
 

@@ -19,32 +19,45 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 
-# These only affect speed. No result depends on a session setting, the time zone included.
-TUNING = {
+# Settings that only affect speed: no result depends on the session, its time zone included. The
+# first group has to be in place when the session starts.
+STARTUP = {
     "spark.ui.enabled": "false",
+    # A run or a micro-batch compiles more than the 100 classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+TUNING = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled counts compress well, so a small partition can still be worth a task of its own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason, a hot key is worth splitting long before it reaches the default size.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Hash instead of sorting when every partition of a join's smaller side is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches per airport and weekday outnumber the 128 groups at which Spark starts to sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Status words are ASCII, and loading the ICU case tables costs every JVM seconds.
     "spark.sql.icu.caseMappings.enabled": "false",
-    # A run or a micro-batch compiles more than the 100 classes that Spark keeps by default.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _made_in_scope: ContextVar[list[str]] = ContextVar("scratch tables made in the open scope")
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for these jobs. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("lotwatch").config(map=TUNING | (config or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session tuned for these jobs. Leave ``master`` out under ``spark-submit``.
+
+    Whatever ``config`` or the cluster sets takes precedence over the tuning.
+    """
+    builder = SparkSession.builder.appName("lotwatch").config(map=STARTUP | (config or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for key, value in TUNING.items():
+        if not given.contains(key):
+            spark.conf.set(key, (config or {}).get(key, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

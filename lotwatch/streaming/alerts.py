@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import gmt_instant, week_start
 from lotwatch.functions.text import display_label, is_inactive
-from lotwatch.operators.frames import skew_join, stack
+from lotwatch.operators.frames import stack
 from lotwatch.operators.listings import as_locations, lot_parents
 from lotwatch.operators.prices import EDIT, dated_edits
+from lotwatch.operators.skew import skew_join
 from lotwatch.plans.alerts.price_updates import describe_edits
 from lotwatch.session import materialize, new_folder
 from lotwatch.settings import DEFAULTS, Settings

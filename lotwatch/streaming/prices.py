@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import time_cell, week_start
-from lotwatch.operators.frames import skew_join, stack
+from lotwatch.operators.frames import stack
 from lotwatch.operators.intervals import merge_spans
 from lotwatch.operators.listings import lot_airports, with_lot
 from lotwatch.operators.prices import complete_edits, dated_edits
+from lotwatch.operators.skew import skew_join
 from lotwatch.session import materialize, new_folder
 from lotwatch.sinks.table import LatestRowTable, StoredTable
 from lotwatch.sources.tables import Source, Tables

@@ -9,18 +9,20 @@ from lotwatch.functions.clock import DAY, time_cell, week_start
 from lotwatch.functions.occupancy import is_time_slice, reaches
 from lotwatch.operators.availability import (
     LOT_DAY,
+    SCHEDULE_DAY,
     SLOT,
     daily_envelope,
     newest_readings,
-    slots_of_lot_days,
+    schedule_days,
     sold_out_days,
     touched_lot_days,
     usable_readings,
 )
-from lotwatch.operators.frames import skew_join, stack
+from lotwatch.operators.frames import stack
 from lotwatch.operators.intervals import merge_spans
 from lotwatch.operators.listings import with_lot
 from lotwatch.operators.ordered import with_previous
+from lotwatch.operators.skew import skew_join
 from lotwatch.session import new_folder
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sinks.table import StoredTable
@@ -66,7 +68,8 @@ def soldout_board_stream(
         tables = Tables(spark, source)
         weeks = slots.partitions_of(readings)
         touched = touched_lot_days(readings, tables.schedules)
-        current = newest_readings(slots_of_lot_days(slots.read(weeks), touched, tables.schedules))
+        wanted = schedule_days(touched, tables.schedules)
+        current = newest_readings(skew_join(slots.read(weeks), wanted, SCHEDULE_DAY, "left_semi"))
         envelope = daily_envelope(current, tables.schedules, maxima=["changed_at"])
         sold_out = sold_out_days(envelope, tables.listings, tables.listing_attrs, settings)
         return Change(

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lotwatch.functions.clock import week_start
 from lotwatch.functions.occupancy import reaches
 from lotwatch.operators.availability import usable_readings
-from lotwatch.operators.frames import skew_join, stack
+from lotwatch.operators.frames import stack
 from lotwatch.operators.ordered import asof_join
 from lotwatch.operators.prices import complete_edits, settled_edits
+from lotwatch.operators.skew import skew_join
 from lotwatch.session import materialize, new_folder
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sinks.table import StoredTable

@@ -3,7 +3,7 @@
 import pytest
 
 from lotwatch import jobs
-from tests.support import ask, rows_of
+from tests.support import ask, deliver, rows_of
 
 
 def assert_percentiles(estimates, shares, values):
@@ -73,11 +73,11 @@ def test_heavy_schedules(spark, any_source):
         assert_heavy_hitters([row for row in found if row[0] == table], counts)
 
 
-def test_heavy_schedules_among_more_than_the_sketch_holds(spark):
+def test_heavy_schedules_among_more_than_the_sketch_holds(spark, source_of):
     counts = {-1: 100_000, -2: 403, -3: 199} | dict.fromkeys(range(300_000), 1)
-    rows = spark.range(300_000).toDF("schedule_id")
-    for schedule in (-1, -2, -3):
-        rows = rows.union(spark.range(counts[schedule]).selectExpr(f"{schedule}L"))
-    tables = ["rolling_availability", "schedule_prices", "availability_updates"]
-    found = jobs.heavy_schedules_approx(spark, dict.fromkeys(tables, rows.repartition(5)))
+    edits = [(schedule, None, None) for schedule, n in counts.items() for _ in range(n)]
+    source = source_of()
+    for file in range(5):
+        deliver(source, "schedule_prices", edits[file::5])
+    found = jobs.heavy_schedules_approx(spark, source)
     assert_heavy_hitters(rows_of(found.where("table_name = 'schedule_prices'")), counts)

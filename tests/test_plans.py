@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch import jobs
-from lotwatch.operators.frames import skew_join
+from lotwatch.operators.skew import salted_join, skew_join
 from lotwatch.sinks.versions import StoredFolder
+from tests.support import assert_same_rows, at, rows_of
 
 LAZY_JOBS = [
     job for job in jobs.BY_NAME.values() if "output" not in inspect.signature(job).parameters
@@ -24,6 +25,7 @@ def easily_skewed(spark):
         "adaptive.forceOptimizeSkewedJoin": "false",
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
         "adaptive.advisoryPartitionSizeInBytes": "10k",
+        "adaptive.coalescePartitions.enabled": "false",
         "shuffle.partitions": "32",
     }
     for key, value in settings.items():
@@ -89,6 +91,33 @@ def test_rankings_are_cut_before_the_shuffle(cluster_like, odd, plan_of, job):
     assert re.search("WindowGroupLimit .* Partial", plan_of(job(cluster_like, odd)))
 
 
+def largest_share_of_a_task(rows):
+    tasks = rows.select(F.spark_partition_id().alias("task")).toPandas().task
+    return tasks.value_counts(normalize=True).max()
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_repeats_and_changes_no_row(easily_skewed, how):
+    key = F.when(F.col("id") % 3 < 2, F.col("id") % 3).otherwise(F.col("id")).alias("key")
+    rows = easily_skewed.range(9000).select(key)
+    lookup = easily_skewed.range(0, 9000, 2).select(F.col("id").alias("key"), "id")
+    joined = salted_join(rows, lookup, ["key"], how)
+    assert_same_rows(joined, rows_of(rows.join(lookup, "key", how)))
+    assert largest_share_of_a_task(joined) < 0.2
+
+
+def test_price_report_spreads_one_edit_that_is_repeated_endlessly(easily_skewed, source_of):
+    source = source_of(
+        listings=[(1, None, "Inn", "Active", 45, None), (2, 1, "Valet", "Active", 45, None)],
+        listing_prices=[(2, None)],
+        schedules=[(7, 2, None, None)],
+        schedule_prices=[(7, None, at("2025-03-10"))] * 30_000,
+        near_me=[(1, 100)],
+        near_me_listings=[(100, "AAA", "Bay")],
+    )
+    assert largest_share_of_a_task(jobs.price_update_detail(easily_skewed, source)) < 0.2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_hot_key_is_split_even_beside_an_aggregate_on_it(easily_skewed, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 999).alias("key")
