@@ -68,7 +68,11 @@ from lotwatch.plans.quality.coverage import (
     availability_gaps,
     dangling_references,
 )
-from lotwatch.plans.quality.feeds import feed_delay_quantiles_approx, heavy_schedules_approx
+from lotwatch.plans.quality.feeds import (
+    availability_feed_drift,
+    feed_delay_quantiles_approx,
+    heavy_schedules_approx,
+)
 from lotwatch.plans.quality.quarantine import availability_quarantine
 from lotwatch.plans.soldout.actions import (
     overflow_relocation,
@@ -81,7 +85,11 @@ from lotwatch.plans.soldout.history import (
     soldout_streaks,
     top_soldout_lots_by_airport,
 )
-from lotwatch.plans.tuning.alert_volume import price_updates_by_local_hour, soldout_threshold_sweep
+from lotwatch.plans.tuning.alert_volume import (
+    price_updates_by_local_hour,
+    soldout_lead_times,
+    soldout_threshold_sweep,
+)
 from lotwatch.plans.tuning.replay import (
     deactivation_alert_delay,
     price_alert_backfill,
@@ -188,11 +196,13 @@ BY_TOPIC = {
         availability_gaps,
         feed_delay_quantiles_approx,
         heavy_schedules_approx,
+        availability_feed_drift,
         availability_quarantine,
     ],
     "Tuning": [
         soldout_threshold_sweep,
         price_updates_by_local_hour,
+        soldout_lead_times,
         price_alert_backfill,
         price_alert_repeats,
         deactivation_alert_delay,

@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with its ``component``'s least node.
 
     In each pass every node hooks onto its least neighbour, and the trees this makes are
-    contracted to their roots, until no edge between different nodes is left.
+    collapsed to their roots, until no edge between different nodes is left.
     """
     labels = None
     while True:
@@ -62,9 +62,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         roots = follow_to_end(hooks).select("node", F.col("end").alias("component"))
         labels = roots if labels is None else _relabel(labels, "component", roots)
-        contracted = _relabel(_relabel(edges, "a", roots), "b", roots)
+        collapsed = _relabel(_relabel(edges, "a", roots), "b", roots)
         edges, n_edges = materialize_counting(
-            contracted.where(F.col("a") != F.col("b")).distinct(), F.lit(True)
+            collapsed.where(F.col("a") != F.col("b")).distinct(), F.lit(True)
         )
         if not n_edges:
             return labels.select("node", "component")

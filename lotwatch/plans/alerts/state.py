@@ -79,9 +79,19 @@ def run_state_advance(
     return _run_windows(entries).withColumn("is_current", F.col("run_id") == current)
 
 
-def run_state_latest(spark: SparkSession, source: Source) -> DataFrame:
-    """The newest readable entry of the run history: the time that the next run starts from."""
-    return _newest(Tables(spark, source).run_state).withColumnRenamed("run_ts", "last_run")
+def run_state_latest(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The run that the next one starts from, and how many changes are waiting in its window."""
+    waiting = window_cutoff(spark, source, settings).where("in_window")
+
+    def count(table: str) -> Column:
+        return waiting.where(F.col("table_name") == table).select(F.count("*")).scalar()
+
+    latest = _newest(Tables(spark, source).run_state).withColumnRenamed("run_ts", "last_run")
+    return latest.withColumns(
+        {"n_listing_changes": count("listings"), "n_price_changes": count("schedule_prices")}
+    )
 
 
 def window_cutoff(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

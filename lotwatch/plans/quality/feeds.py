@@ -1,12 +1,16 @@
-"""How late changes arrive, and who sends too many."""
+"""How late changes arrive, who sends too many, and whether they add up to the snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.functions.clock import seconds_between
+from lotwatch.functions.clock import moment, seconds_between, to_gmt
+from lotwatch.functions.occupancy import is_time_slice
 from lotwatch.functions.sketches import approx_percentiles
+from lotwatch.operators.availability import COUNTS, SLOT, newest_readings
 from lotwatch.operators.frames import stack
-from lotwatch.operators.skew import frequent_values
+from lotwatch.operators.skew import frequent_values, skew_join
+from lotwatch.session import materialize
+from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
 # Each change feed, with the column that says when the change was made.
@@ -47,3 +51,32 @@ def heavy_schedules_approx(spark: SparkSession, source: Source, share: float = 0
         .toDF("table_name", "schedule_id", "approx_rows", "table_rows")
         for name in _SCHEDULE_TABLES
     )
+
+
+def availability_feed_drift(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Slots whose last reading before the snapshot is not what the snapshot holds.
+
+    On these, the scheduled reports and the streams can disagree. ``drift`` is ``missing`` if the
+    snapshot lacks the slot, and ``differs`` if none of its rows has the reading's counts.
+    """
+    tables = Tables(spark, source)
+    taken_at = to_gmt(moment(settings.now), settings.zone)
+    earlier = tables.availability_updates.where(is_time_slice() & (F.col("changed_at") <= taken_at))
+    counts = F.struct(*COUNTS)
+    stored = tables.rolling_availability.where(is_time_slice()).select(
+        *SLOT, counts.alias("stored")
+    )
+    readings = materialize(newest_readings(earlier))
+    agreement = (
+        skew_join(stored.distinct(), readings, SLOT)
+        .groupBy(*SLOT)
+        .agg(F.bool_or(F.col("stored") == counts).alias("agrees"))
+    )
+    drift = F.when(F.col("agrees").isNull(), "missing").when(~F.col("agrees"), "differs")
+    return (
+        readings.join(agreement, SLOT, "left")
+        .select(*SLOT, "changed_at", *COUNTS, drift.alias("drift"))
+        .where(F.col("drift").isNotNull())
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import iso_weekday, to_local
 from lotwatch.functions.occupancy import reaches
-from lotwatch.operators.availability import daily_envelope
+from lotwatch.operators.availability import LOT_DAY, SCHEDULE_DAY, daily_envelope, usable_readings
 from lotwatch.operators.listings import lot_airports, with_lot
 from lotwatch.operators.prices import dated_edits
 from lotwatch.settings import DEFAULTS, Settings
@@ -74,3 +74,32 @@ def price_updates_by_local_hour(
         .groupBy("near_id", "iata", *hour)
         .agg(total, F.count("*").alias("n_lots"))
     )
+
+
+def soldout_lead_times(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How many days ahead each lot first filled a time slice on past dates, to size the horizon.
+
+    ``n_beyond_horizon`` counts the dates that filled before the summary would have shown them.
+    """
+    tables = Tables(spark, source)
+    lead = F.datediff("avail_date", F.col("changed_at").cast("date"))
+    per_schedule = (
+        usable_readings(tables.availability_updates)
+        .where(reaches(settings.threshold) & (F.col("avail_date") < settings.today))
+        .groupBy(*SCHEDULE_DAY)
+        .agg(F.max(lead).alias("lead"))
+    )
+    return (
+        with_lot(per_schedule, tables.schedules)
+        .groupBy(*LOT_DAY)
+        .agg(F.max("lead").alias("lead"))
+        .groupBy("lot_id")
+        .agg(
+            F.count("*").alias("n_full_dates"),
+            F.avg("lead").alias("mean_lead_days"),
+            F.max("lead").alias("max_lead_days"),
+            F.count_if(F.col("lead") > settings.horizon_days).alias("n_beyond_horizon"),
+        )
+    )

@@ -35,8 +35,6 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # For the same reason, a hot key is worth splitting long before it reaches the default size.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
-    # Hash instead of sorting when every partition of a join's smaller side is measured to fit.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches per airport and weekday outnumber the 128 groups at which Spark starts to sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Status words are ASCII, and loading the ICU case tables costs every JVM seconds.

@@ -37,7 +37,8 @@ class OldFormat(NamedTuple):
 
 
 FORMATS = {
-    "price_update_detail": OldFormat(PRICE_FIELDS), "soldout_detail": OldFormat(SOLDOUT_FIELDS)
+    "price_update_detail": OldFormat(PRICE_FIELDS),
+    "soldout_detail": OldFormat(SOLDOUT_FIELDS),
 }
 
 # The old files' conventions.

@@ -72,14 +72,11 @@ def soldout_board_stream(
         current = newest_readings(skew_join(slots.read(weeks), wanted, SCHEDULE_DAY, "left_semi"))
         envelope = daily_envelope(current, tables.schedules, maxima=["changed_at"])
         sold_out = sold_out_days(envelope, tables.listings, tables.listing_attrs, settings)
-        return Change(
-            stack([sold_out, board.read(weeks).join(touched, LOT_DAY, "left_anti")]), weeks
-        )
+        others = board.read(weeks).join(touched, LOT_DAY, "left_anti")
+        return Change(stack([sold_out, others]), weeks)
 
     readings = Tables(spark, source).stream("availability_updates", pace.files_per_batch)
-    run_stream(
-        readings.where(is_time_slice()), folder, pace, {slots: remember, board: judge_again}
-    )
+    run_stream(readings.where(is_time_slice()), folder, pace, {slots: remember, board: judge_again})
     return board.read()
 
 
@@ -112,9 +109,8 @@ def slot_transition_stream(
         return Change(stack([found, others]), weeks)
 
     readings = Tables(spark, source).stream("availability_updates", pace.files_per_batch)
-    run_stream(
-        usable_readings(readings), folder, pace, {history: remember, transitions: find_again}
-    )
+    steps = {history: remember, transitions: find_again}
+    run_stream(usable_readings(readings), folder, pace, steps)
     return transitions.read()
 
 

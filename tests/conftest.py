@@ -21,7 +21,8 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", config)
+    with build_session("local[*]", config) as session:
+        yield session
 
 
 @pytest.fixture(scope="session")
