@@ -65,9 +65,8 @@ def price_recommendation(
     )
     lead = F.least(F.datediff("avail_date", F.lit(today)), F.lit(_MAX_LEAD_DAYS))
     to_come = F.col("booked") / F.lit(pace)[lead] - F.col("booked")
-    return recommend(
-        _priced_lot_days(tables, today).withColumn("demand", to_come), elasticity, limits
-    )
+    days = _priced_lot_days(tables, today).withColumn("demand", to_come)
+    return recommend(days, elasticity, limits)
 
 
 def recommend(days: DataFrame, elasticity: float, limits: PriceLimits) -> DataFrame:
@@ -79,6 +78,7 @@ def recommend(days: DataFrame, elasticity: float, limits: PriceLimits) -> DataFr
         kept = 1 + elasticity * (price.cast("double") / current - 1)
         return F.least(demand * F.greatest(kept, F.lit(0)), room)
 
+    # On a straight demand line, revenue peaks at this multiple of the current price.
     best_unconstrained = (elasticity - 1) / (2 * elasticity)
     for_revenue = min(max(best_unconstrained, 1 - limits.step), 1 + limits.step)
     just_fills = 1 + (F.try_divide(room, demand) - 1) / elasticity
@@ -118,10 +118,8 @@ def fit_pace(tables: Tables, today: date) -> list[float]:
     )
     outcomes = usable_readings(tables.rolling_availability).where(past)
     finals = outcomes.groupBy(*SLOT).agg(F.max("booked").alias("final"))
-    shares = ahead.join(finals, SLOT).groupBy("lead").agg(
-        F.try_divide(F.sum("early"), F.sum("final"))
-    )
-    observed = dict(shares.dropna().collect())
+    by_lead = ahead.join(finals, SLOT).groupBy("lead")
+    observed = dict(by_lead.agg(F.try_divide(F.sum("early"), F.sum("final"))).dropna().collect())
     curve, share = [], 1.0
     for days_ahead in range(_MAX_LEAD_DAYS + 1):
         share = max(min(share, observed.get(days_ahead, share)), _LOWEST_PACE)

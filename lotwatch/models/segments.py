@@ -28,7 +28,7 @@ def lot_demand_segments(
     """
     tables = Tables(spark, source)
     days = counted_lot_days(tables.rolling_availability, tables.schedules)
-    profiles, n_lots = materialize_counting(weekly_profiles(days, settings.today), F.lit(True))
+    profiles, n_lots = materialize_counting(weekly_profiles(days, settings.today))
     if n_lots:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
         assigned = _assign(points, _fit(points, n_lots, segments))

@@ -63,9 +63,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = follow_to_end(hooks).select("node", F.col("end").alias("component"))
         labels = roots if labels is None else _relabel(labels, "component", roots)
         collapsed = _relabel(_relabel(edges, "a", roots), "b", roots)
-        edges, n_edges = materialize_counting(
-            collapsed.where(F.col("a") != F.col("b")).distinct(), F.lit(True)
-        )
+        edges, n_edges = materialize_counting(collapsed.where(F.col("a") != F.col("b")).distinct())
         if not n_edges:
             return labels.select("node", "component")
 

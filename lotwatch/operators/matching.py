@@ -32,7 +32,7 @@ def match_spaces(balances: DataFrame, queue_blocks: int = 256) -> DataFrame:
     moves = [no_rows(balances.sparkSession, StructType.fromDDL(_MOVES))]
     balances = materialize(balances)
     while True:
-        balances, n_left = materialize_counting(_still_matchable(balances), F.lit(True))
+        balances, n_left = materialize_counting(_still_matchable(balances))
         if not n_left:
             break
         moves.append(materialize(_match_queues(_choose_airport(balances), queue_blocks)))
@@ -74,12 +74,13 @@ def _match_queues(balances: DataFrame, queue_blocks: int) -> DataFrame:
     facing = pieces.select(
         "avail_date", "place", sender.alias("sender"), receiver.alias("receiver")
     )
-    return facing.dropna().select(
+    moves = facing.dropna().select(
         "avail_date",
         F.col("sender.lot_id").alias("from_lot_id"),
         F.col("receiver.lot_id").alias("to_lot_id"),
         (F.least("sender.end", "receiver.end") - F.col("place")).alias("spaces"),
-    ).where(F.col("spaces") > 0)
+    )
+    return moves.where(F.col("spaces") > 0)
 
 
 def _after(balances: DataFrame, moves: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from lotwatch.operators.availability import (
 from lotwatch.operators.listings import lot_airports, lots_with_locations
 from lotwatch.operators.matching import match_spaces
 from lotwatch.operators.prices import base_prices, current_prices
+from lotwatch.operators.skew import skew_join
 from lotwatch.session import materialize
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
@@ -61,7 +62,7 @@ def soldout_alternatives(
         .where(F.col("alt_rank") <= top)
     )
     sold_out = lots.where("sold_out").select(*LOT_DAY, "near_id")
-    return sold_out.join(best, airport_day).select(
+    return skew_join(sold_out, best, airport_day).select(
         *LOT_DAY, "near_id", "alt_rank", "alt_lot_id", "free_spaces"
     )
 
@@ -103,9 +104,8 @@ def overflow_relocation(
     tables = Tables(spark, source)
     closed = is_inactive("lot_status") | is_inactive("location_status")
     open_for_more = is_active("lot_status") & is_active("location_status")
-    balance = F.when(closed, -F.col("booked")).when(
-        open_for_more | (free_spaces() < 0), free_spaces()
-    )
+    free = free_spaces()
+    balance = F.when(closed, -F.col("booked")).when(open_for_more | (free < 0), free)
     balances = (
         lot_days(tables.rolling_availability, tables.schedules)
         .where(F.col("avail_date") >= settings.today)

@@ -4,7 +4,8 @@ The tables are partitioned by date or week, and a change rewrites only the parti
 """
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ def availability_upsert(
     tables = Tables(spark, source)
     path = output or new_folder(spark, "availability")
     table = StoredTable(spark, path, _READINGS, week_start(F.col("avail_date")))
+    settings = _as_of_snapshot(table, settings)
     if not table.version:
         unread = {"changed_at": F.lit(None), "update_id": F.lit(None)}
         table.write(tables.rolling_availability.withColumns(unread))
@@ -69,14 +71,14 @@ def envelope_incremental_refresh(
     by_week = week_start(F.col("avail_date"))
     envelope = StoredTable(spark, f"{folder}/envelope", partition=by_week)
     applied = StoredTable(spark, f"{folder}/readings", _READINGS, by_week)
+    settings = _as_of_snapshot(envelope, settings)
     if not envelope.version:
         envelope.write(daily_envelope(slots, schedules).withColumn("refreshed", F.lit(False)))
 
     readings = readings_after_snapshot(tables.availability_updates, settings).where(is_time_slice())
     known = applied.read(applied.partitions_of(readings))
-    new, n_new = materialize_counting(
-        newest_readings(stack([readings, known])).join(known, "update_id", "left_anti"), F.lit(True)
-    )
+    newest = newest_readings(stack([readings, known]))
+    new, n_new = materialize_counting(newest.join(known, "update_id", "left_anti"))
     if n_new:
         # The first touched date reaches the scan, which then skips all earlier ones.
         recent = slots.where(F.col("avail_date") >= new.select(F.min("avail_date")).scalar())
@@ -89,6 +91,12 @@ def envelope_incremental_refresh(
     return envelope.read()
 
 
+def _as_of_snapshot(table: StoredTable, settings: Settings) -> Settings:
+    """Pin ``now`` to the time of the snapshot that ``table`` is made from, for all later merges."""
+    taken_at = table.notes.setdefault("snapshot_time", settings.now.isoformat())
+    return replace(settings, now=datetime.fromisoformat(taken_at))
+
+
 class AvailabilityWindow:
     """A live availability table and its archive, each with one folder per date."""
 

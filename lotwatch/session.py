@@ -86,10 +86,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+def materialize_counting(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count those that meet ``condition`` in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("n")))
+    stored = materialize(rows.observe(observation, F.count_if(F.lit(condition)).alias("n")))
     return stored, observation.get["n"]
 
 

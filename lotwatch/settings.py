@@ -9,7 +9,7 @@ class Settings:
     """Everything a job depends on besides its tables, so that any run can be repeated.
 
     Attributes:
-        now: Local time of this run. The default is that of the sample snapshot.
+        now: Local time of this run and of the snapshot it reads; by default the sample's.
         last_run: Local time of the run before it.
         zone: Time zone of the local clock. Change times in the tables are GMT.
         service_id: The service whose deactivations are reported.

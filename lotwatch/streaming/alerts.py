@@ -44,7 +44,7 @@ def price_update_stream(
     def report_new(edits: DataFrame) -> Change:
         earliest = edits.select(F.min("last_modified")).scalar()
         known = alerts.read(alerts.partitions_of(edits)).where(F.col("last_modified") >= earliest)
-        new = edits.distinct().subtract(known.select("schedule_id", "last_modified", "new_price"))
+        new = _unreported(edits.distinct(), known)
         return Change(describe_edits(new, Tables(spark, source), settings.zone, keep_repeats=False))
 
     edits = dated_edits(Tables(spark, source).stream("schedule_prices", pace.files_per_batch))
@@ -62,7 +62,8 @@ def price_update_stream_watermarked(
     """The price alert stream with the scheduled run's patience: one look-back and no more.
 
     Repeats are caught in Spark's state store, which the watermark keeps to one look-back of edits.
-    The alert table is never read, which suits short intervals, but later edits go unreported.
+    The alert table is never read, which suits short intervals, but an edit that arrives more
+    than a look-back late goes unreported.
     """
     folder = output or new_folder(spark, "price_alerts")
     alerts = _price_alert_table(spark, folder)
@@ -114,6 +115,13 @@ def _price_alert_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/alerts", _PRICE_ALERTS, week_start(F.col("last_modified")))
 
 
+def _unreported(edits: DataFrame, alerts: DataFrame) -> DataFrame:
+    """The edits without an alert. Compared as structs, null prices equal each other."""
+    reported = alerts.withColumnRenamed("new_price", "listing_price")
+    keys = reported.select(F.struct(*EDIT).alias("reported"))
+    return edits.join(keys, F.struct(*EDIT) == F.col("reported"), "left_anti")
+
+
 def _closed_lots(closures: DataFrame, listings: DataFrame) -> DataFrame:
     """The lots below each closed listing, and the listing itself if its location stays open."""
     as_location = closures.withColumnsRenamed(

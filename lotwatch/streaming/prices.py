@@ -113,9 +113,8 @@ def repricing_session_stream(
         touched = sessions.partitions_of(_within_reach(recent, bursts, pause))
         spans = stack([bursts, sessions.read(touched)])
         totals = _merged_totals("n_edits")
-        return Change(
-            merge_spans(spans, "lot_id", "first_edit", "last_edit", pause, *totals), touched
-        )
+        merged = merge_spans(spans, "lot_id", "first_edit", "last_edit", pause, *totals)
+        return Change(merged, touched)
 
     edits = dated_edits(Tables(spark, source).stream("schedule_prices", pace.files_per_batch))
     run_stream(edits, folder, pace, {sessions: add})

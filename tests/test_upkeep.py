@@ -1,7 +1,7 @@
 """Jobs that keep stored tables can be repeated, fed in any order and stopped at any point."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,11 +32,13 @@ MERGES = [jobs.listing_upsert, jobs.availability_upsert, jobs.envelope_increment
 @pytest.mark.parametrize("job", MERGES)
 def test_changes_can_be_merged_in_portions_and_again(spark, source_of, output, job):
     tables = odd_marketplace(seed=3)
-    for start in (0, 1, 0):
+    for days_later, start in enumerate((0, 1, 0)):
+        settings = replace(DEFAULTS, now=DEFAULTS.now + timedelta(days_later))
         feeds = {
             name: tables[name][start::2] for name in ("listing_updates", "availability_updates")
         }
-        merged = job(spark, source_of(**tables | feeds), output=output)
+        options = {} if job is jobs.listing_upsert else {"settings": settings}
+        merged = job(spark, source_of(**tables | feeds), output=output, **options)
     assert_meets_definition(merged, job, source_of(**tables))
 
 
