@@ -71,19 +71,31 @@ def value_periods(
 def _fuse_equal_neighbours(
     stretches: DataFrame, keys: Sequence[str], order: Sequence[str], value: str
 ) -> DataFrame:
-    """Link the stretches of each block to their neighbours, and fuse those of equal value."""
+    """Fuse the neighbouring stretches of each block that have the same value.
+
+    Every stretch marks its start with the rows and the time that have passed. A fused stretch
+    reaches from its own mark to that of the next one that is left, or to the end of the block.
+    """
     window = Window.partitionBy(*keys, "_block").orderBy(*order)
-    linked = stretches.withColumns(
-        {
-            "_before": F.coalesce("_before", F.lag(F.struct(value)).over(window)),
-            "valid_to": F.coalesce("valid_to", F.lead(order[0]).over(window)),
-        }
+    so_far, whole_block = window.rowsBetween(_FIRST, 0), window.rowsBetween(_FIRST, _LAST)
+    marks = {
+        "_before": F.coalesce("_before", F.lag(F.struct(value)).over(window)),
+        "_start": F.struct(
+            (F.sum("n_rows").over(so_far) - F.col("n_rows")).alias("rows"),
+            F.coalesce(F.lag("valid_to").over(window), order[0]).alias("time"),
+        ),
+        "_block_end": F.struct(
+            F.sum("n_rows").over(whole_block).alias("rows"),
+            F.last("valid_to").over(whole_block).alias("time"),
+        ),
+    }
+    end = F.coalesce(F.lead("_start").over(window), "_block_end")
+    return (
+        stretches.withColumns(marks)
+        .where(F.col("_before").isNull() | ~F.col("_before")[value].eqNullSafe(F.col(value)))
+        .withColumns({"n_rows": end["rows"] - F.col("_start.rows"), "valid_to": end["time"]})
+        .drop("_start", "_block_end")
     )
-    begins = F.col("_before").isNull() | ~F.col("_before")[value].eqNullSafe(F.col(value))
-    numbered = linked.withColumn("_stretch", F.count_if(begins).over(window.rowsBetween(_FIRST, 0)))
-    whole = window.partitionBy(*keys, "_block", "_stretch").rowsBetween(_FIRST, _LAST)
-    totals = {"n_rows": F.sum("n_rows").over(whole), "valid_to": F.last("valid_to").over(whole)}
-    return numbered.withColumns(totals).where(begins).drop("_stretch")
 
 
 def with_running_total(

@@ -42,7 +42,7 @@ def availability_upsert(
     """
     tables = Tables(spark, source)
     path = output or new_folder(spark, "availability")
-    table = StoredTable(spark, path, _READINGS, week_start(F.col("avail_date")))
+    table = StoredTable(spark, path, _READINGS, week_start(F.col("avail_date")), gather=False)
     settings = _as_of_snapshot(table, settings)
     if not table.version:
         unread = {"changed_at": F.lit(None), "update_id": F.lit(None)}
@@ -101,8 +101,9 @@ class AvailabilityWindow:
     """A live availability table and its archive, each with one folder per date."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.live = StoredTable(spark, f"{folder}/live", _SLOTS, F.col("avail_date"))
-        self.archive = StoredTable(spark, f"{folder}/archive", _SLOTS, F.col("avail_date"))
+        by_date = F.col("avail_date")
+        self.live = StoredTable(spark, f"{folder}/live", _SLOTS, by_date)
+        self.archive = StoredTable(spark, f"{folder}/archive", _SLOTS, by_date, gather=False)
 
     def roll(self, today: date) -> None:
         """Move all rows dated before ``today`` to the archive. Rows without a date stay.

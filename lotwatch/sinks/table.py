@@ -25,8 +25,8 @@ class StoredTable(VersionedOutput):
         schema: The columns. If left out, they are those of the rows last written in full.
         partition: What to partition by. It must have few values, such as dates or buckets.
         order_by: Columns that the files of a partition, taken by name, are sorted by.
-        gather: Whether to shuffle each partition's rows together. With very few partitions it is
-            cheaper to let every task write a file to each.
+        gather: Whether to shuffle each partition's rows together. That is not worth it if
+            there are few partitions, or if the rows come grouped by them anyway.
     """
 
     def __init__(
@@ -98,10 +98,9 @@ class StoredTable(VersionedOutput):
             self.publish({name: folders for name, folders in parts.items() if folders})
 
     def _names_in(self, rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.select(self._partition_name()).distinct().collect()}
-
-    def _partition_name(self) -> Column:
-        return F.coalesce(F.lit(self._partition).cast("string"), F.lit(NULL_PARTITION))
+        values = rows.select(F.lit(self._partition).alias(_PART)).distinct()
+        names = values.select(F.col(_PART).cast("string")).collect()
+        return {name or NULL_PARTITION for (name,) in names}
 
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         folder = self.fresh_folder()
@@ -109,7 +108,7 @@ class StoredTable(VersionedOutput):
         if self._partition is None:
             (rows.orderBy(*self._order_by) if self._order_by else rows).write.parquet(target)
             return {NULL_PARTITION: folder}
-        rows = rows.withColumn(_PART, self._partition_name())
+        rows = rows.withColumn(_PART, self._partition)
         # Either layout gives a small partition one file and spreads a large one over many tasks.
         if self._order_by:
             rows = rows.orderBy(_PART, *self._order_by)
@@ -117,12 +116,17 @@ class StoredTable(VersionedOutput):
             rows = rows.hint("rebalance", _PART)
         rows.write.partitionBy(_PART).parquet(target)
         return {
-            unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}"
+            _partition_in(name): f"{folder}/{name}"
             for name in self.files.names(target)
             if name.startswith(f"{_PART}=")
         }
 
 
+def _partition_in(folder: str) -> str:
+    value = unquote(folder.partition("=")[2])
+    return NULL_PARTITION if value == "__HIVE_DEFAULT_PARTITION__" else value
+
+
 class BucketedTable(StoredTable):
     """A table with an id but no stable date, partitioned by a hash of the id.
 

@@ -149,15 +149,16 @@ def _parse(rows: DataFrame, old_format: OldFormat) -> DataFrame:
     ids = r"(-?\d+), " * sum(field.type == "bigint" for field in fields)
     head_pattern = rf"(?s)\A(?:([A-Za-z]{{3,4}}), )?(?:(.*?), )??{ids}(.*)\z"
     leading = (F.regexp_extract("head", head_pattern, n + 1) for n in range(len(fields) - _TYPED))
-    texts = F.concat(F.array(*leading), F.split(F.rtrim(tail, F.lit("\r")), _SEPARATOR))
-    values = F.transform(texts, lambda value: F.when(value != _NULL, value))
-    split = rows.withColumn("head", head).withColumn("values", values)
-    typed = {field.name: F.get("values", n).try_cast(field.type) for n, field in enumerate(fields)}
-    n_typed = sum(value.isNotNull().cast("int") for value in typed.values())
-    lossless = n_typed == F.size(F.array_compact("values"))
-    parsed = old_format.ends_row(text) & F.col("head").rlike(head_pattern) & lossless
+    trailing = F.split(F.rtrim(tail, F.lit("\r")), _SEPARATOR)
+    split = rows.withColumn("head", head).withColumn("texts", F.concat(F.array(*leading), trailing))
+    values, parsed = {}, old_format.ends_row(text)
+    for position, field in enumerate(fields):
+        written = F.get("texts", position)
+        values[field.name] = F.when(written != _NULL, written).try_cast(field.type)
+        # A head that does not fit the pattern gives empty ids, which fail here too.
+        parsed &= values[field.name].isNotNull() | written.eqNullSafe(_NULL)
     return (
-        split.withColumns({**typed, "parsed": parsed})
+        split.withColumns({**values, "parsed": parsed})
         .withColumn("text", F.when(~F.col("parsed"), text))
-        .drop("head", "values")
+        .drop("head", "texts")
     )

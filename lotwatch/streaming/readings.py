@@ -1,4 +1,8 @@
-"""Tables that follow the stream of availability readings: sold-out lots, crossings and silences."""
+"""Tables that follow the stream of availability readings: sold-out lots, crossings and silences.
+
+The first batch is usually the whole backlog. It touches all that is stored, so it skips the joins
+by which later batches pick out their share.
+"""
 
 from datetime import timedelta
 
@@ -66,14 +70,14 @@ def soldout_board_stream(
 
     def judge_again(readings: DataFrame) -> Change:
         tables = Tables(spark, source)
+        if not board.version:
+            return Change(_sold_out(slots.read(), tables, settings))
         weeks = slots.partitions_of(readings)
         touched = touched_lot_days(readings, tables.schedules)
         wanted = schedule_days(touched, tables.schedules)
         current = newest_readings(skew_join(slots.read(weeks), wanted, SCHEDULE_DAY, "left_semi"))
-        envelope = daily_envelope(current, tables.schedules, maxima=["changed_at"])
-        sold_out = sold_out_days(envelope, tables.listings, tables.listing_attrs, settings)
         others = board.read(weeks).join(touched, LOT_DAY, "left_anti")
-        return Change(stack([sold_out, others]), weeks)
+        return Change(stack([_sold_out(current, tables, settings), others]), weeks)
 
     readings = Tables(spark, source).stream("availability_updates", pace.files_per_batch)
     run_stream(readings.where(is_time_slice()), folder, pace, {slots: remember, board: judge_again})
@@ -102,6 +106,8 @@ def slot_transition_stream(
         return Change(readings.distinct().join(known, "update_id", "left_anti"))
 
     def find_again(readings: DataFrame) -> Change:
+        if not transitions.version:
+            return Change(_crossings(history.read(), settings))
         weeks = history.partitions_of(readings)
         touched = readings.select(*SLOT).distinct()
         found = _crossings(skew_join(history.read(weeks), touched, SLOT, "left_semi"), settings)
@@ -153,6 +159,11 @@ def silent_feed_stream(
     return spells.read().where("is_silence").select("lot_id", "silent_from", "resumed_at")
 
 
+def _sold_out(newest: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    envelope = daily_envelope(newest, tables.schedules, maxima=["changed_at"])
+    return sold_out_days(envelope, tables.listings, tables.listing_attrs, settings)
+
+
 def _crossings(readings: DataFrame, settings: Settings) -> DataFrame:
     flagged = readings.withColumn("full", reaches(settings.threshold))
     return (
