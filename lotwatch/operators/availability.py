@@ -14,7 +14,12 @@ from lotwatch.functions.clock import moment, to_gmt
 from lotwatch.functions.occupancy import has_usable_counts, is_time_slice, utilization
 from lotwatch.functions.text import is_active
 from lotwatch.operators.frames import stack
-from lotwatch.operators.listings import counting_rules, lots_with_locations, with_lot
+from lotwatch.operators.listings import (
+    counting_rules,
+    lots_with_locations,
+    schedule_owners,
+    with_lot,
+)
 from lotwatch.operators.skew import fits_broadcast, salted_join, skew_join
 from lotwatch.session import materialize
 from lotwatch.settings import Settings
@@ -43,7 +48,7 @@ def daily_envelope(slots: DataFrame, schedules: DataFrame, maxima: Sequence[str]
     """
     of_slots = [name for name in maxima if name in slots.columns]
     of_schedules = [name for name in maxima if name not in of_slots]
-    owners = schedules.select("schedule_id", F.col("listing_id").alias("lot_id"), *of_schedules)
+    owners = schedule_owners(schedules, *of_schedules)
 
     def condense(rows: DataFrame, owner: str, further: Sequence[str]) -> DataFrame:
         return rows.groupBy(owner, "avail_date").agg(
@@ -157,8 +162,7 @@ def touched_lot_days(readings: DataFrame, schedules: DataFrame) -> DataFrame:
 
 def schedule_days(days: DataFrame, schedules: DataFrame) -> DataFrame:
     """The schedules and dates under which the slots of the given lot-days are filed."""
-    owners = schedules.select(F.col("listing_id").alias("lot_id"), "schedule_id")
-    return skew_join(owners, days, "lot_id").select(*SCHEDULE_DAY)
+    return skew_join(schedule_owners(schedules), days, "lot_id").select(*SCHEDULE_DAY)
 
 
 def refreshed_lot_days(

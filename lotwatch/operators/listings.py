@@ -45,10 +45,14 @@ def lots_with_locations(listings: DataFrame, how: str = "inner") -> DataFrame:
     return pairs.withColumn("listing", display_label("location_name", "lot_name"))
 
 
+def schedule_owners(schedules: DataFrame, *further: str) -> DataFrame:
+    """Each ``schedule_id`` with its ``lot_id``, and any further columns of the schedules."""
+    return schedules.select("schedule_id", F.col("listing_id").alias("lot_id"), *further)
+
+
 def with_lot(rows: DataFrame, schedules: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``lot_id`` that each row's ``schedule_id`` belongs to."""
-    owners = schedules.select("schedule_id", F.col("listing_id").alias("lot_id"))
-    return skew_join(rows, owners, "schedule_id", how)
+    return skew_join(rows, schedule_owners(schedules), "schedule_id", how)
 
 
 def airport_links(near_me: DataFrame, airports: DataFrame) -> DataFrame:

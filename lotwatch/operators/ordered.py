@@ -104,6 +104,7 @@ def with_running_total(
     """Add ``before``, the sum of ``amount`` over the key's earlier rows, and the key's ``total``.
 
     Rows are taken in order of ``block``, then ``order``. Neither keys nor blocks may be null.
+    ``rows`` are read twice, so store them first if they are costly to compute.
     """
     blocked = rows.withColumn("_block", block)
     group = [*keys, "_block"]

@@ -4,14 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.operators.ordered import with_running_total
+from lotwatch.session import materialize
 
 # Prices are whole cents, so a band of this width holds at most 10,000 different ones.
 _BAND_WIDTH = 100
 
 
-def price_ladder(rows: DataFrame, key: str, price: str) -> DataFrame:
+def price_ladder(rows: DataFrame, key: str, price: str, weight: Column | int = 1) -> DataFrame:
     """Per key and distinct price: ``n`` rows at it, ``before`` cheaper ones, ``total`` in all."""
-    counts = rows.groupBy(key, price).agg(F.count("*").alias("n"))
+    counts = materialize(rows.groupBy(key, price).agg(F.sum(F.lit(weight)).alias("n")))
     return with_running_total(counts, [key], price, F.floor(F.col(price) / _BAND_WIDTH), "n")
 
 

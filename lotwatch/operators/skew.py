@@ -2,8 +2,8 @@
 
 Adaptive execution splits a hot key by itself if the plan allows it, which ``skew_join`` sees to.
 It goes by compressed size, though, and so overlooks a key that is hot through repeats of the same
-row. Most jobs drop or count repeats first. Those that must keep them use ``salted_join`` or
-``tag_repeats``.
+row. Most jobs drop or count repeats first. Those that must keep them, or that join a whole
+history row by row, use ``salted_join`` or ``tag_repeats``.
 """
 
 import math
@@ -39,19 +39,28 @@ def skew_join(
     return joined.withColumn(key, anew)
 
 
-def salted_join(scanned: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join rows straight from a scan, repeats and all, to a ``lookup`` of one row per key.
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    distinct_of: DataFrame | None = None,
+) -> DataFrame:
+    """Join the rows of a large table to a ``lookup`` of few rows per key, inner or to the left.
 
     Unless a side is small, a sketch finds the hot keys. Their rows are dealt over all shuffle
-    partitions, and only their lookup rows are copied to each. ``how`` is inner or a left join.
+    partitions, and only their lookup rows are copied to each. So that a retry deals them alike,
+    ``rows`` must come straight from a scan, or be distinct rows of the scan ``distinct_of``.
     """
+    scanned = rows if distinct_of is None else distinct_of
     if fits_broadcast(lookup) or fits_broadcast(scanned):
-        return scanned.join(lookup, keys, how)
+        return rows.join(lookup, keys, how)
     key = F.xxhash64(*keys)
     hot = key.isin([row.value for row in frequent_values(scanned, key, HOT_SHARE).collect()])
-    n_partitions = int(scanned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_salts = F.when(hot, n_partitions).otherwise(1)
-    dealt = scanned.withColumn("_salt", F.pmod(_row_tag(), n_salts).cast("int"))
+    identity = _row_tag() if distinct_of is None else F.xxhash64(*rows.columns)
+    dealt = rows.withColumn("_salt", F.pmod(identity, n_salts).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return skew_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 

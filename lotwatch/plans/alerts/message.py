@@ -46,8 +46,9 @@ def alert_digest_html(
     The page is the published folder's files, put together in order of their names.
     """
     page = StoredFolder(spark, output or new_folder(spark, "message"))
+    digest = alert_digest(spark, source, settings, f"{page.path}/digest")
     with page.replacing() as folder:
-        page_lines(alert_digest(spark, source, settings)).write.text(folder)
+        page_lines(digest).write.text(folder)
     return spark.read.text(folder).toDF("html")
 
 

@@ -13,6 +13,7 @@ from lotwatch.operators.listings import (
     as_lots,
     lots_with_locations,
     named_airport,
+    schedule_owners,
     with_lot,
 )
 from lotwatch.operators.skew import skew_join, tag_repeats
@@ -59,40 +60,40 @@ def price_cutoff(last_run: Column, settings: Settings) -> Column:
     return to_gmt(cutoff, settings.zone) if settings.shift_price_cutoff else cutoff
 
 
-def describe_edits(edits: DataFrame, tables: Tables, zone: str, keep_repeats: bool) -> DataFrame:
-    """Join price edits to their schedule, lot, base prices and airports.
+def describe_schedules(rows: DataFrame, tables: Tables, keep_repeats: bool) -> DataFrame:
+    """Join rows by their ``schedule_id`` to its period, lot, base prices and airports.
 
-    An edit that lacks any of these drops out. With ``keep_repeats``, repeated base prices and
-    airport links repeat the edit, and ``price_tag`` and ``link_tag`` tell the repeats apart.
+    A row that lacks any of these drops out. With ``keep_repeats``, repeated base prices and
+    airport links repeat the row, and ``price_tag`` and ``link_tag`` tell the repeats apart.
     """
     prices = tables.listing_prices.toDF("lot_id", "base_price")
     if keep_repeats:
         prices, near_me = tag_repeats(prices, "price_tag"), tag_repeats(tables.near_me, "link_tag")
     else:
         prices, near_me = prices.distinct(), tables.near_me.distinct()
-    schedules = tables.schedules.select(
-        "schedule_id", F.col("listing_id").alias("lot_id"), "start_ts", "end_ts"
-    )
+    schedules = schedule_owners(tables.schedules, "start_ts", "end_ts")
     links = airport_links(near_me, tables.near_me_listings)
-    # Tables that share a key are joined to each other first, so the edits move once per key.
-    lots = skew_join(prices, as_lots(tables.listings), "lot_id")
-    locations = skew_join(links, as_locations(tables.listings), "location_id")
-    rows = skew_join(edits, schedules, "schedule_id")
-    rows = skew_join(rows, lots, "lot_id")
-    return skew_join(rows, locations, "location_id").withColumns(
-        {
-            "listing": display_label("location_name", "lot_name"),
-            "new_price": F.col("listing_price"),
-            "updated_at": to_local(F.col("last_modified"), zone),
-        }
-    )
+    lots = as_lots(tables.listings).select("lot_id", "location_id", "lot_name")
+    locations = as_locations(tables.listings).select("location_id", "location_name")
+    # Tables that share a key are joined to each other first, so the rows move once per key.
+    rows = skew_join(rows, schedules, "schedule_id")
+    rows = skew_join(rows, skew_join(prices, lots, "lot_id"), "lot_id")
+    rows = skew_join(rows, skew_join(links, locations, "location_id"), "location_id")
+    names = ["location_name", "lot_name"]
+    return rows.withColumn("listing", display_label(*names)).drop(*names)
+
+
+def as_reported(edits: DataFrame, zone: str) -> DataFrame:
+    """Add an edit's price and local time under the names that the reports give them."""
+    local = to_local(F.col("last_modified"), zone)
+    return edits.withColumns({"new_price": F.col("listing_price"), "updated_at": local})
 
 
 def price_update_rows(tables: Tables, settings: Settings) -> DataFrame:
     """The detail report. It is sorted by more than the airport, so a busy one is split."""
     edits = tag_repeats(_recent_edits(tables, settings), "edit_tag")
     return (
-        describe_edits(edits, tables, settings.zone, keep_repeats=True)
+        as_reported(describe_schedules(edits, tables, keep_repeats=True), settings.zone)
         .orderBy("iata", "lot_id", "updated_at", "start_ts", "edit_tag", "price_tag", "link_tag")
         .select(*DETAIL_COLUMNS)
     )

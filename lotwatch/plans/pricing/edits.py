@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from lotwatch.functions.clock import week_start
 from lotwatch.functions.occupancy import percent, utilization
 from lotwatch.operators.availability import usable_readings
-from lotwatch.operators.listings import lot_airports, with_lot
+from lotwatch.operators.listings import lot_airports, schedule_owners, with_lot
 from lotwatch.operators.ordered import asof_join, value_periods
 from lotwatch.operators.prices import complete_edits, dated_edits, settled_edits
 from lotwatch.operators.ranking import median_prices, price_ladder
-from lotwatch.operators.skew import skew_join
+from lotwatch.operators.skew import salted_join, skew_join
 from lotwatch.session import materialize, new_folder
 from lotwatch.sinks.table import StoredTable
 from lotwatch.sources.tables import Source, Tables
@@ -38,23 +38,25 @@ def price_outliers(
 ) -> DataFrame:
     """Edits that look mistyped: not positive, or off the lot's median by more than ``factor``.
 
-    A lot has a median once it has ``min_prices`` positive edits.
+    A lot has a median once it has ``min_prices`` positive edits. It is found from counts per price.
     """
     tables = Tables(spark, source)
-    edits = materialize(with_lot(_distinct_edits(tables), tables.schedules))
+    edits = _new_prices(tables)
     price, median = F.col("new_price"), F.col("median_price")
-    ladder = price_ladder(edits.where(price > 0), "lot_id", "new_price")
+    counts = edits.where(price > 0).distinct().groupBy("schedule_id", "new_price").count()
+    ladder = price_ladder(with_lot(counts, tables.schedules), "lot_id", "new_price", F.col("count"))
     medians = median_prices(ladder.where(F.col("total") >= min_prices), "lot_id", "new_price")
+    usual = skew_join(schedule_owners(tables.schedules), medians, "lot_id", "left")
     reason = (
         F.when(price <= 0, "not_positive")
         .when(price > median * factor, "too_high")
         .when(price * factor < median, "too_low")
     )
     return (
-        skew_join(edits, medians, "lot_id", "left")
-        .select("schedule_id", "last_modified", price, "lot_id", median, reason.alias("reason"))
+        salted_join(edits, materialize(usual), ["schedule_id"])
+        .select(*edits.columns, "lot_id", median.cast("double"), reason.alias("reason"))
         .where(F.col("reason").isNotNull())
-        .withColumn("median_price", median.cast("double"))
+        .distinct()
     )
 
 
@@ -64,7 +66,7 @@ def occupancy_at_price_change(spark: SparkSession, source: Source) -> DataFrame:
     readings = usable_readings(tables.availability_updates).select(
         "schedule_id", "changed_at", "update_id", "avail_date", utilization().alias("utilization")
     )
-    edits = _distinct_edits(tables)
+    edits = _new_prices(tables).distinct()
     matched = asof_join(
         edits, readings, ["schedule_id"], "last_modified", ["changed_at", "update_id"]
     )
@@ -88,6 +90,5 @@ def repriced_lots_approx(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _distinct_edits(tables: Tables) -> DataFrame:
-    edits = complete_edits(tables.schedule_prices).distinct()
-    return edits.withColumnRenamed("listing_price", "new_price")
+def _new_prices(tables: Tables) -> DataFrame:
+    return complete_edits(tables.schedule_prices).withColumnRenamed("listing_price", "new_price")

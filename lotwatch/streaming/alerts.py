@@ -11,8 +11,8 @@ from lotwatch.functions.text import display_label, is_inactive
 from lotwatch.operators.frames import stack
 from lotwatch.operators.listings import as_locations, lot_parents
 from lotwatch.operators.prices import EDIT, dated_edits
-from lotwatch.operators.skew import skew_join
-from lotwatch.plans.alerts.price_updates import describe_edits
+from lotwatch.operators.skew import salted_join, skew_join
+from lotwatch.plans.alerts.price_updates import as_reported, describe_schedules
 from lotwatch.session import materialize, new_folder
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sinks.table import StoredTable
@@ -45,7 +45,7 @@ def price_update_stream(
         earliest = edits.select(F.min("last_modified")).scalar()
         known = alerts.read(alerts.partitions_of(edits)).where(F.col("last_modified") >= earliest)
         new = _unreported(edits.distinct(), known)
-        return Change(describe_edits(new, Tables(spark, source), settings.zone, keep_repeats=False))
+        return Change(_price_alerts(new, edits, Tables(spark, source), settings))
 
     edits = dated_edits(Tables(spark, source).stream("schedule_prices", pace.files_per_batch))
     run_stream(edits, folder, pace, {alerts: report_new})
@@ -71,7 +71,7 @@ def price_update_stream_watermarked(
     def report(edits: DataFrame) -> Change:
         # The state store commits only if the batch is read in full, which a join may cut short.
         new = materialize(edits.select(*EDIT))
-        return Change(describe_edits(new, Tables(spark, source), settings.zone, keep_repeats=False))
+        return Change(_price_alerts(new, new, Tables(spark, source), settings))
 
     edits = (
         dated_edits(Tables(spark, source).stream("schedule_prices", pace.files_per_batch))
@@ -115,6 +115,15 @@ def _price_alert_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/alerts", _PRICE_ALERTS, week_start(F.col("last_modified")))
 
 
+def _price_alerts(
+    new: DataFrame, batch: DataFrame, tables: Tables, settings: Settings
+) -> DataFrame:
+    """The alerts for a batch's ``new`` edits. Each schedule is described once, not per edit."""
+    edited = describe_schedules(batch.select("schedule_id").distinct(), tables, keep_repeats=False)
+    described = salted_join(new, materialize(edited), ["schedule_id"], distinct_of=batch)
+    return as_reported(described, settings.zone)
+
+
 def _unreported(edits: DataFrame, alerts: DataFrame) -> DataFrame:
     """The edits without an alert. Compared as structs, null prices equal each other."""
     reported = alerts.withColumnRenamed("new_price", "listing_price")

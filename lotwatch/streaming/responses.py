@@ -11,7 +11,7 @@ from lotwatch.operators.availability import usable_readings
 from lotwatch.operators.frames import stack
 from lotwatch.operators.ordered import asof_join
 from lotwatch.operators.prices import complete_edits, settled_edits
-from lotwatch.operators.skew import skew_join
+from lotwatch.operators.skew import salted_join
 from lotwatch.session import materialize, new_folder
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sinks.table import StoredTable
@@ -92,9 +92,8 @@ def _affected_sellouts(batch: DataFrame, stored: DataFrame, within: timedelta) -
 
 
 def _respond(sellouts: DataFrame, edits: DataFrame, within: timedelta) -> DataFrame:
-    relevant = skew_join(
-        edits, sellouts.select("schedule_id").distinct(), "schedule_id", "left_semi"
-    )
+    schedules = sellouts.select("schedule_id").distinct()
+    relevant = salted_join(edits, schedules, ["schedule_id"], "left_semi")
     order = ["last_modified", "listing_price"]
     matched = asof_join(sellouts, relevant, ["schedule_id"], "soldout_at", order, forward=True)
     in_time = F.col("last_modified") - F.col("soldout_at") <= F.lit(within)
