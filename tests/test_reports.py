@@ -6,9 +6,10 @@ from decimal import Decimal
 
 import pytest
 
-from lotwatch import jobs
+from lotwatch import Tables, jobs
 from lotwatch.settings import DEFAULTS
-from tests.support import assert_same_rows, at, nulls_first, rows_of
+from lotwatch.sources.schemas import SNAPSHOT_TABLES
+from tests.support import assert_meets_definition, assert_same_rows, at, nulls_first, rows_of
 
 TODAY = date(2025, 3, 10)
 LONG_AGO, RECENTLY = at("2025-01-01"), at("2025-03-10 01:00")
@@ -155,6 +156,14 @@ def test_reports_come_in_order(spark, sample, job, order):
     assert keys and keys == sorted(keys, key=nulls_first)
 
 
+def test_reports_read_availability_that_is_partitioned_by_date(spark, odd, tmp_path):
+    for name in SNAPSHOT_TABLES:
+        by = ["avail_date"] if name == "rolling_availability" else []
+        Tables(spark, odd).read(name).write.partitionBy(by).parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.soldout_detail, jobs.source_snapshot_load):
+        assert_meets_definition(job(spark, tmp_path), job, odd)
+
+
 def test_skipped_and_repeated_times_take_the_offset_before_the_change(spark, source_of):
     source = source_of(schedules=[(1, 1, at("2024-11-03 01:30"), at("2025-03-09 02:30"))])
     window = jobs.schedule_windows_gmt(spark, source).first()
