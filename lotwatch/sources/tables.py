@@ -68,6 +68,8 @@ class Tables:
         if self._folder is None:
             return self.read(name)
         reader, path = self.spark.readStream.schema(SCHEMAS[name]), self._path(name)
+        # By default Spark passes over a file that is dated a week before the newest it has seen.
+        reader = reader.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if FileSystem(self.spark, path).is_file(path):

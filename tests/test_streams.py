@@ -1,9 +1,11 @@
 """Streams give the batch answer whatever the arrival order, the batches and the restarts."""
 
+import os
 import threading
 import time
 from datetime import date, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -103,6 +105,14 @@ def test_late_edit_joins_two_sittings_across_weeks(spark, one_lot, output):
     ]
 
 
+def test_file_with_an_old_modification_time_still_counts(spark, one_lot, output):
+    assert jobs.current_price_stream(spark, one_lot, output).isEmpty()
+    deliver(one_lot, "schedule_prices", [edit("2025-03-01")])
+    last_year = time.time() - timedelta(days=365).total_seconds()
+    os.utime(max(Path(one_lot, "schedule_prices.parquet").iterdir()), (last_year, last_year))
+    assert rows_of(jobs.current_price_stream(spark, one_lot, output)) == [edit("2025-03-01")]
+
+
 def test_board_clears_a_lot_only_on_a_newer_reading(spark, one_lot, output):
     arrivals = [("2025-03-02", 9, 1), ("2025-03-01", 2, 1), ("2025-03-03", 2, 0)]
     for update_id, (time_of_change, booked, n_entries) in enumerate(arrivals):
