@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return one_row(spark, **{f.name: F.lit(None).cast(f.dataType) for f in schema}).limit(0)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as make it new among the columns of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    return next(new for n in count(1) if (new := "_" * n + name) not in taken)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name. A column that a frame lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

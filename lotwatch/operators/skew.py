@@ -11,6 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.operators.frames import unused_name
+
 # A key is salted from this share of the rows on.
 HOT_SHARE = 0.01
 # The scan tasks' sketches are first merged in this many groups, so that no task merges them all.
@@ -60,9 +62,10 @@ def salted_join(
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_salts = F.when(hot, n_partitions).otherwise(1)
     identity = _row_tag() if distinct_of is None else F.xxhash64(*rows.columns)
-    dealt = rows.withColumn("_salt", F.pmod(identity, n_salts).cast("int"))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return skew_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+    salt = unused_name(rows, "salt")
+    dealt = rows.withColumn(salt, F.pmod(identity, n_salts).cast("int"))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied, [*keys, salt], how).drop(salt)
 
 
 def tag_repeats(scanned: DataFrame, tag: str) -> DataFrame:
