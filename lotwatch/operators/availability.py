@@ -39,19 +39,22 @@ _EXTREMES = {
 }
 
 
-def daily_envelope(slots: DataFrame, schedules: DataFrame, maxima: Sequence[str] = ()) -> DataFrame:
+def daily_envelope(
+    slots: DataFrame, schedules: DataFrame, maxima: Sequence[str] = (), per: Sequence[str] = ()
+) -> DataFrame:
     """The extremes of each lot-day's time slices, and the ``maxima`` of columns of either input.
 
     If the schedules are few enough to broadcast, slots go straight to their lot. Otherwise they
     are condensed per schedule first, so that the largest table is shuffled only in reduced form
-    and a schedule that reports by the minute weighs no more in the join than any other.
+    and a schedule that reports by the minute weighs no more in the join than any other. Columns
+    ``per`` tell several states of the same slots apart.
     """
     of_slots = [name for name in maxima if name in slots.columns]
     of_schedules = [name for name in maxima if name not in of_slots]
     owners = schedule_owners(schedules, *of_schedules)
 
     def condense(rows: DataFrame, owner: str, further: Sequence[str]) -> DataFrame:
-        return rows.groupBy(owner, "avail_date").agg(
+        return rows.groupBy(owner, "avail_date", *per).agg(
             *(extreme(name).alias(name) for name, (extreme, _) in _EXTREMES.items()),
             *(F.max(name).alias(name) for name in further),
         )
@@ -88,7 +91,7 @@ def apply_counting_rules(envelope: DataFrame, rules: DataFrame) -> DataFrame:
         "booked": pick("min_booked", "max_booked"),
         "available": pick("max_available", "min_available"),
     }
-    ruled = skew_join(envelope, rules, "lot_id")
+    ruled = envelope.join(rules, "lot_id")
     return ruled.withColumns(counts).withColumn("utilization", utilization())
 
 
@@ -147,6 +150,12 @@ def newest_readings(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*SLOT).agg(newest).select(*SLOT, "newest.*")
 
 
+def of_same_schedules(slots: DataFrame, readings: DataFrame) -> DataFrame:
+    """The slots, straight from a scan, of the few schedules that have ``readings``."""
+    senders = materialize(readings.select("schedule_id").distinct())
+    return salted_join(slots, senders, ["schedule_id"], "left_semi")
+
+
 def readings_after_snapshot(readings: DataFrame, settings: Settings) -> DataFrame:
     """The readings that name a slot and are newer than a snapshot taken at ``settings.now``."""
     snapshot = to_gmt(moment(settings.now), settings.zone)

@@ -58,7 +58,7 @@ def with_lot(rows: DataFrame, schedules: DataFrame, how: str = "inner") -> DataF
 def airport_links(near_me: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per stored link from a ``location_id`` to a known airport, repeats included."""
     links = near_me.withColumnRenamed("listing_id", "location_id")
-    return skew_join(links, airports.select("near_id", "iata", "airport"), "near_id")
+    return links.join(airports.select("near_id", "iata", "airport"), "near_id")
 
 
 def location_airports(near_me: DataFrame, airports: DataFrame) -> DataFrame:

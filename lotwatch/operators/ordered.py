@@ -15,6 +15,8 @@ from lotwatch.functions.clock import HOUR, moment, time_cell
 from lotwatch.operators.frames import stack
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
+# Rows of the same instant are cut into ranges of 2 ** _TIE_BITS of the ids that order them.
+_TIE_BITS = 16
 
 
 def with_previous(
@@ -22,22 +24,24 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: the ``value`` in the key's row before, null for its first row.
 
-    ``order`` starts with a timestamp and tells a key's rows apart.
+    ``order`` is a timestamp, and an id if that is needed to tell a key's rows apart.
     """
     window = Window.partitionBy(*keys, "_block").orderBy(*order)
-    inside = rows.withColumn("_block", time_cell(F.col(order[0]), block)).withColumns(
-        {
-            "previous": F.lag(value).over(window),
-            "_opens": F.lag(order[0]).over(window).isNull(),
-            "_closes": F.lead(order[0]).over(window).isNull(),
-        }
-    )
-    # The first and last rows of all blocks meet in the null block, where they are neighbours.
-    edges_met = inside.withColumn(
-        "_block", F.when(~F.col("_opens") & ~F.col("_closes"), F.col("_block"))
+    cuts, opens, closes = _cuts(order, block), F.col("_opens"), F.col("_closes")
+    unknown = F.when(F.lit(False), F.col(value))
+    rows = rows.withColumns(
+        {"previous": unknown, "_block": cuts[0], "_opens": F.lit(True), "_closes": F.lit(True)}
     )
-    previous = F.when(F.col("_opens"), F.lag(value).over(window)).otherwise(F.col("previous"))
-    return edges_met.withColumn("previous", previous).drop("_block", "_opens", "_closes")
+    found = {
+        "previous": F.when(opens, F.lag(value).over(window)).otherwise(F.col("previous")),
+        "_opens": opens & F.lag(order[0]).over(window).isNull(),
+        "_closes": closes & F.lead(order[0]).over(window).isNull(),
+    }
+    for cut in cuts:
+        # The first and last rows of all blocks meet in the next wider one, as neighbours.
+        met = F.when(opens | closes, cut).otherwise(F.col("_block"))
+        rows = rows.withColumn("_block", met).withColumns(found)
+    return rows.drop("_block", "_opens", "_closes")
 
 
 def value_periods(
@@ -45,27 +49,37 @@ def value_periods(
 ) -> DataFrame:
     """Reduce each stretch of a key's rows with the same ``value``, null too, to its first row.
 
-    ``order`` starts with a timestamp and tells a key's rows apart. Added are ``n_rows`` in the
-    stretch, ``valid_to`` (when the next begins, null for the last), ``is_first`` and the
-    ``previous`` value.
+    ``order`` is as in ``with_previous``. Added are ``n_rows`` in the stretch, ``valid_to`` (when
+    the next begins, null for the last), ``is_first`` and the ``previous`` value.
     """
-    singles = rows.withColumns(
+    cuts = _cuts(order, block)
+    stretches = rows.withColumns(
         {
-            "_block": time_cell(F.col(order[0]), block),
+            "_block": cuts[0],
             "_before": F.when(F.lit(False), F.struct(value)),
             "valid_to": F.lit(None).cast("timestamp_ntz"),
             "n_rows": F.lit(1).cast("bigint"),
         }
     )
-    inside = _fuse_equal_neighbours(singles, keys, order, value)
-    # Only a block's first and last stretch can go on in another. They meet in the null block.
     enclosed = F.col("_before").isNotNull() & F.col("valid_to").isNotNull()
-    edges_met = inside.withColumn("_block", F.when(enclosed, F.col("_block")))
-    return (
-        _fuse_equal_neighbours(edges_met, keys, order, value)
-        .withColumns({"is_first": F.col("_before").isNull(), "previous": F.col("_before")[value]})
-        .drop("_block", "_before")
-    )
+    for cut in cuts:
+        # Only a block's first and last stretch can go on in another. They meet in a wider one.
+        met = stretches.withColumn("_block", F.when(enclosed, F.col("_block")).otherwise(cut))
+        stretches = _fuse_equal_neighbours(met, keys, order, value)
+    return stretches.withColumns(
+        {"is_first": F.col("_before").isNull(), "previous": F.col("_before")[value]}
+    ).drop("_block", "_before")
+
+
+def _cuts(order: Sequence[str], block: timedelta) -> list[Column]:
+    """Ever wider blocks along the order: id ranges within an instant, cells of time, and all."""
+    time, *ids = order
+    levels = [time_cell(F.col(time), block)]
+    levels += [F.struct(time, F.shiftright(name, _TIE_BITS).alias("ids")) for name in ids[:1]]
+    return [
+        F.struct(*(F.when(F.lit(n < depth), cell).alias(f"c{n}") for n, cell in enumerate(levels)))
+        for depth in range(len(levels), -1, -1)
+    ]
 
 
 def _fuse_equal_neighbours(

@@ -28,42 +28,36 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on keys, the first an integer id, of which one value may hold much of ``left``.
+    """Join on keys of which one value may hold much of ``left`` or, if inner, of either side.
 
     An oversized join partition is split only if the join sits directly on two shuffles and nothing
     after it relies on its partitioning. A neighbouring join or aggregate on the same key breaks
-    that, and the hot key lands in one task. Deriving the id anew on the way in and out hides the
-    partitioning from the planner. A side that is measured to be small is still broadcast.
+    that, and the hot key lands in one task. Joining on a hash of the key as well gives this join a
+    partitioning of its own, while filters on the key still reach both sides. A side that is
+    measured to be small is still broadcast.
     """
-    key = on if isinstance(on, str) else on[0]
-    anew = F.col(key).bitwiseOR(0)
-    joined = left.withColumn(key, anew).join(right.withColumn(key, anew), on, how)
-    return joined.withColumn(key, anew)
+    keys = [on] if isinstance(on, str) else on
+    left, right = (side.withColumn("_key_hash", F.hash(keys[0])) for side in (left, right))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: list[str],
-    how: str = "inner",
-    distinct_of: DataFrame | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
     """Join the rows of a large table to a ``lookup`` of few rows per key, inner or to the left.
 
     Unless a side is small, a sketch finds the hot keys. Their rows are dealt over all shuffle
     partitions, and only their lookup rows are copied to each. So that a retry deals them alike,
-    ``rows`` must come straight from a scan, or be distinct rows of the scan ``distinct_of``.
+    ``rows`` must come straight from a scan.
     """
-    scanned = rows if distinct_of is None else distinct_of
-    if fits_broadcast(lookup) or fits_broadcast(scanned):
+    if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, keys, how)
     key = F.xxhash64(*keys)
-    hot = key.isin([row.value for row in frequent_values(scanned, key, HOT_SHARE).collect()])
+    hot = key.isin([row.value for row in frequent_values(rows, key, HOT_SHARE).collect()])
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_salts = F.when(hot, n_partitions).otherwise(1)
-    identity = _row_tag() if distinct_of is None else F.xxhash64(*rows.columns)
     salt = unused_name(rows, "salt")
-    dealt = rows.withColumn(salt, F.pmod(identity, n_salts).cast("int"))
+    dealt = rows.withColumn(salt, F.pmod(_row_tag(), n_salts).cast("int"))
     copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied, [*keys, salt], how).drop(salt)
 

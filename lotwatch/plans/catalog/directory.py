@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.functions.text import distinct_list, to_ascii
-from lotwatch.operators.listings import airport_links, location_airports, lots_with_locations
+from lotwatch.functions.text import display_label, distinct_list, to_ascii
+from lotwatch.operators.listings import (
+    airport_links,
+    as_locations,
+    as_lots,
+    location_airports,
+    lots_with_locations,
+)
 from lotwatch.operators.skew import skew_join
 from lotwatch.sources.tables import Source, Tables
 
@@ -55,7 +61,10 @@ def lot_directory(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("location_id")
         .agg(F.count("*").alias("n_airports"), distinct_list("iata").alias("iata_codes"))
     )
-    return skew_join(lots_with_locations(tables.listings), airports, "location_id", "left").select(
+    # Locations and their airports are joined first, so the lots of a large one move only once.
+    locations = as_locations(tables.listings).join(airports, "location_id", "left")
+    lots = skew_join(locations, as_lots(tables.listings), "location_id")
+    return lots.withColumn("listing", display_label("location_name", "lot_name")).select(
         "lot_id",
         "location_id",
         "listing",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwatch.functions.clock import moment, seconds_between, to_gmt
 from lotwatch.functions.occupancy import is_time_slice
 from lotwatch.functions.sketches import approx_percentiles
-from lotwatch.operators.availability import COUNTS, SLOT, newest_readings
+from lotwatch.operators.availability import COUNTS, SLOT, newest_readings, of_same_schedules
 from lotwatch.operators.frames import stack
 from lotwatch.operators.skew import frequent_values, skew_join
 from lotwatch.session import materialize
@@ -70,7 +70,7 @@ def availability_feed_drift(
     )
     readings = materialize(newest_readings(earlier))
     agreement = (
-        skew_join(stored.distinct(), readings, SLOT)
+        skew_join(of_same_schedules(stored, readings).distinct(), readings, SLOT)
         .groupBy(*SLOT)
         .agg(F.bool_or(F.col("stored") == counts).alias("agrees"))
     )

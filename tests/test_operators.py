@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch import jobs
+from lotwatch.operators import ordered
 from lotwatch.operators.graph import connected_components, follow_to_end
 from lotwatch.operators.intervals import join_periods, merge_spans, overlapping_pairs
 from lotwatch.operators.matching import match_spaces
@@ -40,7 +41,9 @@ def by_key(rows):
     return [list(group) for _, group in groupby(rows, key=lambda row: row[0])]
 
 
-def test_previous_value_crosses_blocks(spark):
+@pytest.mark.parametrize("tie_bits", [7, 16])
+def test_previous_value_crosses_blocks(spark, monkeypatch, tie_bits):
+    monkeypatch.setattr(ordered, "_TIE_BITS", tie_bits)
     rows = events(seed=1)
     expected = [
         (*row, before and before[3])
@@ -51,6 +54,19 @@ def test_previous_value_crosses_blocks(spark):
     assert_same_rows(with_previous(frame, ["key"], ["time", "id"], "value"), expected)
 
 
+def test_rows_of_one_instant_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "_TIE_BITS", 6)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    frame = session.createDataFrame([(1, minute(0), n, str(n // 3)) for n in range(3000)], EVENTS)
+    for operator, step in [(with_previous, 1), (value_periods, 3)]:
+        found = operator(frame, ["key"], ["time", "id"], "value")
+        placed = found.selectExpr("id", "previous", "spark_partition_id() AS task").toPandas()
+        before = [str((n - 1) // 3) for n in range(step, 3000, step)]
+        assert list(placed.sort_values("id").previous) == [None, *before]
+        assert placed.task.value_counts(normalize=True).max() < 0.4
+
+
 @pytest.mark.parametrize("block_minutes", [1, 20, 100_000])
 def test_value_periods_do_not_depend_on_the_block(spark, block_minutes):
     rows, expected = events(seed=2), []

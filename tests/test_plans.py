@@ -106,12 +106,14 @@ def test_salting_spreads_repeats_and_changes_no_row(easily_skewed, how):
     assert largest_share_of_a_task(joined) < 0.2
 
 
-def test_salting_deals_distinct_rows_by_their_content(cluster_like):
-    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
-    scanned = cluster_like.range(9000).select(key, (F.col("id") % 3000).alias("value"))
-    lookup = cluster_like.range(100).select((F.col("id") % 50).alias("key"), "id")
-    joined = salted_join(scanned.distinct(), lookup, ["key"], distinct_of=scanned)
-    assert_same_rows(joined, rows_of(scanned.distinct().join(lookup, "key")))
+def test_a_filter_on_the_key_passes_a_skew_join(cluster_like, odd, plan_of):
+    plan = plan_of(jobs.lot_directory(cluster_like, odd).where("location_id = 5"))
+    assert len(re.findall(r"PushedFilters: [^]]*EqualTo\((?:parent_)?listing_id,5\)", plan)) == 3
+
+
+@pytest.mark.parametrize(("job", "most"), [(jobs.lot_directory, 7), (jobs.soldout_detail, 14)])
+def test_joins_on_the_same_key_share_their_shuffles(cluster_like, odd, plan_of, job, most):
+    assert plan_of(job(cluster_like, odd)).count("Exchange ") <= most
 
 
 def test_price_report_spreads_one_edit_that_is_repeated_endlessly(easily_skewed, source_of):
