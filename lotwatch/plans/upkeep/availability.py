@@ -3,7 +3,6 @@
 The tables are partitioned by date or week, and a change rewrites only the partitions it touches.
 """
 
-from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -124,22 +123,16 @@ class AvailabilityWindow:
 
 
 def availability_archive(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    output: str | None = None,
-    run_dates: Sequence[date] = (),
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Roll the availability window forward once per run date, and count what both stores hold.
+    """Roll the availability window forward to today, and count what both stores hold.
 
-    By default the runs are the last one, this one and a later one today, which finds nothing left
-    to move. The first call makes the live copy.
+    The first call makes the live copy.
     """
     window = AvailabilityWindow(spark, output or new_folder(spark, "availability_window"))
     if not window.live.version:
         window.live.write(Tables(spark, source).rolling_availability)
-    for today in run_dates or (settings.last_run.date(), settings.today, settings.today):
-        window.roll(today)
+    window.roll(settings.today)
     stores = {"live": window.live, "archive": window.archive}
     return (
         stack(table.read().withColumn("store", F.lit(name)) for name, table in stores.items())

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.operators.ordered import value_periods
-from lotwatch.session import new_folder
-from lotwatch.sinks.table import BucketedTable, StoredTable
+from lotwatch.session import materialize, new_folder
+from lotwatch.sinks.table import BucketedTable, StoredTable, buckets_for
 from lotwatch.sources.schemas import SCHEMAS
 from lotwatch.sources.tables import Source, Tables
 
@@ -14,21 +14,24 @@ _VERSION = ["last_modified", "update_id"]
 
 
 def listing_upsert(
-    spark: SparkSession, source: Source, output: str | None = None, buckets: int = 16
+    spark: SparkSession, source: Source, output: str | None = None, buckets: int = 0
 ) -> DataFrame:
     """Merge captured changes into a stored copy of the listings, and return that copy.
 
     The first call makes the copy. ``merge_action`` tells how each row relates to that original.
+    Only the changed ids are joined. Unless given, ``buckets`` suit the number of listings.
     """
     tables = Tables(spark, source)
     schema = f"{SCHEMAS['listings']}, merge_action string, update_id bigint"
     path = output or new_folder(spark, "listings")
-    table = BucketedTable(spark, path, schema, "listing_id", buckets)
+    table = BucketedTable(spark, path, schema, "listing_id", buckets or buckets_for(tables.listings))
     if not table.version:
         origin = {"merge_action": F.lit("kept"), "update_id": F.lit(None)}
         table.write(tables.listings.withColumns(origin))
-    touched = table.partitions_of(tables.listing_updates)
-    table.write(merge_listings(table.read(touched), tables.listing_updates), replacing=touched)
+    changed = materialize(tables.listing_updates.select("listing_id").distinct())
+    stored = table.split_by(changed, ["listing_id"])
+    merged = merge_listings(stored.matching, tables.listing_updates)
+    table.write(merged, stored.partitions, carried=stored.others)
     return table.read().drop("update_id")
 
 

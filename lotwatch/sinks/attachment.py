@@ -75,8 +75,8 @@ class CsvAttachment(StoredFolder):
         with self.replacing() as folder:
             headed.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
-    def read(self) -> DataFrame:
-        """The published rows under their column names. Wrong headings or values are an error."""
+    def read(self, folder: str | None = None) -> DataFrame:
+        """The rows of the published ``folder``, or another. Wrong headings or values are errors."""
         schema = ", ".join(f"`{field.heading}` {field.type}" for field in self._fields)
         reader = self.spark.read.schema(schema).options(
             **_DIALECT,
@@ -86,4 +86,4 @@ class CsvAttachment(StoredFolder):
             # An empty field is null under any marker; the default one would swallow "" as well.
             nullValue=uuid.uuid4().hex,
         )
-        return reader.csv(self.current).toDF(*(field.name for field in self._fields))
+        return reader.csv(folder or self.current).toDF(*(field.name for field in self._fields))

@@ -1,6 +1,8 @@
 """Partitioned Parquet tables that jobs own and update."""
 
+import math
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,15 +10,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwatch.operators.frames import no_rows
+from lotwatch.operators.skew import skew_join
 from lotwatch.sinks.versions import VersionedOutput
 
 # The name of the partition for null, and of the only partition of an unpartitioned table.
 NULL_PARTITION = "none"
 # A partition that has been appended to this often is rewritten in one piece.
 MAX_FOLDERS_PER_PARTITION = 32
+MAX_BUCKETS = 4096
 _PART = "part"
 
 
+class Split(NamedTuple):
+    """The rows of some ``partitions``: those ``matching`` given keys, and the ``others``."""
+
+    matching: DataFrame
+    others: DataFrame
+    partitions: list[str]
+
+
 class StoredTable(VersionedOutput):
     """A Parquet table whose partitions are replaced or added to in one atomic step.
 
@@ -66,6 +78,16 @@ class StoredTable(VersionedOutput):
         first = min(self._names_in(rows), default=NULL_PARTITION) if self.parts else NULL_PARTITION
         return sorted(name for name in self.parts if name >= first)
 
+    def split_by(self, touched: DataFrame, keys: list[str]) -> Split:
+        """Read only the partitions that the ``touched`` keys fall into, and pick out their rows.
+
+        Store ``touched`` first. If it is then measured to be small, nothing is shuffled.
+        """
+        partitions = self.partitions_of(touched)
+        rows, wanted = self.read(partitions), touched.select(keys)
+        sides = (skew_join(rows, wanted, keys, how) for how in ("left_semi", "left_anti"))
+        return Split(*sides, partitions)
+
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return it as stored."""
         if not self._declared:
@@ -74,11 +96,16 @@ class StoredTable(VersionedOutput):
         return self.read()
 
     def write(
-        self, rows: DataFrame, replacing: Collection[str] = (), notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        replacing: Collection[str] = (),
+        notes: Mapping | None = None,
+        carried: DataFrame | None = None,
     ) -> None:
         """Add ``rows``, drop the earlier content of the partitions ``replacing``, record ``notes``.
 
         ``rows`` may be computed from this table. If the write stops, none of the three happens.
+        ``carried`` are rows of the replaced partitions that stay. They are copied without a shuffle.
         """
         if self._schema is None:
             self._schema = rows.schema.toNullable()
@@ -87,7 +114,8 @@ class StoredTable(VersionedOutput):
         crowded = [name for name in kept if len(kept[name]) >= MAX_FOLDERS_PER_PARTITION]
         rows = self.read(crowded).union(rows)
         parts = {name: folders for name, folders in kept.items() if name not in crowded}
-        for name, folder in self._write_files(rows).items():
+        unchanged = carried.select(self._schema.names) if carried and replacing else None
+        for name, folder in self._write_files(rows, unchanged).items():
             parts[name] = [*parts.get(name, []), folder]
         self.publish(parts, {**(notes or {}), "schema": self._schema.toDDL()})
 
@@ -102,9 +130,11 @@ class StoredTable(VersionedOutput):
         names = values.select(F.col(_PART).cast("string")).collect()
         return {name or NULL_PARTITION for (name,) in names}
 
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
+    def _write_files(self, rows: DataFrame, carried: DataFrame | None) -> dict[str, str]:
         folder = self.fresh_folder()
         target = f"{self.path}/{folder}"
+        if carried and (self._order_by or self._partition is None):
+            rows, carried = rows.union(carried), None
         if self._partition is None:
             (rows.orderBy(*self._order_by) if self._order_by else rows).write.parquet(target)
             return {NULL_PARTITION: folder}
@@ -114,6 +144,8 @@ class StoredTable(VersionedOutput):
             rows = rows.orderBy(_PART, *self._order_by)
         elif self._gather:
             rows = rows.hint("rebalance", _PART)
+        if carried:
+            rows = rows.union(carried.withColumn(_PART, self._partition))
         rows.write.partitionBy(_PART).parquet(target)
         return {
             _partition_in(name): f"{folder}/{name}"
@@ -128,24 +160,11 @@ def _partition_in(folder: str) -> str:
 
 
 class BucketedTable(StoredTable):
-    """A table with an id but no stable date, partitioned by a hash of the id.
+    """A table partitioned by a hash of an id and, if given, by a ``period`` such as a date.
 
     The number of buckets is fixed by the first write, so that an id never changes its bucket.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> None:
-        super().__init__(spark, path, schema)
-        self._partition = F.pmod(F.xxhash64(key), F.lit(self.notes.setdefault("buckets", buckets)))
-
-
-class LatestRowTable(BucketedTable):
-    """A table of one row per id, the greatest by ``newest_by``, in which every write is an upsert.
-
-    Scattered changes touch all buckets, and rewriting those each time would cost the whole table.
-    So a write stores just its own rows. Readers pick the newest row of an id, and compaction drops
-    the others for good. The table must therefore be read through this class.
-    """
-
     def __init__(
         self,
         spark: SparkSession,
@@ -153,23 +172,34 @@ class LatestRowTable(BucketedTable):
         schema: str,
         key: str,
         buckets: int,
-        newest_by: Sequence[str],
+        period: Column | None = None,
     ) -> None:
-        super().__init__(spark, path, schema, key, buckets)
-        self._key, self._newest_by = key, newest_by
+        super().__init__(spark, path, schema)
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(self.notes.setdefault("buckets", buckets)))
+        self._partition = F.concat_ws("_", F.lit(period).cast("string"), self._bucket.cast("string"))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The newest row of each id, of all or only of the given buckets."""
-        rows = super().read(partitions)
-        compact = all(len(folders) == 1 for folders in self.parts.values())
-        return rows if compact else self._newest(rows)
-
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
-        return super()._write_files(self._newest(rows))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        others = [name for name in rows.columns if name not in (self._key, *self._newest_by)]
-        newest = rows.groupBy(self._key).agg(
-            F.max(F.struct(*self._newest_by, *others)).alias("row")
-        )
-        return newest.select(self._key, "row.*").select(rows.columns)
+    def buckets_of(self, rows: DataFrame) -> list[str]:
+        """The stored partitions, of any period, in the buckets of ``rows``."""
+        found = rows.select(self._bucket).distinct().collect() if self.parts else []
+        buckets = {str(bucket) for (bucket,) in found}
+        return sorted(name for name in self.parts if _bucket_in(name) in buckets)
+
+    def partitions_since(self, rows: DataFrame) -> list[str]:
+        """The stored partitions of each bucket of ``rows``, from its earliest period on."""
+        names = sorted(self._names_in(rows), reverse=True) if self.parts else []
+        first = {_bucket_in(name): name for name in names}
+        own = (name for name in self.parts if _bucket_in(name) in first)
+        return sorted(name for name in own if name >= first[_bucket_in(name)])
+
+
+def buckets_for(ids: DataFrame, n_periods: int = 1) -> int:
+    """A number of buckets for a table with rows for these ids in about ``n_periods`` periods.
+
+    A small change costs a look at every partition's name and a rewrite of a few of them. Growing
+    with the root of the table keeps both in bounds.
+    """
+    return min(max(math.ceil(math.sqrt(ids.count() / n_periods) / 8), 1), MAX_BUCKETS)
+
+
+def _bucket_in(partition: str) -> str:
+    return partition.rpartition("_")[2]

@@ -2,7 +2,11 @@
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a job that stops
 halfway leaves nothing to read. Here every write goes to a fresh folder, and a small numbered
-manifest, written last, names the folders that count. Nothing is deleted.
+manifest, written last, names the folders that count. Nothing is deleted unless a writer is asked
+to remove folders that it made itself.
+
+A second writer is noticed on a best-effort basis only: local disks and object stores have no atomic
+way to create a manifest unless it exists.
 """
 
 import json
@@ -37,15 +41,17 @@ class VersionedOutput:
         newest = json.loads(self.files.read_text(self._manifest(self.version))) if manifests else {}
         self.parts: dict[str, list[str]] = newest.get("parts", {})
         self.notes: dict = newest.get("notes", {})
+        self._made: list[str] = []
 
     def fresh_folder(self) -> str:
         """An unused folder name for the next version's files."""
-        return f"v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        self._made.append(f"v{self.version + 1:06d}-{uuid.uuid4().hex[:12]}")
+        return self._made[-1]
 
     def folders(self, part: str) -> list[str]:
         """Full paths of the published folders of one part."""
-        if not self.version:
-            raise FileNotFoundError(f"nothing has been published in {self.path}")
+        if part not in self.parts:
+            raise FileNotFoundError(f"nothing is published as {part} in {self.path}")
         return [f"{self.path}/{folder}" for folder in self.parts[part]]
 
     def publish(self, parts: Mapping[str, list[str]], notes: Mapping | None = None) -> None:
@@ -60,8 +66,7 @@ class VersionedOutput:
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or abandoned writes, which a retention policy may expire."""
-        used = {folder.split("/")[0] for folders in self.parts.values() for folder in folders}
-        unused = set(self.files.names(self.path)) - used
+        unused = set(self.files.names(self.path)) - self._used_folders()
         versions = {name: name.partition("-")[0].removeprefix("v") for name in unused}
         return sorted(
             f"{self.path}/{name}"
@@ -69,6 +74,25 @@ class VersionedOutput:
             if name.startswith("v") and version.isdigit() and int(version) <= self.version
         )
 
+    def withdraw_own(self) -> None:
+        """Publish the output as empty, if all that it now holds was written by this object."""
+        newest = VersionedOutput(self.spark, self.path)
+        if newest.parts and newest._used_folders() <= set(self._made):
+            newest.publish({})
+
+    def remove_own_superseded(self) -> None:
+        """Remove the folders that this object made and that the newest version has left behind.
+
+        A reader that still holds an older version fails from then on.
+        """
+        superseded = set(VersionedOutput(self.spark, self.path).superseded_folders())
+        for name in [name for name in self._made if f"{self.path}/{name}" in superseded]:
+            self.files.remove(f"{self.path}/{name}")
+            self._made.remove(name)
+
+    def _used_folders(self) -> set[str]:
+        return {folder.split("/")[0] for folders in self.parts.values() for folder in folders}
+
     def _manifest(self, version: int) -> str:
         return f"{self.path}/_versions/{version:012d}.json"
 
@@ -82,8 +106,8 @@ class StoredFolder(VersionedOutput):
         return self.folders("all")[0]
 
     @contextmanager
-    def replacing(self) -> Iterator[str]:
+    def replacing(self, notes: Mapping | None = None) -> Iterator[str]:
         """Yield a fresh folder, which takes the old one's place only if the block succeeds."""
         folder = self.fresh_folder()
         yield f"{self.path}/{folder}"
-        self.publish({"all": [folder]})
+        self.publish({"all": [folder]}, notes)

@@ -6,7 +6,7 @@ The static tables are opened anew for every micro-batch, so a long-running strea
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.functions.clock import gmt_instant, week_start
+from lotwatch.functions.clock import gmt_instant, hours_before, week_start
 from lotwatch.functions.text import display_label, is_inactive
 from lotwatch.operators.frames import stack
 from lotwatch.operators.listings import as_locations, lot_parents
@@ -42,10 +42,8 @@ def price_update_stream(
     alerts = _price_alert_table(spark, folder)
 
     def report_new(edits: DataFrame) -> Change:
-        earliest = edits.select(F.min("last_modified")).scalar()
-        known = alerts.read(alerts.partitions_of(edits)).where(F.col("last_modified") >= earliest)
-        new = _unreported(edits.distinct(), known)
-        return Change(_price_alerts(new, edits, Tables(spark, source), settings))
+        new = _unreported(edits, alerts)
+        return Change(_price_alerts(new, Tables(spark, source), settings))
 
     edits = dated_edits(Tables(spark, source).stream("schedule_prices", pace.files_per_batch))
     run_stream(edits, folder, pace, {alerts: report_new})
@@ -59,27 +57,39 @@ def price_update_stream_watermarked(
     output: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """The price alert stream with the scheduled run's patience: one look-back and no more.
+    """The price alert stream for short intervals, which reads its alerts only for late edits.
 
     Repeats are caught in Spark's state store, which the watermark keeps to one look-back of edits.
-    The alert table is never read, which suits short intervals, but an edit that arrives more
-    than a look-back late goes unreported.
+    An edit behind the watermark takes a second path, on which it is checked against its own week
+    of the alert table. So every change is reported once, in whatever order the files come.
     """
     folder = output or new_folder(spark, "price_alerts")
     alerts = _price_alert_table(spark, folder)
+    time = F.col("last_modified")
 
-    def report(edits: DataFrame) -> Change:
+    def report(both_paths: DataFrame) -> Change:
         # The state store commits only if the batch is read in full, which a join may cut short.
-        new = materialize(edits.select(*EDIT))
-        return Change(_price_alerts(new, new, Tables(spark, source), settings))
+        batch = materialize(both_paths)
+        # Spark's watermark is never ahead of this one, so all that it drops counts as late here.
+        watermark = F.lit(alerts.notes.get("watermark")).cast("timestamp_ntz")
+        late = (time <= watermark).eqNullSafe(True)
+        on_time = batch.where(F.col("first_seen") & ~late).select(*EDIT)
+        behind = _unreported(batch.where(~F.col("first_seen") & late).select(*EDIT), alerts)
+        moved = F.greatest(watermark, hours_before(F.max(time), settings.price_lookback_hours))
+        return Change(
+            _price_alerts(on_time.union(behind), Tables(spark, source), settings),
+            notes={"watermark": batch.select(moved.cast("string")).first()[0]},
+        )
 
-    edits = (
-        dated_edits(Tables(spark, source).stream("schedule_prices", pace.files_per_batch))
-        .withColumn("event_time", gmt_instant(F.col("last_modified")))
+    edits = dated_edits(Tables(spark, source).stream("schedule_prices", pace.files_per_batch))
+    first_seen = (
+        edits.withColumn("event_time", gmt_instant(time))
         .withWatermark("event_time", f"{settings.price_lookback_hours} hours")
         .dropDuplicatesWithinWatermark(EDIT)
+        .select(*EDIT, F.lit(True).alias("first_seen"))
     )
-    run_stream(edits, folder, pace, {alerts: report})
+    both = first_seen.union(edits.withColumn("first_seen", F.lit(False)))
+    run_stream(both, folder, pace, {alerts: report})
     return alerts.read()
 
 
@@ -115,20 +125,23 @@ def _price_alert_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/alerts", _PRICE_ALERTS, week_start(F.col("last_modified")))
 
 
-def _price_alerts(
-    new: DataFrame, batch: DataFrame, tables: Tables, settings: Settings
-) -> DataFrame:
-    """The alerts for a batch's ``new`` edits. Each schedule is described once, not per edit."""
-    edited = describe_schedules(batch.select("schedule_id").distinct(), tables, keep_repeats=False)
-    described = salted_join(new, materialize(edited), ["schedule_id"], distinct_of=batch)
-    return as_reported(described, settings.zone)
+def _price_alerts(edits: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    """The alerts for distinct new ``edits``. Each schedule is described once, not per edit."""
+    new = materialize(edits)
+    edited = describe_schedules(new.select("schedule_id").distinct(), tables, keep_repeats=False)
+    return as_reported(salted_join(new, materialize(edited), ["schedule_id"]), settings.zone)
 
 
-def _unreported(edits: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The edits without an alert. Compared as structs, null prices equal each other."""
-    reported = alerts.withColumnRenamed("new_price", "listing_price")
+def _unreported(edits: DataFrame, alerts: StoredTable) -> DataFrame:
+    """The distinct edits without an alert. Compared as structs, null prices equal each other."""
+    if not alerts.parts:
+        return edits.distinct()
+    distinct = materialize(edits.distinct())
+    schedules = distinct.select("schedule_id").distinct()
+    known = alerts.read(alerts.partitions_of(distinct)).join(schedules, "schedule_id", "left_semi")
+    reported = known.withColumnRenamed("new_price", "listing_price")
     keys = reported.select(F.struct(*EDIT).alias("reported"))
-    return edits.join(keys, F.struct(*EDIT) == F.col("reported"), "left_anti")
+    return distinct.join(keys, F.struct(*EDIT) == F.col("reported"), "left_anti")
 
 
 def _closed_lots(closures: DataFrame, listings: DataFrame) -> DataFrame:

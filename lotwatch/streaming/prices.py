@@ -9,12 +9,12 @@ from lotwatch.functions.clock import time_cell, week_start
 from lotwatch.operators.frames import stack
 from lotwatch.operators.intervals import merge_spans
 from lotwatch.operators.listings import lot_airports, with_lot
-from lotwatch.operators.prices import complete_edits, dated_edits
+from lotwatch.operators.prices import complete_edits, current_prices, dated_edits
 from lotwatch.operators.skew import skew_join
 from lotwatch.session import materialize, new_folder
-from lotwatch.sinks.table import LatestRowTable, StoredTable
+from lotwatch.sinks.table import BucketedTable, StoredTable, buckets_for
 from lotwatch.sources.tables import Source, Tables
-from lotwatch.streaming.runner import CATCH_UP, Change, Pace, run_stream
+from lotwatch.streaming.runner import CATCH_UP, USUAL_WEEKS, Change, Pace, instead_of, run_stream
 
 _PRICE_RANGE = "min_price decimal(12,2), max_price decimal(12,2)"
 _CURRENT = "schedule_id bigint, current_price decimal(12,2), last_modified timestamp_ntz"
@@ -30,26 +30,29 @@ def current_price_stream(
     source: Source,
     output: str | None = None,
     pace: Pace = CATCH_UP,
-    buckets: int = 16,
+    buckets: int = 0,
 ) -> DataFrame:
-    """Keep a table of each schedule's current price. A late edit never replaces a newer one."""
-    folder = output or new_folder(spark, "current_prices")
-    prices = current_price_table(spark, folder, buckets)
+    """Keep a table of each schedule's current price. A late edit never replaces a newer one.
 
-    def upsert(edits: DataFrame) -> Change:
-        return Change(edits.withColumnRenamed("listing_price", "current_price"))
+    Of simultaneous edits, the highest stands. Unless given, ``buckets`` suit the schedules' number.
+    """
+    folder, tables = output or new_folder(spark, "current_prices"), Tables(spark, source)
+    buckets = buckets or (buckets_for(tables.schedules) if tables.has("schedules") else 1)
+    prices = BucketedTable(spark, f"{folder}/prices", _CURRENT, "schedule_id", buckets)
 
-    edits = complete_edits(Tables(spark, source).stream("schedule_prices", pace.files_per_batch))
+    def upsert(edits: DataFrame) -> Change:
+        if not prices.parts:
+            return Change(current_prices(edits))
+        newest = materialize(current_prices(edits))
+        stored = prices.split_by(newest, ["schedule_id"])
+        rivals = stack([newest, stored.matching]).withColumnRenamed("current_price", "listing_price")
+        return instead_of(stored, current_prices(rivals))
+
+    edits = complete_edits(tables.stream("schedule_prices", pace.files_per_batch))
     run_stream(edits, folder, pace, {prices: upsert})
     return prices.read()
 
 
-def current_price_table(spark: SparkSession, output: str, buckets: int = 16) -> LatestRowTable:
-    """The table that ``current_price_stream`` keeps. Of simultaneous edits, the highest stands."""
-    newest_by = ["last_modified", "current_price"]
-    return LatestRowTable(spark, f"{output}/prices", _CURRENT, "schedule_id", buckets, newest_by)
-
-
 def price_activity_window_stream(
     spark: SparkSession,
     source: Source,
@@ -92,13 +95,21 @@ def repricing_session_stream(
     output: str | None = None,
     pace: Pace = CATCH_UP,
     pause: timedelta = timedelta(minutes=30),
+    buckets: int = 0,
 ) -> DataFrame:
     """Keep each lot's edits bundled into sittings, which end at a pause longer than ``pause``.
 
-    A late edit may extend a stored sitting, or join two into one.
+    A late edit may extend a stored sitting, or join two into one. Only the sittings of the edited
+    lots are merged again.
     """
     folder = output or new_folder(spark, "repricing_sessions")
-    sessions = StoredTable(spark, f"{folder}/sessions", _SESSIONS, week_start(F.col("last_edit")))
+    buckets = buckets or buckets_for(Tables(spark, source).schedules, USUAL_WEEKS)
+    by_week = week_start(F.col("last_edit"))
+    sessions = BucketedTable(spark, f"{folder}/sessions", _SESSIONS, "lot_id", buckets, by_week)
+
+    def merged(spans: DataFrame) -> DataFrame:
+        totals = _merged_totals("n_edits")
+        return merge_spans(spans, "lot_id", "first_edit", "last_edit", pause, *totals)
 
     def add(edits: DataFrame) -> Change:
         cell = time_cell(F.col("last_modified"), pause).alias("cell")
@@ -108,13 +119,14 @@ def repricing_session_stream(
             *_edit_totals("n_edits"),
         )
         bursts = with_lot(per_schedule, Tables(spark, source).schedules)
-        earliest_ends = edits.select((F.col("last_modified") - F.lit(pause)).alias("last_edit"))
+        if not sessions.parts:
+            return Change(merged(bursts))
+        bursts = materialize(bursts)
+        earliest_ends = bursts.withColumn("last_edit", F.col("first_edit") - F.lit(pause))
         recent = sessions.read(sessions.partitions_since(earliest_ends))
-        touched = sessions.partitions_of(_within_reach(recent, bursts, pause))
-        spans = stack([bursts, sessions.read(touched)])
-        totals = _merged_totals("n_edits")
-        merged = merge_spans(spans, "lot_id", "first_edit", "last_edit", pause, *totals)
-        return Change(merged, touched)
+        reached = materialize(_within_reach(recent, bursts, pause))
+        stored = sessions.split_by(reached, ["lot_id", "first_edit"])
+        return instead_of(stored, merged(stack([bursts, reached])))
 
     edits = dated_edits(Tables(spark, source).stream("schedule_prices", pace.files_per_batch))
     run_stream(edits, folder, pace, {sessions: add})

@@ -6,7 +6,7 @@ by which later batches pick out their share.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import DAY, time_cell, week_start
@@ -26,13 +26,12 @@ from lotwatch.operators.frames import stack
 from lotwatch.operators.intervals import merge_spans
 from lotwatch.operators.listings import with_lot
 from lotwatch.operators.ordered import with_previous
-from lotwatch.operators.skew import skew_join
-from lotwatch.session import new_folder
+from lotwatch.session import materialize, new_folder
 from lotwatch.settings import DEFAULTS, Settings
-from lotwatch.sinks.table import StoredTable
+from lotwatch.sinks.table import BucketedTable, StoredTable, buckets_for
 from lotwatch.sources.schemas import SCHEMAS
 from lotwatch.sources.tables import Source, Tables
-from lotwatch.streaming.runner import CATCH_UP, Change, Pace, run_stream
+from lotwatch.streaming.runner import CATCH_UP, USUAL_DATES, Change, Pace, instead_of, run_stream
 
 _READINGS = f"update_id bigint, {SCHEMAS['rolling_availability']}, changed_at timestamp_ntz"
 _BOARD = (
@@ -55,29 +54,33 @@ def soldout_board_stream(
     settings: Settings = DEFAULTS,
     output: str | None = None,
     pace: Pace = CATCH_UP,
+    buckets: int = 0,
 ) -> DataFrame:
     """Keep a board of the lot-days that are sold out by their slots' newest readings.
 
-    A batch appends its readings and judges only the lot-days that they touch.
+    Only each slot's newest reading is stored, and a batch judges only the lot-days that it touches.
+    Unless given, the ``buckets`` per date suit the number of schedules.
     """
     folder = output or new_folder(spark, "soldout_board")
-    by_week = week_start(F.col("avail_date"))
-    slots = StoredTable(spark, f"{folder}/slots", _READINGS, by_week)
-    board = StoredTable(spark, f"{folder}/board", _BOARD, by_week)
+    layout = _by_date(Tables(spark, source), buckets)
+    slots = BucketedTable(spark, f"{folder}/slots", _READINGS, "schedule_id", *layout)
+    board = BucketedTable(spark, f"{folder}/board", _BOARD, "lot_id", *layout)
 
     def remember(readings: DataFrame) -> Change:
-        return Change(newest_readings(readings))
+        if not slots.parts:
+            return Change(newest_readings(readings))
+        newest = materialize(newest_readings(readings))
+        stored = slots.split_by(newest, SLOT)
+        return instead_of(stored, newest_readings(stack([newest, stored.matching])))
 
     def judge_again(readings: DataFrame) -> Change:
         tables = Tables(spark, source)
         if not board.version:
-            return Change(_sold_out(slots.read(), tables, settings))
-        weeks = slots.partitions_of(readings)
-        touched = touched_lot_days(readings, tables.schedules)
-        wanted = schedule_days(touched, tables.schedules)
-        current = newest_readings(skew_join(slots.read(weeks), wanted, SCHEDULE_DAY, "left_semi"))
-        others = board.read(weeks).join(touched, LOT_DAY, "left_anti")
-        return Change(stack([_sold_out(current, tables, settings), others]), weeks)
+            return Change(_sold_out(newest_readings(readings), tables, settings))
+        touched = materialize(touched_lot_days(readings, tables.schedules))
+        wanted = materialize(schedule_days(touched, tables.schedules))
+        current = slots.split_by(wanted, SCHEDULE_DAY).matching
+        return instead_of(board.split_by(touched, LOT_DAY), _sold_out(current, tables, settings))
 
     readings = Tables(spark, source).stream("availability_updates", pace.files_per_batch)
     run_stream(readings.where(is_time_slice()), folder, pace, {slots: remember, board: judge_again})
@@ -90,29 +93,30 @@ def slot_transition_stream(
     settings: Settings = DEFAULTS,
     output: str | None = None,
     pace: Pace = CATCH_UP,
+    buckets: int = 0,
 ) -> DataFrame:
     """Keep the readings at which a time slice sells out or reopens.
 
     A late reading can move or add crossings, so those of each touched slot are found anew from
-    its stored readings.
+    its stored readings. Unless given, the ``buckets`` per date suit the number of schedules.
     """
     folder = output or new_folder(spark, "slot_transitions")
-    by_week = week_start(F.col("avail_date"))
-    history = StoredTable(spark, f"{folder}/readings", _READINGS, by_week)
-    transitions = StoredTable(spark, f"{folder}/transitions", _TRANSITIONS, by_week)
+    layout = "schedule_id", *_by_date(Tables(spark, source), buckets)
+    history = BucketedTable(spark, f"{folder}/readings", _READINGS, *layout)
+    transitions = BucketedTable(spark, f"{folder}/transitions", _TRANSITIONS, *layout)
 
     def remember(readings: DataFrame) -> Change:
-        known = history.read(history.partitions_of(readings))
+        if not history.parts:
+            return Change(readings.distinct())
+        known = history.split_by(materialize(readings.select(*SLOT).distinct()), SLOT).matching
         return Change(readings.distinct().join(known, "update_id", "left_anti"))
 
     def find_again(readings: DataFrame) -> Change:
         if not transitions.version:
             return Change(_crossings(history.read(), settings))
-        weeks = history.partitions_of(readings)
-        touched = readings.select(*SLOT).distinct()
-        found = _crossings(skew_join(history.read(weeks), touched, SLOT, "left_semi"), settings)
-        others = skew_join(transitions.read(weeks), touched, SLOT, "left_anti")
-        return Change(stack([found, others]), weeks)
+        touched = materialize(readings.select(*SLOT).distinct())
+        found = _crossings(history.split_by(touched, SLOT).matching, settings)
+        return instead_of(transitions.split_by(touched, SLOT), found)
 
     readings = Tables(spark, source).stream("availability_updates", pace.files_per_batch)
     steps = {history: remember, transitions: find_again}
@@ -159,6 +163,11 @@ def silent_feed_stream(
     return spells.read().where("is_silence").select("lot_id", "silent_from", "resumed_at")
 
 
+def _by_date(tables: Tables, buckets: int) -> tuple[int, Column]:
+    """The buckets and the period of a table of slots or lot-days."""
+    return buckets or buckets_for(tables.schedules, USUAL_DATES), F.col("avail_date")
+
+
 def _sold_out(newest: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     envelope = daily_envelope(newest, tables.schedules, maxima=["changed_at"])
     return sold_out_days(envelope, tables.listings, tables.listing_attrs, settings)

@@ -14,15 +14,16 @@ from lotwatch.operators.prices import complete_edits, settled_edits
 from lotwatch.operators.skew import salted_join
 from lotwatch.session import materialize, new_folder
 from lotwatch.settings import DEFAULTS, Settings
-from lotwatch.sinks.table import StoredTable
+from lotwatch.sinks.table import BucketedTable, buckets_for
 from lotwatch.sources.schemas import SCHEMAS
 from lotwatch.sources.tables import Source, Tables
-from lotwatch.streaming.runner import CATCH_UP, Change, Pace, run_stream
+from lotwatch.streaming.runner import CATCH_UP, USUAL_DATES, Change, Pace, instead_of, run_stream
 
 _SELLOUT = ["schedule_id", "avail_date"]
+# ``soldout_on`` is the date of ``soldout_at``. Scans skip files by a date, but not by such a time.
 _RESPONSES = (
     "schedule_id bigint, avail_date date, soldout_at timestamp_ntz, responded_at timestamp_ntz, "
-    "new_price decimal(12,2)"
+    "new_price decimal(12,2), soldout_on date"
 )
 
 
@@ -33,6 +34,7 @@ def sellout_price_response_stream(
     output: str | None = None,
     pace: Pace = CATCH_UP,
     within: timedelta = timedelta(hours=12),
+    buckets: int = 0,
 ) -> DataFrame:
     """Keep each schedule's first sell-out of a date with the first price edit soon after, if any.
 
@@ -40,21 +42,22 @@ def sellout_price_response_stream(
     sooner, so each batch matches again the sell-outs that one of its rows bears on.
     """
     folder = output or new_folder(spark, "sellout_responses")
-    by_edit_week = week_start(F.col("last_modified"))
-    prices = StoredTable(spark, f"{folder}/prices", SCHEMAS["schedule_prices"], by_edit_week)
-    sellouts = StoredTable(spark, f"{folder}/sellouts", _RESPONSES, week_start(F.col("avail_date")))
+    layout = "schedule_id", buckets or buckets_for(Tables(spark, source).schedules, USUAL_DATES)
+    by_week, by_date = week_start(F.col("last_modified")), F.col("avail_date")
+    prices = BucketedTable(spark, f"{folder}/prices", SCHEMAS["schedule_prices"], *layout, by_week)
+    sellouts = BucketedTable(spark, f"{folder}/sellouts", _RESPONSES, *layout, by_date)
 
     def remember_prices(batch: DataFrame) -> Change:
         return Change(settled_edits(batch))
 
     def match_again(batch: DataFrame) -> Change:
-        affected = materialize(_affected_sellouts(batch, sellouts.read(), within))
+        affected = materialize(_affected_sellouts(batch, sellouts, within))
         start = F.col("soldout_at")
         days = F.sequence(start.cast("date"), (start + F.lit(within)).cast("date"))
-        price_weeks = prices.partitions_of(affected.select(F.explode(days).alias("last_modified")))
-        weeks = sellouts.partitions_of(affected)
-        others = sellouts.read(weeks).join(affected, _SELLOUT, "left_anti")
-        return Change(stack([_respond(affected, prices.read(price_weeks), within), others]), weeks)
+        nearby = prices.partitions_of(affected.withColumn("last_modified", F.explode(days)))
+        matched = _respond(affected, prices.read(nearby), within)
+        stored = sellouts.split_by(affected, _SELLOUT)
+        return instead_of(stored, matched.withColumn("soldout_on", start.cast("date")))
 
     tables = Tables(spark, source)
     full_readings = (
@@ -65,29 +68,31 @@ def sellout_price_response_stream(
     edits = complete_edits(tables.stream("schedule_prices", pace.files_per_batch))
     steps = {prices: remember_prices, sellouts: match_again}
     run_stream(stack([full_readings, edits]), folder, pace, steps)
-    return sellouts.read()
+    return sellouts.read().drop("soldout_on")
 
 
-def _affected_sellouts(batch: DataFrame, stored: DataFrame, within: timedelta) -> DataFrame:
+def _affected_sellouts(batch: DataFrame, stored: BucketedTable, within: timedelta) -> DataFrame:
     """The sell-outs, with their earliest time, that the batch's readings or edits bear on.
 
-    The batch's earliest date and edit keep the older history out of the joins.
+    Readings name their partitions. For edits, only their buckets and their dates are read.
     """
     soldout_at = F.col("soldout_at")
     earliest = F.min(soldout_at).alias("soldout_at")
     read_now = batch.where(soldout_at.isNotNull()).groupBy(*_SELLOUT).agg(earliest)
-    read_before = stored.where(
-        F.col("avail_date") >= read_now.select(F.min("avail_date")).scalar()
-    ).join(read_now, _SELLOUT, "left_semi")
+    if not stored.parts:
+        return read_now
     edited = complete_edits(batch).groupBy("schedule_id").agg(
         (F.min("last_modified") - F.lit(within)).alias("reach_from"),
         F.max("last_modified").alias("reach_to"),
     )
+    dates = edited.select(F.min("reach_from").cast("date"), F.max("reach_to").cast("date")).first()
     answerable = (
-        stored.where(soldout_at >= edited.select(F.min("reach_from")).scalar())
+        stored.read(stored.buckets_of(edited))
+        .where(F.col("soldout_on").between(*dates))
         .join(edited, "schedule_id")
         .where(soldout_at.between(F.col("reach_from"), F.col("reach_to")))
     )
+    read_before = stored.split_by(read_now, _SELLOUT).matching
     return stack([read_now, read_before, answerable]).groupBy(*_SELLOUT).agg(earliest)
 
 

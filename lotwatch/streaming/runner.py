@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from lotwatch.files import FileSystem
 from lotwatch.session import scratch_scope
-from lotwatch.sinks.table import StoredTable
+from lotwatch.sinks.table import Split, StoredTable
 
 
 @dataclass(frozen=True)
@@ -25,20 +25,33 @@ class Pace:
         files_per_batch: The most input files in one micro-batch; no limit if left out.
         every: Keep running, and look for new files this often. If left out, the stream stops once
             it has caught up, and the next start carries on from there.
+        expire: After each batch, remove the folders that this start of the stream wrote and has
+            since replaced. A reader that still holds such a version fails.
     """
 
     files_per_batch: int | None = None
     every: timedelta | None = None
+    expire: bool = False
 
 
 CATCH_UP = Pace()
 
+# About how many dates, and weeks, a stream's table spans. They only guide its number of buckets.
+USUAL_DATES, USUAL_WEEKS = 100, 50
+
 
 class Change(NamedTuple):
-    """Rows to add to a table, and the partitions whose earlier rows give way to them."""
+    """What a batch does to a table: the arguments of ``StoredTable.write``."""
 
     rows: DataFrame
     replacing: Collection[str] = ()
+    carried: DataFrame | None = None
+    notes: Mapping | None = None
+
+
+def instead_of(stored: Split, rows: DataFrame) -> Change:
+    """Put ``rows`` in place of the matching rows of a split, and keep its others."""
+    return Change(rows, stored.partitions, stored.others)
 
 
 def run_stream(
@@ -62,7 +75,10 @@ def run_stream(
             if table.notes.get("batch", -1) < number:
                 with scratch_scope(table.spark):
                     change = step(batch)
-                    table.write(change.rows, change.replacing, notes={"batch": number})
+                    notes = {**(change.notes or {}), "batch": number}
+                    table.write(change.rows, change.replacing, notes, change.carried)
+                if pace.expire:
+                    table.remove_own_superseded()
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if pace.every is None:

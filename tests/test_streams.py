@@ -5,14 +5,15 @@ import threading
 import time
 from datetime import date, timedelta
 from decimal import Decimal
+from inspect import signature
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from lotwatch import jobs
 from lotwatch.sinks.table import StoredTable
-from lotwatch.streaming.prices import current_price_table
 from lotwatch.streaming.runner import Pace
 from tests.odd_marketplace import odd_marketplace
 from tests.support import (
@@ -28,6 +29,7 @@ FEEDS = ["schedule_prices", "listing_updates", "availability_updates"]
 # Each stream with the table that it writes last in a batch.
 STREAMS = {
     "price_update_stream": "alerts",
+    "price_update_stream_watermarked": "alerts",
     "deactivation_stream": "alerts",
     "current_price_stream": "prices",
     "price_activity_window_stream": "windows",
@@ -37,6 +39,7 @@ STREAMS = {
     "silent_feed_stream": "silences",
     "sellout_price_response_stream": "sellouts",
 }
+BUCKETED = [name for name in STREAMS if "buckets" in signature(jobs.BY_NAME[name]).parameters]
 DAY = date(2025, 3, 20)
 
 
@@ -75,8 +78,51 @@ def test_shuffled_batches_and_a_stop_do_not_change_the_result(
         deliver(source, feed, tables[feed][:30])
     assert_meets_definition(job(spark, source, output=output), job, source)
 
+    stored = StoredTable(spark, f"{output}/{last_table}")
+    if job is jobs.current_price_stream:
+        assert_meets_definition(stored.read(), job, source)
+    # A watermark that moves makes a batch of its own.
+    assert stored.version == 3 or job is jobs.price_update_stream_watermarked
     job(spark, source, output=output)
-    assert StoredTable(spark, f"{output}/{last_table}").version == 3
+    assert StoredTable(spark, stored.path).version == stored.version
+
+
+@pytest.mark.parametrize("name", BUCKETED)
+def test_one_row_reads_and_writes_a_small_share(spark, source_of, output, monkeypatch, name):
+    lots, days = range(2, 42), [at("2025-03-01"), at("2025-03-08"), at("2025-03-15")]
+    pairs = [(lot, day) for lot in lots for day in days]
+    source = source_of(
+        listings=[(lot, 1, "Inn", "Active", 45, None) for lot in [1, *lots]],
+        listing_attrs=[(lot, 38, "No") for lot in lots],
+        schedules=[(lot, lot, None, None) for lot in lots],
+        schedule_prices=[(lot, Decimal(10), day) for lot, day in pairs],
+        availability_updates=[
+            (n, lot, day.date(), "12:00:00", 10, 9, 1, day, day)
+            for n, (lot, day) in enumerate(pairs)
+        ],
+    )
+    job = jobs.BY_NAME[name]
+    job(spark, source, output=output, buckets=6)
+    before = {file: pq.read_metadata(file).num_rows for file in Path(output).rglob("*.parquet")}
+
+    soon = at("2025-03-15 00:10")
+    reopened = 999, 7, soon.date(), "12:00:00", 10, 2, 8, soon, soon
+    deliver(source, "schedule_prices", [(7, Decimal(12), soon)])
+    deliver(source, "availability_updates", [reopened])
+    read, folders = set(), StoredTable.folders
+
+    def watched_folders(table, part):
+        # Batches run in a thread of their own, unlike the reading of the job's result.
+        if threading.current_thread() is not threading.main_thread():
+            read.update(folders(table, part))
+        return folders(table, part)
+
+    monkeypatch.setattr(StoredTable, "folders", watched_folders)
+    assert_meets_definition(job(spark, source, output=output), job, source)
+    written = set(Path(output).rglob("*.parquet")) - before.keys()
+    n_read = sum(n for file, n in before.items() if str(file.parent) in read)
+    n_written = sum(pq.read_metadata(file).num_rows for file in written)
+    assert 0 < n_read < 0.3 * sum(before.values()) and 0 < n_written <= n_read + 2
 
 
 def test_batch_that_is_replayed_after_its_write_is_not_counted_twice(
@@ -129,13 +175,20 @@ def test_silence_opens_by_the_feeds_clock_and_closes_when_readings_resume(spark,
     assert rows_of(silences) == [(2, at("2025-03-01"), at("2025-03-03"))]
 
 
-def test_watermarked_stream_waits_one_lookback_for_late_edits(spark, one_lot, output):
-    newest, late, too_late = "2025-03-09 13:00", "2025-03-09 02:30", "2025-03-09 00:30"
-    deliver(one_lot, "schedule_prices", [edit(newest)])
-    jobs.price_update_stream_watermarked(spark, one_lot, output=output)
-    deliver(one_lot, "schedule_prices", [edit(newest), edit(late), edit(too_late)])
-    alerts = jobs.price_update_stream_watermarked(spark, one_lot, output=output)
-    assert_same_rows(alerts.select("last_modified"), [(at(newest),), (at(late),)])
+def test_watermarked_stream_reports_late_edits_once(spark, one_lot, output):
+    times = "2025-03-09 13:00", "2025-03-01", "2025-03-09 02:30", "2025-03-09 01:00", "2025-02-01"
+    for arrivals in (times[:2], times):
+        deliver(one_lot, "schedule_prices", list(map(edit, arrivals)))
+        alerts = jobs.price_update_stream_watermarked(spark, one_lot, output=output)
+    assert_same_rows(alerts.select("last_modified"), [(at(time),) for time in times])
+
+
+def test_stream_can_remove_the_folders_that_it_has_replaced(spark, one_lot, output):
+    for day in ("2025-03-01", "2025-03-02"):
+        deliver(one_lot, "schedule_prices", [edit(day)])
+    prices = jobs.current_price_stream(spark, one_lot, output, Pace(files_per_batch=1, expire=True))
+    assert rows_of(prices) == [edit("2025-03-02")]
+    assert len(list(Path(output, "prices").glob("v*"))) == 1
 
 
 def test_stream_with_an_interval_keeps_taking_files(spark, one_lot, output):
@@ -159,7 +212,7 @@ def test_stream_with_an_interval_keeps_taking_files(spark, one_lot, output):
         for query in spark.streams.active:
             query.stop()
         running.join()
-    assert rows_of(current_price_table(spark, output).read()) == [edit("2025-03-01")]
+    assert rows_of(StoredTable(spark, f"{output}/prices").read()) == [edit("2025-03-01")]
 
 
 def test_tables_without_their_checkpoint_are_not_continued(spark, one_lot, output):

@@ -54,6 +54,16 @@ def test_stopped_merge_leaves_the_previous_table(spark, odd, source_of, output,
     assert_meets_definition(job(spark, odd, output=output), job, odd)
 
 
+def test_one_listing_change_rewrites_one_bucket_of_many(spark, source_of, output):
+    listings = [(n, None, "Inn", "Active", 45, None) for n in range(6400)]
+    change = 1, 7, None, "Inn", "in-active", 45, DEFAULTS.now, DEFAULTS.now
+    source = source_of(listings=listings, listing_updates=[change])
+    merged = jobs.listing_upsert(spark, source, output)
+    assert dict(merged.groupBy("merge_action").count().collect()) == {"kept": 6399, "updated": 1}
+    versions = [folder[:7] for (folder,) in StoredTable(spark, output).parts.values()]
+    assert sorted(versions) == ["v000001"] * 9 + ["v000002"]
+
+
 def test_upsert_rewrites_only_the_weeks_with_readings(spark, sample, output):
     jobs.availability_upsert(spark, sample, output=output)
     parts = StoredTable(spark, output).parts
