@@ -1,7 +1,7 @@
 """A fair base price for each lot, from its airports, its name and its amenities."""
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ from lotwatch.session import concurrently, materialize
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
-# The most airports, and the most traits, that get a coefficient. Rarer ones count as average.
-VOCABULARY_SIZE = 1000
+# The regression has this many coefficients for airports and for traits, which share them by hash.
+_HASHED_FEATURES = {"airports": 509, "traits": 251}
+# A term's own correction is pulled toward none as if by this many lots without any.
+_PRIOR_TERM_LOTS = 0.5
 # The ridge penalty, in lots: about how many it takes before a coefficient is believed.
 _PRIOR_LOTS = 0.2
 # The suggestion where there is no other lot's price to learn from.
@@ -30,8 +32,10 @@ def base_price_model(
 ) -> DataFrame:
     """Each lot's base price beside the one that comparable lots suggest.
 
-    The model is a ridge regression of the log price. Lots are dealt into ``folds`` by their id and
-    each fold is priced by a model of the others, so an odd price cannot vouch for itself.
+    A ridge regression of the log price on hashed terms weighs airports and traits against each
+    other. Every single term, however rare, then gets a correction from what that leaves of the
+    prices of its lots. Lots are dealt into ``folds`` by their id and each fold is priced by a model
+    of the others, so an odd price cannot vouch for itself.
     """
     lots = materialize(_describe_lots(Tables(spark, source), settings))
     fold = F.pmod(F.xxhash64("lot_id"), F.lit(folds))
@@ -39,7 +43,7 @@ def base_price_model(
     priced_per_fold = dict(examples.groupBy("fold").agg(F.count("label")).collect())
 
     def predict(held_out: int) -> DataFrame:
-        to_price = examples.where(F.col("fold") == held_out)
+        to_price = examples.withColumn("held_out", F.lit(held_out))
         n_others = sum(priced_per_fold.values()) - priced_per_fold.get(held_out, 0)
         if not n_others:
             return to_price.withColumn("prediction", F.lit(_UNINFORMED_LOG_PRICE))
@@ -47,12 +51,45 @@ def base_price_model(
         ridge = LinearRegression(regParam=_PRIOR_LOTS / n_others, standardization=False)
         return ridge.fit(others).transform(to_price)
 
-    price = F.least(F.greatest(F.exp("prediction"), F.lit(_LOWEST_PRICE)), F.lit(_HIGHEST_PRICE))
-    return stack(concurrently(spark, predict, range(folds))).select(
+    columns = [*lots.columns, "fold", "held_out", "label", "prediction"]
+    fitted = materialize(stack(concurrently(spark, predict, range(folds))).select(columns))
+    price = F.least(F.greatest(F.exp("corrected"), F.lit(_LOWEST_PRICE)), F.lit(_HIGHEST_PRICE))
+    return _corrected(fitted).select(
         "lot_id", "base_price", F.round(price, 2).alias("predicted_price")
     )
 
 
+def _corrected(fitted: DataFrame) -> DataFrame:
+    """Each held-out prediction plus the mean residual, in the other folds, of each of its terms."""
+
+    def weighted(column: str, weight: Column) -> Column:
+        return F.transform(column, lambda term: F.struct(_fact(column, term), weight))
+
+    share = F.lit(1.0) / F.size("airports")
+    both = F.concat(weighted("airports", share), weighted("traits", F.lit(1.0)))
+    terms = fitted.select("*", F.inline(both).alias("term", "weight"))
+    own, weight = F.col("fold") == F.col("held_out"), F.col("weight")
+
+    def exact_sum(value: Column) -> Column:
+        return F.sum(value.cast("decimal(20,9)")).cast("double")
+
+    residual = exact_sum(weight * (F.col("label") - F.col("prediction")))
+    effects = (
+        terms.where(~own & F.col("label").isNotNull())
+        .groupBy("term", "held_out")
+        .agg((residual / (exact_sum(weight) + _PRIOR_TERM_LOTS)).alias("effect"))
+    )
+    # Terms that always come together each claim the same residual, which must count only once.
+    effect = F.zeroifnull("effect")
+    lowest, highest = F.least(F.min(effect), F.lit(0)), F.greatest(F.max(effect), F.lit(0))
+    correction = F.greatest(lowest, F.least(highest, exact_sum(weight * effect)))
+    return (
+        skew_join(terms.where(own), effects, ["term", "held_out"], "left")
+        .groupBy("lot_id", "base_price", "prediction")
+        .agg((F.col("prediction") + correction).alias("corrected"))
+    )
+
+
 def _describe_lots(tables: Tables, settings: Settings) -> DataFrame:
     """Each lot's base price, its ``airports`` and its ``traits``: name words and amenities."""
     airports = tables.near_me.groupBy(F.col("listing_id").alias("location_id")).agg(
@@ -83,15 +120,11 @@ def _fact(name: str, value: Column) -> Column:
 
 def _encode(lots: DataFrame) -> DataFrame:
     """Add ``features``: a lot has each trait in full, and an equal share of each airport."""
-
-    def indicators(column: str) -> CountVectorizerModel:
-        counts = lots.select(F.explode(column).alias("term")).groupBy("term").count()
-        common = counts.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE).collect()
-        vocabulary = [row.term for row in common] or ["none"]
-        return CountVectorizerModel.from_vocabulary(vocabulary, column, f"has_{column}")
-
     stages = [
-        *concurrently(lots.sparkSession, indicators, ["airports", "traits"]),
+        *(
+            HashingTF(numFeatures=size, inputCol=column, outputCol=f"has_{column}")
+            for column, size in _HASHED_FEATURES.items()
+        ),
         Normalizer(p=1.0, inputCol="has_airports", outputCol="airport_shares"),
         VectorAssembler(inputCols=["airport_shares", "has_traits"], outputCol="features"),
     ]

@@ -5,8 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lotwatch.functions.clock import DAY
+from lotwatch.functions.clock import DAY, each_date
 from lotwatch.operators.availability import LOT_DAY, counted_lot_days
+from lotwatch.operators.frames import stack
+from lotwatch.operators.listings import lot_parents
+from lotwatch.session import materialize
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
@@ -26,7 +29,8 @@ def occupancy_forecast(
     tables = Tables(spark, source)
     first_day = settings.today - (settings.horizon_days + 1) * DAY
     days = counted_lot_days(tables.rolling_availability, tables.schedules)
-    return forecast_from(days.where(F.col("avail_date") < settings.today), first_day).select(
+    forecast = forecast_from(days.where(F.col("avail_date") < settings.today), first_day)
+    return forecast.where(F.col("baseline").isNotNull()).select(
         *LOT_DAY, F.col("utilization").alias("actual"), "baseline", "predicted"
     )
 
@@ -36,23 +40,42 @@ def occupancy_outlook(
 ) -> DataFrame:
     """How full each lot should end up on each date of the horizon, beside how full it is so far.
 
+    Every lot has a row for every date; ``utilization`` is null until there are counts. A lot
+    without a history is ``pooled``: it gets the mean of all lots on that weekday.
     ``heading_for_sellout`` marks the dates that are expected to reach the threshold but have not.
     """
-    tables = Tables(spark, source)
+    tables, today = Tables(spark, source), settings.today
     days = counted_lot_days(tables.rolling_availability, tables.schedules)
-    so_far, expected = F.col("utilization"), F.greatest("utilization", "predicted")
+    known = materialize(days.where(F.col("avail_date") <= settings.horizon_end))
+    lots = stack([known, lot_parents(tables.listings)]).select("lot_id").distinct()
+    horizon = lots.withColumn("avail_date", each_date(today, settings.horizon_end))
+    every_day = stack([known, horizon]).groupBy(*LOT_DAY)
+    every_day = every_day.agg(F.max("utilization").alias("utilization"))
+    weekday = F.weekday("avail_date").alias("weekday")
+    usual = F.avg(F.col("utilization").cast("decimal(12,6)")).cast("double").alias("usual")
+    by_weekday = known.where(F.col("avail_date") < today).groupBy(weekday).agg(usual)
+    so_far = F.zeroifnull("utilization")
+    expected = F.greatest(so_far, F.coalesce("predicted", "usual"))
     heading = (so_far < settings.threshold) & (expected >= settings.threshold)
-    known = days.where(F.col("avail_date") <= settings.horizon_end)
-    return forecast_from(known, settings.today).select(
-        *LOT_DAY, so_far, expected.alias("expected"), heading.alias("heading_for_sellout")
+    return (
+        forecast_from(every_day, today)
+        .select("*", weekday)
+        .join(by_weekday, "weekday", "left")
+        .select(
+            *LOT_DAY,
+            "utilization",
+            expected.alias("expected"),
+            heading.alias("heading_for_sellout"),
+            F.col("predicted").isNull().alias("pooled"),
+        )
     )
 
 
 def forecast_from(days: DataFrame, first_day: date) -> DataFrame:
     """The lot-days from ``first_day`` on, ``predicted`` from their lot's earlier ones alone.
 
-    Every lot has its own model, so one shuffle by lot both fits and applies all of them. Lots
-    without an earlier day drop out.
+    Every lot has its own model, so one shuffle by lot both fits and applies all of them. For a
+    lot without an earlier day, ``baseline`` and ``predicted`` are null.
     """
     lot, weekday = _in_date_order("lot_id"), _in_date_order("lot_id", "weekday")
     earlier = F.col("avail_date") < first_day
@@ -61,7 +84,8 @@ def forecast_from(days: DataFrame, first_day: date) -> DataFrame:
     effect = F.zeroifnull(deviation) / (F.count(known).over(weekday) + WEEKDAY_PRIOR_DAYS)
     weight = F.when(earlier, F.pow(0.5, F.datediff("last_known", "avail_date") / HALF_LIFE_DAYS))
     level = F.sum(weight * (known - F.col("effect"))).over(lot) / F.sum(weight).over(lot)
-    predicted = F.greatest(F.lit(0.0), F.least(F.lit(100.0), level + F.col("effect")))
+    bounded = F.greatest(F.lit(0.0), F.least(F.lit(100.0), level + F.col("effect")))
+    predicted = F.when(F.col("baseline").isNotNull(), bounded)
     return (
         days.withColumns(
             {
@@ -70,7 +94,6 @@ def forecast_from(days: DataFrame, first_day: date) -> DataFrame:
                 "last_known": F.max(F.when(earlier, F.col("avail_date"))).over(lot),
             }
         )
-        .where(F.col("baseline").isNotNull())
         .withColumn("effect", effect)
         .select(*days.columns, "baseline", predicted.alias("predicted"))
         .where(~earlier)

@@ -1,22 +1,31 @@
 """Price suggestions that earn more from a lot's remaining spaces without selling them out early.
 
-Two things are learned from the whole marketplace: what share of its final bookings a slot has
-some days ahead, and how bookings respond to price. The first turns today's bookings into the
-demand still to come. The second, taken as a straight line near the current price, tells how much
-of that demand another price would keep.
+Two things are learned: what share of its final bookings a slot has some days ahead, and how each
+lot's bookings respond to price. The first turns today's bookings into the demand still to come.
+The second, taken as a straight line near the current price, tells how much of that demand another
+price would keep.
 """
 
+import json
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.functions.occupancy import free_spaces, has_usable_counts
-from lotwatch.operators.availability import LOT_DAY, SLOT, daily_envelope, usable_readings
-from lotwatch.operators.prices import base_prices, current_prices, price_responses
+from lotwatch.functions.occupancy import free_spaces
+from lotwatch.operators.availability import (
+    LOT_DAY,
+    SLOT,
+    counted_lot_days,
+    of_same_schedules,
+    usable_readings,
+)
+from lotwatch.operators.frames import stack
+from lotwatch.operators.listings import lot_airports
+from lotwatch.operators.prices import price_responses, with_prices
 from lotwatch.operators.skew import skew_join
-from lotwatch.session import concurrently
+from lotwatch.session import concurrently, materialize
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
@@ -24,11 +33,10 @@ from lotwatch.sources.tables import Source, Tables
 _PLAUSIBLE_FACTOR = 3
 # Thin evidence falls back on the elasticity at which price makes no difference to revenue.
 _NEUTRAL_ELASTICITY = -1.0
-_PRIOR_WEIGHT = 0.1
 _WEAKEST_ELASTICITY = -0.05
-# Dates further ahead are taken to fill like this one, and no date to be emptier than this share.
-_MAX_LEAD_DAYS = 28
-_LOWEST_PACE = 0.1
+# An elasticity is pulled toward that of the level above as if by this much spread of log prices,
+# and a day's pace toward that of the day after as if by this many bookings.
+_PRIOR_SPREAD, _PRIOR_BOOKINGS = 0.1, 10
 
 
 @dataclass(frozen=True)
@@ -56,22 +64,32 @@ def price_recommendation(
     """A price for each coming lot-day with a price and usable counts, and what it should gain.
 
     ``reason`` is ``full`` (nothing is left to sell), ``scarce`` (demand exceeds the free spaces at
-    the current price), ``revenue`` (another price earns more) or ``hold``.
+    the current price), ``revenue`` (another price earns more) or ``hold``. ``current_price`` is
+    that of the price calendar, and ``price_basis`` is ``schedule`` or ``base``. Where the scheduled
+    price looks mistyped the base price stands in, and the basis is ``mistyped_schedule``.
     """
-    tables = Tables(spark, source)
-    today = settings.today
-    pace, elasticity = concurrently(
-        spark, lambda fit: fit(tables, today), [fit_pace, fit_elasticity]
+    tables, today = Tables(spark, source), settings.today
+    pace, (elasticities, overall) = concurrently(
+        spark, lambda fit: fit(tables, today), [fit_pace, fit_elasticities]
     )
-    lead = F.least(F.datediff("avail_date", F.lit(today)), F.lit(_MAX_LEAD_DAYS))
-    to_come = F.col("booked") / F.lit(pace)[lead] - F.col("booked")
-    days = _priced_lot_days(tables, today).withColumn("demand", to_come)
-    return recommend(days, elasticity, limits)
+    # Further ahead than any reading was made, the curve stays level.
+    lead = F.least(F.datediff("avail_date", F.lit(today)), F.lit(len(pace) - 1))
+    in_place = F.from_json(F.lit(json.dumps(pace)), "array<double>")[lead]
+    days = (
+        _priced_lot_days(tables, today)
+        .join(elasticities, "lot_id", "left")
+        .fillna({"elasticity": overall})
+        .withColumn("demand", F.col("booked") / in_place - F.col("booked"))
+    )
+    return recommend(days, limits)
+
 
+def recommend(days: DataFrame, limits: PriceLimits) -> DataFrame:
+    """Price lot-days by their ``current_price``, the ``demand`` to come at it and ``elasticity``.
 
-def recommend(days: DataFrame, elasticity: float, limits: PriceLimits) -> DataFrame:
-    """Price lot-days that have a ``current_price`` and the ``demand`` still to come at it."""
-    demand, current = F.col("demand"), F.col("current_price")
+    ``sells_out_early`` marks those that even the highest allowed price would not keep open.
+    """
+    demand, current, elasticity = map(F.col, ("demand", "current_price", "elasticity"))
     room = F.greatest(free_spaces(), F.lit(0))
 
     def sales(price: Column) -> Column:
@@ -79,10 +97,10 @@ def recommend(days: DataFrame, elasticity: float, limits: PriceLimits) -> DataFr
         return F.least(demand * F.greatest(kept, F.lit(0)), room)
 
     # On a straight demand line, revenue peaks at this multiple of the current price.
-    best_unconstrained = (elasticity - 1) / (2 * elasticity)
-    for_revenue = min(max(best_unconstrained, 1 - limits.step), 1 + limits.step)
+    peak = (elasticity - 1) / (2 * elasticity)
+    for_revenue = F.least(F.greatest(peak, F.lit(1 - limits.step)), F.lit(1 + limits.step))
     just_fills = 1 + (F.try_divide(room, demand) - 1) / elasticity
-    factor = F.greatest(F.lit(for_revenue), F.least(just_fills, F.lit(1 + limits.surge)))
+    factor = F.greatest(for_revenue, F.least(just_fills, F.lit(1 + limits.surge)))
     # The change is cut toward zero, to whole cents, so that it never overshoots the best price.
     change = (current * (factor - 1) * 100).cast("bigint") / 100
     movable = (demand > 0) & (room > 0)
@@ -94,53 +112,65 @@ def recommend(days: DataFrame, elasticity: float, limits: PriceLimits) -> DataFr
         .when(price != current, "revenue")
         .otherwise("hold")
     )
-    return days.withColumn("recommended_price", F.coalesce(suggested, current)).select(
-        *LOT_DAY,
-        "capacity",
-        "booked",
-        current,
-        price,
-        (F.col("booked") + sales(price)).alias("expected_booked"),
-        (price * sales(price) - current * sales(current)).alias("expected_gain"),
-        reason.alias("reason"),
-    )
+    outcome = {
+        "expected_booked": F.col("booked") + sales(price),
+        "expected_gain": price * sales(price) - current * sales(current),
+        "reason": reason,
+        "sells_out_early": (room == 0) | (just_fills > 1 + limits.surge).eqNullSafe(True),
+    }
+    priced = days.withColumn("recommended_price", F.coalesce(suggested, current))
+    return priced.withColumns(outcome).drop("demand")
 
 
 def fit_pace(tables: Tables, today: date) -> list[float]:
-    """The share of final bookings in place 0, 1, 2... days ahead. It never rises with the lead."""
+    """The share of final bookings in place 0, 1, 2... days ahead, as far as any reading was made.
+
+    It is positive, and never rises with the lead.
+    """
     past = F.col("avail_date") < today
     lead = F.datediff("avail_date", F.col("changed_at").cast("date"))
-    ahead = (
-        usable_readings(tables.availability_updates)
-        .where(past & lead.between(0, _MAX_LEAD_DAYS))
-        .groupBy(*SLOT, lead.alias("lead"))
-        .agg(F.max("booked").alias("early"))
-    )
-    outcomes = usable_readings(tables.rolling_availability).where(past)
+    readings = usable_readings(tables.availability_updates).where(past & (lead >= 0))
+    ahead = readings.groupBy(*SLOT, lead.alias("lead")).agg(F.max("booked").alias("early"))
+    outcomes = of_same_schedules(usable_readings(tables.rolling_availability).where(past), readings)
     finals = outcomes.groupBy(*SLOT).agg(F.max("booked").alias("final"))
     by_lead = ahead.join(finals, SLOT).groupBy("lead")
-    observed = dict(by_lead.agg(F.try_divide(F.sum("early"), F.sum("final"))).dropna().collect())
+    observed = dict(by_lead.agg(F.struct(F.sum("early"), F.sum("final"))).collect())
     curve, share = [], 1.0
-    for days_ahead in range(_MAX_LEAD_DAYS + 1):
-        share = max(min(share, observed.get(days_ahead, share)), _LOWEST_PACE)
-        curve.append(share)
+    for days_ahead in range(max(observed, default=0) + 1):
+        early, final = observed.get(days_ahead, (0, 0))
+        # One booking is always assumed, so that a run of empty readings cannot drive it to nothing.
+        smoothed = (max(early, 1) + _PRIOR_BOOKINGS * share) / (final + _PRIOR_BOOKINGS)
+        curve.append(share := min(share, smoothed))
     return curve
 
 
-def fit_elasticity(tables: Tables, today: date) -> float:
-    """By how many percent bookings change when the price rises by one. Always negative."""
-    points = price_responses(
-        tables.rolling_availability,
-        tables.schedules,
-        tables.schedule_prices,
-        tables.listing_prices,
-        today,
+def fit_elasticities(tables: Tables, today: date) -> tuple[DataFrame, float]:
+    """By how many percent bookings change when the price rises by one: per lot, and overall.
+
+    A lot's slope is shrunk toward the mean of its airports', and an airport's toward the overall
+    one. Each ``elasticity`` is negative.
+    """
+    points = materialize(
+        price_responses(
+            tables.rolling_availability,
+            tables.schedules,
+            tables.schedule_prices,
+            tables.listing_prices,
+            today,
+        ).where(_is_plausible(F.col("price_ratio")))
     )
     x, y = F.ln("price_ratio"), F.ln("fill")
-    plausible = points.where(_is_plausible(F.col("price_ratio")))
-    sxy, sxx = plausible.select(F.regr_sxy(y, x), F.regr_sxx(y, x)).first()
-    slope = ((sxy or 0) + _PRIOR_WEIGHT * _NEUTRAL_ELASTICITY) / ((sxx or 0) + _PRIOR_WEIGHT)
-    return round(min(slope, _WEAKEST_ELASTICITY), 4)
+
+    def slope(prior: Column) -> Column:
+        sxy, sxx = F.zeroifnull(F.regr_sxy(y, x)), F.zeroifnull(F.regr_sxx(y, x))
+        shrunk = (sxy + _PRIOR_SPREAD * prior) / (sxx + _PRIOR_SPREAD)
+        return F.round(F.least(shrunk, F.lit(_WEAKEST_ELASTICITY)), 4).alias("elasticity")
+
+    (overall,) = points.select(slope(F.lit(_NEUTRAL_ELASTICITY))).first()
+    served = lot_airports(tables.listings, tables.near_me, tables.near_me_listings)
+    per_airport = skew_join(points, served, "lot_id").groupBy("near_id").agg(slope(F.lit(overall)))
+    evidence = stack([points, skew_join(served, per_airport, "near_id")]).groupBy("lot_id")
+    return evidence.agg(slope(F.coalesce(F.avg("elasticity"), F.lit(overall)))), overall
 
 
 def _is_plausible(price_ratio: Column) -> Column:
@@ -148,23 +178,21 @@ def _is_plausible(price_ratio: Column) -> Column:
 
 
 def _priced_lot_days(tables: Tables, today: date) -> DataFrame:
-    """Coming lot-days at the price of their newest plausibly priced schedule, or at base price."""
-    bases = base_prices(tables.listing_prices)
-    price = F.col("current_price")
-    schedules = skew_join(
-        tables.schedules.join(current_prices(tables.schedule_prices), "schedule_id", "left"),
-        bases.withColumnRenamed("lot_id", "listing_id"),
-        "listing_id",
-        "left",
-    )
-    plausible = F.coalesce(_is_plausible(price / F.col("base_price")), price > 0)
-    offers = schedules.withColumn(
-        "offer", F.when(plausible, F.struct("start_ts", "schedule_id", price))
-    )
+    """Coming lot-days with the price that a suggestion starts from, and where that comes from."""
     coming = tables.rolling_availability.where(F.col("avail_date") >= today)
-    return (
-        daily_envelope(coming, offers, maxima=["offer", "base_price"])
-        .withColumnRenamed("max_booked", "booked")
-        .withColumn("current_price", F.coalesce("offer.current_price", "base_price"))
-        .where(has_usable_counts() & price.isNotNull())
+    days = materialize(counted_lot_days(coming, tables.schedules).drop("utilization"))
+    priced = with_prices(days, tables.schedules, tables.schedule_prices, tables.listing_prices)
+    price = F.col("price")
+    plausible = F.coalesce(_is_plausible(price / F.col("base_price")), price > 0)
+    basis = (
+        F.when(F.col("schedule_id").isNull(), "base")
+        .when(plausible, "schedule")
+        .otherwise("mistyped_schedule")
     )
+    return priced.select(
+        *LOT_DAY,
+        "capacity",
+        "booked",
+        F.when(plausible, price).otherwise(F.col("base_price")).alias("current_price"),
+        basis.alias("price_basis"),
+    ).where(F.col("current_price").isNotNull())

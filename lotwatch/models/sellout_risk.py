@@ -1,11 +1,13 @@
-"""An early warning: how likely a time slice is to end up full, judged a week or more ahead."""
+"""An early warning: how likely a time slice is to end up full, judged by a reading ahead of it."""
+
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwatch.functions.clock import DAY
+from lotwatch.functions.clock import DAY, moment, to_gmt
 from lotwatch.functions.occupancy import percent, reaches
 from lotwatch.operators.availability import SLOT, usable_readings
 from lotwatch.operators.frames import one_row, stack
@@ -15,8 +17,13 @@ from lotwatch.sinks.versions import StoredFolder
 from lotwatch.sources.tables import Source, Tables
 
 WARNING_DAYS = 7
-# Fuller or earlier readings than these tell nothing more.
-_MAX_PERCENT, _MAX_DAYS_AHEAD = 120, 60
+
+
+class Saturation(NamedTuple):
+    """To the model, a fuller or earlier reading is like one at these. They bound its size."""
+
+    percent: int = 120
+    days_ahead: int = 60
 
 
 def sellout_risk_model(
@@ -25,13 +32,13 @@ def sellout_risk_model(
     settings: Settings = DEFAULTS,
     output: str | None = None,
     test_days: int = 14,
+    saturation: Saturation = Saturation(),
 ) -> DataFrame:
     """Train and store the model, and score the latest past days, which it has not seen, with it."""
     stored = StoredFolder(spark, output or new_folder(spark, "sellout_risk"))
     slots = early_outlook(Tables(spark, source).availability_updates, settings)
     first_test_day = settings.today - test_days * DAY
-    with stored.replacing() as folder:
-        _fit(slots.where(F.col("avail_date") < first_test_day)).save(folder)
+    _train(slots.where(F.col("avail_date") < first_test_day), stored, saturation)
     unseen = slots.where(F.col("avail_date").between(first_test_day, settings.today - DAY))
     return with_risk(unseen, stored).select(*SLOT, "sold_out", "risk")
 
@@ -42,19 +49,25 @@ def sellout_risk_warnings(
     settings: Settings = DEFAULTS,
     output: str | None = None,
     min_risk: float = 0.5,
+    saturation: Saturation = Saturation(),
 ) -> DataFrame:
     """Coming time slices that are not full yet, but likely will be.
 
-    The model stored at ``output`` is used. If there is none, one is trained on all past days.
+    Each is judged by its newest reading up to ``settings.now``, with the model stored at
+    ``output``. If there is none, one is trained on how past slots stood on each day ahead.
     """
     stored = StoredFolder(spark, output or new_folder(spark, "sellout_risk"))
-    slots = early_outlook(Tables(spark, source).availability_updates, settings)
-    coming = F.col("avail_date") >= settings.today
+    now = to_gmt(moment(settings.now), settings.zone)
+    readings = usable_readings(Tables(spark, source).availability_updates)
+    readings = readings.where(F.col("changed_at") <= now).withColumn("state", _state(settings))
+    coming, newest = F.col("avail_date") >= settings.today, F.max("state").alias("state")
     if not stored.version:
-        with stored.replacing() as folder:
-            _fit(slots.where(~coming)).save(folder)
-    scored = with_risk(slots.where(coming & ~F.col("sold_out")), stored)
-    return scored.where(F.col("risk") >= min_risk).select(*SLOT, "days_ahead", "percent", "risk")
+        daily = readings.where(~coming).groupBy(*SLOT, "state.days_ahead").agg(newest)
+        outcome = F.max("state").over(Window.partitionBy(*SLOT))["sold_out"].alias("sold_out")
+        _train(daily.select("state.percent", "state.days_ahead", outcome), stored, saturation)
+    slots = readings.where(coming).groupBy(*SLOT).agg(newest).where(~F.col("state.sold_out"))
+    scored = with_risk(slots.select(*SLOT, "state.days_ahead", "state.percent"), stored)
+    return scored.where(F.col("risk") >= min_risk)
 
 
 def early_outlook(readings: DataFrame, settings: Settings) -> DataFrame:
@@ -62,21 +75,13 @@ def early_outlook(readings: DataFrame, settings: Settings) -> DataFrame:
 
     Of the newest early reading it keeps the ``percent`` booked and how many ``days_ahead`` it was.
     """
-    order = ["changed_at", "update_id"]
-    days_ahead = F.datediff("avail_date", F.col("changed_at").cast("date"))
-    booked = F.floor(percent(F.col("booked"), F.col("capacity")))
-    early = F.struct(
-        *order,
-        F.least(booked, F.lit(_MAX_PERCENT)).cast("int").alias("percent"),
-        F.least(days_ahead, F.lit(_MAX_DAYS_AHEAD)).alias("days_ahead"),
-    )
-    outcome = F.struct(*order, reaches(settings.threshold).alias("sold_out"))
+    state = _state(settings)
     return (
         usable_readings(readings)
         .groupBy(*SLOT)
         .agg(
-            F.max(F.when(days_ahead >= WARNING_DAYS, early)).alias("early"),
-            F.max(outcome).alias("outcome"),
+            F.max(F.when(state["days_ahead"] >= WARNING_DAYS, state)).alias("early"),
+            F.max(state).alias("outcome"),
         )
         .where(F.col("early").isNotNull())
         .select(*SLOT, "early.percent", "early.days_ahead", "outcome.sold_out")
@@ -84,9 +89,32 @@ def early_outlook(readings: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_risk(slots: DataFrame, stored: StoredFolder) -> DataFrame:
-    """Add the ``risk`` that the stored model gives each slot of an early outlook."""
-    scored = LogisticRegressionModel.load(stored.current).transform(_with_features(slots))
-    return scored.select(*slots.columns, vector_to_array("probability")[1].alias("risk"))
+    """Add the ``risk`` that the stored model gives each slot's ``percent`` and ``days_ahead``."""
+    saturation = Saturation(*stored.notes.get("saturation", ()))
+    inputs = _saturated(slots.withColumn("slot", F.struct("*")), saturation)
+    scored = LogisticRegressionModel.load(stored.current).transform(_with_features(inputs))
+    return scored.select("slot.*", vector_to_array("probability")[1].alias("risk"))
+
+
+def _state(settings: Settings) -> Column:
+    """What a reading tells of its slot, ordered so that the newest is the greatest."""
+    return F.struct(
+        "changed_at",
+        "update_id",
+        F.floor(percent(F.col("booked"), F.col("capacity"))).alias("percent"),
+        F.datediff("avail_date", F.col("changed_at").cast("date")).alias("days_ahead"),
+        reaches(settings.threshold).alias("sold_out"),
+    )
+
+
+def _saturated(slots: DataFrame, saturation: Saturation) -> DataFrame:
+    limits = saturation._asdict().items()
+    return slots.withColumns({name: F.least(name, F.lit(limit)) for name, limit in limits})
+
+
+def _train(slots: DataFrame, stored: StoredFolder, saturation: Saturation) -> None:
+    with stored.replacing({"saturation": saturation}) as folder:
+        _fit(_saturated(slots, saturation)).save(folder)
 
 
 def _fit(slots: DataFrame) -> LogisticRegressionModel:

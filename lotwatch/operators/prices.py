@@ -49,16 +49,11 @@ def base_prices(listing_prices: DataFrame) -> DataFrame:
 
 def covered_dates(schedules: DataFrame, first: date, last: date) -> DataFrame:
     """Repeat each schedule for every ``avail_date`` in the range on whose noon it is on sale."""
-
-    def on_sale(earliest: Column, latest: Column) -> Column:
-        open_ended = F.col("end_ts").isNull()
-        return (F.col("start_ts") <= latest) & (open_ended | (F.col("end_ts") > earliest))
-
     midday = noon(F.col("avail_date"))
     return (
-        schedules.where(on_sale(noon(F.lit(first)), noon(F.lit(last))))
+        schedules.where(_on_sale(noon(F.lit(first)), noon(F.lit(last))))
         .withColumn("avail_date", each_date(first, last))
-        .where(on_sale(midday, midday))
+        .where(_on_sale(midday, midday))
         .withColumnRenamed("listing_id", "lot_id")
     )
 
@@ -90,6 +85,34 @@ def price_calendar(
     )
 
 
+def with_prices(
+    days: DataFrame, schedules: DataFrame, edits: DataFrame, listing_prices: DataFrame
+) -> DataFrame:
+    """Add the columns of ``price_calendar`` to lot-days, however far ahead. They are read twice."""
+    priced = schedules.join(current_prices(edits), "schedule_id")
+    midday = noon(F.col("avail_date"))
+    offer = F.when(_on_sale(midday, midday), F.struct("start_ts", "schedule_id", "current_price"))
+    return (
+        skew_join(priced.withColumnRenamed("listing_id", "lot_id"), days, "lot_id")
+        .withColumn("offer", offer)
+        .unionByName(days, allowMissingColumns=True)
+        .groupBy(days.columns)
+        .agg(F.max("offer").alias("offer"))
+        .join(base_prices(listing_prices), "lot_id", "left")
+        .select(
+            *days.columns,
+            "offer.schedule_id",
+            "base_price",
+            F.coalesce("offer.current_price", "base_price").alias("price"),
+        )
+    )
+
+
+def _on_sale(earliest: Column, latest: Column) -> Column:
+    """Whether a schedule is on sale at some time from ``earliest`` through ``latest``."""
+    return (F.col("start_ts") <= latest) & (F.col("end_ts").isNull() | (F.col("end_ts") > earliest))
+
+
 def price_responses(
     slots: DataFrame, schedules: DataFrame, edits: DataFrame, listing_prices: DataFrame, today: date
 ) -> DataFrame:

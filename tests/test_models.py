@@ -3,13 +3,15 @@
 import random
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lotwatch import Tables, jobs
-from lotwatch.models.recommendation import PriceLimits, fit_elasticity, fit_pace, recommend
+from lotwatch.models.recommendation import PriceLimits, fit_elasticities, fit_pace, recommend
 from lotwatch.sinks.versions import StoredFolder
 from lotwatch.sources.schemas import SCHEMAS
 from tests.support import ask, assert_same_rows, at, rows_of
@@ -73,6 +75,21 @@ def test_outlook_expects_the_weekly_peak_again(spark, source_of):
     assert (outlook[10].expected, outlook[11].expected) == pytest.approx((95, 40), abs=1)
 
 
+def test_outlook_covers_dates_without_counts_and_new_lots(spark, source_of):
+    past = [TODAY - timedelta(n) for n in range(1, 15)]
+    history = [(7, day, "12:00:00", 100, 10 * day.weekday(), 0) for day in past]
+    source = source_of(
+        listings=[(4, 1, "Not on sale yet", "Active", 45, None)],
+        schedules=[(7, 2, None, None), (8, 3, None, None)],
+        rolling_availability=[*history, (8, TODAY, "12:00:00", 100, 5, 95)],
+    )
+    rows = sorted(rows_of(jobs.occupancy_outlook(spark, source)))
+    dates = [TODAY + timedelta(n) for n in range(11)]
+    assert [(*r[:2], r[-1]) for r in rows] == [(n, day, n > 2) for n in (2, 3, 4) for day in dates]
+    usual = [10 * day.weekday() for day in dates]
+    assert [row[3] for row in rows[11:]] == [5, *usual[1:], *usual]
+
+
 def test_segments_are_tight_and_stable(spark, any_source, sample):
     rows, lots = sorted(rows_of(jobs.lot_demand_segments(spark, any_source))), ask(
         any_source, PROFILES
@@ -120,6 +137,17 @@ def test_base_prices_cover_all_lots_and_beat_the_median(spark, any_source, sampl
         assert np.abs(predicted - actual).mean() < 0.65 * np.abs(np.median(actual) - actual).mean()
 
 
+def test_a_rare_term_among_thousands_sets_the_price(spark, source_of):
+    words = map("".join, product(ascii_lowercase, repeat=3))
+    names = [" ".join(islice(words, 6)) for _ in range(300)] * 9 + ["palace"] * 8
+    source = source_of(
+        listings=[(lot, -1, name, "Active", 45, None) for lot, name in enumerate(names)],
+        listing_prices=[(lot, Decimal(60 if lot >= 2700 else 10)) for lot in range(len(names))],
+    )
+    for _, actual, predicted in rows_of(jobs.base_price_model(spark, source)):
+        assert predicted == pytest.approx(float(actual), rel=0.15)
+
+
 def test_a_lots_own_price_does_not_move_its_suggestion(spark, odd):
     other = altered(spark, odd, "listing_prices", "listing_price", "listing_id = 20", 5000)
     first, second = (
@@ -150,13 +178,33 @@ def test_risk_ignores_the_later_readings_of_held_out_slots(spark, sample):
 
 def test_warnings_score_the_coming_open_slots_with_the_stored_model(spark, sample, output):
     scored = rows_of(jobs.sellout_risk_warnings(spark, sample, output=output, min_risk=0.0))
-    still_open = [slot[:3] for slot in ask(sample, OUTCOMES) if slot[1] >= TODAY and not slot[3]]
-    assert_same_rows([row[:3] for row in scored], still_open)
+    still_open = """
+        SELECT schedule_id, avail_date, end_time, avail_date - changed_at::DATE,
+               100 * booked // capacity
+        FROM usable_readings WHERE avail_date >= '2025-03-10' AND changed_at <= '2025-03-10 13:00'
+        QUALIFY NOT is_full AND 1 = row_number() OVER (
+            PARTITION BY schedule_id, avail_date, end_time ORDER BY changed_at DESC, update_id DESC)
+    """
+    assert_same_rows([row[:5] for row in scored], ask(sample, still_open))
     warnings = jobs.sellout_risk_warnings(spark, sample, output=output)
     assert_same_rows(warnings, [row for row in scored if row[-1] >= 0.5])
     assert StoredFolder(spark, output).version == 1
 
 
+def test_slot_first_read_yesterday_is_warned_of_whatever_comes_later(spark, sample, source_of):
+    slot, yesterday, tomorrow = (-1, date(2025, 3, 14), "12:00:00"), "2025-03-09", "2025-03-11"
+    known = ask(sample, "FROM availability_updates WHERE changed_at <= '2025-03-10 13:00'")
+    later = ask(sample, "FROM availability_updates WHERE changed_at > '2025-03-10 13:00'")
+    known.append((-1, *slot, 100, 89, 11, at(yesterday), at(yesterday)))
+    later.append((-2, *slot, 100, 100, 0, at(tomorrow), at(tomorrow)))
+    first, second = (
+        rows_of(jobs.sellout_risk_warnings(spark, source_of(availability_updates=readings)))
+        for readings in (known, known + later)
+    )
+    assert (*slot, 5, 89) in [row[:5] for row in first]
+    assert_same_rows(first, second)
+
+
 @pytest.mark.parametrize("elasticity", [-0.4, -0.9, -2.5])
 def test_no_price_within_the_step_earns_more_than_the_recommended_one(spark, elasticity):
     rng = random.Random(1)
@@ -172,8 +220,15 @@ def test_no_price_within_the_step_earns_more_than_the_recommended_one(spark, ela
         wanted = demand * max(1 + elasticity * (price / 20 - 1), 0)
         return price * min(wanted, max(100 - booked, 0))
 
-    for row in recommend(frame, elasticity, PriceLimits(step=0.1, surge=0.5)).collect():
+    limits = PriceLimits(step=0.1, surge=0.5)
+    for row in recommend(frame.withColumn("elasticity", F.lit(elasticity)), limits).collect():
         price = float(row.recommended_price)
+        # Within a cent, the price keeps demand to the free spaces, unless the highest one cannot.
+        wanted = days[row.lot_id][-1] * (1 + elasticity * ((price + 0.01) / 20 - 1))
+        if row.sells_out_early:
+            assert row.reason == "full" or price == 30
+        else:
+            assert wanted <= 100 - row.booked
         assert 18 <= price <= (30 if row.reason == "scarce" else 22)
         best = max(revenue(row.lot_id, cents / 100) for cents in range(1800, 2201))
         assert revenue(row.lot_id, price) >= 0.999 * best
@@ -188,22 +243,34 @@ def test_recommendations_cover_coming_lot_days_with_a_base_price(spark, any_sour
     assert set(ask(any_source, coming.format("JOIN base_prices USING (lot_id)"))) <= keys
     assert keys <= set(ask(any_source, coming.format(""))) and len(keys) == len(rows)
     assert all(row.recommended_price > 0 and row.expected_gain >= -1e-9 for row in rows)
+    calendar = {row[:2]: row[-1] for row in rows_of(jobs.effective_daily_price(spark, any_source))}
+    for row in rows:
+        if row.price_basis != "mistyped_schedule" and row.avail_date <= TODAY + timedelta(10):
+            assert row.current_price == calendar[row.lot_id, row.avail_date]
 
 
-def test_pace_and_elasticity_are_recovered(spark, source_of):
-    day, lots = date(2025, 3, 8), range(100)
-    prices = [Decimal(5 + lot % 16) for lot in lots]
-    booked = [round(1000 * (float(price) / 10) ** -0.7) for price in prices]
-    week_before = at("2025-03-01 09:00")
+def test_pace_and_each_airports_elasticity_are_recovered(spark, source_of):
+    day, lots, planted = date(2025, 3, 8), range(200), [-0.4, -2.0]
+    prices = [Decimal(5 + lot // 2 % 16) for lot in lots]
+    booked = [round(1000 * (float(prices[lot]) / 10) ** planted[lot % 2]) for lot in lots]
+    long_before = at("2025-01-27 09:00")
     source = source_of(
+        listings=[(lot, 1000 + lot % 2, "Inn", "Active", 45, None) for lot in lots],
+        near_me=[(1000, 1), (1001, 2)],
+        near_me_listings=[(1, "AAA", "Bay"), (2, "BBB", "Pier")],
         listing_prices=[(lot, Decimal(10)) for lot in lots],
         schedules=[(lot, lot, None, None) for lot in lots],
-        schedule_prices=[(lot, prices[lot], week_before) for lot in lots],
-        rolling_availability=[(lot, day, "12:00:00", 2000, booked[lot], 0) for lot in lots],
+        schedule_prices=[(lot, prices[lot], long_before) for lot in lots],
+        rolling_availability=[(lot, day, "12:00:00", 9000, booked[lot], 0) for lot in lots]
+        + [(lot, TODAY + timedelta(50), "12:00:00", 9000, 100, 0) for lot in (0, 1)],
         availability_updates=[
-            (lot, lot, day, "12:00:00", 2000, booked[lot] // 2, 0, week_before, week_before)
+            (lot, lot, day, "12:00:00", 9000, booked[lot] // 20, 0, long_before, long_before)
             for lot in lots
         ],
     )
-    assert fit_elasticity(Tables(spark, source), TODAY) == pytest.approx(-0.7, abs=0.01)
-    assert fit_pace(Tables(spark, source), TODAY) == pytest.approx([1] * 7 + [0.5] * 22, abs=0.01)
+    tables = Tables(spark, source)
+    assert fit_pace(tables, TODAY) == pytest.approx([1] * 40 + [0.05], abs=0.002)
+    assert fit_elasticities(tables, TODAY)[1] == pytest.approx(-1.2, abs=0.01)
+    rows = jobs.price_recommendation(spark, source).orderBy("lot_id").collect()
+    assert [row.elasticity for row in rows] == pytest.approx(planted, abs=0.02)
+    assert [round(row.recommended_price) for row in rows] == [11, 9]
