@@ -1,9 +1,20 @@
 """Importing the price and sold-out attachments that were sent before this library's time.
 
-An old file has a title line with the run's window, a line of headings, and rows whose fields are
-joined by a comma and a blank without any quoting, with ``None`` for null. So a name can hold the
-separator or a line break, and a row is known only by its end: five typed fields. Empty leading
-fields have no separator at all, and the title may break after its first time.
+An old file has a title with the run's window, a line of headings, and records whose fields are
+joined by a comma and a blank without any quoting, with ``None`` for null. A record is an airport's
+code and name, ids, a label and five typed fields. Names may hold the separator, the label line
+feeds too, and an empty code has no separator at all.
+
+Files are the size of mail attachments, so each is cut into records where it is read. Every line
+ends up in exactly one record, with one of these as its ``status``:
+
+- ``loaded``: a row of the history.
+- ``heading`` or ``empty``: the title and headings, or a line with nothing in it.
+- ``duplicate``: an earlier file holds the same run with the same content.
+- ``conflict``: files hold the same run with different content, so none of them is believed.
+- ``unreadable``: the whole of a file that lacks a known name, a title or its headings.
+- ``malformed``: cut off, or with a value that is impossible or does not fit its type.
+- ``ambiguous``: it can be read in several ways, and nothing in the archive tells which is right.
 """
 
 from collections.abc import Sequence
@@ -12,153 +23,255 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.functions.clock import parse_run_time
 from lotwatch.operators.frames import stack
-from lotwatch.operators.ordered import with_running_total
+from lotwatch.operators.skew import salted_join
 from lotwatch.session import materialize, new_folder
 from lotwatch.sinks.attachment import PRICE_FIELDS, SOLDOUT_FIELDS, Field
 from lotwatch.sinks.table import StoredTable
+from lotwatch.sources.tables import Source, Tables
+
+# The old files' conventions.
+_NULL = "None"
+_CODE = "[A-Za-z0-9]{3,4}"
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_TIME = rf"{_DATE} \d\d:\d\d:\d\d"
+_VALUES = {
+    "int": r"-?\d+",
+    "decimal(12,2)": r"-?\d+\.\d\d",
+    "decimal(18,4)": r"-?\d+\.\d{4}",
+    "date": _DATE,
+    "timestamp_ntz": _TIME,
+}
+_N_TYPED = 5
+
+_RUN = ["report", "from_ts", "to_ts"]
+_REJECTED = ["conflict", "unreadable", "malformed", "ambiguous"]
 
 
 class OldFormat(NamedTuple):
-    """A kind of attachment: airport code and name, ids, a label and five typed fields."""
+    """A kind of attachment, and the patterns for the parts of its records."""
 
+    file_name: str
+    headings: str
     fields: Sequence[Field]
 
-    def is_headings(self, text: Column) -> Column:
-        """Whether a line holds the headings, with or without blanks after the commas."""
-        return text.rlike(r"\A" + ", ?".join(field.heading for field in self.fields) + r"\r?\z")
+    @property
+    def ids(self) -> str:
+        """The ids between the airport and the label."""
+        return r"(\d+), " * sum(field.type == "bigint" for field in self.fields)
 
-    def ends_row(self, text: Column) -> Column:
-        """Whether a text ends in the typed fields of a row."""
-        values = (_VALUE_PATTERNS.get(field.type, _NUMBER) for field in self.fields[-_TYPED:])
-        typed = _SEPARATOR.join(f"(?:{value}|{_NULL})" for value in values)
-        return F.substring_index(text, _SEPARATOR, -_TYPED).rlike(rf"\A{typed}\r?\z")
+    @property
+    def typed(self) -> str:
+        """The fields after the label."""
+        return "".join(f", ({_VALUES[field.type]}|{_NULL})" for field in self.fields[-_N_TYPED:])
+
+    @property
+    def whole_line(self) -> str:
+        """A line that is a record by itself."""
+        return rf"(?:[^\n]*?, )?{self.ids}[^\n]*{self.typed}(?:\n|\z)"
+
+    @property
+    def record(self) -> str:
+        """The lines from one that opens a record to one that closes it, or else a single line.
+
+        A record never runs on into a line that opens another, so one that is cut off stays alone.
+        """
+        opens, closes = rf"(?:[^\n]*?, )?{self.ids}", rf"[^\n]*{self.typed}\n"
+        line, next_record = r"[^\n]*+\n", f"(?={_CODE}, ){self.whole_line}"
+        middle = f"(?:(?!{opens}|{closes}){line})*+"
+        return f"(?!{closes})(?={opens}){line}{middle}(?!{next_record}){closes}|{line}"
 
 
 FORMATS = {
-    "price_update_detail": OldFormat(PRICE_FIELDS),
-    "soldout_detail": OldFormat(SOLDOUT_FIELDS),
+    "price_update_detail": OldFormat(
+        "priceUpdate.csv",
+        "Iata, Airport, ListingID,Listing,From,To,Base Price,Price,Updated At",
+        PRICE_FIELDS,
+    ),
+    "soldout_detail": OldFormat(
+        "soldOutAlert.csv", ",".join(field.heading for field in SOLDOUT_FIELDS), SOLDOUT_FIELDS
+    ),
 }
 
-# The old files' conventions.
-_SEPARATOR, _NULL = ", ", "None"
-_TITLE = r"\ADATE:,([\d\s:-]+) to ([\d :-]+)\r?\n"
-_TYPED = 5
-_NUMBER = r"-?\d+(?:\.\d+)?"
-_VALUE_PATTERNS = {
-    "date": r"\d{4}-\d\d-\d\d",
-    "timestamp_ntz": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d+)?",
-}
+
+def report_archive_import(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Load the old attachments into typed history tables, and account for each of their lines.
+
+    ``output`` gets a table per report and one of the ``rejected`` text. A run that is imported
+    again replaces its earlier rows.
+    """
+    return _store(parse_attachments(Tables(spark, source).report_attachments), output)
 
 
 def import_old_attachments(
     spark: SparkSession, archive: str, output: str | None = None
 ) -> DataFrame:
-    """Load all files below ``archive`` into typed history tables, and account for each file.
+    """Like ``report_archive_import`` for the files below ``archive``, in UTF-8 or Latin-1."""
+    text = F.col("content").cast("string")
+    content = F.when(F.is_valid_utf8(text), text).otherwise(F.decode("content", "ISO-8859-1"))
+    files = spark.read.load(archive, "binaryFile", recursiveFileLookup=True).select(
+        F.col("path").alias("attachment_id"), "_metadata.file_name", content.alias("content")
+    )
+    return _store(parse_attachments(files), output)
 
-    ``output`` gets a table per report and one of the ``rejected`` text. A run that is imported
-    again replaces its earlier rows. A file's ``status`` is ``imported``, ``duplicate`` (another
-    file holds the same run) or ``unreadable`` (no known title and headings).
-    """
-    output = output or new_folder(spark, "attachment_history")
-    records = materialize(_records(_lines(spark, archive)))
-    files = materialize(_files(records))
-    body = records.where(F.col("number") > 0).drop("report")
-    rows = body.join(files.where(F.col("status") == "imported"), "file")
-
-    verdicts = [records.join(files.where(F.col("status") == "unreadable"), "file", "left_semi")]
-    for report, old_format in FORMATS.items():
-        parsed = materialize(_parse(rows.where(F.col("report") == report), old_format))
-        runs = files.where((F.col("report") == report) & (F.col("status") == "imported"))
-        table = history_table(spark, output, report)
-        months = table.partitions_of(runs)
-        other_runs = table.read(months).join(runs, "to_ts", "left_anti")
-        table.write(stack([parsed.where("parsed"), other_runs]), replacing=months)
-        verdicts.append(parsed)
-
-    judged = stack(verdicts).fillna({"parsed": False})
-    rejected = judged.where(~F.col("parsed")).select("file", "number", "text")
-    StoredTable(spark, f"{output}/rejected").overwrite(rejected)
-    counts = judged.groupBy("file").agg(
-        F.count_if("parsed").alias("n_rows"), F.count_if(~F.col("parsed")).alias("n_rejected")
+
+def parse_attachments(attachments: DataFrame) -> DataFrame:
+    """Every record, from its ``line`` on for ``n_lines``: its values if loaded, else its text."""
+    files = materialize(_files(attachments))
+    heads = files.where(F.col("n_head_lines").isNotNull()).withColumns(
+        {"text": F.col("head"), "n_lines": F.col("n_head_lines"), "status": F.lit("heading")}
+    )
+    unreadable = files.where(F.col("n_head_lines").isNull()).withColumns(
+        {"text": F.col("body"), "n_lines": _line_feeds("body"), "status": F.lit("unreadable")}
+    )
+    judged = _with_run_status(files.where(F.col("n_head_lines").isNotNull()))
+    records = materialize(
+        stack(
+            _parse(_records(judged.where(F.col("report") == report), old_format), old_format)
+            for report, old_format in FORMATS.items()
+        )
+    )
+    whole_files = stack([heads, unreadable]).withColumn("line", F.lit(1))
+    names = dict.fromkeys(field.name for old in FORMATS.values() for field in old.fields)
+    loaded = F.col("status") == "loaded"
+    return stack([_settled(records), whole_files]).select(
+        "attachment_id",
+        "line",
+        "n_lines",
+        "status",
+        *_RUN,
+        *(F.when(loaded, F.col(name)).alias(name) for name in names),
+        F.when(~loaded, F.col("text")).alias("text"),
     )
-    return files.join(counts, "file", "left").fillna(0, ["n_rows", "n_rejected"])
 
 
 def history_table(spark: SparkSession, output: str, report: str) -> StoredTable:
-    """All imported rows of a report with their run's window, partitioned by month."""
+    """All imported rows of a report with their run's window, partitioned by quarter."""
     columns = ", ".join(f"{field.name} {field.type}" for field in FORMATS[report].fields)
     schema = f"{columns}, from_ts timestamp_ntz, to_ts timestamp_ntz"
-    month = F.trunc(F.col("to_ts").cast("date"), "month")
-    return StoredTable(spark, f"{output}/{report}", schema, month)
-
-
-def _lines(spark: SparkSession, archive: str) -> DataFrame:
-    """Each line with its file, its place in it and the report that the file's headings name."""
-    raw = F.col("value")
-    latin = F.decode(raw.cast("binary"), "ISO-8859-1")
-    lines = spark.read.text(archive, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        F.when(F.is_valid_utf8(raw), raw).otherwise(latin).alias("text"),
+    quarter = F.trunc(F.col("to_ts").cast("date"), "quarter")
+    return StoredTable(spark, f"{output}/{report}", schema, quarter)
+
+
+def _store(parsed: DataFrame, output: str | None) -> DataFrame:
+    spark, records = parsed.sparkSession, materialize(parsed)
+    output = output or new_folder(spark, "attachment_history")
+    status = F.col("status")
+    runs = records.where(status != "unreadable").groupBy(*_RUN)
+    believed = materialize(runs.agg(F.bool_and(status != "conflict").alias("ok")).where("ok"))
+    for report in FORMATS:
+        table, own = history_table(spark, output, report), F.col("report") == report
+        stored = table.split_by(believed.where(own), ["from_ts", "to_ts"])
+        rows = records.where(own & (status == "loaded"))
+        table.write(rows, stored.partitions, carried=stored.others)
+    rejected = records.where(status.isin(_REJECTED))
+    StoredTable(spark, f"{output}/rejected").overwrite(
+        rejected.select("attachment_id", "line", "status", "text")
+    )
+    return records
+
+
+def _line_feeds(text: str | Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit("")))
+
+
+def _files(attachments: DataFrame) -> DataFrame:
+    """Each file's run, ``head`` and ``body``. Without ``n_head_lines``, all of it is body."""
+    content = F.regexp_replace(F.coalesce("content", F.lit("")), r"(?<=[^\n])\z", "\n")
+    head, from_ts, to_ts, headings = (
+        F.regexp_extract("content", rf"\ADATE:,({_TIME})\n? to ({_TIME})\n([^\n]*)\n", group)
+        for group in range(4)
+    )
+    reports = (
+        F.when((F.col("file_name") == old.file_name) & (headings == old.headings), report)
+        for report, old in FORMATS.items()
     )
-    text = F.col("text")
-    report = F.coalesce(*(F.when(old.is_headings(text), name) for name, old in FORMATS.items()))
-    ends_row = (
-        F.when(F.col("report") == name, old.ends_row(text)) for name, old in FORMATS.items()
+    titled = attachments.withColumn("content", content).withColumns(
+        {
+            "report": F.coalesce(*reports),
+            "from_ts": from_ts.try_cast("timestamp_ntz"),
+            "to_ts": to_ts.try_cast("timestamp_ntz"),
+        }
     )
-    ends_record = F.col("report").isNull() | F.coalesce(*ends_row) | report.isNotNull()
-    # Stored, the list of files is measured, and broadcast if it is small enough.
-    reports = materialize(lines.groupBy("file").agg(F.min(report).alias("report")))
-    return lines.join(reports, "file").withColumn("ends_record", ends_record.cast("int"))
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """Put the lines of each row together again. Title and headings make record ``number`` 0."""
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
-    return (
-        with_running_total(lines, ["file"], "line", F.col("split"), "ends_record")
-        .groupBy("file", "report", F.col("before").alias("number"))
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
+    readable = F.isnotnull("report") & F.isnotnull("from_ts") & F.isnotnull("to_ts")
+    return titled.withColumn("head", F.when(readable, head)).select(
+        "attachment_id",
+        *_RUN,
+        "head",
+        _line_feeds("head").alias("n_head_lines"),
+        F.substr("content", F.zeroifnull(F.length("head")) + 1).alias("body"),
     )
 
 
-def _files(records: DataFrame) -> DataFrame:
-    from_ts, to_ts = (parse_run_time(F.regexp_extract("text", _TITLE, group)) for group in (1, 2))
-    files = records.where(F.col("number") == 0).select(
-        "file", "report", from_ts.alias("from_ts"), to_ts.alias("to_ts")
+def _with_run_status(files: DataFrame) -> DataFrame:
+    """Add the ``status`` of files that are not the one to be believed on their run."""
+    digest = F.sha2("body", 256)
+    sent_again = (
+        files.groupBy(*_RUN)
+        .agg(
+            F.count("*").alias("n_files"),
+            F.min("attachment_id").alias("original"),
+            (F.min(digest) != F.max(digest)).alias("differ"),
+        )
+        .where("n_files > 1")
     )
-    originals = files.dropna().groupBy("report", "to_ts").agg(F.min("file").alias("original"))
-    status = (
-        F.when(F.col("original").isNull() | F.col("from_ts").isNull(), "unreadable")
-        .when(F.col("file") == F.col("original"), "imported")
-        .otherwise("duplicate")
+    is_copy = F.col("attachment_id") != F.col("original")
+    status = F.when(F.col("differ"), "conflict").when(is_copy, "duplicate")
+    return salted_join(files, materialize(sent_again), _RUN, "left").withColumn("status", status)
+
+
+def _records(files: DataFrame, old_format: OldFormat) -> DataFrame:
+    """The ``text`` of each record, without its last line feed, and its place in the file."""
+    # One entry per line, which holds the record if the line is its first.
+    padded = F.transform(
+        F.regexp_extract_all("body", F.lit(old_format.record), 0),
+        lambda text: F.concat(F.array(text), F.array_repeat(F.lit(""), _line_feeds(text) - 1)),
+    )
+    lines = files.select("*", F.posexplode(F.flatten(padded)).alias("index", "record"))
+    return lines.where(F.col("record") != "").select(
+        "attachment_id",
+        *_RUN,
+        "status",
+        (F.col("n_head_lines") + F.col("index") + 1).alias("line"),
+        _line_feeds("record").alias("n_lines"),
+        F.left("record", F.length("record") - 1).alias("text"),
+    )
+
+
+def _parse(records: DataFrame, old_format: OldFormat) -> DataFrame:
+    """Add the values, taking the first ids to end the airport, and whether others ``could`` too."""
+    text, ids, fields = F.col("text"), old_format.ids, old_format.fields
+    tail = F.substring_index(text, ", ", -_N_TYPED)
+    head = F.left(text, F.length(text) - F.length(tail) - len(", "))
+    head_pattern = rf"(?s)\A(?:({_CODE}), )?+([^\n]*?), {ids}(.*)\z"
+    leading = (F.regexp_extract("head", head_pattern, n + 1) for n in range(len(fields) - _N_TYPED))
+    split = records.withColumn("head", head).withColumn(
+        "texts", F.concat(F.array(*leading), F.split(tail, ", "))
     )
-    judged = files.join(originals, ["report", "to_ts"], "left")
-    return judged.select(*files.columns, status.alias("status"))
-
-
-def _parse(rows: DataFrame, old_format: OldFormat) -> DataFrame:
-    """Add the report's columns and whether all values ``parsed``. If not, the text is kept."""
-    text, fields = F.col("text"), old_format.fields
-    tail = F.substring_index(text, _SEPARATOR, -_TYPED)
-    head = F.left(text, F.length(text) - F.length(tail) - len(_SEPARATOR))
-    # The first run of ids ends the airport's name; all that follows is the label.
-    ids = r"(-?\d+), " * sum(field.type == "bigint" for field in fields)
-    head_pattern = rf"(?s)\A(?:([A-Za-z]{{3,4}}), )?(?:(.*?), )??{ids}(.*)\z"
-    leading = (F.regexp_extract("head", head_pattern, n + 1) for n in range(len(fields) - _TYPED))
-    trailing = F.split(F.rtrim(tail, F.lit("\r")), _SEPARATOR)
-    split = rows.withColumn("head", head).withColumn("texts", F.concat(F.array(*leading), trailing))
-    values, parsed = {}, old_format.ends_row(text)
+    values, valid = {}, F.concat(F.lit(", "), tail).rlike(rf"\A{old_format.typed}\z")
     for position, field in enumerate(fields):
         written = F.get("texts", position)
         values[field.name] = F.when(written != _NULL, written).try_cast(field.type)
         # A head that does not fit the pattern gives empty ids, which fail here too.
-        parsed &= values[field.name].isNotNull() | written.eqNullSafe(_NULL)
-    return (
-        split.withColumns({**values, "parsed": parsed})
-        .withColumn("text", F.when(~F.col("parsed"), text))
-        .drop("head", "texts")
+        valid &= values[field.name].isNotNull() | written.eqNullSafe(_NULL)
+    status = (
+        F.when(F.col("status").isNotNull(), F.col("status"))
+        .when(text == "", "empty")
+        .when(~valid, "malformed")
+        .when(text.rlike(rf"\n{old_format.whole_line}"), "ambiguous")
+        .otherwise("loaded")
     )
+    could = F.col("head").rlike(rf"\A(?:{_CODE}, )?+(?>[^\n]*?, (?={ids}))[^\n]*?, {ids}")
+    return split.withColumns({**values, "status": status, "could": could}).drop("head", "texts")
+
+
+def _settled(records: DataFrame) -> DataFrame:
+    """Keep a record whose names hold numbers only if a clear record has the same airport."""
+    loaded, could = F.col("status") == "loaded", F.col("could")
+    placed = records.withColumn("place", F.struct("iata", "airport"))
+    attested = placed.where(loaded & ~could).select("place", F.lit(True).alias("attested"))
+    doubtful = placed.where(loaded & could).join(attested.distinct(), "place", "left")
+    status = F.when(F.col("attested"), "loaded").otherwise("ambiguous")
+    return stack([placed.where(~(loaded & could)), doubtful.withColumn("status", status)])

@@ -29,6 +29,7 @@ SCHEMAS = SNAPSHOT_SCHEMAS | {
     "availability_updates": (
         f"update_id bigint, {_AVAILABILITY}, changed_at timestamp_ntz, received_at timestamp_ntz"
     ),
+    "report_attachments": "attachment_id bigint, file_name string, content string",
 }
 
 # The tables of the operational database, as opposed to change feeds and run state.

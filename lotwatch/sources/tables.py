@@ -45,6 +45,7 @@ class Tables:
     run_state = _table("run_state")
     listing_updates = _table("listing_updates")
     availability_updates = _table("availability_updates")
+    report_attachments = _table("report_attachments")
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark

@@ -1,96 +1,127 @@
 """Importing old attachments. All files here, the damaged ones too, are made up for the tests."""
 
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 
-import pytest
-
+from lotwatch import jobs
 from lotwatch.sinks.table import StoredTable
-from lotwatch.sources.old_attachments import history_table, import_old_attachments
+from lotwatch.sources.old_attachments import FORMATS, history_table, import_old_attachments
 from tests.odd_marketplace import AWKWARD_NAMES
-from tests.support import assert_same_rows, at, rows_of
+from tests.support import ask, assert_same_rows, at, rows_of
 
-PRICE_HEADINGS = "Iata, Airport, ListingID,Listing,From,To,Base Price,Price,Updated At"
-SOLDOUT_HEADINGS = (
-    "IATA,Airport,ParentId,ChildId,Listing,Capacity,Booked,Available,soldOutDate,Utilization"
-)
+PRICES, SOLD = FORMATS.values()
 WINDOW = at("2021-05-01 06:00"), at("2021-05-01 11:00")
-SOLD_OUT = ("AAA", "Bay", 1, 2, "Inn", 10, 9, 1, date(2021, 5, 3), Decimal("90.0000"))
-
+LATER = WINDOW[1], at("2021-05-01 15:00")
+COUNTS = 10, 9, 1, date(2021, 5, 3), Decimal("90.0000")
+SOLD_OUT = ("AAA", "Bay", 1, 2, "Inn", *COUNTS)
 
-def old_file(headings, rows, window=WINDOW):
-    lines = [", ".join(map(str, row)).lstrip(", ") for row in rows]
-    return "".join(f"{line}\n" for line in [f"DATE:,{window[0]} to {window[1]}", headings, *lines])
 
+def old_file(old_format, rows, window=WINDOW):
+    lines = [r if isinstance(r, str) else ", ".join(map(str, r)).removeprefix(", ") for r in rows]
+    head = [f"DATE:,{window[0]} to {window[1]}", old_format.headings]
+    return old_format.file_name, "".join(f"{line}\n" for line in head + lines)
 
-@pytest.fixture
-def archive(tmp_path_factory):
-    def write(**files):
-        folder = tmp_path_factory.mktemp("archive")
-        for name, content in files.items():
-            data = content if isinstance(content, bytes) else content.encode()
-            (folder / f"{name}.csv").write_bytes(data)
-        return str(folder)
 
-    return write
+def archive_of(source_of, *files):
+    return source_of(report_attachments=[(n, *file) for n, file in enumerate(files)])
 
 
-@pytest.fixture
-def small_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+def assert_accounts_for_every_line(records, source):
+    covered = Counter(
+        (file, line)
+        for file, first, n_lines in rows_of(records.select("attachment_id", "line", "n_lines"))
+        for line in range(first, first + n_lines)
+    )
+    files = ask(source, "SELECT attachment_id, content FROM report_attachments WHERE content <> ''")
+    sizes = {file: content.removesuffix("\n").count("\n") + 1 for file, content in files}
+    assert covered == Counter((file, line + 1) for file in sizes for line in range(sizes[file]))
 
 
-@pytest.mark.usefixtures("small_splits")
-def test_rows_survive_separators_and_line_breaks_in_names(spark, archive, output):
-    places = [
-        ("AAA", "Bay, North County"), (None, None), ("", "Aéroport"), ("", ""), ("bbb", "a\nb")
-    ]
-    names = [*AWKWARD_NAMES, "Gate, 5, East", "blank\n\nline"]
-    times = at("2021-05-01 09:30:00.250000"), None
+def test_rows_survive_separators_and_line_breaks_in_names(spark, source_of, output):
+    places = [("AAA", "Bay, North"), (None, None), ("", "Aéroport"), ("", ""), ("1G4", "Canyon")]
+    names = [*AWKWARD_NAMES, "Gates, 5, 6, East", "blank\n\nline", "many\n" * 5000 + "Level 2"]
+    times = at("2021-05-01 09:30"), None
     prices = [
         (*p, 2, name, *times, None, Decimal("-1.50"), times[0]) for p in places for name in names
     ]
-    sold_out = [(*place, 1, 2, name, *SOLD_OUT[5:]) for place in places for name in names] * 2
+    sold_out = [(*place, 1, 2, name, *COUNTS) for place in places for name in names] * 2
     broken_title = (f"{WINDOW[0]}\n", WINDOW[1])
-    folder = archive(
-        prices=old_file(PRICE_HEADINGS, prices, broken_title),
-        sold_out=old_file(SOLDOUT_HEADINGS, sold_out),
-    )
-    import_old_attachments(spark, folder, output)
+    source = archive_of(source_of, old_file(PRICES, prices, broken_title), old_file(SOLD, sold_out))
+    jobs.report_archive_import(spark, source, output)
     for report, rows in {"price_update_detail": prices, "soldout_detail": sold_out}.items():
         assert_same_rows(
             history_table(spark, output, report).read(), [row + WINDOW for row in rows]
         )
 
 
-def test_every_file_is_accounted_for(spark, archive, output):
-    accented = (*SOLD_OUT[:4], "Café", *SOLD_OUT[5:])
-    impossible_date = (*SOLD_OUT[:8], "2021-02-30", SOLD_OUT[9])
-    damaged = old_file(SOLDOUT_HEADINGS, [accented, impossible_date]) + "AAA, Bay, 1, 2, cut of"
-    folder = archive(
-        a=damaged.encode("latin-1"),
-        b=old_file(SOLDOUT_HEADINGS, [SOLD_OUT]),
-        c=old_file(PRICE_HEADINGS, []),
-        d="shopping list\nmilk\n",
+def test_damage_is_rejected_with_a_reason_and_spoils_no_other_row(spark, source_of, output):
+    lines = {
+        "AAA, Bay, 3, 4, cut of": "malformed",
+        SOLD_OUT: "loaded",
+        "": "empty",
+        (*SOLD_OUT[:8], "2021-02-30", COUNTS[-1]): "malformed",
+        (*SOLD_OUT[:5], 2**31, *COUNTS[1:]): "malformed",
+        ("BBB", "Pier", 1, 2, "Gates, 3, 4, East", *COUNTS): "ambiguous",
+        (*SOLD_OUT[:4], "Inn\nAnnex, 5, 6, West", *COUNTS): "ambiguous",
+    }
+    source = archive_of(
+        source_of,
+        old_file(SOLD, lines),
+        old_file(SOLD, lines),
+        old_file(SOLD, [SOLD_OUT] * 2, LATER),
+        old_file(SOLD, [SOLD_OUT], LATER),
+        old_file(PRICES, []),
+        (SOLD.file_name, "shopping list\nmilk"),
+        (None, None),
     )
-    account = import_old_attachments(spark, folder, output).orderBy("file")
-    assert rows_of(account.select("status", "n_rows", "n_rejected")) == [
-        ("imported", 1, 2),
-        ("duplicate", 0, 0),
-        ("imported", 0, 0),
-        ("unreadable", 0, 2),
+    records = jobs.report_archive_import(spark, source, output)
+    assert [row.status for row in records.orderBy("attachment_id", "line").collect()] == [
+        *["heading", *lines.values()],
+        *["heading", *["duplicate"] * len(lines)],
+        *["heading", "conflict", "conflict", "heading", "conflict"],
+        *["heading", "unreadable", "unreadable"],
     ]
-    assert rows_of(history_table(spark, output, "soldout_detail").read()) == [accented + WINDOW]
-    assert StoredTable(spark, f"{output}/rejected").read().count() == 4
+    assert_accounts_for_every_line(records, source)
+    assert rows_of(history_table(spark, output, "soldout_detail").read()) == [SOLD_OUT + WINDOW]
+    assert StoredTable(spark, f"{output}/rejected").read().count() == 10
+
+
+def test_every_line_of_the_sample_is_accounted_for(spark, sample):
+    records = jobs.report_archive_import(spark, sample)
+    assert_accounts_for_every_line(records, sample)
+    assert records.where("status = 'loaded'").count() > 0.85 * records.count()
 
 
-def test_run_that_is_imported_again_replaces_its_rows(spark, archive, output):
-    later = WINDOW[1], at("2021-05-01 15:00")
-    first, second = (old_file(SOLDOUT_HEADINGS, [SOLD_OUT] * 2, w) for w in (WINDOW, later))
-    import_old_attachments(spark, archive(first=first, second=second), output)
-    corrected = old_file(SOLDOUT_HEADINGS, [SOLD_OUT], later).replace("\n", "\r\n")
-    import_old_attachments(spark, archive(second=corrected), output)
+def test_run_that_is_imported_again_replaces_its_rows(spark, source_of, tmp_path, output):
+    files = (old_file(SOLD, [SOLD_OUT] * 2, window) for window in (WINDOW, LATER))
+    jobs.report_archive_import(spark, archive_of(source_of, *files), output)
+    corrected, folder = (*SOLD_OUT[:4], "Café", *COUNTS), tmp_path / "mail"
+    folder.mkdir()
+    (folder / SOLD.file_name).write_text(old_file(SOLD, [corrected], LATER)[1], "latin-1")
+    import_old_attachments(spark, str(folder), output)
     history = history_table(spark, output, "soldout_detail").read()
-    assert_same_rows(history, [SOLD_OUT + WINDOW] * 2 + [SOLD_OUT + later])
+    assert_same_rows(history, [SOLD_OUT + WINDOW] * 2 + [corrected + LATER])
+
+
+def test_months_are_compared_with_the_year_before(spark, source_of):
+    def alert(iata, lot, day):
+        return iata, "Bay", 1, lot, "Inn", *COUNTS[:3], day, COUNTS[-1]
+
+    def run(day, *alerts):
+        return old_file(SOLD, alerts, (at(day), at(day)))
+
+    source = archive_of(
+        source_of,
+        run("2021-05-01", alert("AAA", 2, "2021-05-03"), alert("aaa", 3, "2021-05-06")),
+        run("2021-05-02", alert("AAA", 2, "2021-05-03"), alert(None, 2, "2021-05-01")),
+        run("2022-05-01", alert("AAA", 2, "2022-05-11"), alert("AAA", 4, "2022-05-01")),
+    )
+    assert_same_rows(
+        jobs.soldout_year_over_year(spark, source),
+        [
+            ("", date(2021, 5, 1), 1, 1, -1.0, 0, 0),
+            ("AAA", date(2021, 5, 1), 2, 2, 3.5, 0, 0),
+            ("AAA", date(2022, 5, 1), 2, 2, 5.0, 2, 1),
+        ],
+    )
