@@ -6,11 +6,13 @@ import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime, timedelta
+from functools import partial
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.jobs import BY_NAME
+from lotwatch.plans.alerts.on_demand import stored_last_run
 from lotwatch.session import build_session, scratch_scope
 from lotwatch.settings import Settings
 from lotwatch.sinks.table import StoredTable
@@ -46,7 +48,7 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if "source" in parameters:
         tables = Tables(spark, options.source)
         tables.verify(filter(tables.has, SCHEMAS))
-    makers = {"settings": _settings, "pace": _pace, "database": _database}
+    makers = {"settings": partial(_settings, spark), "pace": _pace, "database": _database}
     arguments = {name: value for name, value in vars(options).items() if name in parameters}
     arguments |= {name: make(options) for name, make in makers.items() if name in parameters}
     result = job(spark, **arguments)
@@ -77,26 +79,30 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     if "settings" in parameters:
         local_time = {"type": datetime.fromisoformat, "metavar": "LOCAL_TIME"}
         command.add_argument("--now", **local_time, help="default: the clock")
-        command.add_argument("--last-run", **local_time, help="default: --now")
+        command.add_argument("--last-run", **local_time, help="default: as stored, or else --now")
+        command.add_argument("--alerts", metavar="DIR", help="output folder of the scheduled runs")
         tunables |= {rule.name: rule.default for rule in _RULES}
     if "pace" in parameters:
         command.add_argument("--files-per-batch", type=int, metavar="N")
         command.add_argument("--every", type=float, metavar="SECONDS", help="keep running")
+        command.add_argument("--expire", action="store_true", help="remove own replaced folders")
     for name, default in tunables.items():
         kind = {"action": "store_true"} if default is False else {"type": type(default)}
         flag = "--" + name.replace("_", "-")
         command.add_argument(flag, **kind, default=default, help="default: %(default)s")
 
 
-def _settings(options: argparse.Namespace) -> Settings:
+def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
     now = options.now or datetime.now(ZoneInfo(options.zone)).replace(tzinfo=None, microsecond=0)
     rules = {rule.name: getattr(options, rule.name) for rule in _RULES}
-    return Settings(now=now, last_run=options.last_run or now, **rules)
+    tables = Tables(spark, options.source)
+    last_run = options.last_run or stored_last_run(tables, now, options.alerts)
+    return Settings(now=now, last_run=last_run, **rules)
 
 
 def _pace(options: argparse.Namespace) -> Pace:
     every = None if options.every is None else timedelta(seconds=options.every)
-    return Pace(options.files_per_batch, every)
+    return Pace(options.files_per_batch, every, options.expire)
 
 
 def _database(options: argparse.Namespace) -> Database:

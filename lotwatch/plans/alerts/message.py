@@ -1,16 +1,21 @@
-"""The digest as an HTML page, ready to be the body of a message."""
+"""The alert message: a subject, the digest as an HTML body, and the attachments."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.operators.frames import one_row, stack
-from lotwatch.plans.alerts.digest import ENTRY_ORDER, alert_digest
+from lotwatch.operators.ordered import with_running_total
+from lotwatch.plans.alerts.digest import ENTRY_ORDER, SECTIONS, alert_digest
 from lotwatch.session import new_folder
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sinks.versions import StoredFolder
 from lotwatch.sources.tables import Source
 
-# The columns of each section, under the headings that recipients know.
+# The subject, the word for a missing value and each section's headings, as recipients know them.
+SUBJECT = "ALERT: Price Update + Sold Out Report"
+_NULL = "None"
 _COLUMNS = {
     1: {
         "location_id": "ParentId",
@@ -38,43 +43,105 @@ _PAGE_END = "</body></html>"
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;", "\n": "&#10;"}
 
 
+class Message(StoredFolder):
+    """A message that is ready for sending, published as a whole.
+
+    The body is the files of ``current``, put together in order of their names. ``notes`` hold the
+    ``subject``, the window from ``from_ts`` to ``to_ts``, and the folders of the ``attachments``.
+    """
+
+    def write(self, digest: DataFrame, settings: Settings, attachments: Mapping[str, str]) -> None:
+        """Publish the message of the run with these settings, in place of any earlier one."""
+        notes = {
+            "subject": SUBJECT,
+            "from_ts": settings.last_run.isoformat(),
+            "to_ts": settings.now.isoformat(),
+            "attachments": dict(attachments),
+        }
+        with self.replacing(notes) as folder:
+            page_lines(digest, settings).write.text(folder)
+
+    def lines(self) -> DataFrame:
+        """The ``html`` of each ``line`` of the stored body, counted from 1."""
+        stored = self.spark.read.text(self.current).select(
+            F.col("value").alias("html"),
+            F.struct("_metadata.file_name", "_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            F.lit(1).alias("one"),
+        )
+        counted = with_running_total(stored, [], "place", F.col("split"), "one")
+        return counted.select((F.col("before") + 1).alias("line"), "html")
+
+    def table_rows(self) -> DataFrame:
+        """The rows of the stored body's tables, with their ``cells`` as plain text."""
+
+        def part(pattern: str) -> Column:
+            return F.regexp_extract("html", pattern, 1)
+
+        html = F.col("html")
+        lines = self.lines().withColumn("section", part(r'data-section="(\d+)"').try_cast("int"))
+        openings = lines.where(html.startswith("<h2")).select(
+            "section", part(">([^<]*)</h2>").alias("title"), F.col("line").alias("opening")
+        )
+        cells = F.regexp_extract_all(html, F.lit("<td[^>]*>([^<]*)</td>"))
+        # There is one opening for each of the three sections.
+        rows = lines.where(html.startswith("<tr")).join(F.broadcast(openings), "section")
+        return rows.select(
+            "section",
+            "title",
+            part(r'\A<tr [^>]*data-item="(-?\d+)"').try_cast("bigint").alias("item_id"),
+            (F.col("line") - F.col("opening")).alias("position"),
+            F.transform(cells, _unescaped).alias("cells"),
+        )
+
+
 def alert_digest_html(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Write the digest as an HTML page, and return the page's lines.
+    """Write the digest as an HTML page without doing a run, and return its lines in order."""
+    page = Message(spark, output or new_folder(spark, "message"))
+    page.write(alert_digest(spark, source, settings, f"{page.path}/digest"), settings, {})
+    return page.lines().orderBy("line")
 
-    The page is the published folder's files, put together in order of their names.
-    """
-    page = StoredFolder(spark, output or new_folder(spark, "message"))
-    digest = alert_digest(spark, source, settings, f"{page.path}/digest")
-    with page.replacing() as folder:
-        page_lines(digest).write.text(folder)
-    return spark.read.text(folder).toDF("html")
-
-
-def page_lines(digest: DataFrame) -> DataFrame:
-    """The lines of the page for any digest, such as that of a finished run, in order."""
-    spark = digest.sparkSession
-    lines = [
-        one_row(spark, section=F.lit(min(_COLUMNS) - 1), html=F.lit(_PAGE_START)),
-        one_row(spark, section=F.lit(max(_COLUMNS) + 1), html=F.lit(_PAGE_END)),
-    ]
-    for section, columns in _COLUMNS.items():
-        entries = digest.where(F.col("section") == section)
+
+def page_lines(digest: DataFrame, settings: Settings) -> DataFrame:
+    """The lines of the page for a digest, in order."""
+    frame = [(min(_COLUMNS) - 1, 0, _PAGE_START), (max(_COLUMNS) + 1, 0, _PAGE_END)]
+    contents = []
+    for section in SECTIONS:
+        number, columns = section.number, _COLUMNS[section.number]
+        title = section.title.format(days=settings.horizon_days)
         headings = "".join(f"<th>{heading}</th>" for heading in columns.values())
-        opening = F.format_string(f'<h2>%s</h2><table border="1"><tr>{headings}</tr>', "title")
+        opening = f'<h2 data-section="{number}">{title}</h2><table border="1"><tr>{headings}</tr>'
+        frame += [(number, -1, opening), (number, 1, "</table>")]
         cells = F.format_string("<td>%s</td>" * len(columns), *map(_escaped, columns))
         marker = F.concat(F.lit(f'<td colspan="{len(columns)}">'), "message", F.lit("</td>"))
-        row = F.concat(F.lit("<tr>"), F.coalesce(marker, cells), F.lit("</tr>"))
-        frame = F.create_map(F.lit(-1), opening, F.lit(1), F.lit("</table>"))
-        titles = entries.select("section", "title").distinct()
-        lines.append(titles.select("section", F.explode(frame).alias("place", "html")))
-        lines.append(entries.withColumns({"place": F.lit(0), "html": row}))
-    return stack(lines).orderBy("section", "place", *ENTRY_ORDER).select("html")
+        contents.append(F.when(F.col("section") == number, F.coalesce(marker, cells)))
+    row = F.format_string(
+        '<tr data-section="%d" data-item="%s">%s</tr>',
+        "section",
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")),
+        F.coalesce(*contents),
+    )
+    to_the_second = F.substring(F.col("deactivated_at").cast("string"), 1, 19)
+    entries = digest.withColumn("deactivated_at", to_the_second).select(
+        "section", F.lit(0).alias("place"), *ENTRY_ORDER, row.alias("html")
+    )
+    fixed = F.array(*(F.struct(*map(F.lit, line)) for line in frame))
+    around = one_row(digest.sparkSession, lines=fixed).select(
+        F.inline("lines").alias("section", "place", "html")
+    )
+    return stack([around, entries]).orderBy("section", "place", *ENTRY_ORDER).select("html")
 
 
 def _escaped(column: str) -> Column:
-    text = F.coalesce(F.col(column).cast("string"), F.lit(""))
+    text = F.coalesce(F.col(column).cast("string"), F.lit(_NULL))
     for character, entity in _ESCAPES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
+
+
+def _unescaped(text: Column) -> Column:
+    for character, entity in reversed(_ESCAPES.items()):
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text

@@ -91,7 +91,7 @@ def as_reported(edits: DataFrame, zone: str) -> DataFrame:
 
 def price_update_rows(tables: Tables, settings: Settings) -> DataFrame:
     """The detail report. It is sorted by more than the airport, so a busy one is split."""
-    edits = tag_repeats(_recent_edits(tables, settings), "edit_tag")
+    edits = tag_repeats(recent_edits(tables, settings), "edit_tag")
     return (
         as_reported(describe_schedules(edits, tables, keep_repeats=True), settings.zone)
         .orderBy("iata", "lot_id", "updated_at", "start_ts", "edit_tag", "price_tag", "link_tag")
@@ -101,7 +101,7 @@ def price_update_rows(tables: Tables, settings: Settings) -> DataFrame:
 
 def repriced_lots(tables: Tables, settings: Settings) -> DataFrame:
     """The lots of the detail report, found without multiplying out its rows."""
-    schedules = _recent_edits(tables, settings).select("schedule_id").distinct()
+    schedules = recent_edits(tables, settings).select("schedule_id").distinct()
     priced = tables.listing_prices.select(F.col("listing_id").alias("lot_id")).distinct()
     lots = (
         with_lot(schedules, tables.schedules)
@@ -119,5 +119,5 @@ def price_summary_rows(tables: Tables, settings: Settings) -> DataFrame:
     return lots.select("iata", "airport", "lot_id", to_ascii("listing").alias("listing"))
 
 
-def _recent_edits(tables: Tables, settings: Settings) -> DataFrame:
+def recent_edits(tables: Tables, settings: Settings) -> DataFrame:
     return tables.price_edits_after(price_cutoff(moment(settings.last_run), settings))

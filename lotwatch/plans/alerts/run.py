@@ -5,7 +5,7 @@ run is complete once the log holds it, which is the last thing that it does. Unt
 started again: it finds the same window and replaces whatever it had written.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
@@ -19,18 +19,26 @@ from lotwatch.operators.frames import stack
 from lotwatch.plans.alerts import price_updates, soldout
 from lotwatch.plans.alerts.attachments import price_attachment, soldout_attachment, with_run_window
 from lotwatch.plans.alerts.digest import SECTIONS, digest_rows, digest_table
+from lotwatch.plans.alerts.message import Message
 from lotwatch.plans.alerts.state import RunLog, last_run_in
-from lotwatch.session import concurrently, materialize, new_folder
+from lotwatch.session import concurrently, materialize, new_folder, scratch_scope
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.schemas import SNAPSHOT_TABLES
 from lotwatch.sources.tables import Source, Tables
 
+RUN_FOLDER = "%Y-%m-%dT%H%M%S"
+
 
 def run_log(spark: SparkSession, output: str) -> RunLog:
     """The log of the complete runs in an output folder."""
     return RunLog(spark, f"{output}/state")
 
 
+def inherited_last_run(tables: Tables) -> datetime | None:
+    """The last run in the source's ``run_state``, if it has that table."""
+    return last_run_in(tables.run_state) if tables.has("run_state") else None
+
+
 class AlertRun:
     """The run at ``settings.now``, in an output folder that all runs share.
 
@@ -46,12 +54,18 @@ class AlertRun:
         inherited_last_run: datetime | None = None,
     ) -> None:
         spark = tables.spark
-        folder = f"{output}/runs/{settings.now:%Y-%m-%dT%H%M%S}"
+        folder = f"{output}/runs/{settings.now:{RUN_FOLDER}}"
         self._tables = tables
         self._output = output
         self.price_attachment = price_attachment(spark, f"{folder}/price_update_detail")
         self.soldout_attachment = soldout_attachment(spark, f"{folder}/soldout_detail")
         self.digest = digest_table(spark, f"{folder}/digest")
+        self.message = Message(spark, f"{folder}/message")
+        self.attachments = {
+            "price_update_detail": self.price_attachment,
+            "soldout_detail": self.soldout_attachment,
+        }
+        self.outputs = [*self.attachments.values(), self.digest, self.message]
         self.settings = replace(settings, last_run=self._window_start(settings, inherited_last_run))
 
     def stored_last_run(self) -> datetime | None:
@@ -62,36 +76,36 @@ class AlertRun:
         """Whether all outputs are written and the run is on record."""
         return self._log().holds(self.settings.now)
 
-    def execute(self) -> None:
-        """Do the whole run, unless it is complete already. Any failure is raised."""
-        for _ in self.steps():
-            pass
+    def execute(self, on_stored: Callable[[str], None] = lambda output: None) -> None:
+        """Do the whole run, unless it is complete already. Any failure is raised.
 
-    def steps(self) -> Iterator[str]:
-        """Do the run step by step, yielding the name of each output once it is stored."""
+        ``on_stored`` is told the name of each output once it is stored. The run's scratch tables
+        are removed however it ends.
+        """
         if self.is_complete():
             return
-        tables, settings = self._tables, self.settings
+        tables, settings, spark = self._tables, self.settings, self._tables.spark
         tables.verify(SNAPSHOT_TABLES)
-
-        # Both sold-out reports are made from the full days, so the largest table is read once.
-        find_full_days = partial(materialize, soldout.full_lot_days(tables, settings))
-        full_days, _ = concurrently(tables.spark, call, [find_full_days, self._write_prices])
-        yield "price_update_detail"
-
-        writers = [partial(write, full_days) for write in (self._write_soldout, self._write_digest)]
-        concurrently(tables.spark, call, writers)
-        yield from ("soldout_detail", "digest")
-
+        with scratch_scope(spark):
+            # Each of the two large tables is read once, for its detail report and its summary.
+            find_full_days = partial(materialize, soldout.full_lot_days(tables, settings))
+            full_days, recent = concurrently(spark, call, [find_full_days, self._write_prices])
+            on_stored("price_update_detail")
+            writers = [self._write_soldout, partial(self._write_digest, recent)]
+            concurrently(spark, lambda write: write(full_days), writers)
+            on_stored("soldout_detail")
+            on_stored("digest")
+        folders = {name: attachment.current for name, attachment in self.attachments.items()}
+        self.message.write(self.digest.read(), settings, folders)
+        on_stored("message")
         self._log().commit(settings.now, datetime.now(UTC).replace(tzinfo=None))
-        yield "state"
+        on_stored("state")
 
     def row_counts(self) -> DataFrame:
         """``n_rows`` of each ``report``, counted from the run's stored outputs."""
         entries = self.digest.read().where(F.col("message").isNull())
         stored = {
-            "price_update_detail": self.price_attachment.read(),
-            "soldout_detail": self.soldout_attachment.read(),
+            **{name: attachment.read() for name, attachment in self.attachments.items()},
             **{s.report: entries.where(F.col("section") == s.number) for s in SECTIONS},
         }
         return stack(
@@ -104,16 +118,21 @@ class AlertRun:
         counts = with_run_window(self.row_counts(), self.settings)
         return counts.withColumn("stored_last_run", moment(self.stored_last_run()))
 
-    def _write_prices(self) -> None:
-        rows = price_updates.price_update_rows(self._tables, self.settings)
+    def _write_prices(self) -> Tables:
+        """Write the price attachment, and return the tables with only the recent price edits."""
+        snapshot = {name: self._tables.read(name) for name in SNAPSHOT_TABLES}
+        edits = materialize(price_updates.recent_edits(self._tables, self.settings))
+        recent = Tables(self._tables.spark, snapshot | {"schedule_prices": edits})
+        rows = price_updates.price_update_rows(recent, self.settings)
         self.price_attachment.write(with_run_window(rows, self.settings))
+        return recent
 
     def _write_soldout(self, full_days: DataFrame) -> None:
         rows = soldout.soldout_detail_rows(full_days, self._tables, self.settings)
         self.soldout_attachment.write(with_run_window(rows, self.settings))
 
-    def _write_digest(self, full_days: DataFrame) -> None:
-        rows = digest_rows(full_days, self._tables, self.settings)
+    def _write_digest(self, recent: Tables, full_days: DataFrame) -> None:
+        rows = digest_rows(full_days, recent, self.settings)
         window = {"last_run": self.settings.last_run.isoformat()}
         self.digest.write(rows, replacing=self.digest.parts, notes=window)
 
@@ -136,26 +155,33 @@ def alert_run(
 
     The first run in an output folder carries on from the source's ``run_state``, if it has one.
     """
-    tables = Tables(spark, source)
-    inherited = last_run_in(tables.run_state) if tables.has("run_state") else None
-    run = AlertRun(tables, output or new_folder(spark, "alerts"), settings, inherited)
-    run.execute()
-    return run.account()
+    return _executed(spark, source, settings, output).account()
 
 
-def alert_run_first_and_next(
-    spark: SparkSession,
-    source: Source,
-    settings: Settings = DEFAULTS,
-    output: str | None = None,
-    run_times: Sequence[datetime] = (datetime(2025, 3, 9, 11), datetime(2025, 3, 9, 15)),
+def alert_run_message(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Start the alerts without any history, each run picking up the time the one before left."""
-    tables = Tables(spark, source)
-    output = output or new_folder(spark, "alerts")
-    accounts = []
-    for run_time in run_times:
-        run = AlertRun(tables, output, replace(settings, now=run_time))
-        run.execute()
-        accounts.append(run.account())
-    return stack(accounts).select("to_ts", "report", "from_ts", "n_rows", "stored_last_run")
+    """Do the scheduled run, unless it is complete, and show what its stored message holds."""
+    run = _executed(spark, source, settings, output)
+    message = Message(spark, run.message.path)
+    notes = message.notes
+    attached = {
+        name: attachment.read(notes["attachments"][name]).select(F.count("*")).scalar()
+        for name, attachment in run.attachments.items()
+    }
+    return message.table_rows().select(
+        *(moment(datetime.fromisoformat(notes[name])).alias(name) for name in ("to_ts", "from_ts")),
+        F.lit(notes["subject"]).alias("subject"),
+        "*",
+        attached["price_update_detail"].alias("n_price_rows"),
+        attached["soldout_detail"].alias("n_soldout_rows"),
+    )
+
+
+def _executed(
+    spark: SparkSession, source: Source, settings: Settings, output: str | None
+) -> AlertRun:
+    tables, folder = Tables(spark, source), output or new_folder(spark, "alerts")
+    run = AlertRun(tables, folder, settings, inherited_last_run(tables))
+    run.execute()
+    return run

@@ -38,6 +38,8 @@ class RunLog:
 
     def holds(self, run_time: datetime) -> bool:
         """Whether the run at this local time has been committed."""
+        if not self.table.version:
+            return False
         runs = readable_runs(self.table.read())
         return not runs.where(F.col("run_ts") == moment(run_time)).isEmpty()
 
@@ -61,19 +63,17 @@ def run_state_advance(
     settings: Settings = DEFAULTS,
     output: str | None = None,
     duration: timedelta = timedelta(minutes=1),
-    attempts: int = 2,
 ) -> DataFrame:
     """Take over the run history, commit this run to it, and show the window of every run.
 
-    The run counts as committed ``duration`` after its start. The commit is made ``attempts``
-    times, as by a scheduler that retries, and the run is on record once.
+    The run counts as committed ``duration`` after its start. However often this is called, the
+    run is on record once.
     """
     log = RunLog(spark, output or new_folder(spark, "run_state"))
     if not log.table.version:
         log.table.write(Tables(spark, source).run_state)
     started = settings.now.replace(tzinfo=ZoneInfo(settings.zone)).astimezone(UTC)
-    for _ in range(attempts):
-        log.commit(settings.now, started.replace(tzinfo=None) + duration)
+    log.commit(settings.now, started.replace(tzinfo=None) + duration)
     entries = log.table.read()
     current = _newest(entries).select("run_id").scalar()
     return _run_windows(entries).withColumn("is_current", F.col("run_id") == current)
@@ -82,13 +82,20 @@ def run_state_advance(
 def run_state_latest(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The run that the next one starts from, and how many changes are waiting in its window."""
+    """The run that the next one starts from, and how many changes are waiting in its window.
+
+    Before the first run there is no ``run_id``, and the window starts from ``settings.now``.
+    """
     waiting = window_cutoff(spark, source, settings).where("in_window")
 
     def count(table: str) -> Column:
         return waiting.where(F.col("table_name") == table).select(F.count("*")).scalar()
 
-    latest = _newest(Tables(spark, source).run_state).withColumnRenamed("run_ts", "last_run")
+    latest = _newest(Tables(spark, source).run_state).select(
+        F.max("run_id").alias("run_id"),
+        F.coalesce(F.max("run_ts"), moment(settings.now)).alias("last_run"),
+        F.max("committed_at").alias("committed_at"),
+    )
     return latest.withColumns(
         {"n_listing_changes": count("listings"), "n_price_changes": count("schedule_prices")}
     )

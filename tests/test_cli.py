@@ -25,6 +25,11 @@ def test_report_is_stored_and_shown(spark, odd, output, capsys):
     )
 
 
+def test_report_starts_at_the_stored_last_run(spark, sample, output):
+    main(["deactivated_lots", "--source", sample, "--output", output, *CLOCK[:2]])
+    assert_meets_definition(StoredTable(spark, output).read(), jobs.deactivated_lots, sample)
+
+
 def test_stream_takes_its_pace_and_its_own_options(spark, odd, output):
     options = ["--files-per-batch", "1", "--buckets", "2"]
     main(["current_price_stream", "--source", odd, "--output", output, *options])

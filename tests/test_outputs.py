@@ -10,9 +10,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lotwatch import jobs
+from lotwatch.plans.alerts.message import Message
 from lotwatch.sinks import attachment, table
 from lotwatch.sinks.attachment import CsvAttachment, Field
-from lotwatch.sinks.table import BucketedTable, LatestRowTable, StoredTable
+from lotwatch.sinks.table import BucketedTable, StoredTable
 from lotwatch.sinks.versions import ConcurrentWrite, StoredFolder
 from tests.odd_marketplace import AWKWARD_NAMES
 from tests.support import assert_same_rows, nulls_first, rows_of
@@ -84,13 +85,14 @@ def test_number_of_buckets_is_fixed_by_the_first_write(spark, output):
     assert 7 in ids(reopened.read(reopened.partitions_of(again)))
 
 
-def test_upserts_write_only_their_rows_until_compaction(spark, output, monkeypatch):
-    monkeypatch.setattr(table, "MAX_FOLDERS_PER_PARTITION", 3)
-    latest = LatestRowTable(spark, output, "id bigint, time int", "id", 1, ["time"])
-    for n_ids, time, n_stored in [(3, 5, 3), (1, 9, 4), (2, 1, 6), (2, 7, 3)]:
-        latest.write(spark.range(n_ids).withColumn("time", F.lit(time)))
-        assert (latest.read().count(), StoredTable(spark, output).read().count()) == (3, n_stored)
-    assert_same_rows(latest.read(), [(0, 9), (1, 7), (2, 5)])
+def test_a_writer_removes_only_its_own_replaced_folders(spark, output):
+    by_parity(spark, output).overwrite(spark.range(2))
+    writer = by_parity(spark, output)
+    for n_rows in (3, 4):
+        writer.overwrite(spark.range(n_rows))
+    writer.remove_own_superseded()
+    assert sorted(folder.name[:7] for folder in Path(output).glob("v*")) == ["v000001", "v000003"]
+    assert ids(StoredTable(spark, output).read()) == [0, 1, 2, 3]
 
 
 def test_overwrite_may_change_undeclared_columns(spark, output):
@@ -161,10 +163,11 @@ class TableCells(HTMLParser):
 
 
 def page_tables(spark, source, output):
-    jobs.alert_digest_html(spark, source, output=output)
+    lines = rows_of(jobs.alert_digest_html(spark, source, output=output))
     files = sorted(Path(StoredFolder(spark, output).current).glob("part-*"))
     page = "".join(file.read_text(encoding="utf-8") for file in files)
     assert page.startswith("<!DOCTYPE html>") and page.endswith("</html>\n")
+    assert lines == list(enumerate(page.split("\n")[:-1], start=1))
     cells = TableCells()
     cells.feed(page)
     return [rows[1:] for rows in cells.tables]
@@ -174,9 +177,16 @@ def test_page_shows_the_three_reports(spark, odd, output):
     reports = [jobs.deactivated_lots, jobs.price_update_summary, jobs.soldout_summary]
     expected = []
     for report in (job(spark, odd) for job in reports):
-        texts = report.select([F.col(name).cast("string") for name in report.columns]).fillna("")
-        expected.append([list(row) for row in texts.collect()])
-    assert page_tables(spark, odd, output) == expected
+        rows = report.collect()
+        expected.append([[str(v)[: 19 if isinstance(v, date) else None] for v in r] for r in rows])
+    many_files = spark.newSession()
+    many_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert page_tables(many_files, odd, output) == expected
+    assert len(list(Path(StoredFolder(spark, output).current).glob("part-*"))) > 3
+    stored = Message(spark, output).table_rows().orderBy("section", "position")
+    assert rows_of(stored.select("position", "cells")) == [
+        numbered for rows in expected for numbered in enumerate(rows, start=1)
+    ]
 
 
 def test_page_says_when_there_is_nothing_to_report(spark, empty, output):

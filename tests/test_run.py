@@ -7,6 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotwatch import Tables, jobs
+from lotwatch.plans.alerts.expiry import expirable_folders, expire_replaced
+from lotwatch.plans.alerts.message import SUBJECT
+from lotwatch.plans.alerts.on_demand import report_on_demand
 from lotwatch.plans.alerts.run import AlertRun, run_log
 from lotwatch.plans.alerts.state import RunLog
 from lotwatch.settings import DEFAULTS
@@ -49,15 +52,49 @@ def test_run_without_state_or_rows_reports_nothing_since_its_own_time(spark, emp
     assert_same_rows(jobs.alert_run(spark, empty), expected)
 
 
-def test_next_run_starts_where_the_first_one_ended(spark, odd):
+def test_next_run_starts_where_the_first_one_ended_and_replaces_it(spark, odd, output):
     first, second = at("2025-03-09 11:00"), at("2025-03-09 15:00")
-    settings = replace(DEFAULTS, now=second, last_run=first)
+    settings, runs = replace(DEFAULTS, now=second, last_run=first), []
     counts = {name: jobs.BY_NAME[name](spark, odd, settings).count() for name in REPORT_TERMS}
-    expected = [(now, name, first, n, now) for now in (first, second) for name, n in counts.items()]
-    assert_same_rows(jobs.alert_run_first_and_next(spark, odd), expected)
+    for now in (first, second):
+        runs.append(AlertRun(Tables(spark, odd), output, replace(DEFAULTS, now=now)))
+        runs[-1].execute()
+        assert_same_rows(runs[-1].account(), [(*each, first, now, now) for each in counts.items()])
+
+    replaced = Path(runs[0].digest.path).parent
+    (replaced / "digest" / "notes.txt").write_text("not the job's")
+    assert str(replaced) in expirable_folders(spark, output)
+    for _ in range(2):
+        expire_replaced(runs)
+    assert {path.name for path in replaced.glob("*/*")} == {"_versions", "notes.txt"}
+
+    message = jobs.alert_run_message(spark, odd, settings, output).collect()
+    attached = counts["price_update_detail"], counts["soldout_detail"]
+    assert {(*row[:3], *row[-2:]) for row in message} == {(second, first, SUBJECT, *attached)}
+    assert len(message) == sum(counts.values()) - sum(attached)
+
+
+def test_report_on_demand_starts_at_the_stored_run_and_leaves_it(spark, sample, output):
+    def window_starts(source, **options):
+        rows = report_on_demand(spark, source, "price_update_summary", DEFAULTS.now, **options)
+        return {row.from_ts for row in rows.collect()}
+
+    logged, given = at("2025-03-08 11:00"), at("2025-03-07 15:00")
+    run_log(spark, output).commit(logged, logged)
+    stateless = {name: Tables(spark, sample).read(name) for name in SNAPSHOT_TABLES}
+    assert window_starts(sample) == {DEFAULTS.last_run}
+    assert window_starts(sample, alerts=output) == {logged}
+    assert window_starts(sample, alerts=output, last_run=given) == {given}
+    assert window_starts(stateless) == {DEFAULTS.now}
+    assert run_log(spark, output).table.version == 1
+
+
+def test_changes_wait_even_before_the_first_run(spark, source_of):
+    source = source_of(schedule_prices=[(7, None, at("2025-03-10 05:00"))])
+    assert rows_of(jobs.run_state_latest(spark, source)) == [(None, DEFAULTS.now, None, 0, 1)]
 
 
-@pytest.mark.parametrize("failing_output", ["soldout_detail", "state"])
+@pytest.mark.parametrize("failing_output", ["soldout_detail", "message", "state"])
 def test_stopped_run_keeps_its_window_and_doubles_nothing(
     spark, odd, output, monkeypatch, failing_output
 ):
