@@ -19,7 +19,7 @@ from lotwatch.plans.alerts.price_updates import (
     price_update_detail_shifted,
     price_update_summary,
 )
-from lotwatch.plans.alerts.run import alert_run, alert_run_first_and_next
+from lotwatch.plans.alerts.run import alert_run, alert_run_message
 from lotwatch.plans.alerts.soldout import soldout_dates_by_location, soldout_detail, soldout_summary
 from lotwatch.plans.alerts.state import run_state_advance, run_state_latest, window_cutoff
 from lotwatch.plans.catalog.attributes import attr_lookup, listing_attr_pivot
@@ -32,6 +32,7 @@ from lotwatch.plans.catalog.directory import (
     lot_directory,
     scan_listing,
 )
+from lotwatch.plans.catalog.downtime import lot_downtime
 from lotwatch.plans.catalog.hierarchy import (
     airport_markets,
     deactivation_cascade,
@@ -85,6 +86,7 @@ from lotwatch.plans.soldout.history import (
     soldout_streaks,
     top_soldout_lots_by_airport,
 )
+from lotwatch.plans.soldout.seasons import soldout_year_over_year
 from lotwatch.plans.tuning.alert_volume import (
     price_updates_by_local_hour,
     soldout_lead_times,
@@ -94,6 +96,7 @@ from lotwatch.plans.tuning.replay import (
     deactivation_alert_delay,
     price_alert_backfill,
     price_alert_repeats,
+    soldout_alert_backfill,
 )
 from lotwatch.plans.upkeep.availability import (
     availability_archive,
@@ -102,6 +105,7 @@ from lotwatch.plans.upkeep.availability import (
 )
 from lotwatch.plans.upkeep.listings import listing_status_history, listing_upsert
 from lotwatch.plans.upkeep.snapshot import source_snapshot_load
+from lotwatch.sources.old_attachments import report_archive_import
 from lotwatch.streaming.alerts import (
     deactivation_stream,
     price_update_stream,
@@ -133,7 +137,7 @@ BY_TOPIC = {
         price_update_detail_shifted,
         price_update_summary,
         alert_run,
-        alert_run_first_and_next,
+        alert_run_message,
         soldout_detail,
         soldout_summary,
         soldout_dates_by_location,
@@ -149,6 +153,7 @@ BY_TOPIC = {
         soldout_streaks,
         top_soldout_lots_by_airport,
         soldout_alert_changes,
+        soldout_year_over_year,
     ],
     "Occupancy": [
         availability_envelope,
@@ -189,6 +194,7 @@ BY_TOPIC = {
         listing_hierarchy_roots,
         deactivation_cascade,
         airport_markets,
+        lot_downtime,
     ],
     "Data quality": [
         dangling_references,
@@ -206,6 +212,7 @@ BY_TOPIC = {
         price_alert_backfill,
         price_alert_repeats,
         deactivation_alert_delay,
+        soldout_alert_backfill,
     ],
     "Upkeep": [
         availability_upsert,
@@ -214,6 +221,7 @@ BY_TOPIC = {
         listing_upsert,
         listing_status_history,
         source_snapshot_load,
+        report_archive_import,
     ],
     "Streams": [
         price_update_stream,

@@ -1,12 +1,22 @@
 """What the recorded runs reported, or would have under other settings."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwatch.functions.clock import hours_before, seconds_between, to_gmt
+from lotwatch.functions.clock import hours_before, seconds_between, to_gmt, week_start
+from lotwatch.functions.occupancy import is_time_slice
 from lotwatch.functions.text import is_inactive
+from lotwatch.operators.availability import (
+    COUNTS,
+    LOT_DAY,
+    SLOT,
+    daily_envelope,
+    newest_readings,
+    sold_out_days,
+)
 from lotwatch.operators.intervals import join_periods
 from lotwatch.operators.listings import with_lot
 from lotwatch.operators.ordered import value_periods, with_previous
@@ -48,11 +58,45 @@ def price_alert_backfill(
         )
     )
     path = output or new_folder(spark, "price_alert_history")
-    history = StoredTable(spark, path, alerts.schema.toDDL(), F.col("run_ts").cast("date"))
-    dates = history.partitions_of(windows)
-    other_runs = history.read(dates).join(windows, "run_ts", "left_anti")
-    history.write(alerts.unionByName(other_runs), replacing=dates)
-    return history.read()
+    return _replace_runs(path, F.col("run_ts").cast("date"), windows, alerts)
+
+
+def soldout_alert_backfill(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Store and return the sold-out lot-days of every recorded run, by the readings it had by then.
+
+    ``is_new`` unless the run before had the same alert. ``came_true`` tells, for past dates, what
+    all readings say in the end. Runs that the history holds already are replaced; others stay.
+    """
+    tables = Tables(spark, source)
+    runs = materialize(_runs(tables, settings).withColumnRenamed("until", "run_gmt"))
+    readings = tables.availability_updates.where(is_time_slice())
+    past = F.col("avail_date") < settings.today
+
+    def sold_out(slots: DataFrame, *per: str) -> DataFrame:
+        envelope = daily_envelope(slots, tables.schedules, per=per)
+        return sold_out_days(envelope, tables.listings, tables.listing_attrs, settings)
+
+    known = join_periods(runs, "run_gmt", _as_runs_knew_them(readings, runs))
+    coming = known.where(F.col("avail_date") >= F.col("run_ts").cast("date"))
+    in_the_end = sold_out(newest_readings(readings.where(past)))
+    run_before = F.lag("run_ts").over(Window.partitionBy(*LOT_DAY).orderBy("run_ts"))
+    alerts = (
+        sold_out(coming, "run_ts", "last_run")
+        .join(in_the_end.select(*LOT_DAY, F.lit(True).alias("full")), LOT_DAY, "left")
+        .select(
+            "run_ts",
+            *LOT_DAY,
+            "capacity",
+            "min_booked",
+            "max_booked",
+            (~run_before.eqNullSafe(F.col("last_run"))).alias("is_new"),
+            F.when(past, F.col("full").isNotNull()).alias("came_true"),
+        )
+    )
+    path = output or new_folder(spark, "soldout_alert_history")
+    return _replace_runs(path, week_start(F.col("run_ts")), runs, alerts)
 
 
 def price_alert_repeats(
@@ -118,6 +162,38 @@ def deactivation_alert_delay(
     return waited.withColumns({"delay_seconds": delay, "outcome": outcome})
 
 
+def _replace_runs(path: str, partition: Column, runs: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Put ``alerts`` in place of what a history holds for the ``runs``, and return all of it."""
+    history = StoredTable(runs.sparkSession, path, alerts.schema.toDDL(), partition)
+    stored = history.split_by(runs, ["run_ts"])
+    history.write(alerts, stored.partitions, carried=stored.others)
+    return history.read()
+
+
+def _as_runs_knew_them(readings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each slot's newest reading for the runs ``after`` one GMT time and ``until`` another.
+
+    Readings between two runs are condensed first, so a slot has at most a row per run.
+    """
+    newest = F.max(F.struct("changed_at", "update_id", *COUNTS)).alias("newest")
+    in_order, tick = Window.partitionBy(*SLOT).orderBy("run_gmt"), F.lit(timedelta.resolution)
+    # In no time zone does a run still ask about a date two days after it began in GMT.
+    outdated = F.date_add("avail_date", 2).cast("timestamp_ntz")
+    return (
+        _with_next(readings, "received_at", runs.select("run_gmt"))
+        .where(F.col("run_gmt").isNotNull())
+        .groupBy(*SLOT, "run_gmt")
+        .agg(newest)
+        .withColumn("newest", F.max("newest").over(in_order))
+        .select(
+            *SLOT,
+            "newest.*",
+            (F.col("run_gmt") - tick).alias("after"),
+            (F.least(F.lead("run_gmt").over(in_order), outdated) - tick).alias("until"),
+        )
+    )
+
+
 def _runs(tables: Tables, settings: Settings) -> DataFrame:
     """Each recorded ``run_ts``, the ``last_run`` before it and its own GMT time as ``until``."""
     times = readable_runs(tables.run_state).select("run_ts").distinct()
