@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.llm.batches import Columns, measured, owners
@@ -45,7 +45,7 @@ class LanguageModel:
 def fit_language_model(
     labelled: DataFrame, sample_rows: int = 400, excerpt_chars: int = 160, max_languages: int = 200
 ) -> LanguageModel:
-    """Learn each ``lang`` from excerpts of ``sample_rows`` of its texts, both chosen by hash.
+    """Learn each ``lang`` from excerpts of up to ``sample_rows`` of its texts, chosen by hash.
 
     The two sizes bound the reference text of a language, and ``max_languages`` so bounds the model.
     Rows whose ``lang`` is null, or whose excerpt has no letter, teach nothing. A repeated row may
@@ -54,12 +54,13 @@ def fit_language_model(
     draw = F.xxhash64("doc_id", "text")
     start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))) + 1
     excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), excerpt_chars))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
+    # Rows compete for one of ``sample_rows`` seats, so no task sees all candidates of a language.
+    seat = F.pmod(F.xxhash64("draw"), F.lit(sample_rows)).alias("seat")
     automata = (
         labelled.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
         .where(F.col("lang").isNotNull() & F.col("excerpt").rlike(r"\p{L}"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= sample_rows)
+        .groupBy(seat, "lang")
+        .agg(F.min(F.struct("draw", "excerpt"))["excerpt"].alias("excerpt"))
         .groupBy("lang")
         .applyInArrow(_learn, "lang string, length long, edges binary")
     )
@@ -137,7 +138,7 @@ def _letters(texts: pa.Array) -> Words:
 
 
 def _learn(sample: pa.Table) -> pa.Table:
-    reference = _letters(sample.sort_by("rank")["excerpt"].combine_chunks().unique()).data
+    reference = _letters(sample.sort_by("seat")["excerpt"].combine_chunks().unique()).data
     edges = suffix_automaton(reference).tobytes()
     return pa.table({"lang": sample["lang"][:1], "length": [len(reference)], "edges": [edges]})
 
