@@ -24,7 +24,8 @@ def listing_upsert(
     tables = Tables(spark, source)
     schema = f"{SCHEMAS['listings']}, merge_action string, update_id bigint"
     path = output or new_folder(spark, "listings")
-    table = BucketedTable(spark, path, schema, "listing_id", buckets or buckets_for(tables.listings))
+    buckets = buckets or buckets_for(tables.listings)
+    table = BucketedTable(spark, path, schema, "listing_id", buckets)
     if not table.version:
         origin = {"merge_action": F.lit("kept"), "update_id": F.lit(None)}
         table.write(tables.listings.withColumns(origin))

@@ -105,7 +105,7 @@ class StoredTable(VersionedOutput):
         """Add ``rows``, drop the earlier content of the partitions ``replacing``, record ``notes``.
 
         ``rows`` may be computed from this table. If the write stops, none of the three happens.
-        ``carried`` are rows of the replaced partitions that stay. They are copied without a shuffle.
+        ``carried`` are rows of the replaced partitions that stay, and are copied without a shuffle.
         """
         if self._schema is None:
             self._schema = rows.schema.toNullable()
@@ -176,7 +176,8 @@ class BucketedTable(StoredTable):
     ) -> None:
         super().__init__(spark, path, schema)
         self._bucket = F.pmod(F.xxhash64(key), F.lit(self.notes.setdefault("buckets", buckets)))
-        self._partition = F.concat_ws("_", F.lit(period).cast("string"), self._bucket.cast("string"))
+        parts = F.lit(period), self._bucket
+        self._partition = F.concat_ws("_", *(part.cast("string") for part in parts))
 
     def buckets_of(self, rows: DataFrame) -> list[str]:
         """The stored partitions, of any period, in the buckets of ``rows``."""

@@ -45,7 +45,8 @@ def current_price_stream(
             return Change(current_prices(edits))
         newest = materialize(current_prices(edits))
         stored = prices.split_by(newest, ["schedule_id"])
-        rivals = stack([newest, stored.matching]).withColumnRenamed("current_price", "listing_price")
+        rivals = stack([newest, stored.matching])
+        rivals = rivals.withColumnRenamed("current_price", "listing_price")
         return instead_of(stored, current_prices(rivals))
 
     edits = complete_edits(tables.stream("schedule_prices", pace.files_per_batch))
