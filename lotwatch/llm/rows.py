@@ -13,7 +13,8 @@ def document_key() -> Column:
 
     Rows with the same id and text are one document. Those that only share an id are not.
     """
-    return F.struct("doc_id", F.hash("text").alias("variant"))
+    # A stored key's fields are nullable. Were these not, a join would cast it and shuffle again.
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.hash("text")).alias("variant"))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:

@@ -87,7 +87,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) ->
         docs.withColumn(key, document_key())
         .withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(others)))
         .where(F.col(rank) == 1)
-        .join(representatives, key, "left_semi")
+        # The join shares the one shuffle of the texts with the window.
+        .join(representatives.distinct(), key)
         .drop(key, rank)
     )
 
