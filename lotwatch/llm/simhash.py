@@ -128,7 +128,10 @@ def spanning_links(fingerprints: DataFrame, radius: int, max_bucket: int = 1024)
 
     bucket, fingerprint = ["key", "mask"], F.col("fingerprint")
     first_masks = F.lit(covering_masks(-1, radius)).cast("array<long>")
-    members = materialize(fingerprints.distinct()).withColumn("masks", first_masks)
+    # Each row becomes one per mask, far more than the size of a file split allows for.
+    n_tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = materialize(fingerprints.distinct()).repartition(n_tasks, fingerprint)
+    members = distinct.withColumn("masks", first_masks)
     settled = []
     while True:
         entries = members.select(fingerprint, F.explode("masks").alias("mask"))
