@@ -103,6 +103,7 @@ def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     A target is the source's weight times a common level, but no more than its cap. If the sources
     that fill up first are held at their caps and the rest share what is left, the level that
     results is too low unless exactly the right ones are held. So it is the highest of those levels.
+    These rows, one per source, are put in order by a single task.
     """
     weight, cap = F.col("weight"), F.col("source_size") * float(mixture.max_epochs)
     by_fill = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
