@@ -83,9 +83,12 @@ def test_groups_of_odd_and_long_texts(cluster_like):
     assert_same_rows(unsigned, plain_groups(rows))
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_after_one_shuffle_of_the_texts(cluster_like, capsys):
     rows = [(None, "a"), (7, "a", "en"), (7, "a", "de"), (8, "A"), (None, "b"), (9, None), (10, "")]
-    kept = drop_near_duplicates(documents(spark, rows)).select("doc_id", "text", "lang")
+    kept = drop_near_duplicates(documents(cluster_like, rows)).select("doc_id", "text", "lang")
+    kept.explain()
+    above_the_texts = capsys.readouterr().out.partition("ExistingRDD")[0]
+    assert above_the_texts.count("Exchange ") == 1
     assert_same_rows(kept, [(7, "a", "de"), (None, "b", None), (9, None, None)])
 
 
