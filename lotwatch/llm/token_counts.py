@@ -1,4 +1,4 @@
-"""Exact token counts for a byte-level BPE tokenizer, merging as little as possible.
+"""Exact token counts for a BPE tokenizer, merging as little as possible.
 
 BPE never merges across pre-tokens, so a text's count is the sum over its pre-tokens. Many of those
 are vocabulary entries. Being in the vocabulary does not prove that the merges arrive at an entry,
@@ -16,22 +16,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
-from lotwatch.llm.batches import Columns, measured, utf8
+from lotwatch.llm.batches import Columns, measured
 from lotwatch.llm.rows import with_fields
+from lotwatch.llm.vocabularies import Vocabulary, load_vocabulary
 
 # Repeats among the pre-tokens of this much text are looked up once.
 _PIECE_BYTES = 4 << 20
 # A worker remembers the counts of about this many merged pre-tokens, of at most this length.
 _MEMO_ENTRIES, _MEMO_LENGTH = 500_000, 64
 
-# The classes of the byte-level split pattern within ASCII. Other bytes decide no boundary.
-_ASCII_CLASSES = {1: rb"[A-Za-z]", 2: rb"[0-9]", 3: rb"[!-/:-@\[-`{-~]", 4: rb"\s"}
-_WHITE_SPACE = 4
-# The first bytes of all characters that Unicode counts as white space.
-_MAY_OPEN_SPACE = rb"[\x00-\x20\xC2\xE1\xE2\xE3]"
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """The path of a tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -39,45 +33,43 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | os.PathLike) -> DataFrame:
-    """Add ``n_tokens``: what the ``tokenizers`` library makes of the whole ``text``.
+    """Add ``n_tokens``: what the library of a ``.json`` or ``.model`` file makes of each ``text``.
 
-    Nothing is added, padded or truncated, and the string of a special token counts as that token.
-    A null or empty text has 0 tokens. Every row is counted by itself, and no rows give no rows.
-    The file is read where this is called, and sent to the executors with its proven entries.
+    Nothing is added, padded or truncated. As by each library's default, the string of a special
+    token is that token for a ``.json`` file and plain text for a ``.model``. A null or empty text
+    has 0 tokens, and one of any length counts whole. Every row is counted by itself, and no rows
+    give no rows. The file is read where this is called, and sent on with its proven entries.
     """
-    tokenizer = _load(tokenizer_path)
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, whole_tokens(tokenizer), {}))
+    vocabulary = load_vocabulary(tokenizer_path)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, whole_tokens(vocabulary), {}))
     counted = measured("text", partial(_count, shared), "n_tokens long", _PIECE_BYTES)
     return with_fields(docs, counted)
 
 
-def whole_tokens(tokenizer: Tokenizer) -> frozenset[str]:
+def whole_tokens(vocabulary: Vocabulary) -> frozenset[str]:
     """The vocabulary strings that are proven to encode alone as one token."""
-    decode = decoders.ByteLevel().decode
-    strings = {decode([entry]) for entry in tokenizer.get_vocab(with_added_tokens=False)}
-    return frozenset(string for string in strings if _merged_length(tokenizer, string) == 1)
+    return frozenset(each for each in vocabulary.entries() if vocabulary.merged_length(each) == 1)
 
 
 def token_totals(
-    tokenizer: Tokenizer, whole: frozenset[str], memo: dict[str, int], texts: pa.Array
+    vocabulary: Vocabulary, whole: frozenset[str], memo: dict[str, int], texts: pa.Array
 ) -> np.ndarray:
     """The tokens of each text. ``memo`` holds the counts of what earlier calls merged."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     owner, parts = np.arange(len(texts)), texts
-    if added:
-        longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
+    if specials := vocabulary.specials():
+        longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
         split = pc.split_pattern_regex(texts, longest_first)
         owner, parts = split.value_parent_indices().to_numpy(), split.flatten()
 
     def merge(pre_token: str) -> int:
-        length = _merged_length(tokenizer, pre_token)
+        length = vocabulary.merged_length(pre_token)
         if len(pre_token) <= _MEMO_LENGTH:
             memo[pre_token] = length
         return length
 
     if len(memo) > _MEMO_ENTRIES:
         memo.clear()
-    pre_tokens, bounds = _pre_tokens(parts)
+    pre_tokens, bounds = vocabulary.pre_tokens(parts)
     encoded = pre_tokens.dictionary_encode()
     distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
     lengths = [1 if each in whole else memo.get(each) or merge(each) for each in distinct]
@@ -88,57 +80,3 @@ def token_totals(
 
 def _count(shared: Broadcast, texts: pa.Array) -> Columns:
     return {"n_tokens": token_totals(*shared.value, texts)}
-
-
-def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts wherever two bytes prove that a pre-token begins. Also gives each text's bounds.
-
-    That is at a blank before anything but white space, and where a run of ASCII letters, digits or
-    signs ends, unless in an apostrophe. A few parts hold several pre-tokens, and the library splits
-    those, so nothing here depends on a version of Unicode.
-    """
-    data, bounds = utf8(texts)
-    content = data.tobytes()
-    classes = _classified(content, _ASCII_CLASSES)
-    before, after = classes[:-1], classes[1:]
-    begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = (before != after) & (before > 0) & (before < _WHITE_SPACE) & (after > 0)
-    begins[1:-1] &= data[:-1] != ord("'")
-    visible = np.append(_classified(content, {1: _MAY_OPEN_SPACE}) == 0, False)
-    visible[bounds] = False
-    begins[:-1] |= (data == ord(" ")) & visible[1:]
-    begins[bounds] = True
-    cuts = np.flatnonzero(begins)
-    parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, content)))
-    return parts, np.searchsorted(cuts, bounds)
-
-
-def _classified(content: bytes, patterns: dict[int, bytes]) -> np.ndarray:
-    """For each byte, the number of the pattern that it matches, or 0."""
-    table = bytearray(256)
-    for number, pattern in patterns.items():
-        for match in re.finditer(pattern, bytes(range(256))):
-            table[match.start()] = number
-    return np.frombuffer(content.translate(table), np.uint8)
-
-
-def _merged_length(tokenizer: Tokenizer, text: str) -> int:
-    pre_tokens = tokenizer.pre_tokenizer.pre_tokenize_str(text)
-    return sum([len(tokenizer.model.tokenize(pre_token)) for pre_token, _ in pre_tokens])
-
-
-def _load(path: str | os.PathLike) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(os.fspath(path))
-    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
-    added = tokenizer.get_added_tokens_decoder().values()
-    if not (
-        isinstance(model, models.BPE)
-        and not model.dropout
-        and tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(token.single_word or token.lstrip or token.rstrip for token in added)
-    ):
-        raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    return tokenizer

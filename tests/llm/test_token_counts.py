@@ -7,31 +7,44 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lotwatch.llm import token_counts as counting
 from lotwatch.llm.queries import TOKENIZER, read_table, token_counts
 from lotwatch.llm.token_counts import count_tokens, token_totals, tokenizer_file, whole_tokens
+from lotwatch.llm.vocabularies import ByteLevelBpe, load_vocabulary
 from tests.llm.support import ODD_TEXTS, assert_passes_columns_through, documents, numbered, prose
 from tests.support import assert_same_rows
 
 FRAGMENTS = ["<|endoftext|>", "<|", "'", "s", "'ll", "the", "42", ".", "é"]
 FRAGMENTS += [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000"]
+FRAGMENTS += ["<s>", "\u2581", "\u0301", "Σ"]
+
+
+@pytest.fixture(scope="module", params=[TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"])
+def path(request):
+    return tokenizer_file(request.param)
 
 
 @pytest.fixture(scope="module")
-def library():
-    return Tokenizer.from_file(str(tokenizer_file(TOKENIZER)))
+def library(path):
+    if path.suffix == ".model":
+        return SentencePieceProcessor(model_file=str(path))
+    return Tokenizer.from_file(str(path))
 
 
 @pytest.fixture(scope="module")
-def counter(library):
-    whole, memo = whole_tokens(library), {}
-    return lambda texts: token_totals(library, whole, memo, pa.array(texts)).tolist()
+def counter(path):
+    vocabulary = load_vocabulary(path)
+    whole, memo = whole_tokens(vocabulary), {}
+    assert len(whole) > 10_000
+    return lambda texts: token_totals(vocabulary, whole, memo, pa.array(texts)).tolist()
 
 
-def expected(library: Tokenizer, text: str | None) -> int:
-    return len(library.encode(text or "", add_special_tokens=False))
+def expected(library: Tokenizer | SentencePieceProcessor, text: str | None) -> int:
+    plain = {"add_special_tokens": False} if isinstance(library, Tokenizer) else {}
+    return len(library.encode(text or "", **plain))
 
 
 def test_any_texts(library, counter):
@@ -60,24 +73,25 @@ def test_an_entry_that_the_merges_never_reach_is_not_a_shortcut():
     vocabulary = {entry: index for index, entry in enumerate(["a", "b", "c", "ab", "bc", "abc"])}
     tokenizer = Tokenizer(models.BPE(vocabulary, [("a", "b"), ("b", "c"), ("a", "bc")]))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-    whole, memo = whole_tokens(tokenizer), {}
+    loaded = ByteLevelBpe(tokenizer)
+    whole, memo = whole_tokens(loaded), {}
     assert whole == vocabulary.keys() - {"abc"}
-    assert token_totals(tokenizer, whole, memo, pa.array(["abc", "bc"])).tolist() == [2, 1]
+    assert token_totals(loaded, whole, memo, pa.array(["abc", "bc"])).tolist() == [2, 1]
     assert memo == {"abc": 2}
 
 
-def test_memory_of_merged_words_is_bounded(library, monkeypatch):
+def test_memory_of_merged_words_is_bounded(path, library, monkeypatch):
     monkeypatch.setattr(counting, "_MEMO_ENTRIES", 200)
-    memo = {}
+    loaded, memo = load_vocabulary(path), {}
     for text in (prose(seed, 100) for seed in range(9)):
-        assert token_totals(library, frozenset(), memo, pa.array([text])) == expected(library, text)
+        assert token_totals(loaded, frozenset(), memo, pa.array([text])) == expected(library, text)
         assert len(memo) <= 300
 
 
-def test_odd_rows(spark, library):
+def test_odd_rows(spark, path, library):
     texts = [*ODD_TEXTS, prose(1, 100_000), "x" * 50_000]
     rows = [*enumerate(texts), (None, "a"), (1, ""), (1, "")]
-    found = count_tokens(documents(spark, rows).coalesce(2), tokenizer_file(TOKENIZER))
+    found = count_tokens(documents(spark, rows).coalesce(2), path)
     counts = [(doc_id, expected(library, text)) for doc_id, text in rows]
     assert_same_rows(found.select("doc_id", "n_tokens"), counts)
 
@@ -90,12 +104,15 @@ def test_no_rows_and_extra_columns(spark):
     assert_passes_columns_through(count, numbered(spark, ODD_TEXTS).coalesce(1), ("n_tokens",))
 
 
-def test_refuses_another_kind_of_tokenizer(spark):
+@pytest.mark.parametrize("model", [models.WordPiece(), models.BPE(end_of_word_suffix="</w>")])
+def test_refuses_another_kind_of_tokenizer(spark, tmp_path, model):
+    Tokenizer(model).save(str(tmp_path / "other.json"))
     with pytest.raises(ValueError, match="byte-level"):
-        count_tokens(numbered(spark, []), tokenizer_file("word_bpe_49k.json"))
+        count_tokens(numbered(spark, []), tmp_path / "other.json")
 
 
-def test_query_matches_the_library(spark, sample, library):
+def test_query_matches_the_library(spark, sample):
+    library = Tokenizer.from_file(str(tokenizer_file(TOKENIZER)))
     docs = read_table(spark, sample, "documents").collect()
     counts = [(doc.doc_id, len(doc.text.encode()), expected(library, doc.text)) for doc in docs]
     assert_same_rows(token_counts(spark, sample), [(*row, row[2] > 1024) for row in counts])
