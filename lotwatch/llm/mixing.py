@@ -4,16 +4,16 @@ Each source gets a budget of tokens. Its documents are put in the order of a has
 order, epoch after epoch, until the prefix sum of their sizes reaches the budget.
 
 Only ids and sizes are sorted. What comes of it is one cut per source, which decides every document
-by its own hash, so the texts stay where they are.
+by its own hash, so the texts stay where they are. There may be as many sources as documents.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.llm.prefix_sums import with_prefix_sum
+from lotwatch.llm.prefix_sums import with_position, with_prefix_sum
 from lotwatch.llm.rows import with_lookup
 from lotwatch.llm.words import WORD_PATTERN
 from lotwatch.operators.frames import unused_name
@@ -100,37 +100,48 @@ def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
 def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     """Add the ``target`` to a table with one row per ``source`` and its ``source_size``.
 
-    A target is the source's weight times a common level, but no more than its cap. If the sources
-    that fill up first are held at their caps and the rest share what is left, the level that
-    results is too low unless exactly the right ones are held. So it is the highest of those levels.
-    These rows, one per source, are put in order by a single task.
+    A target is the source's weight times a common level, but no more than its cap.
     """
-    weight, cap = F.col("weight"), F.col("source_size") * float(mixture.max_epochs)
-    by_fill = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-    before = by_fill.rowsBetween(Window.unboundedPreceding, -1)
-    every = by_fill.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    budget = F.sum("source_size").over(every) * float(mixture.budget)
-    level = F.try_divide(
-        budget - F.coalesce(F.sum(cap).over(before), F.lit(0.0)),
-        F.sum(weight).over(every) - F.coalesce(F.sum(weight).over(before), F.lit(0.0)),
-    )
-    shared = F.coalesce(F.max("level").over(every) * weight, F.lit(0.0))
-    return (
-        sizes.withColumn("weight", _weight(mixture))
-        .withColumn("level", F.when(weight > 0, level))
-        .select(*sizes.columns, F.least(cap, shared).alias("target"))
-    )
+    cap = F.col("source_size") * float(mixture.max_epochs)
+    weighted = materialize(_with_weight(sizes, mixture))
+    shared = F.col("weight") * _common_level(weighted, mixture)
+    return weighted.select(*sizes.columns, F.least(cap, shared).alias("target"))
 
 
-def _weight(mixture: Mixture) -> Column:
+def _common_level(weighted: DataFrame, mixture: Mixture) -> float:
+    """The tokens per unit of ``weight`` at which the budget is spent or every source is capped.
+
+    Each pass is one aggregate: it holds the sources that are full at their caps, and the others
+    share what is left. That is Newton's method on a concave function of the level, so it rises to
+    the exact answer in a few passes, without putting the sources in any order.
+    """
+    weight, size, level = F.col("weight"), F.col("source_size"), 0.0
+    while True:
+        full = (weight > 0) & (weight * level >= size * float(mixture.max_epochs))
+        total, held, open_weight, next_full = weighted.agg(
+            F.sum(size),
+            F.sum(F.when(full, size).otherwise(0)),
+            F.sum(F.when(~full, weight)),
+            F.min(F.when(~full, F.try_divide(size * float(mixture.max_epochs), weight))),
+        ).first()
+        if not open_weight:
+            return level
+        raised = (mixture.budget * total - mixture.max_epochs * held) / open_weight
+        if raised <= max(level, next_full):
+            return max(raised, level)
+        level = raised
+
+
+def _with_weight(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     if isinstance(mixture.weights, Mapping):
         named = (
             F.when(F.col("source").eqNullSafe(F.lit(name)), float(weight))
             for name, weight in mixture.weights.items()
         )
-        return F.coalesce(*named, F.lit(0.0))
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in mixture.weights])[turn % len(mixture.weights)]
+        return sizes.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    weights = F.lit([float(weight) for weight in mixture.weights])
+    in_turn = with_position(sizes, F.struct(F.isnull("source"), "source"))
+    return in_turn.withColumn("weight", weights[F.col("position") % len(mixture.weights)])
 
 
 def _random_key(mixture: Mixture) -> Column:

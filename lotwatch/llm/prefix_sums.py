@@ -1,9 +1,10 @@
-"""Prefix sums in the order of a hash, for groups of any size."""
+"""Prefix sums and positions over any number of rows, none of which meet in one task."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.operators.ordered import with_running_total
+from lotwatch.session import materialize
 
 
 def with_prefix_sum(
@@ -18,3 +19,15 @@ def with_prefix_sum(
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hash_range = F.shiftright(hashed, 64 - n_partitions.bit_length())
     return with_running_total(rows, [group], order, hash_range, amount)
+
+
+def with_position(rows: DataFrame, order: Column) -> DataFrame:
+    """Add each row's ``position``, from 0, in an ``order`` without ties.
+
+    The ranges come from a sample. They are stored, so that counting and numbering see the same.
+    """
+    ranged = rows.withColumn("_order", order).repartitionByRange("_order")
+    stored = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    ones = stored.withColumn("_one", F.lit(1))
+    counted = with_running_total(ones, [], "_order", F.col("_range"), "_one")
+    return counted.select(*rows.columns, F.col("before").alias("position"))

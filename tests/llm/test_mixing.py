@@ -60,6 +60,19 @@ def test_targets_equal_repeated_resharing(spark, budget):
     assert found == pytest.approx(reshared(sizes, mixture))
 
 
+def test_many_sources_are_weighted_in_turn_across_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    draw = random.Random(2)
+    names = [*SOURCES, *(f"host{number}" for number in range(5000))]
+    sizes = {name: int(draw.lognormvariate(5, 3)) for name in names}
+    table = session.createDataFrame(list(sizes.items()), "source string, source_size long")
+    targets = source_targets(table, MIXTURE)
+    found = {row.source: row.target for row in targets.collect()}
+    assert found == pytest.approx(reshared(sizes, MIXTURE))
+    assert len(targets.inputFiles()) > 2
+
+
 def test_plan_and_mix_agree_and_meet_the_targets(spark, cluster_like):
     docs = corpus(spark).withColumn("size", word_count())
     plan = plan_mix(docs, MIXTURE, F.col("size")).collect()
