@@ -4,11 +4,12 @@ Content has many characters per tag and few links. Every node gets that density,
 children's densities sum highest is the heart of the content. The least density on the path from it
 to the body is the threshold that other parts of the page must reach.
 
-What a page itself marks as furniture, such as menus, forms and comments, counts as link text.
-Pages are independent, so this is a map without any shuffle.
+What a page itself marks as furniture, such as menus, forms and comments, counts as link text, and
+so does a thread of signed posts below the story. Pages are independent, so nothing is shuffled.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -26,6 +27,11 @@ _RIVAL_SHARE = 0.5
 # Parts of running text, which the heart holds but never is.
 _PROSE = PARAGRAPHS | {"dl", "figure", "ol", "ul"}
 _CONTAINERS = BLOCKS - _PROSE
+# What holds a reader's post, and what holds the name or time that it opens with.
+_POSTS = frozenset({"article", "div", "li"})
+_BYLINES = frozenset({"a", "cite", "time"})
+# A byline has at most this many characters, and begins within this many nodes of its post's start.
+_BYLINE_CHARS, _BYLINE_REACH = 40, 12
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -42,6 +48,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     nodes = parse_page(html)
+    _mark_threads(nodes)
     _count(nodes)
     _weigh(nodes)
     if nodes[0].densest is None:
@@ -66,6 +73,42 @@ def _extract(pages: pa.Array) -> Columns:
     return {"text": texts, "n_chars": [len(text) for text in texts]}
 
 
+def _mark_threads(nodes: list[Node]) -> None:
+    """Mark as furniture the siblings of one make that follow the story and open with a byline."""
+    threads = defaultdict(list)
+    for node in nodes[_story_end(nodes) :]:
+        if node.tag in _POSTS and _is_signed(nodes, node):
+            threads[node.parent.start, node.tag].append(node)
+    for posts in threads.values():
+        for post in posts:
+            post.furniture |= len(posts) > 1
+
+
+def _story_end(nodes: list[Node]) -> int:
+    """The end of the last title's article, or else of what holds it and its first two paragraphs.
+
+    Without such a title or paragraphs, the story may reach to the end of the page.
+    """
+    title = next((node for node in reversed(nodes) if node.tag == "h1"), None)
+    if title is None:
+        return len(nodes)
+    if title.article:
+        return nodes[title.article].end
+    paragraphs = [node.start for node in nodes[title.end :] if node.tag == "p"]
+    reach = paragraphs[1] if len(paragraphs) > 1 else len(nodes) - 1
+    return next(node.end for node in _path(title) if node.end > reach)
+
+
+def _is_signed(nodes: list[Node], post: Node) -> bool:
+    """Whether the first text of a node is a short name or time outside any paragraph."""
+    opening = nodes[post.start : min(post.start + _BYLINE_REACH, post.end)]
+    first = next((node for node in opening if node.chars), None)
+    if first is None or first.chars > _BYLINE_CHARS:
+        return False
+    around = {node.tag for node in opening[1:] if node.start < first.start < node.end}
+    return not around.isdisjoint(_BYLINES) and around.isdisjoint(PARAGRAPHS)
+
+
 def _count(nodes: list[Node]) -> None:
     """Add up characters, tags and links from the leaves to the body."""
     page_chars = sum(node.chars for node in nodes)

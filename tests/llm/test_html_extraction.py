@@ -38,6 +38,8 @@ DESIGNS = [
     "<form><div>{links}</div><div>{title}{first}{second}<button>Send</button></div></form>",
     '<title>{note}</title><script>var t = "</p>";</script>{title}{first}<!-- <p>old</p> -->{second}'
     '<p hidden>{note}</p><div style="display: none">{note}</div><noscript>{note}</noscript>',
+    "<div>{links}</div><div>{title}{first}{second}</div><div>{talk}</div>",
+    "<h1>Site</h1><article>{title}{first}{second}</article>{talk}",
 ]
 
 
@@ -46,6 +48,13 @@ def test_finds_the_article(design):
     assert main_text(design.format(**PARTS)).split("\n") == BLOCKS
 
 
+def test_sections_that_open_with_a_linked_heading_are_no_posts():
+    part = '<div class=part><h2><a href="#top">Part</a></h2><p>{}</p></div>'
+    page = "<div class=part>{title}{first}</div>".format(**PARTS)
+    page += "".join(map(part.format, BLOCKS[3:]))
+    assert main_text(page).split("\n") == [*BLOCKS[:3], "Part", BLOCKS[3], "Part", BLOCKS[4]]
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a\n\t<b>b</b><i>c</i>&nbsp;&amp;amp; &#x1F600; <a href=x>link</a> 1 < 2<p>&lt;p&gt;"
     assert main_text(page) == "a bc &amp; 😀 link 1 < 2\n<p>"
