@@ -112,23 +112,13 @@ def judge_lot_days(
     Only lots of an active location are judged. Those without a counting rule drop out as well,
     unless ``how`` is ``"left"``. Where a rule or the capacity is missing, ``sold_out`` may be null.
     """
-    rules = (
-        counting_rules(attrs, settings.counting_rule_key)
-        .groupBy("lot_id")
-        .agg(
-            F.bool_or("optimistic").alias("by_emptiest"),
-            F.bool_or(~F.col("optimistic")).alias("by_fullest"),
-        )
-    )
     watched = (
         lots_with_locations(listings)
         .where(is_active("location_status"))
         .select("lot_id", "location_id", "lot_status", "listing")
-        .join(rules, "lot_id", how)
+        .join(_rule_kinds(attrs, settings), "lot_id", how)
     )
-    by_emptiest = F.col("by_emptiest") & is_sold_out("min_booked", settings.threshold)
-    by_fullest = F.col("by_fullest") & is_sold_out("max_booked", settings.threshold)
-    judged = envelope.join(watched, "lot_id").withColumn("sold_out", by_emptiest | by_fullest)
+    judged = envelope.join(watched, "lot_id").withColumn("sold_out", _by_any_rule(settings))
     return judged.drop("by_emptiest", "by_fullest")
 
 
@@ -139,6 +129,29 @@ def sold_out_days(
     return judge_lot_days(envelope, listings, attrs, settings).where("sold_out").drop("sold_out")
 
 
+def sold_out_by_rule(envelope: DataFrame, attrs: DataFrame, settings: Settings) -> DataFrame:
+    """The lot and date of the ``sold_out_days``, whatever the state of the lot's location."""
+    ruled = envelope.join(_rule_kinds(attrs, settings), "lot_id")
+    return ruled.where(_by_any_rule(settings)).select(*LOT_DAY)
+
+
+def _rule_kinds(attrs: DataFrame, settings: Settings) -> DataFrame:
+    return (
+        counting_rules(attrs, settings.counting_rule_key)
+        .groupBy("lot_id")
+        .agg(
+            F.bool_or("optimistic").alias("by_emptiest"),
+            F.bool_or(~F.col("optimistic")).alias("by_fullest"),
+        )
+    )
+
+
+def _by_any_rule(settings: Settings) -> Column:
+    by_emptiest = F.col("by_emptiest") & is_sold_out("min_booked", settings.threshold)
+    by_fullest = F.col("by_fullest") & is_sold_out("max_booked", settings.threshold)
+    return by_emptiest | by_fullest
+
+
 def usable_readings(readings: DataFrame) -> DataFrame:
     """The readings of time slices whose counts can be judged."""
     return readings.where(is_time_slice() & has_usable_counts())

@@ -73,6 +73,16 @@ def named_airport(near_me: DataFrame, airports: DataFrame) -> DataFrame:
     return named.select("location_id", "first.*")
 
 
+def with_place(
+    rows: DataFrame, listings: DataFrame, near_me: DataFrame, airports: DataFrame
+) -> DataFrame:
+    """Add the location, label and ``named_airport`` of each ``lot_id`` that has all of them."""
+    lots = rows.join(lots_with_locations(listings), "lot_id")
+    return skew_join(lots, named_airport(near_me, airports), "location_id").select(
+        *rows.columns, "location_id", "location_status", "listing", "iata", "airport"
+    )
+
+
 def lot_airports(listings: DataFrame, near_me: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per ``lot_id`` and airport (``near_id``, ``iata``) near its location."""
     served = skew_join(lot_parents(listings), location_airports(near_me, airports), "location_id")

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import hours_before, moment, to_gmt
-from lotwatch.functions.text import is_inactive
-from lotwatch.operators.listings import lots_with_locations
+from lotwatch.functions.text import display_label, is_inactive
+from lotwatch.operators.listings import as_locations, as_lots
+from lotwatch.operators.skew import skew_join
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
@@ -16,30 +17,42 @@ def deactivated_lots(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Lots that were just deactivated, by themselves or with their whole location."""
-    return deactivations(Tables(spark, source).listings, settings).orderBy(*ORDER)
+    listings = Tables(spark, source).listings
+    return deactivations(just_deactivated(listings, settings), listings).orderBy(*ORDER)
 
 
 def deactivated_children(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Lots that were just deactivated while their location stays open."""
-    return _closed_alone(Tables(spark, source).listings, settings).orderBy(*ORDER)
+    listings = Tables(spark, source).listings
+    return _closed_alone(just_deactivated(listings, settings), listings).orderBy(*ORDER)
 
 
 def deactivated_parents(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Lots that went off sale because their location was just deactivated."""
-    return _closed_with_location(Tables(spark, source).listings, settings).orderBy(*ORDER)
+    listings = Tables(spark, source).listings
+    return _closed_with_location(just_deactivated(listings, settings), listings).orderBy(*ORDER)
 
 
-def deactivations(listings: DataFrame, settings: Settings) -> DataFrame:
-    """The report's rows, in no order.
+def just_deactivated(listings: DataFrame, settings: Settings) -> DataFrame:
+    """The inactive listings of the reported service that changed within the run's window."""
+    return listings.where(
+        is_inactive("status")
+        & (F.col("service_id") == settings.service_id)
+        & (F.col("last_modified") > deactivation_cutoff(moment(settings.last_run), settings))
+    )
+
+
+def deactivations(closed: DataFrame, listings: DataFrame) -> DataFrame:
+    """The report's rows, in no order, for the ``closed`` listings that were ``just_deactivated``.
 
     The two causes exclude each other, so no row comes twice. Kept apart, each has one side that
-    the scan cuts down to a few hours of changes.
+    holds only a few hours of changes.
     """
-    return _closed_alone(listings, settings).unionByName(_closed_with_location(listings, settings))
+    return _closed_alone(closed, listings).unionByName(_closed_with_location(closed, listings))
 
 
 def deactivation_cutoff(last_run: Column, settings: Settings) -> Column:
@@ -47,24 +60,22 @@ def deactivation_cutoff(last_run: Column, settings: Settings) -> Column:
     return to_gmt(hours_before(last_run, settings.deactivation_lookback_hours), settings.zone)
 
 
-def _closed_alone(listings: DataFrame, settings: Settings) -> DataFrame:
-    under_open_location = lots_with_locations(listings).where(~is_inactive("location_status"))
-    return _just_deactivated(under_open_location, "lot", "listing", settings)
+def _closed_alone(closed: DataFrame, listings: DataFrame) -> DataFrame:
+    still_open = as_locations(listings).where(~is_inactive("location_status"))
+    pairs = skew_join(as_lots(closed), still_open, "location_id")
+    return _reported(pairs, "lot", display_label("location_name", "lot_name"))
 
 
-def _closed_with_location(listings: DataFrame, settings: Settings) -> DataFrame:
-    return _just_deactivated(lots_with_locations(listings), "location", "location_name", settings)
+def _closed_with_location(closed: DataFrame, listings: DataFrame) -> DataFrame:
+    pairs = skew_join(as_lots(listings), as_locations(closed), "location_id")
+    return _reported(pairs, "location", F.col("location_name"))
 
 
-def _just_deactivated(pairs: DataFrame, side: str, label: str, settings: Settings) -> DataFrame:
-    return pairs.where(
-        is_inactive(f"{side}_status")
-        & (F.col(f"{side}_service") == settings.service_id)
-        & (F.col(f"{side}_modified") > deactivation_cutoff(moment(settings.last_run), settings))
-    ).select(
+def _reported(pairs: DataFrame, side: str, label: Column) -> DataFrame:
+    return pairs.select(
         "location_id",
         "lot_id",
-        F.col(label).alias("listing"),
+        label.alias("listing"),
         F.col(f"{side}_status").alias("status"),
         F.col(f"{side}_modified").alias("deactivated_at"),
     )

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.operators.frames import one_row, stack
-from lotwatch.plans.alerts.deactivations import deactivations
-from lotwatch.plans.alerts.price_updates import price_summary_rows
-from lotwatch.plans.alerts.soldout import full_lot_days, soldout_summary_rows
-from lotwatch.session import materialize, new_folder
+from lotwatch.operators.listings import with_place
+from lotwatch.plans.alerts.deactivations import deactivations, just_deactivated
+from lotwatch.plans.alerts.price_updates import price_summary_rows, repriced_lot_ids
+from lotwatch.plans.alerts.soldout import full_lot_days, sold_out_soon, soldout_summary_rows
+from lotwatch.session import concurrently, materialize, new_folder, scratch_scope
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sinks.table import StoredTable
 from lotwatch.sources.tables import Source, Tables
@@ -48,8 +49,9 @@ def alert_digest(
     """Store and return the message's sections, each with its rows or a nothing-to-report line."""
     tables = Tables(spark, source)
     digest = digest_table(spark, output or new_folder(spark, "digest"))
-    rows = digest_rows(full_lot_days(tables, settings), tables, settings)
-    return digest.overwrite(rows).orderBy("section", *ENTRY_ORDER)
+    with scratch_scope(spark):
+        stored = digest.overwrite(digest_rows(full_lot_days(tables, settings), tables, settings))
+    return stored.orderBy("section", *ENTRY_ORDER)
 
 
 def digest_table(spark: SparkSession, path: str) -> StoredTable:
@@ -59,11 +61,7 @@ def digest_table(spark: SparkSession, path: str) -> StoredTable:
 
 def digest_rows(full_days: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
     """Run the three short reports, once, and put title and row count on each of their rows."""
-    reports = {
-        "deactivated_lots": deactivations(tables.listings, settings),
-        "price_update_summary": price_summary_rows(tables, settings),
-        "soldout_summary": soldout_summary_rows(full_days, tables, settings),
-    }
+    reports = _short_reports(full_days, tables, settings)
     numbered = stack(
         reports[section.report].withColumns(
             {"section": F.lit(section.number), "item_id": F.col(section.item)}
@@ -79,6 +77,24 @@ def digest_rows(full_days: DataFrame, tables: Tables, settings: Settings) -> Dat
     return stack([entries, *markers]).withColumn("heading", heading).select("*", "heading.*")
 
 
+def _short_reports(
+    full_days: DataFrame, tables: Tables, settings: Settings
+) -> dict[str, DataFrame]:
+    """Each section's rows. The lots of both summaries find their places in the same joins."""
+    lots = stack([repriced_lot_ids(tables, settings), sold_out_soon(full_days, tables, settings)])
+    shared = [
+        just_deactivated(tables.listings, settings),
+        with_place(lots, tables.listings, tables.near_me, tables.near_me_listings),
+    ]
+    closed, placed = concurrently(tables.spark, materialize, shared)
+    sold_out = F.col("avail_date").isNotNull()
+    return {
+        "deactivated_lots": deactivations(closed, tables.listings),
+        "price_update_summary": price_summary_rows(placed.where(~sold_out)),
+        "soldout_summary": soldout_summary_rows(placed.where(sold_out)),
+    }
+
+
 def _heading(section: Section, n_rows: int, settings: Settings) -> Column:
     """What all rows of a section have in common; null on the rows of other sections."""
     nothing = _NOTHING_TO_REPORT.format(subject=section.subject, last_run=settings.last_run)

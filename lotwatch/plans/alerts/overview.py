@@ -7,7 +7,7 @@ from lotwatch.operators.availability import sold_out_days
 from lotwatch.operators.frames import stack
 from lotwatch.operators.listings import airport_links
 from lotwatch.operators.skew import skew_join
-from lotwatch.plans.alerts.deactivations import deactivations
+from lotwatch.plans.alerts.deactivations import deactivations, just_deactivated
 from lotwatch.plans.alerts.price_updates import repriced_lots
 from lotwatch.plans.alerts.soldout import full_lot_days
 from lotwatch.settings import DEFAULTS, Settings
@@ -23,9 +23,10 @@ def lot_alert_overview(
     full_days = full_lot_days(tables, settings)
     sold_out = sold_out_days(full_days, tables.listings, tables.listing_attrs, settings)
     linked = airport_links(tables.near_me, tables.near_me_listings).select("location_id").distinct()
+    closed = just_deactivated(tables.listings, settings)
     alerts = stack(
         [
-            deactivations(tables.listings, settings).select(*lot, F.lit(True).alias("deactivated")),
+            deactivations(closed, tables.listings).select(*lot, F.lit(True).alias("deactivated")),
             repriced_lots(tables, settings).select(*lot, F.lit(True).alias("repriced")),
             skew_join(sold_out, linked, "location_id").select(*lot, "avail_date"),
         ]

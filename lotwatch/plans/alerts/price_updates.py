@@ -11,10 +11,9 @@ from lotwatch.operators.listings import (
     airport_links,
     as_locations,
     as_lots,
-    lots_with_locations,
-    named_airport,
     schedule_owners,
     with_lot,
+    with_place,
 )
 from lotwatch.operators.skew import skew_join, tag_repeats
 from lotwatch.settings import DEFAULTS, Settings
@@ -51,7 +50,8 @@ def price_update_summary(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each lot of the price detail report once, under the first of its airports."""
-    return price_summary_rows(Tables(spark, source), settings).orderBy("iata", "lot_id")
+    lots = repriced_lots(Tables(spark, source), settings)
+    return price_summary_rows(lots).orderBy("iata", "lot_id")
 
 
 def price_cutoff(last_run: Column, settings: Settings) -> Column:
@@ -99,23 +99,21 @@ def price_update_rows(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
-def repriced_lots(tables: Tables, settings: Settings) -> DataFrame:
-    """The lots of the detail report, found without multiplying out its rows."""
+def repriced_lot_ids(tables: Tables, settings: Settings) -> DataFrame:
+    """Each ``lot_id`` with a base price and a recent edit, found without multiplying out rows."""
     schedules = recent_edits(tables, settings).select("schedule_id").distinct()
     priced = tables.listing_prices.select(F.col("listing_id").alias("lot_id")).distinct()
-    lots = (
-        with_lot(schedules, tables.schedules)
-        .select("lot_id")
-        .distinct()
-        .join(priced, "lot_id")
-        .join(lots_with_locations(tables.listings), "lot_id")
-    )
-    return skew_join(lots, named_airport(tables.near_me, tables.near_me_listings), "location_id")
+    return with_lot(schedules, tables.schedules).select("lot_id").distinct().join(priced, "lot_id")
+
+
+def repriced_lots(tables: Tables, settings: Settings) -> DataFrame:
+    """The lots of the detail report, each once and with its place."""
+    lots = repriced_lot_ids(tables, settings)
+    return with_place(lots, tables.listings, tables.near_me, tables.near_me_listings)
 
 
-def price_summary_rows(tables: Tables, settings: Settings) -> DataFrame:
-    """The summary report's rows, in no order."""
-    lots = repriced_lots(tables, settings)
+def price_summary_rows(lots: DataFrame) -> DataFrame:
+    """The summary report's rows, in no order, from the ``repriced_lots``."""
     return lots.select("iata", "airport", "lot_id", to_ascii("listing").alias("listing"))
 
 

@@ -8,13 +8,13 @@ from lotwatch.operators.availability import (
     apply_counting_rules,
     daily_envelope,
     is_sold_out,
-    sold_out_days,
+    sold_out_by_rule,
 )
 from lotwatch.operators.listings import (
     airport_links,
     counting_rules,
     lots_with_locations,
-    named_airport,
+    with_place,
 )
 from lotwatch.operators.skew import skew_join, tag_repeats
 from lotwatch.settings import DEFAULTS, Settings
@@ -34,8 +34,9 @@ def soldout_summary(
 ) -> DataFrame:
     """Each location with a sold-out lot within the horizon, with all such dates in one text."""
     tables = Tables(spark, source)
-    rows = soldout_summary_rows(full_lot_days(tables, settings), tables, settings)
-    return rows.orderBy("iata", "location_id")
+    days = sold_out_soon(full_lot_days(tables, settings), tables, settings)
+    placed = with_place(days, tables.listings, tables.near_me, tables.near_me_listings)
+    return soldout_summary_rows(placed).orderBy("iata", "location_id")
 
 
 def soldout_dates_by_location(
@@ -43,7 +44,8 @@ def soldout_dates_by_location(
 ) -> DataFrame:
     """The sold-out dates within the horizon of every location, near an airport or not."""
     tables = Tables(spark, source)
-    locations = _pool_by_location(full_lot_days(tables, settings), tables, settings)
+    days = sold_out_soon(full_lot_days(tables, settings), tables, settings)
+    locations = _pool_by_location(days.join(lots_with_locations(tables.listings), "lot_id"))
     return locations.select("location_id", "soldout_dates")
 
 
@@ -82,28 +84,28 @@ def soldout_detail_rows(full_days: DataFrame, tables: Tables, settings: Settings
     )
 
 
-def soldout_summary_rows(full_days: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+def sold_out_soon(full_days: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    """Each lot and date within the horizon that a counting rule of the lot calls sold out."""
+    soon = full_days.where(F.col("avail_date") <= settings.horizon_end)
+    return sold_out_by_rule(soon, tables.listing_attrs, settings)
+
+
+def soldout_summary_rows(placed_days: DataFrame) -> DataFrame:
     """The summary report's rows, in no order. Each names its location's first sold-out lot."""
-    airports = named_airport(tables.near_me, tables.near_me_listings)
-    return (
-        _pool_by_location(full_days, tables, settings)
-        .join(airports, "location_id")
-        .select(
-            "iata",
-            "airport",
-            "location_id",
-            "lot.lot_id",
-            to_ascii("lot.listing").alias("listing"),
-            "soldout_dates",
-        )
+    return _pool_by_location(placed_days, "iata", "airport").select(
+        "iata",
+        "airport",
+        "location_id",
+        "lot.lot_id",
+        to_ascii("lot.listing").alias("listing"),
+        "soldout_dates",
     )
 
 
-def _pool_by_location(full_days: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    soon = full_days.where(F.col("avail_date") <= settings.horizon_end)
+def _pool_by_location(days: DataFrame, *carried: str) -> DataFrame:
     return (
-        sold_out_days(soon, tables.listings, tables.listing_attrs, settings)
-        .groupBy("location_id")
+        days.where(is_active("location_status"))
+        .groupBy("location_id", *carried)
         .agg(
             F.min(F.struct("lot_id", "listing")).alias("lot"),
             distinct_list("avail_date").alias("soldout_dates"),

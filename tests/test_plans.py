@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from lotwatch import jobs
 from lotwatch.operators.skew import salted_join, skew_join
+from lotwatch.plans.alerts import digest
+from lotwatch.session import materialize
 from lotwatch.sinks.versions import StoredFolder
 from tests.support import assert_same_rows, at, rows_of
 
@@ -116,6 +118,19 @@ def test_joins_on_the_same_key_share_their_shuffles(cluster_like, odd, plan_of,
     assert plan_of(job(cluster_like, odd)).count("Exchange ") <= most
 
 
+def test_digest_shares_its_scans_of_listings_and_links(cluster_like, odd, plan_of, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(digest, "materialize", recording)
+    jobs.alert_digest(cluster_like, odd)
+    plans = "".join(map(plan_of, stored))
+    assert [len(scans(plans, table)) for table in ("listings", "near_me")] == [5, 1]
+
+
 def test_price_report_spreads_one_edit_that_is_repeated_endlessly(easily_skewed, source_of):
     source = source_of(
         listings=[(1, None, "Inn", "Active", 45, None), (2, 1, "Valet", "Active", 45, None)],
