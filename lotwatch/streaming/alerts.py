@@ -85,6 +85,9 @@ def price_update_stream_watermarked(
     first_seen = (
         edits.withColumn("event_time", gmt_instant(time))
         .withWatermark("event_time", f"{settings.price_lookback_hours} hours")
+        # Streaming de-duplication has no partial step, so each split's repeats go first.
+        .withColumn("split", F.spark_partition_id())
+        .dropDuplicatesWithinWatermark([*EDIT, "split"])
         .dropDuplicatesWithinWatermark(EDIT)
         .select(*EDIT, F.lit(True).alias("first_seen"))
     )
