@@ -36,7 +36,9 @@ def cluster_like(spark):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """The sample tables, at the smallest size at which the models have enough to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
