@@ -174,7 +174,7 @@ class SentencePieces:
 
 
 def _between_blanks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts at the first blank of each run and drop that blank, unless it is at a text's end."""
+    """Cut texts at the first blank of each run, which is dropped, but not at a text's ends."""
     data, bounds = utf8(texts)
     dropped = np.zeros(len(data) + 1, bool)
     dropped[1:-1] = (data[1:] == _BLANK) & ~np.isin(data[:-1], (_BLANK, _MARK.encode()[-1]))
