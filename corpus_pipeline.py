@@ -21,7 +21,8 @@ from lotwatch.llm.queries import (
 )
 from lotwatch.llm.sharding import assign_shards
 from lotwatch.llm.simhash import drop_near_duplicates
-from lotwatch.session import materialize
+from lotwatch.session import new_folder, scratch_scope
+from lotwatch.sinks.versions import StoredFolder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +59,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Put ``documents`` through all stages, each written as Parquet and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Put ``documents`` through all stages, each written as Parquet and read by the next.
+
+    A stage is published in ``output`` once it is whole, and its scratch tables are then removed.
+    Started again with the same ``output``, a run goes on after its last whole stage, so give each
+    new corpus a new one.
+    """
+    output = output or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        stored = StoredFolder(spark, f"{output}/{name}")
+        if not stored.version:
+            with scratch_scope(spark), stored.replacing() as folder:
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/documents.parquet")
+        docs = read_table(spark, stored.current, "documents")
     return docs

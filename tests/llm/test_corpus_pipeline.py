@@ -6,13 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lotwatch.files import FileSystem
 from lotwatch.llm.queries import read_table
 from lotwatch.session import materialize
 from tests.llm.support import CLASHING, ODD_TEXTS
 from tests.llm.test_decontamination import plain_search
 from tests.llm.test_sharding import assert_gapless
 from tests.llm.test_simhash import plain_groups
-from tests.support import assert_same_rows
+from tests.support import Stopped, assert_same_rows
 
 
 def stage_results(spark, docs, folder) -> list[list]:
@@ -59,6 +60,26 @@ def test_odd_rows_and_extra_columns(cluster_like, sample):
     assert {row[name] for row in results[-1] for name in CLASHING} == {"mine"}
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, sample, output, monkeypatch):
+    scratch = []
+
+    def halve(spark, docs, folder):
+        kept = materialize(docs.where("doc_id % 2 = 0"))
+        scratch.extend(kept.inputFiles())
+        return kept
+
+    def stop(spark, docs, folder):
+        raise Stopped
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", halve), ("second", stop)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, sample, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stop), ("second", halve)])
+    expected = read_table(spark, sample, "documents").where("doc_id % 2 = 0").collect()
+    assert_same_rows(corpus_pipeline.run(spark, sample, output), map(tuple, expected))
+    assert scratch and not any(FileSystem(spark, path).exists(path) for path in scratch)
+
+
 def test_no_documents(spark, sample):
     none = materialize(read_table(spark, sample, "documents").limit(0))
     assert stage_results(spark, none, sample) == [[]] * 5
