@@ -30,8 +30,8 @@ _CONTAINERS = BLOCKS - _PROSE
 # What holds a reader's post, and what holds the name or time that it opens with.
 _POSTS = frozenset({"article", "div", "li"})
 _BYLINES = frozenset({"a", "cite", "time"})
-# A byline has at most this many characters, and begins within this many nodes of its post's start.
-_BYLINE_CHARS, _BYLINE_REACH = 40, 12
+# A byline has at most this many characters, and what is said begins within this many nodes.
+_BYLINE_CHARS, _OPENING_NODES = 40, 24
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -77,8 +77,8 @@ def _mark_threads(nodes: list[Node]) -> None:
     """Mark as furniture the siblings of one make that follow the story and open with a byline."""
     threads = defaultdict(list)
     for node in nodes[_story_end(nodes) :]:
-        if node.tag in _POSTS and _is_signed(nodes, node):
-            threads[node.parent.start, node.tag].append(node)
+        if node.tag in _POSTS and (opening := _signed_opening(nodes, node)):
+            threads[node.parent.start, node.classes, opening].append(node)
     for posts in threads.values():
         for post in posts:
             post.furniture |= len(posts) > 1
@@ -99,14 +99,18 @@ def _story_end(nodes: list[Node]) -> int:
     return next(node.end for node in _path(title) if node.end > reach)
 
 
-def _is_signed(nodes: list[Node], post: Node) -> bool:
-    """Whether the first text of a node is a short name or time outside any paragraph."""
-    opening = nodes[post.start : min(post.start + _BYLINE_REACH, post.end)]
-    first = next((node for node in opening if node.chars), None)
-    if first is None or first.chars > _BYLINE_CHARS:
-        return False
-    around = {node.tag for node in opening[1:] if node.start < first.start < node.end}
-    return not around.isdisjoint(_BYLINES) and around.isdisjoint(PARAGRAPHS)
+def _signed_opening(nodes: list[Node], post: Node) -> tuple[str, ...]:
+    """The tags before a node's own words, if a short name or time outside paragraphs leads them."""
+    opening, signed = nodes[post.start : min(post.start + _OPENING_NODES, post.end)], False
+    for text in (node for node in opening if node.chars):
+        before = [node for node in opening if node.tag and node.start < text.start]
+        around = {node.tag for node in before[1:] if node.end > text.start}
+        if around.isdisjoint(_BYLINES):
+            return tuple(node.tag for node in before) if signed else ()
+        if text.chars > _BYLINE_CHARS or not around.isdisjoint(PARAGRAPHS):
+            break
+        signed = True
+    return ()
 
 
 def _count(nodes: list[Node]) -> None:

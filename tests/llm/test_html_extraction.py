@@ -55,6 +55,14 @@ def test_sections_that_open_with_a_linked_heading_are_no_posts():
     assert main_text(page).split("\n") == [*BLOCKS[:3], "Part", BLOCKS[3], "Part", BLOCKS[4]]
 
 
+@pytest.mark.parametrize(
+    "footer", ["<div><a>Imprint</a>", "<div><a>Imprint</a> 2024", "<div class=end><a>Top</a><p>Bye"]
+)
+def test_a_signed_story_and_the_links_below_it_are_no_thread(footer):
+    page = "<div>{title}<p>Lead</p><p>Today</p></div><div><a>Author</a>{first}{second}</div>"
+    assert "\n".join(BLOCKS[1:]) in main_text(page.format(**PARTS) + footer)
+
+
 def test_references_white_space_and_inline_markup():
     page = "<p> a\n\t<b>b</b><i>c</i>&nbsp;&amp;amp; &#x1F600; <a href=x>link</a> 1 < 2<p>&lt;p&gt;"
     assert main_text(page) == "a bc &amp; 😀 link 1 < 2\n<p>"
