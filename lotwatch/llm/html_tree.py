@@ -44,6 +44,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits already pass the last code point, and Python refuses to convert thousands.
+_LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Node:
@@ -71,7 +73,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The visible nodes of a page in page order, the body first. Any text is a page."""
     tree = _TreeBuilder()
-    parts = _MARKUP.split(html) + [None] * _MARKUP.groups
+    parts = _MARKUP.split(_LONG_NUMBER.sub(r"&#\1", html)) + [None] * _MARKUP.groups
     for text, _, slash, name, attributes in zip(*[iter(parts)] * (_MARKUP.groups + 1), strict=True):
         if text:
             tree.add_text(unescape(text))

@@ -68,6 +68,11 @@ def test_references_white_space_and_inline_markup():
     assert main_text(page) == "a bc &amp; 😀 link 1 < 2\n<p>"
 
 
+def test_numeric_references_of_any_length():
+    page = f"<p>&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000}; &#x{'0' * 5000}42; &#000128512;"
+    assert main_text(page) == "A \ufffd \ufffd B 😀"
+
+
 @settings(database=None, deadline=None, max_examples=500)
 @given(
     st.lists(
