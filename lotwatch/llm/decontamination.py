@@ -7,7 +7,8 @@ documents have. Length and positional bounds then leave one place for the window
 are compared.
 
 Texts are scanned twice, to count shingles and to probe, and never shuffled. The scans let through
-only shingles that pass a Bloom filter of bounded size. The benchmark itself may be of any size.
+only shingles that pass a Bloom filter of bounded size. The benchmark itself may be of any size:
+where it is too large to broadcast, a passage that many documents quote is salted over all tasks.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from lotwatch.llm.batches import Columns, split_texts
 from lotwatch.llm.rows import document_key
 from lotwatch.llm.words import ALPHANUMERIC, Words, split_words
 from lotwatch.operators.frames import unused_name
+from lotwatch.operators.skew import salted_join
 from lotwatch.session import materialize, materialize_counting
 
 # A Bloom filter has at most 2 ** 22 cells of 64 bits, 32 MiB. A fuller one lets more probes reach
@@ -80,9 +82,9 @@ def find_contamination(
             "n_words long, token long, position long, context_start long, context string",
         )
     )
+    items = windows.select("window", "item_id").distinct()
     found = (
-        _occurrences(probes, prefixes)
-        .join(windows.select("window", "item_id").distinct(), "window")
+        salted_join(materialize(_occurrences(probes, prefixes)), items, ["window"])
         .groupBy("doc")
         .agg(
             F.sort_array(F.collect_set("span")).alias("spans"),
@@ -142,7 +144,7 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame) -> DataFrame:
     in_place = (start >= F.col("context_start")) & (start + length <= F.col("n_words"))
     words = F.slice(F.split("context", " "), start - F.col("context_start") + 1, length)
     return (
-        probes.join(prefixes, "token")
+        salted_join(probes.where(F.col("token").isNotNull()), prefixes, ["token"])
         .where(F.when(long_enough & in_place, F.array_join(words, " ") == F.col("window")))
         .withColumn("span", F.struct(start.alias("start"), (start + length).alias("end")))
         .select("doc", "window", "span")

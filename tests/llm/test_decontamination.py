@@ -4,11 +4,13 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotwatch.llm import decontamination
 from lotwatch.llm.decontamination import ContaminationRule, drop_contaminated, find_contamination
 from lotwatch.llm.definitions import BENCHMARK_OVERLAP
 from lotwatch.llm.queries import benchmark_overlap
+from lotwatch.operators.skew import salted_join
 from tests.llm.support import (
     ODD_TEXTS,
     ask,
@@ -99,6 +101,25 @@ def test_joins_on_the_shingle_that_is_rarest_in_the_corpus(spark, monkeypatch):
     assert seen == [(1, 10)]
 
 
+def test_a_passage_that_most_documents_quote_is_joined_on_many_tasks(spark, monkeypatch):
+    session, shares = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+
+    def watched(*arguments):
+        joined = salted_join(*arguments)
+        tasks = joined.select(F.spark_partition_id().alias("task")).toPandas().task
+        shares.append(tasks.value_counts(normalize=True).max())
+        return joined
+
+    monkeypatch.setattr(decontamination, "salted_join", watched)
+    quoted = prose(0, 13)
+    rows = [(index, f"{prose(index, 5)} {quoted}") for index in range(1, 600)]
+    assert_matches_plain_search(session, rows, [(1, quoted), (2, quoted)])
+    assert len(shares) == 2 and max(shares) < 0.2
+
+
 def test_empty_tables(spark):
     assert_matches_plain_search(spark, [], [(1, prose(1, 20))])
     assert_matches_plain_search(spark, [(1, prose(1, 20))], [])
