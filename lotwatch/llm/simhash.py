@@ -12,7 +12,7 @@ spanning forest rather than its pairs, and the forests are joined by connected c
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import cycle
+from itertools import cycle, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ from lotwatch.session import materialize, materialize_counting
 
 SEED = 42
 _PIECE_BYTES = 1 << 20
+# Whole buckets of about this many fingerprints in all are searched at once.
+_PIECE_MEMBERS = 1 << 14
 
 
 def near_duplicate_groups(
@@ -160,32 +162,44 @@ def spanning_links(fingerprints: DataFrame, radius: int, max_bucket: int = 1024)
         .groupBy(*bucket)
         .agg(F.collect_list(fingerprint).alias("members"))
         .where(F.size("members") > 1)
-        .select("members")
+        .select(F.sort_array("members").alias("members"))
         .mapInArrow(partial(_forests, radius), "a long, b long")
         .distinct()
     )
 
 
 def _forests(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket, an edge from the least fingerprint of each linked set to each other one."""
+    """Per bucket, an edge from the first fingerprint of each linked set to each other one."""
     for batch in batches:
         buckets = batch["members"]
-        values, ends = buckets.values.to_numpy().view(np.uint64), buckets.offsets.to_pylist()
-        edges = []
-        for start, end in zip(ends, ends[1:], strict=False):
-            unreached = sorted(values[start:end].tolist(), reverse=True)
-            while len(unreached) > 1:
-                root = unreached.pop()
-                frontier = [root]
-                while frontier and unreached:
-                    at = frontier.pop()
-                    if near := [other for other in unreached if (at ^ other).bit_count() <= radius]:
-                        found = set(near)
-                        unreached = [other for other in unreached if other not in found]
-                        frontier += near
-                        edges += [(root, other) for other in near]
-        a, b = np.array(edges, np.uint64).view(np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"a": a, "b": b})
+        values, bucket = buckets.flatten().to_numpy(), buckets.value_parent_indices().to_numpy()
+        cuts = np.unique(np.searchsorted(bucket, bucket[::_PIECE_MEMBERS]))
+        for start, stop in pairwise([*cuts, len(values)]):
+            a, b = _search(values[start:stop], bucket[start:stop], radius)
+            yield pa.record_batch({"a": a, "b": b})
+
+
+def _search(values: np.ndarray, bucket: np.ndarray, radius: int) -> np.ndarray:
+    """The two ends (rows) of the edges that a graph search finds in all buckets side by side.
+
+    Each step spends one member per bucket, a reached one if there is any, on reaching its
+    neighbours. A bucket leaves as soon as all of it is reached, so near copies cost few steps.
+    """
+    root, reached, edges = values.copy(), np.zeros(len(values), bool), []
+    while n := len(values):
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        sizes = np.diff(starts, append=n)
+        spent = np.minimum.reduceat(np.arange(n) + n * ~reached, starts) % n
+        reached[spent] = True
+        differing = (values ^ values[spent].repeat(sizes)).view(np.uint64)
+        near = np.flatnonzero(~reached & (np.bitwise_count(differing) <= radius))
+        root[near] = root[spent[np.searchsorted(starts, near, "right") - 1]]
+        reached[near] = True
+        edges.append((root[near], values[near]))
+        stays = ~np.logical_and.reduceat(reached, starts).repeat(sizes)
+        stays[spent] = False
+        values, bucket, root, reached = (each[stays] for each in (values, bucket, root, reached))
+    return np.hstack(edges)
 
 
 def _fingerprints(shingle: int, texts: pa.Array) -> Columns:

@@ -2,11 +2,13 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lotwatch.llm import simhash
 from lotwatch.llm.queries import read_table, simhash_groups
 from lotwatch.llm.simhash import (
     covering_masks,
@@ -73,6 +75,17 @@ def test_links_span_the_same_components_as_all_pairs(cluster_like, radius, max_b
     assert found == plain_components(prints, radius)
 
 
+@pytest.mark.parametrize("piece_members", [1, 50, 10**6])
+def test_each_bucket_gives_one_star_per_linked_set(monkeypatch, piece_members):
+    monkeypatch.setattr(simhash, "_PIECE_MEMBERS", piece_members)
+    draw = random.Random(1)
+    buckets = [sorted(draw.sample(range(1 << 10), draw.randint(2, 60))) for _ in range(80)]
+    batch = pa.record_batch({"members": [[0, 1], *buckets]}).slice(1)
+    found = [(e["a"], e["b"]) for part in simhash._forests(2, [batch]) for e in part.to_pylist()]
+    sets = [each for bucket in buckets for each in plain_components(set(bucket), 2).items()]
+    assert_same_rows(found, [(min(linked), one) for one, linked in sets if one > min(linked)])
+
+
 def test_groups_of_odd_and_long_texts(cluster_like):
     base = prose(1, 600).split()
     edited = [" ".join([*base[:at], "edit", *base[at + 1 :]]) for at in range(0, 600, 20)]
