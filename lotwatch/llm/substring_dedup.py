@@ -1,7 +1,7 @@
 """Removing repeated passages by content-defined chunking.
 
-A gear hash rolls over each text, and the text is cut wherever the hash is greater than at all
-positions within a radius. A cut thus depends only on the bytes around it: an insertion moves the
+A gear hash rolls over each text, and the text is cut wherever the hash is exceeded at no other
+position within a radius. A cut thus depends only on the bytes around it: an insertion moves the
 cuts beside it and no others, and a passage is cut alike wherever it stands. Of all chunks with the
 same digest only the first in the corpus counts as new. What lies between new chunks is a repeat.
 
@@ -11,7 +11,6 @@ corpus shares leaves each task once. No chunk is ever joined with its copies.
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +18,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.llm.batches import Columns, split_texts, utf8
+from lotwatch.llm.batches import PIECE_BYTES, Columns, split_texts, utf8
 from lotwatch.llm.rows import bound, document_key, with_lookup
 
 # The gear hash shifts by one bit per byte, so it forgets a byte after as many bytes as it has bits.
 GEAR_WINDOW = 16
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
+# Every byte may be a cut, so the positions in a long text are held for this many bytes at a time.
+_STRETCH = 2 * PIECE_BYTES
 
 
 def remove_repeated_passages(docs: DataFrame, radius: int = 24, min_repeat: int = 80) -> DataFrame:
@@ -33,7 +34,8 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 24, min_repeat: int
     Before means in a document with a smaller id (null is the smallest), or earlier in the same
     text. Chunks average twice ``radius`` bytes and end between words where they can. The ends of a
     passage that lie outside its first and last cut stay, some 60 bytes each by default, so a
-    passage of 50 words is all but certain to be found and a stock phrase is left alone.
+    passage of 50 words is all but certain to be found and a stock phrase is left alone. A word or
+    line that stands over and over is cut at every turn, so it shrinks in its first document too.
 
     Adds ``removed``, the byte ranges of the old text that are gone, and ``n_removed_bytes``. Every
     row stays, a full copy with an empty text. A null text stays null. Rows with the same id and
@@ -60,7 +62,11 @@ def remove_repeated_passages(docs: DataFrame, radius: int = 24, min_repeat: int
 
 
 def content_chunks(docs: DataFrame, radius: int = 24) -> DataFrame:
-    """The chunks that tile each ``doc``: bytes ``start`` to ``end``, and their 128-bit digest."""
+    """The chunks of each ``doc``: bytes ``start`` to ``end``, and their 128-bit digest.
+
+    They tile the text, except that of equal chunks in a row only the first in each megabyte is
+    given. The others are repeats in any corpus, and a run of one byte has one of them per byte.
+    """
     if radius < 4:
         raise ValueError("radius must be at least 4 bytes, the length of a character")
     fields = "start int, end int, digest_high long, digest_low long"
@@ -78,26 +84,54 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 def _chunks(radius: int, docs: pa.Array, texts: pa.Array) -> Iterator[Columns]:
     data, bounds = utf8(texts)
-    peaks = _peaks(gear_hashes(data), radius)
-    text = np.searchsorted(bounds, peaks, "right") - 1
-    # Closer to the ends of its text, a peak would depend on the neighbouring texts.
-    inner = (peaks >= bounds[text] + GEAR_WINDOW + radius) & (peaks + radius < bounds[text + 1])
-    cuts = np.union1d(bounds, _next_break(data, peaks[inner], radius))
-    owner = np.searchsorted(bounds, cuts[:-1], "right") - 1
-    content = data.tobytes()
-    digests = b"".join([xxhash.xxh3_128_digest(content[a:b]) for a, b in pairwise(cuts.tolist())])
-    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    yield {
-        "doc": docs.take(owner),
-        "start": cuts[:-1] - bounds[owner],
-        "end": cuts[1:] - bounds[owner],
-        "digest_high": high,
-        "digest_low": low,
-    }
+    content, is_cut, cuts = data.tobytes(), _cut_marks(data, bounds, radius), bounds[:0]
+    for at in range(0, len(is_cut), _STRETCH):
+        cuts = np.append(cuts[-1:], np.flatnonzero(is_cut[at : at + _STRETCH]) + at)
+        owner = np.searchsorted(bounds, cuts[:-1], "right") - 1
+        echoes = _echoes(data, cuts, owner)
+        owner, starts, ends = (np.delete(values, echoes) for values in (owner, cuts[:-1], cuts[1:]))
+        spans = zip(starts.tolist(), ends.tolist(), strict=True)
+        digests = b"".join([xxhash.xxh3_128_digest(content[a:b]) for a, b in spans])
+        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+        yield {
+            "doc": docs.take(owner),
+            "start": starts - bounds[owner],
+            "end": ends - bounds[owner],
+            "digest_high": high,
+            "digest_low": low,
+        }
+
+
+def _cut_marks(data: np.ndarray, bounds: np.ndarray, radius: int) -> np.ndarray:
+    """Whether there is a cut before each byte, and after the last."""
+    is_cut, lead = np.zeros(len(data) + 1, bool), GEAR_WINDOW + radius
+    is_cut[bounds] = True
+    for at in range(0, len(data), _STRETCH):
+        part = data[at : at + lead + _STRETCH + radius]
+        peaks = _peaks(gear_hashes(part), radius) + at
+        text = np.searchsorted(bounds, peaks, "right") - 1
+        # Closer to the ends of its text or part, a peak would depend on what lies beyond them.
+        inner = (peaks >= np.maximum(bounds[text], at) + lead) & (peaks + radius < bounds[text + 1])
+        is_cut[_next_break(part, peaks[inner] - at, radius) + at] = True
+    return is_cut
+
+
+def _echoes(data: np.ndarray, cuts: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The numbers of the chunks that have the same bytes as the one before them in their text."""
+    lengths = np.diff(cuts)
+    alike = np.flatnonzero((lengths[1:] == lengths[:-1]) & (owner[1:] == owner[:-1])) + 1
+    lengths = lengths[alike]
+    firsts = np.cumsum(lengths) - lengths
+    at = np.repeat(cuts[alike] - firsts, lengths) + np.arange(lengths.sum())
+    same = data[at] == data[at - np.repeat(lengths, lengths)]
+    return alike[np.logical_and.reduceat(same, firsts)]
 
 
 def _peaks(values: np.ndarray, radius: int) -> np.ndarray:
-    """The positions whose value is greater than the ``radius`` values on either side."""
+    """The positions whose value is no less than the ``radius`` values on either side.
+
+    Ties count, because in text with a period of at most ``radius`` bytes every maximum is tied.
+    """
     if len(values) <= 2 * radius:
         return np.zeros(0, np.int64)
     greatest, covered = values, 1
@@ -105,7 +139,7 @@ def _peaks(values: np.ndarray, radius: int) -> np.ndarray:
         greatest = np.maximum(greatest[:-step], greatest[step:])
         covered += step
     rivals = np.maximum(greatest[: -radius - 1], greatest[radius + 1 :])
-    return np.flatnonzero(values[radius:-radius] > rivals) + radius
+    return np.flatnonzero(values[radius:-radius] >= rivals) + radius
 
 
 def _next_break(data: np.ndarray, positions: np.ndarray, reach: int) -> np.ndarray:

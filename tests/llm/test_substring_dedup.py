@@ -1,5 +1,6 @@
 """Content-defined chunks, and the passages that they remove."""
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -26,10 +27,11 @@ def rolled(data: bytes) -> list[int]:
 def plain_chunks(data: bytes, radius: int = 24) -> list[bytes]:
     hashes, cuts = rolled(data), [0]
     for at in range(16 + radius, len(data) - radius):
-        rises = hashes[at - 1] < hashes[at] > hashes[at + 1]
-        if rises and hashes[at] > max(hashes[at - radius : at] + hashes[at + 1 : at + radius + 1]):
+        rises = hashes[at - 1] <= hashes[at] >= hashes[at + 1]
+        if rises and hashes[at] == max(hashes[at - radius : at + radius + 1]):
             words = [i + 1 for i in range(at, at + radius) if data[i] <= 32]
             cuts.append((words or [i for i in range(at, at + 4) if data[i] >> 6 != 2])[0])
+    cuts = sorted(set(cuts))
     return [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)], strict=True) if b > a]
 
 
@@ -47,6 +49,19 @@ def plain_dedup(texts: list[str | None]) -> list[str | None]:
     return results
 
 
+def repeated_passages(texts: list[str], n_words: int = 51) -> list[tuple[int, int, int]]:
+    """The text and byte range of each passage whose windows of words stand in earlier texts."""
+    first, passages = {}, []
+    for index, text in enumerate(texts):
+        data = text.encode()
+        words = [word.span() for word in re.finditer(rb"\S+", data)]
+        for (start, _), (_, end) in zip(words, words[n_words - 1 :], strict=False):
+            if first.setdefault(data[start:end], index) < index:
+                overlaps = passages and passages[-1][0] == index and start < passages[-1][2]
+                passages.append((index, passages.pop()[1] if overlaps else start, end))
+    return passages
+
+
 def test_gear_hashes_equal_the_rolling_form():
     data = prose(1, 100).encode()
     assert gear_hashes(np.frombuffer(data, np.uint8)).tolist() == rolled(data)
@@ -91,6 +106,44 @@ def test_finds_passages_of_51_words_and_leaves_stock_phrases(spark):
     assert {index for index, row in found.items() if row.removed} == set(range(300, 600))
 
 
+def test_finds_the_periodic_passages_that_a_brute_force_search_finds(spark):
+    # The junk is made up for the test.
+    units = ["spam ", "buy it now ", "one short line\n", "漢字 😀 ", "twenty-four bytes long. "]
+    passages = [prose(1, 51), *(unit * -(-51 // len(unit.split())) for unit in units)]
+    texts = [
+        f"{prose(100 + index, 30)} {passage} {prose(200 + index, 30)}"
+        for index, passage in enumerate(passages * 3)
+    ]
+    found = by_id(remove_repeated_passages(numbered(spark, texts)))
+    repeats = repeated_passages(texts)
+    assert len(repeats) == 2 * len(passages)
+    for index, start, end in repeats:
+        assert sum(max(min(b, end) - max(a, start), 0) for a, b in found[index].removed) >= 80
+    for index, row in found.items():
+        assert row.text.startswith(prose(100 + index, 30))
+        assert row.text.endswith(prose(200 + index, 30))
+    assert all(unit in found[index].text for index, unit in enumerate(units, 1))
+
+
+def test_a_run_of_one_byte_goes_without_a_chunk_per_byte(spark):
+    docs = numbered(spark, [f"{prose(n, 30)} {'=' * 100_000} {prose(n + 2, 30)}" for n in (0, 1)])
+    assert content_chunks(docs).count() < 40
+    assert all(row.n_removed_bytes > 99_800 for row in remove_repeated_passages(docs).collect())
+
+
+def test_a_text_of_several_megabytes_is_cut_as_in_one_pass(spark):
+    long = prose(1, 200_000)
+    texts = [f"{long} {'la ' * 400_000}{prose(2, 50)}", long[1_000_000:1_100_000]]
+    found = by_id(remove_repeated_passages(numbered(spark, texts)))
+    assert [found[0].text, found[1].text] == plain_dedup(texts)
+
+
+def test_equal_chunks_of_neighbouring_texts_both_count(spark):
+    docs = documents(spark, [(2, "the same"), (1, "the same")]).coalesce(1)
+    found = by_id(remove_repeated_passages(docs, min_repeat=1))
+    assert (found[1].text, found[2].text) == ("the same", "")
+
+
 def test_null_ids_come_first_and_repeated_rows_are_one_document(spark):
     a, b, c = (prose(seed, 60) for seed in range(3))
     docs = documents(spark, [(None, a), (1, a), (2, b), (2, b), (2, c), (3, c)])
