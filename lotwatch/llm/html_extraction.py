@@ -22,8 +22,6 @@ from lotwatch.llm.rows import with_fields
 
 # The density formula divides by the page's share of link text, which is taken as at least this.
 _LEAST_LINK_SHARE = 0.1
-# Away from the heart, a subtree is content too from this share of the heart's density sum on.
-_RIVAL_SHARE = 0.5
 # Parts of running text, which the heart holds but never is.
 _PROSE = PARAGRAPHS | {"dl", "figure", "ol", "ul"}
 _CONTAINERS = BLOCKS - _PROSE
@@ -169,20 +167,54 @@ def _path(node: Node | None) -> Iterator[Node]:
 def _regions(nodes: list[Node], heart: Node, threshold: float) -> list[Node]:
     """The heart, and the content in dense branches off its path to the body, in page order."""
     regions = [heart]
+    lengths = [node.chars for node in nodes[heart.start : heart.end] if node.tag == "p"]
+    usual = sum(lengths) / (len(lengths) or 1)
     for inner, outer in pairwise(_path(heart)):
         for node in _children(nodes, outer):
             if node is inner:
                 continue
             if inner is heart and _continues(heart, node):
                 regions.append(node)
-            elif node.densest and node.density >= threshold:
-                rival = nodes[node.densest]
-                n_paragraphs = sum(child.tag in _PROSE for child in _children(nodes, rival))
-                if n_paragraphs > 1 and rival.density_sum >= _RIVAL_SHARE * heart.density_sum:
-                    regions.append(rival)
+            elif _passes(node, threshold) and not _is_stray_line(nodes, node, threshold, usual):
+                regions += [node] if inner is heart else _content(nodes, node, threshold)
     return sorted(regions, key=lambda region: region.start)
 
 
+def _passes(node: Node, threshold: float) -> bool:
+    """Whether a node is or holds a block of more than links, and reaches the threshold."""
+    has_block = node.tag in _PROSE or node.densest is not None
+    return has_block and node.chars > node.link_chars and node.density >= threshold
+
+
+def _content(nodes: list[Node], branch: Node, threshold: float) -> Iterator[Node]:
+    """The prose and densest container of a branch and of each passing child in turn, none twice."""
+    marked, waiting = {}, [branch]
+    while waiting:
+        node = waiting.pop()
+        found = node if node.tag in _PROSE else nodes[node.densest]
+        marked[found.start] = found
+        if node.start not in marked:
+            below = _children(nodes, node)
+            waiting += (child for child in below if _passes(child, threshold) or _is_prose(child))
+    end = 0
+    for start, node in sorted(marked.items()):
+        if start >= end:
+            end = node.end
+            yield node
+
+
+def _is_stray_line(nodes: list[Node], branch: Node, threshold: float, usual: float) -> bool:
+    """Whether a branch is one line, not marked as prose and shorter than a ``usual`` paragraph."""
+    if any(node.tag in _PROSE for node in nodes[branch.start : branch.end]):
+        return False
+    lines = [line for block in _blocks(nodes, branch, threshold) if (line := block.strip())]
+    return len(lines) == 1 and len(lines[0]) < usual
+
+
+def _is_prose(node: Node) -> bool:
+    return node.tag in _PROSE and 2 * node.link_chars <= node.chars
+
+
 def _continues(heart: Node, sibling: Node) -> bool:
     """Whether a sibling is a title or paragraph beside the heart, or a section like it."""
     alike = (sibling.tag, sibling.classes) == (heart.tag, heart.classes)

@@ -40,6 +40,7 @@ DESIGNS = [
     '<p hidden>{note}</p><div style="display: none">{note}</div><noscript>{note}</noscript>',
     "<div>{links}</div><div>{title}{first}{second}</div><div>{talk}</div>",
     "<h1>Site</h1><article>{title}{first}{second}</article>{talk}",
+    "<div>{links}</div><div>{title}{first}{second}</div><div>{note}</div>",
 ]
 
 
@@ -48,6 +49,31 @@ def test_finds_the_article(design):
     assert main_text(design.format(**PARTS)).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", "<div>{}</div>", "{}<br><br>"])
+@pytest.mark.parametrize(
+    "story",
+    [
+        "<div>{}{}{}{}{}{}</div><div>{}{}</div>",
+        "<div>{}</div><div>{}{}{}{}{}{}</div><div>{}</div>",
+        "<div><div>{}{}{}{}{}{}</div></div><div><div>{}{}</div></div>",
+        "<div><div>{}{}{}{}{}{}</div></div><div><div>{}{}{}</div>{links}<div>{}{}</div></div>",
+    ],
+)
+def test_a_story_split_unevenly_over_plain_divs_stays_whole(story, paragraph):
+    blocks = [prose(seed, 60)[:299] + "." for seed in range(story.count("{}"))]
+    page = f"<div>{{links}}</div><div>{story}<aside><p>{{note}}</p></aside></div>{{links}}"
+    assert main_text(page.format(*map(paragraph.format, blocks), **PARTS)).split("\n") == blocks
+
+
+@pytest.mark.parametrize("depth", [1, 2000])
+def test_headings_and_paragraphs_between_the_parts_of_a_story_stay(depth):
+    lead, *body = (prose(seed, 50 * depth) for seed in range(9))
+    part = "<div>" * depth + "<h2>More</h2><div><p>{}<p>{}</div>" + "</div>" * depth
+    page = "{links}" * depth + "<p>{}</p><div><div>" + "<p>{}" * 6 + "</div></div>" + part
+    found = main_text(page.format(lead, *body, **PARTS)).split("\n")
+    assert found == [lead, *body[:6], "More", *body[6:]]
+
+
 def test_sections_that_open_with_a_linked_heading_are_no_posts():
     part = '<div class=part><h2><a href="#top">Part</a></h2><p>{}</p></div>'
     page = "<div class=part>{title}{first}</div>".format(**PARTS)
