@@ -55,15 +55,16 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_layout(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's shard and slot, and the shard that it would have with one shard more."""
+    """Each document's shard and slot, and the shard that it would have with one shard more.
+
+    Size and checksum are those of the text as it arrives in its slot.
+    """
+    docs = read_table(spark, folder, "documents")
     content = F.coalesce("text", F.lit("")).cast("binary")
-    digests = read_table(spark, folder, "documents").select(
+    return assign_shards(docs, TOPOLOGY, ties=F.crc32(content)).select(
         "doc_id",
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
-    )
-    return assign_shards(digests, TOPOLOGY, ties=F.col("text_crc32")).select(
-        *digests.columns,
         F.lit("key").alias("law"),
         "shard",
         "slot",

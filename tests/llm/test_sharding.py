@@ -107,3 +107,14 @@ def test_query_digests_every_document(spark, sample):
         assert (row.size, row.text_crc32) == (len(data) + 1, crc32(data))
         assert row.shard in range(8) and row.grown_shard in (row.shard, 8)
     assert_gapless(found.values())
+
+
+def test_query_digests_the_texts_as_they_leave_the_sharding(spark, sample, monkeypatch):
+    def with_longer_texts(docs, *args, **kwargs):
+        return assign_shards(docs, *args, **kwargs).withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr("lotwatch.llm.queries.assign_shards", with_longer_texts)
+    found = by_id(shard_layout(spark, sample))
+    for doc in read_table(spark, sample, "documents").collect():
+        row, data = found[doc.doc_id], f"{doc.text}!".encode()
+        assert (row.size, row.text_crc32) == (len(data) + 1, crc32(data))
