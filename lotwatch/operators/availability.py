@@ -52,18 +52,19 @@ def daily_envelope(
     of_slots = [name for name in maxima if name in slots.columns]
     of_schedules = [name for name in maxima if name not in of_slots]
     owners = schedule_owners(schedules, *of_schedules)
-
-    def condense(rows: DataFrame, owner: str, further: Sequence[str]) -> DataFrame:
-        return rows.groupBy(owner, "avail_date", *per).agg(
-            *(extreme(name).alias(name) for name, (extreme, _) in _EXTREMES.items()),
-            *(F.max(name).alias(name) for name in further),
-        )
-
     counts = {name: F.col(column) for name, (_, column) in _EXTREMES.items()}
     slices = slots.where(is_time_slice()).withColumns(counts)
     if not fits_broadcast(owners):
-        slices = condense(slices, "schedule_id", of_slots)
-    return condense(slices.join(owners, "schedule_id"), "lot_id", maxima)
+        slices = merge_envelopes(slices, [*SCHEDULE_DAY, *per], of_slots)
+    return merge_envelopes(slices.join(owners, "schedule_id"), [*LOT_DAY, *per], maxima)
+
+
+def merge_envelopes(parts: DataFrame, keys: Sequence[str], maxima: Sequence[str] = ()) -> DataFrame:
+    """One envelope around all ``parts`` with the same ``keys``, and their further ``maxima``."""
+    return parts.groupBy(*keys).agg(
+        *(extreme(name).alias(name) for name, (extreme, _) in _EXTREMES.items()),
+        *(F.max(name).alias(name) for name in maxima),
+    )
 
 
 def lot_days(slots: DataFrame, schedules: DataFrame) -> DataFrame:

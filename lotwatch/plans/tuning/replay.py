@@ -14,6 +14,7 @@ from lotwatch.operators.availability import (
     LOT_DAY,
     SLOT,
     daily_envelope,
+    merge_envelopes,
     newest_readings,
     sold_out_days,
 )
@@ -21,6 +22,7 @@ from lotwatch.operators.intervals import join_periods
 from lotwatch.operators.listings import with_lot
 from lotwatch.operators.ordered import value_periods, with_previous
 from lotwatch.operators.prices import dated_edits
+from lotwatch.operators.sizing import spread, tasks_for
 from lotwatch.plans.alerts.price_updates import price_cutoff
 from lotwatch.plans.alerts.state import RUN_BLOCK, readable_runs
 from lotwatch.session import materialize, new_folder
@@ -28,6 +30,9 @@ from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sinks.table import StoredTable
 from lotwatch.sources.tables import Source, Tables
 
+# About how many runs go by before a reading is replaced. It only sizes tasks.
+_RUNS_PER_READING = 6
+
 
 def price_alert_backfill(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
@@ -74,16 +79,13 @@ def soldout_alert_backfill(
     readings = tables.availability_updates.where(is_time_slice())
     past = F.col("avail_date") < settings.today
 
-    def sold_out(slots: DataFrame, *per: str) -> DataFrame:
-        envelope = daily_envelope(slots, tables.schedules, per=per)
+    def sold_out(envelope: DataFrame) -> DataFrame:
         return sold_out_days(envelope, tables.listings, tables.listing_attrs, settings)
 
-    known = join_periods(runs, "run_gmt", _as_runs_knew_them(readings, runs))
-    coming = known.where(F.col("avail_date") >= F.col("run_ts").cast("date"))
-    in_the_end = sold_out(newest_readings(readings.where(past)))
+    in_the_end = sold_out(daily_envelope(newest_readings(readings.where(past)), tables.schedules))
     run_before = F.lag("run_ts").over(Window.partitionBy(*LOT_DAY).orderBy("run_ts"))
     alerts = (
-        sold_out(coming, "run_ts", "last_run")
+        sold_out(_envelopes_by_run(readings, tables.schedules, runs))
         .join(in_the_end.select(*LOT_DAY, F.lit(True).alias("full")), LOT_DAY, "left")
         .select(
             "run_ts",
@@ -170,6 +172,21 @@ def _replace_runs(path: str, partition: Column, runs: DataFrame, alerts: DataFra
     return history.read()
 
 
+def _envelopes_by_run(readings: DataFrame, schedules: DataFrame, runs: DataFrame) -> DataFrame:
+    """The envelope of each coming lot-day as each run knew it.
+
+    A reading holds for many runs. It is repeated for them only once its lot-day is gathered in
+    one task, so the repeats pass no shuffle. The runs, a few a day, go to every task.
+    """
+    slots = _as_runs_knew_them(readings, runs)
+    periods = daily_envelope(slots, schedules, per=["after", "until"])
+    cores = runs.sparkSession.sparkContext.defaultParallelism
+    gathered = spread(periods, tasks_for(readings, _RUNS_PER_READING) or cores, *LOT_DAY)
+    known = join_periods(F.broadcast(runs), "run_gmt", gathered)
+    coming = known.where(F.col("avail_date") >= F.col("run_ts").cast("date"))
+    return merge_envelopes(coming, [*LOT_DAY, "run_ts", "last_run"])
+
+
 def _as_runs_knew_them(readings: DataFrame, runs: DataFrame) -> DataFrame:
     """Each slot's newest reading for the runs ``after`` one GMT time and ``until`` another.
 
