@@ -20,6 +20,7 @@ from lotwatch.operators.listings import (
     schedule_owners,
     with_lot,
 )
+from lotwatch.operators.sizing import spread, tasks_for
 from lotwatch.operators.skew import fits_broadcast, salted_join, skew_join
 from lotwatch.session import materialize
 from lotwatch.settings import Settings
@@ -48,15 +49,23 @@ def daily_envelope(
     are condensed per schedule first, so that the largest table is shuffled only in reduced form
     and a schedule that reports by the minute weighs no more in the join than any other. Columns
     ``per`` tell several states of the same slots apart.
+
+    Condensed rows are nearly as many as the lot-days, so for a large table the join and the last
+    aggregate run in separate tasks, whose number follows the table's size.
     """
     of_slots = [name for name in maxima if name in slots.columns]
     of_schedules = [name for name in maxima if name not in of_slots]
     owners = schedule_owners(schedules, *of_schedules)
     counts = {name: F.col(column) for name, (_, column) in _EXTREMES.items()}
     slices = slots.where(is_time_slice()).withColumns(counts)
-    if not fits_broadcast(owners):
-        slices = merge_envelopes(slices, [*SCHEDULE_DAY, *per], of_slots)
-    return merge_envelopes(slices.join(owners, "schedule_id"), [*LOT_DAY, *per], maxima)
+    if fits_broadcast(owners):
+        owned = slices.join(owners, "schedule_id")
+    else:
+        n_tasks = tasks_for(slots)
+        days = merge_envelopes(slices, [*SCHEDULE_DAY, *per], of_slots)
+        days, owners = (spread(side, n_tasks, "schedule_id") for side in (days, owners))
+        owned = spread(days.join(owners, "schedule_id"), n_tasks, *LOT_DAY)
+    return merge_envelopes(owned, [*LOT_DAY, *per], maxima)
 
 
 def merge_envelopes(parts: DataFrame, keys: Sequence[str], maxima: Sequence[str] = ()) -> DataFrame:

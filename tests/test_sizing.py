@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotwatch import jobs
 from tests.support import assert_meets_definition
@@ -36,7 +37,24 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def sized_shuffles(rows):
+    """The keys of the shuffles that Spark may not merge into fewer tasks, from last to first."""
+    found = re.findall(r"partitioning\((.*), \d+\), REPARTITION_BY_NUM", plan_of(rows))
+    return [re.findall(r"(\w+)#", keys) for keys in found]
+
+
+def largest_share_of_a_task(rows):
+    tasks = rows.withColumn("task", F.spark_partition_id()).toPandas().task
+    return tasks.value_counts(normalize=True).max()
+
+
 def test_replay_shuffles_no_reading_once_per_run(outgrown, sample, written):
     job = jobs.soldout_alert_backfill
     assert_meets_definition(job(outgrown, sample), job, sample)
     assert not re.search(r"Exchange hashpartitioning\(.*avail_date.*run_ts", plan_of(written[-1]))
+
+
+def test_picked_counts_are_joined_and_condensed_in_sized_tasks(outgrown, sample):
+    rows = jobs.attr_conditional_pick(outgrown, sample)
+    assert sized_shuffles(rows) == [["lot_id", "avail_date"], ["schedule_id"], ["schedule_id"]]
+    assert_meets_definition(rows, jobs.attr_conditional_pick, sample)
