@@ -8,10 +8,15 @@ steps that hold nearly all their rows there name their number of tasks themselve
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lotwatch.operators.frames import unused_name
 
 # The session setting for how many stored bytes of input one such task works on.
 TASK_BYTES_KEY = "spark.lotwatch.storedBytesPerTask"
 _TASK_BYTES = 8 * 2**20
+# Neighbouring rows compress well, so 2 ** _BLOCK_BITS of them share a position.
+_BLOCK_BITS = 10
 
 
 def tasks_for(rows: DataFrame, fan_out: int = 1) -> int | None:
@@ -31,3 +36,16 @@ def tasks_for(rows: DataFrame, fan_out: int = 1) -> int | None:
 def spread(rows: DataFrame, n_tasks: int | None, *keys: str) -> DataFrame:
     """Do the shuffle that a following step on ``keys`` needs, into ``n_tasks`` if given."""
     return rows.repartition(n_tasks, *keys) if n_tasks else rows
+
+
+def sorted_in_tasks(scanned: DataFrame, column: str) -> DataFrame:
+    """Rows straight from a scan, in order of ``column`` within each task.
+
+    A large table is first cut into ranges, so that no task sorts a whole split. A frequent value
+    is cut by its rows' positions, which a retried scan finds again.
+    """
+    if n_tasks := tasks_for(scanned):
+        block, position = unused_name(scanned, "block"), F.monotonically_increasing_id()
+        blocks = scanned.withColumn(block, F.shiftright(position, _BLOCK_BITS))
+        scanned = blocks.repartitionByRange(n_tasks, column, block).drop(block)
+    return scanned.sortWithinPartitions(column)

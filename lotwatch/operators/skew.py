@@ -11,7 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.operators.frames import unused_name
+from lotwatch.operators.frames import stack, unused_name
+from lotwatch.operators.sizing import spread, tasks_for
 
 # A key is salted from this share of the rows on.
 HOT_SHARE = 0.01
@@ -52,8 +53,7 @@ def salted_join(
     """
     if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, keys, how)
-    key = F.xxhash64(*keys)
-    hot = key.isin([row.value for row in frequent_values(rows, key, HOT_SHARE).collect()])
+    hot = _is_hot(rows, keys)
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_salts = F.when(hot, n_partitions).otherwise(1)
     salt = unused_name(rows, "salt")
@@ -71,6 +71,19 @@ def tag_repeats(scanned: DataFrame, tag: str) -> DataFrame:
     return scanned.withColumn(tag, _row_tag())
 
 
+def count_copies(scanned: DataFrame) -> DataFrame:
+    """Each distinct row of a stored table, with its ``count``.
+
+    Where most rows are unique, counting before the shuffle only holds a whole split in memory. A
+    large table is therefore shuffled first, except for rows so frequent as to swamp a task.
+    """
+    columns, parts = scanned.columns, [scanned]
+    if n_tasks := tasks_for(scanned):
+        hot = _is_hot(scanned, columns)
+        parts = [spread(scanned.where(~hot), n_tasks, *columns), scanned.where(hot)]
+    return stack(part.groupBy(*columns).count() for part in parts)
+
+
 def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     """Each ``value`` that more than ``share`` of the rows have, with ``approx_rows`` of ``n_rows``.
 
@@ -98,6 +111,11 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     )
 
 
+def _is_hot(rows: DataFrame, keys: list[str]) -> Column:
+    key = F.xxhash64(*keys)
+    return key.isin([row.value for row in frequent_values(rows, key, HOT_SHARE).collect()])
+
+
 def _row_tag() -> Column:
     """A hash of a row's position. A retried scan reads in the same order, so it tags alike."""
     return F.xxhash64(F.monotonically_increasing_id())

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.operators.frames import stack
+from lotwatch.operators.skew import count_copies
 from lotwatch.session import concurrently, new_folder
 from lotwatch.sinks.versions import StoredFolder
 from lotwatch.sources.schemas import SCHEMAS, SNAPSHOT_TABLES
@@ -55,7 +56,7 @@ def _load(tables: Tables, name: str, folder: str) -> DataFrame:
 
 
 def _account(name: str, n_read: int, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
-    copies = loaded.groupBy(*loaded.columns).count().select("count")
+    copies = count_copies(loaded).select("count")
     n_loaded = F.zeroifnull(F.sum("count"))
     return stack([copies, rejected.select("null_column")]).select(
         F.lit(name).alias("table_name"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.files import FileSystem
 from lotwatch.functions.clock import week_start
+from lotwatch.operators.sizing import sorted_in_tasks
 from lotwatch.session import concurrently
 from lotwatch.sources.schemas import SCHEMAS, column_types
 
@@ -121,7 +122,7 @@ def write_source_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
         writer = by_week.hint("rebalance", EDIT_WEEK).write.partitionBy(EDIT_WEEK)
     elif name == "rolling_availability":
         # In date order, the row groups and pages of past dates can be skipped.
-        writer = rows.sortWithinPartitions("avail_date").write
+        writer = sorted_in_tasks(rows, "avail_date").write
     else:
         writer = rows.write
     writer.parquet(f"{folder}/{name}.parquet")

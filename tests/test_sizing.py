@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch import jobs
-from tests.support import assert_meets_definition
+from lotwatch.operators.sizing import sorted_in_tasks
+from lotwatch.operators.skew import count_copies
+from tests.support import assert_meets_definition, assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +60,20 @@ def test_picked_counts_are_joined_and_condensed_in_sized_tasks(outgrown, sample)
     rows = jobs.attr_conditional_pick(outgrown, sample)
     assert sized_shuffles(rows) == [["lot_id", "avail_date"], ["schedule_id"], ["schedule_id"]]
     assert_meets_definition(rows, jobs.attr_conditional_pick, sample)
+
+
+def test_load_sorts_and_counts_availability_in_sized_tasks(outgrown, sample, written):
+    account = jobs.source_snapshot_load(outgrown, sample)
+    assert any("end_time" in keys for keys in sized_shuffles(account))
+    assert any("avail_date" in keys for rows in written for keys in sized_shuffles(rows))
+    assert_meets_definition(account, jobs.source_snapshot_load, sample)
+
+
+def test_a_row_that_fills_half_a_table_is_counted_early_and_sorted_in_parts(outgrown):
+    rows = outgrown.range(60_000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"))
+    counted = count_copies(rows)
+    assert "Union" in plan_of(counted)
+    assert_same_rows(counted, rows_of(rows.groupBy("key").count()))
+    in_order = sorted_in_tasks(rows, "key")
+    assert_same_rows(in_order, rows_of(rows))
+    assert largest_share_of_a_task(in_order) < 0.1
