@@ -77,3 +77,9 @@ def test_a_row_that_fills_half_a_table_is_counted_early_and_sorted_in_parts(outg
     in_order = sorted_in_tasks(rows, "key")
     assert_same_rows(in_order, rows_of(rows))
     assert largest_share_of_a_task(in_order) < 0.1
+
+
+def test_no_task_holds_much_of_a_large_envelope(outgrown, sample):
+    rows = jobs.availability_envelope(outgrown, sample)
+    assert largest_share_of_a_task(rows) < 0.1
+    assert_meets_definition(rows, jobs.availability_envelope, sample)
