@@ -83,3 +83,9 @@ def test_no_task_holds_much_of_a_large_envelope(outgrown, sample):
     rows = jobs.availability_envelope(outgrown, sample)
     assert largest_share_of_a_task(rows) < 0.1
     assert_meets_definition(rows, jobs.availability_envelope, sample)
+
+
+def test_stored_utilization_is_condensed_in_sized_tasks(outgrown, sample, written):
+    rows = jobs.lot_day_utilization(outgrown, sample)
+    assert ["lot_id", "avail_date"] in sized_shuffles(written[-1])
+    assert_meets_definition(rows, jobs.lot_day_utilization, sample)
