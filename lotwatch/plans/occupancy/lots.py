@@ -13,6 +13,7 @@ from lotwatch.operators.availability import (
     lot_days,
 )
 from lotwatch.operators.listings import counting_rules
+from lotwatch.operators.sizing import spread, tasks_for
 from lotwatch.session import new_folder
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sinks.table import StoredTable
@@ -90,7 +91,7 @@ def capacity_changes(
         & ~reaches(settings.threshold, capacity="previous_capacity")
     )
     return (
-        lot_days(tables.rolling_availability, tables.schedules)
+        _by_lot(lot_days(tables.rolling_availability, tables.schedules), tables)
         .where(F.col("capacity").isNotNull())
         .select(
             "*",
@@ -102,6 +103,10 @@ def capacity_changes(
     )
 
 
+def _by_lot(days: DataFrame, tables: Tables) -> DataFrame:
+    return spread(days, tasks_for(tables.rolling_availability), "lot_id")
+
+
 def _ruled_lot_days(tables: Tables, settings: Settings) -> DataFrame:
     rules = counting_rules(tables.listing_attrs, settings.counting_rule_key).distinct()
     envelope = daily_envelope(tables.rolling_availability, tables.schedules)

@@ -89,3 +89,9 @@ def test_stored_utilization_is_condensed_in_sized_tasks(outgrown, sample, writte
     rows = jobs.lot_day_utilization(outgrown, sample)
     assert ["lot_id", "avail_date"] in sized_shuffles(written[-1])
     assert_meets_definition(rows, jobs.lot_day_utilization, sample)
+
+
+def test_no_task_compares_the_capacities_of_many_lots(outgrown, sample):
+    rows = jobs.capacity_changes(outgrown, sample)
+    assert largest_share_of_a_task(rows) < 0.2
+    assert_meets_definition(rows, jobs.capacity_changes, sample)
