@@ -50,7 +50,8 @@ def occupancy_trend(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables(spark, source)
     by_date = Window.partitionBy("lot_id").orderBy(F.unix_date("avail_date"))
     past_week = by_date.rangeBetween(-6, 0)
-    return counted_lot_days(tables.rolling_availability, tables.schedules).select(
+    days = counted_lot_days(tables.rolling_availability, tables.schedules)
+    return _by_lot(days, tables).select(
         *LOT_DAY,
         "utilization",
         F.avg("utilization").over(past_week).alias("mean_7d"),

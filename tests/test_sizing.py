@@ -95,3 +95,9 @@ def test_no_task_compares_the_capacities_of_many_lots(outgrown, sample):
     rows = jobs.capacity_changes(outgrown, sample)
     assert largest_share_of_a_task(rows) < 0.2
     assert_meets_definition(rows, jobs.capacity_changes, sample)
+
+
+def test_no_task_holds_the_trends_of_many_lots(outgrown, sample):
+    rows = jobs.occupancy_trend(outgrown, sample)
+    assert largest_share_of_a_task(rows) < 0.1
+    assert_meets_definition(rows, jobs.occupancy_trend, sample)
