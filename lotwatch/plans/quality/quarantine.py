@@ -19,14 +19,14 @@ def availability_quarantine(
 ) -> DataFrame:
     """Set aside and return the availability rows that would distort alerts, each with a reason.
 
-    One pass writes both parts of the output, ``clean`` and ``quarantine``, which appear together
-    and between them hold exactly the input.
+    The parts of the output, ``clean`` and ``quarantine``, appear together and between them hold
+    exactly the input. Each is written in a pass of its own, so that no task has to sort its rows.
     """
     tables = Tables(spark, source)
-    verdict = F.nvl2("reason", F.lit(QUARANTINE), F.lit(CLEAN))
-    path = output or new_folder(spark, "checked_slots")
-    table = StoredTable(spark, path, partition=verdict, gather=False)
-    table.overwrite(with_fault(tables.rolling_availability, tables.schedules))
+    checked = with_fault(tables.rolling_availability, tables.schedules)
+    faulty = F.col("reason").isNotNull()
+    table = StoredTable(spark, output or new_folder(spark, "checked_slots"))
+    table.overwrite_partitions({CLEAN: checked.where(~faulty), QUARANTINE: checked.where(faulty)})
     return table.read([QUARANTINE])
 
 

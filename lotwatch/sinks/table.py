@@ -95,6 +95,20 @@ class StoredTable(VersionedOutput):
         self.write(rows, replacing=self.parts)
         return self.read()
 
+    def overwrite_partitions(self, partitions: Mapping[str, DataFrame]) -> None:
+        """Replace the whole table by a few named partitions, which appear together.
+
+        Each is streamed to its own folder, whereas ``overwrite`` sorts a task's rows to part them.
+        """
+        if not self._declared:
+            self._schema = next(iter(partitions.values())).schema.toNullable()
+        folder = self.fresh_folder()
+        parts = {name: [f"{folder}/{_PART}={name}"] for name in partitions}
+        for name, rows in partitions.items():
+            conformed = rows.select(self._schema.names).to(self._schema)
+            conformed.write.parquet(f"{self.path}/{parts[name][0]}")
+        self.publish(parts, {"schema": self._schema.toDDL()})
+
     def write(
         self,
         rows: DataFrame,

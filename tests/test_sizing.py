@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lotwatch import jobs
@@ -101,3 +102,9 @@ def test_no_task_holds_the_trends_of_many_lots(outgrown, sample):
     rows = jobs.occupancy_trend(outgrown, sample)
     assert largest_share_of_a_task(rows) < 0.1
     assert_meets_definition(rows, jobs.occupancy_trend, sample)
+
+
+def test_quarantine_is_written_without_the_sort_of_a_partitioned_write(spark, odd, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("rows are sorted"))
+    job = jobs.availability_quarantine
+    assert_meets_definition(job(spark, odd), job, odd)
