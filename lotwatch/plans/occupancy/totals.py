@@ -8,6 +8,7 @@ from lotwatch.functions.occupancy import occupied_spaces, percent, reaches
 from lotwatch.functions.sketches import approx_percentiles
 from lotwatch.operators.availability import counted_lot_days
 from lotwatch.operators.listings import lot_airports, lot_parents
+from lotwatch.operators.sizing import spread, tasks_for
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sources.tables import Source, Tables
 
@@ -70,4 +71,6 @@ def _space_totals() -> list[Column]:
 
 def _airport_lot_days(tables: Tables) -> DataFrame:
     airports = lot_airports(tables.listings, tables.near_me, tables.near_me_listings)
-    return counted_lot_days(tables.rolling_availability, tables.schedules).join(airports, "lot_id")
+    days = counted_lot_days(tables.rolling_availability, tables.schedules)
+    n_tasks = tasks_for(tables.rolling_availability)
+    return spread(days, n_tasks, "lot_id").join(spread(airports, n_tasks, "lot_id"), "lot_id")

@@ -108,3 +108,10 @@ def test_quarantine_is_written_without_the_sort_of_a_partitioned_write(spark, od
     monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("rows are sorted"))
     job = jobs.availability_quarantine
     assert_meets_definition(job(spark, odd), job, odd)
+
+
+def test_lot_days_meet_their_airports_in_sized_tasks(spark, outgrown, sample):
+    rows, plain = (jobs.utilization_quantiles_approx(each, sample) for each in (outgrown, spark))
+    assert sized_shuffles(rows).count(["lot_id"]) == 2
+    exact = ["near_id", "weekday", "n_lot_days"]
+    assert_same_rows(rows.select(exact), rows_of(plain.select(exact)))
