@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.clock import each_date, noon
 from lotwatch.functions.occupancy import has_usable_counts, is_time_slice
-from lotwatch.operators.availability import COUNTS, SLOT
+from lotwatch.operators.availability import COUNTS, LOT_DAY, SLOT
 from lotwatch.operators.frames import stack
 from lotwatch.operators.listings import with_lot
+from lotwatch.operators.sizing import spread, tasks_for
 from lotwatch.operators.skew import skew_join
 
 EDIT = ["schedule_id", "last_modified", "listing_price"]
@@ -71,9 +72,10 @@ def price_calendar(
         "lot_id", "avail_date", F.struct("start_ts", "schedule_id", "current_price").alias("offer")
     )
     standing = base_prices(listing_prices).withColumn("avail_date", each_date(first, last))
+    n_tasks = tasks_for(stack([schedules, listing_prices]), fan_out=(last - first).days + 1)
     return (
-        stack([offers, standing])
-        .groupBy("lot_id", "avail_date")
+        spread(stack([offers, standing]), n_tasks, *LOT_DAY)
+        .groupBy(*LOT_DAY)
         .agg(F.max("offer").alias("offer"), F.max("base_price").alias("base_price"))
         .select(
             "lot_id",

@@ -115,3 +115,9 @@ def test_lot_days_meet_their_airports_in_sized_tasks(spark, outgrown, sample):
     assert sized_shuffles(rows).count(["lot_id"]) == 2
     exact = ["near_id", "weekday", "n_lot_days"]
     assert_same_rows(rows.select(exact), rows_of(plain.select(exact)))
+
+
+def test_no_task_holds_much_of_a_large_price_calendar(outgrown, sample):
+    rows = jobs.effective_daily_price(outgrown, sample)
+    assert largest_share_of_a_task(rows) < 0.1
+    assert_meets_definition(rows, jobs.effective_daily_price, sample)
