@@ -21,7 +21,7 @@ from lotwatch.operators.listings import (
     with_lot,
 )
 from lotwatch.operators.sizing import spread, tasks_for
-from lotwatch.operators.skew import fits_broadcast, salted_join, skew_join
+from lotwatch.operators.skew import fits_broadcast, is_hot, salted_join, skew_join
 from lotwatch.session import materialize
 from lotwatch.settings import Settings
 
@@ -41,7 +41,11 @@ _EXTREMES = {
 
 
 def daily_envelope(
-    slots: DataFrame, schedules: DataFrame, maxima: Sequence[str] = (), per: Sequence[str] = ()
+    slots: DataFrame,
+    schedules: DataFrame,
+    maxima: Sequence[str] = (),
+    per: Sequence[str] = (),
+    rescan: bool = False,
 ) -> DataFrame:
     """The extremes of each lot-day's time slices, and the ``maxima`` of columns of either input.
 
@@ -52,6 +56,9 @@ def daily_envelope(
 
     Condensed rows are nearly as many as the lot-days, so for a large table the join and the last
     aggregate run in separate tasks, whose number follows the table's size.
+
+    With ``rescan``, for slots that are cheap to read three times, only those of the busiest
+    schedules are condensed before the join, which spares all others a shuffle.
     """
     of_slots = [name for name in maxima if name in slots.columns]
     of_schedules = [name for name in maxima if name not in of_slots]
@@ -59,13 +66,24 @@ def daily_envelope(
     counts = {name: F.col(column) for name, (_, column) in _EXTREMES.items()}
     slices = slots.where(is_time_slice()).withColumns(counts)
     if fits_broadcast(owners):
-        owned = slices.join(owners, "schedule_id")
+        return merge_envelopes(slices.join(owners, "schedule_id"), [*LOT_DAY, *per], maxima)
+    n_tasks = tasks_for(slots)
+
+    def condensed(rows: DataFrame) -> DataFrame:
+        return merge_envelopes(rows, [*SCHEDULE_DAY, *per], of_slots)
+
+    def owned(rows: DataFrame) -> DataFrame:
+        left, right = (spread(side, n_tasks, "schedule_id") for side in (rows, owners))
+        return left.join(right, "schedule_id")
+
+    if rescan:
+        busy = is_hot(slices, ["schedule_id"])
+        early = condensed(slices.where(busy))
+        joined = owned(slices.where(~busy).select(early.columns).union(early))
+        days = merge_envelopes(joined, ["schedule_id", *LOT_DAY, *per], maxima).drop("schedule_id")
     else:
-        n_tasks = tasks_for(slots)
-        days = merge_envelopes(slices, [*SCHEDULE_DAY, *per], of_slots)
-        days, owners = (spread(side, n_tasks, "schedule_id") for side in (days, owners))
-        owned = spread(days.join(owners, "schedule_id"), n_tasks, *LOT_DAY)
-    return merge_envelopes(owned, [*LOT_DAY, *per], maxima)
+        days = owned(condensed(slices))
+    return merge_envelopes(spread(days, n_tasks, *LOT_DAY), [*LOT_DAY, *per], maxima)
 
 
 def merge_envelopes(parts: DataFrame, keys: Sequence[str], maxima: Sequence[str] = ()) -> DataFrame:

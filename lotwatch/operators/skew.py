@@ -53,7 +53,7 @@ def salted_join(
     """
     if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, keys, how)
-    hot = _is_hot(rows, keys)
+    hot = is_hot(rows, keys)
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_salts = F.when(hot, n_partitions).otherwise(1)
     salt = unused_name(rows, "salt")
@@ -79,11 +79,17 @@ def count_copies(scanned: DataFrame) -> DataFrame:
     """
     columns, parts = scanned.columns, [scanned]
     if n_tasks := tasks_for(scanned):
-        hot = _is_hot(scanned, columns)
+        hot = is_hot(scanned, columns)
         parts = [spread(scanned.where(~hot), n_tasks, *columns), scanned.where(hot)]
     return stack(part.groupBy(*columns).count() for part in parts)
 
 
+def is_hot(rows: DataFrame, keys: list[str]) -> Column:
+    """Whether a row's ``keys`` are among those that one scan of ``rows`` finds to be hot."""
+    key = F.xxhash64(*keys)
+    return key.isin([row.value for row in frequent_values(rows, key, HOT_SHARE).collect()])
+
+
 def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     """Each ``value`` that more than ``share`` of the rows have, with ``approx_rows`` of ``n_rows``.
 
@@ -111,11 +117,6 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     )
 
 
-def _is_hot(rows: DataFrame, keys: list[str]) -> Column:
-    key = F.xxhash64(*keys)
-    return key.isin([row.value for row in frequent_values(rows, key, HOT_SHARE).collect()])
-
-
 def _row_tag() -> Column:
     """A hash of a row's position. A retried scan reads in the same order, so it tags alike."""
     return F.xxhash64(F.monotonically_increasing_id())

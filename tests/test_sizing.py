@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from lotwatch import jobs
 from lotwatch.operators.sizing import sorted_in_tasks
 from lotwatch.operators.skew import count_copies
+from lotwatch.plans.alerts.soldout import full_lot_days
+from lotwatch.settings import DEFAULTS
+from lotwatch.sources.tables import Tables
 from tests.support import assert_meets_definition, assert_same_rows, rows_of
 
 
@@ -121,3 +124,19 @@ def test_no_task_holds_much_of_a_large_price_calendar(outgrown, sample):
     rows = jobs.effective_daily_price(outgrown, sample)
     assert largest_share_of_a_task(rows) < 0.1
     assert_meets_definition(rows, jobs.effective_daily_price, sample)
+
+
+def test_a_run_shuffles_the_slots_of_ordinary_schedules_only_twice(outgrown, source_of):
+    source = source_of(
+        schedules=[(n, n // 2, None, None) for n in range(1000)],
+        rolling_availability=[(n, DEFAULTS.today, "08:00:00", 10, 9, 1) for n in range(1000)],
+    )
+    days = full_lot_days(Tables(outgrown, source), DEFAULTS)
+    # The third shuffle is that of the schedules.
+    assert plan_of(days).count("Exchange ") == 3
+    assert days.count() == 500
+
+
+def test_busy_and_ordinary_schedules_together_give_the_whole_report(outgrown, any_source):
+    job = jobs.soldout_detail
+    assert_meets_definition(job(outgrown, any_source), job, any_source)
