@@ -20,7 +20,7 @@ from lotwatch.operators.listings import (
     schedule_owners,
     with_lot,
 )
-from lotwatch.operators.sizing import spread, tasks_for
+from lotwatch.operators.sizing import spread, streamed_join, tasks_for
 from lotwatch.operators.skew import fits_broadcast, is_hot, salted_join, skew_join
 from lotwatch.session import materialize
 from lotwatch.settings import Settings
@@ -45,45 +45,52 @@ def daily_envelope(
     schedules: DataFrame,
     maxima: Sequence[str] = (),
     per: Sequence[str] = (),
-    rescan: bool = False,
+    rescan: bool = True,
 ) -> DataFrame:
     """The extremes of each lot-day's time slices, and the ``maxima`` of columns of either input.
 
     If the schedules are few enough to broadcast, slots go straight to their lot. Otherwise they
-    are condensed per schedule first, so that the largest table is shuffled only in reduced form
-    and a schedule that reports by the minute weighs no more in the join than any other. Columns
-    ``per`` tell several states of the same slots apart.
+    are condensed per schedule on the way. Columns ``per`` tell several states of the same slots
+    apart.
 
-    Condensed rows are nearly as many as the lot-days, so for a large table the join and the last
-    aggregate run in separate tasks, whose number follows the table's size.
+    A day has few slots, so a task that condenses them holds much of what it reads. A large table
+    is therefore shuffled first, into tasks whose number follows its size. Only the slots of the
+    busiest schedules or lots are condensed in the scan, so that they swamp no task.
 
-    With ``rescan``, for slots that are cheap to read three times, only those of the busiest
-    schedules are condensed before the join, which spares all others a shuffle.
+    Setting those apart reads ``slots`` up to three times. Turn ``rescan`` off for slots that are
+    costly to compute and free of repeats: they are read once, and shuffled by schedule and date.
     """
     of_slots = [name for name in maxima if name in slots.columns]
     of_schedules = [name for name in maxima if name not in of_slots]
     owners = schedule_owners(schedules, *of_schedules)
     counts = {name: F.col(column) for name, (_, column) in _EXTREMES.items()}
     slices = slots.where(is_time_slice()).withColumns(counts)
-    if fits_broadcast(owners):
-        return merge_envelopes(slices.join(owners, "schedule_id"), [*LOT_DAY, *per], maxima)
+    schedule_day, lot_day = [*SCHEDULE_DAY, *per], [*LOT_DAY, *per]
     n_tasks = tasks_for(slots)
 
-    def condensed(rows: DataFrame) -> DataFrame:
-        return merge_envelopes(rows, [*SCHEDULE_DAY, *per], of_slots)
-
     def owned(rows: DataFrame) -> DataFrame:
-        left, right = (spread(side, n_tasks, "schedule_id") for side in (rows, owners))
-        return left.join(right, "schedule_id")
-
-    if rescan:
-        busy = is_hot(slices, ["schedule_id"])
-        early = condensed(slices.where(busy))
-        joined = owned(slices.where(~busy).select(early.columns).union(early))
-        days = merge_envelopes(joined, ["schedule_id", *LOT_DAY, *per], maxima).drop("schedule_id")
+        return streamed_join(rows, owners, n_tasks, "schedule_id")
+
+    if fits_broadcast(owners):
+        parts = slices.join(owners, "schedule_id")
+        if n_tasks and rescan:
+            parts = _condense_busy(parts, "lot_id", lot_day, maxima)
+    elif rescan:
+        joined = owned(_condense_busy(slices, "schedule_id", schedule_day, of_slots))
+        parts = merge_envelopes(joined, ["schedule_id", *lot_day], maxima).drop("schedule_id")
     else:
-        days = owned(condensed(slices))
-    return merge_envelopes(spread(days, n_tasks, *LOT_DAY), [*LOT_DAY, *per], maxima)
+        gathered = spread(slices, n_tasks, *schedule_day)
+        parts = owned(merge_envelopes(gathered, schedule_day, of_slots))
+    return merge_envelopes(spread(parts, n_tasks, *LOT_DAY), lot_day, maxima)
+
+
+def _condense_busy(
+    parts: DataFrame, owner: str, keys: Sequence[str], maxima: Sequence[str]
+) -> DataFrame:
+    """The ``parts`` of each hot ``owner`` merged by ``keys``, and all others as they are."""
+    busy = is_hot(parts, [owner])
+    merged = merge_envelopes(parts.where(busy), keys, maxima)
+    return parts.where(~busy).select(merged.columns).union(merged)
 
 
 def merge_envelopes(parts: DataFrame, keys: Sequence[str], maxima: Sequence[str] = ()) -> DataFrame:
@@ -226,4 +233,5 @@ def refreshed_lot_days(
     wanted = materialize(schedule_days(days, schedules))
     stored = salted_join(slots.where(is_time_slice()), wanted, SCHEDULE_DAY, "left_semi").distinct()
     kept = skew_join(stored, newest, SLOT, "left_anti")
-    return daily_envelope(stack([kept, newest.join(wanted, SCHEDULE_DAY, "left_semi")]), schedules)
+    current = stack([kept, newest.join(wanted, SCHEDULE_DAY, "left_semi")])
+    return daily_envelope(current, schedules, rescan=False)

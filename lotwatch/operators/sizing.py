@@ -17,6 +17,10 @@ TASK_BYTES_KEY = "spark.lotwatch.storedBytesPerTask"
 _TASK_BYTES = 8 * 2**20
 # Neighbouring rows compress well, so 2 ** _BLOCK_BITS of them share a position.
 _BLOCK_BITS = 10
+# To shuffle into more tasks than this setting names, a task buffers all the rows that it sends.
+_UNBUFFERED_TASKS_KEY = "spark.shuffle.sort.bypassMergeThreshold"
+# Tasks with up to this many times their share of rows take less memory than a buffered split.
+_MOST_FILL = 4
 
 
 def tasks_for(rows: DataFrame, fan_out: int = 1) -> int | None:
@@ -38,6 +42,22 @@ def spread(rows: DataFrame, n_tasks: int | None, *keys: str) -> DataFrame:
     return rows.repartition(n_tasks, *keys) if n_tasks else rows
 
 
+def streamed_join(rows: DataFrame, lookup: DataFrame, n_tasks: int | None, key: str) -> DataFrame:
+    """Join ``rows`` that call for ``n_tasks``, if given, to a ``lookup`` of few rows per ``key``.
+
+    Such rows are not sorted: they pass a hash table of the task's share of the lookup. Fewer and
+    fuller tasks are used where that spares the senders their buffers.
+    """
+    if not n_tasks:
+        return rows.join(lookup, key)
+    n_tasks = max(n_tasks, tasks_for(lookup) or 0)
+    unbuffered = int(rows.sparkSession.sparkContext.getConf().get(_UNBUFFERED_TASKS_KEY, "200"))
+    if n_tasks <= unbuffered * _MOST_FILL:
+        n_tasks = min(n_tasks, unbuffered)
+    left, right = (spread(side, n_tasks, key) for side in (rows, lookup))
+    return left.join(right.hint("shuffle_hash"), key)
+
+
 def sorted_in_tasks(scanned: DataFrame, column: str) -> DataFrame:
     """Rows straight from a scan, in order of ``column`` within each task.
 

@@ -55,7 +55,7 @@ def full_lot_days(tables: Tables, settings: Settings) -> DataFrame:
     This is all that the reports need of the availability table, and it is a small share of it.
     """
     coming = tables.rolling_availability.where(F.col("avail_date") >= settings.today)
-    return daily_envelope(coming, tables.schedules, rescan=True).where(
+    return daily_envelope(coming, tables.schedules).where(
         is_sold_out("max_booked", settings.threshold) | is_sold_out(
             "min_booked", settings.threshold
         )

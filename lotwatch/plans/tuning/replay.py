@@ -82,7 +82,8 @@ def soldout_alert_backfill(
     def sold_out(envelope: DataFrame) -> DataFrame:
         return sold_out_days(envelope, tables.listings, tables.listing_attrs, settings)
 
-    in_the_end = sold_out(daily_envelope(newest_readings(readings.where(past)), tables.schedules))
+    last_readings = newest_readings(readings.where(past))
+    in_the_end = sold_out(daily_envelope(last_readings, tables.schedules, rescan=False))
     run_before = F.lag("run_ts").over(Window.partitionBy(*LOT_DAY).orderBy("run_ts"))
     alerts = (
         sold_out(_envelopes_by_run(readings, tables.schedules, runs))
@@ -179,7 +180,7 @@ def _envelopes_by_run(readings: DataFrame, schedules: DataFrame, runs: DataFrame
     one task, so the repeats pass no shuffle. The runs, a few a day, go to every task.
     """
     slots = _as_runs_knew_them(readings, runs)
-    periods = daily_envelope(slots, schedules, per=["after", "until"])
+    periods = daily_envelope(slots, schedules, per=["after", "until"], rescan=False)
     cores = runs.sparkSession.sparkContext.defaultParallelism
     gathered = spread(periods, tasks_for(readings, _RUNS_PER_READING) or cores, *LOT_DAY)
     known = join_periods(F.broadcast(runs), "run_gmt", gathered)

@@ -169,7 +169,7 @@ def _by_date(tables: Tables, buckets: int) -> tuple[int, Column]:
 
 
 def _sold_out(newest: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    envelope = daily_envelope(newest, tables.schedules, maxima=["changed_at"])
+    envelope = daily_envelope(newest, tables.schedules, maxima=["changed_at"], rescan=False)
     return sold_out_days(envelope, tables.listings, tables.listing_attrs, settings)
 
 

@@ -1,13 +1,15 @@
 """What keeps a task's memory and a job's shuffles small as the tables grow."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lotwatch import jobs
-from lotwatch.operators.sizing import sorted_in_tasks
+from lotwatch.operators.availability import daily_envelope
+from lotwatch.operators.sizing import sorted_in_tasks, streamed_join
 from lotwatch.operators.skew import count_copies
 from lotwatch.plans.alerts.soldout import full_lot_days
 from lotwatch.settings import DEFAULTS
@@ -25,6 +27,15 @@ def outgrown(spark):
     return session
 
 
+@pytest.fixture(params=["-1", "10m"], ids=["shuffled", "broadcast"])
+def tiny_tasks(spark, request):
+    """A session in which any table counts as large, without and with broadcasts."""
+    session = spark.newSession()
+    session.conf.set("spark.lotwatch.storedBytesPerTask", "200")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", request.param)
+    return session
+
+
 @pytest.fixture
 def written(spark, monkeypatch):
     """The frames that are written during a test."""
@@ -54,6 +65,19 @@ def largest_share_of_a_task(rows):
     return tasks.value_counts(normalize=True).max()
 
 
+def evenly_booked():
+    """The tables of 500 lots with two schedules each, which all report alike often."""
+    return {
+        "schedules": [(n, n // 2, None, None) for n in range(1000)],
+        "rolling_availability": [
+            (n, DEFAULTS.today + timedelta(day), f"{hour}:00:00", n, hour + day, n - hour)
+            for n in range(1000)
+            for day in range(2)
+            for hour in (10, 18)
+        ],
+    }
+
+
 def test_replay_shuffles_no_reading_once_per_run(outgrown, sample, written):
     job = jobs.soldout_alert_backfill
     assert_meets_definition(job(outgrown, sample), job, sample)
@@ -140,3 +164,39 @@ def test_a_run_shuffles_the_slots_of_ordinary_schedules_only_twice(outgrown, sou
 def test_busy_and_ordinary_schedules_together_give_the_whole_report(outgrown, any_source):
     job = jobs.soldout_detail
     assert_meets_definition(job(outgrown, any_source), job, any_source)
+
+
+def test_slots_are_condensed_only_in_sized_tasks(tiny_tasks, source_of):
+    source = source_of(**evenly_booked())
+    rows = jobs.availability_envelope(tiny_tasks, source)
+    stages = plan_of(rows).split("Exchange ")
+    (scan,) = (stage for stage in stages if "rolling_availability" in stage)
+    assert "Aggregate" not in scan
+    assert "Sort" not in plan_of(rows)
+    assert not re.search(r"Exchange .*avail_date.*ENSURE_REQUIREMENTS", plan_of(rows))
+    assert_meets_definition(rows, jobs.availability_envelope, source)
+
+
+def test_a_flood_of_one_slot_is_condensed_before_its_shuffle(tiny_tasks, source_of):
+    tables = evenly_booked()
+    tables["rolling_availability"] += [(7, DEFAULTS.today, "12:00:00", None, 99, -50)] * 4000
+    source = source_of(**tables)
+    rows = jobs.availability_envelope(tiny_tasks, source)
+    scans = [stage for stage in plan_of(rows).split("Exchange ") if "rolling_availability" in stage]
+    assert any("partial_max" in scan for scan in scans)
+    assert_meets_definition(rows, jobs.availability_envelope, source)
+
+
+def test_slots_that_are_read_once_are_condensed_in_sized_tasks_too(tiny_tasks, source_of):
+    source = source_of(**evenly_booked())
+    tables = Tables(tiny_tasks, source)
+    rows = daily_envelope(tables.rolling_availability, tables.schedules, rescan=False)
+    assert plan_of(rows).count("rolling_availability") == 1
+    assert not re.search(r"Exchange .*avail_date.*ENSURE_REQUIREMENTS", plan_of(rows))
+    assert_meets_definition(rows, jobs.availability_envelope, source)
+
+
+@pytest.mark.parametrize(("wanted", "used"), [(50, 50), (500, 200), (5000, 5000)])
+def test_a_streamed_join_fills_tasks_only_a_few_times_to_spare_buffers(outgrown, wanted, used):
+    joined = streamed_join(outgrown.range(100), outgrown.range(10), wanted, "id")
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(joined)) == [str(used)] * 2
