@@ -14,6 +14,7 @@ from lotwatch.operators.availability import (
 )
 from lotwatch.operators.listings import counting_rules
 from lotwatch.operators.sizing import spread, tasks_for
+from lotwatch.operators.skew import fits_broadcast
 from lotwatch.session import new_folder
 from lotwatch.settings import DEFAULTS, Settings
 from lotwatch.sinks.table import StoredTable
@@ -110,5 +111,8 @@ def _by_lot(days: DataFrame, tables: Tables) -> DataFrame:
 
 def _ruled_lot_days(tables: Tables, settings: Settings) -> DataFrame:
     rules = counting_rules(tables.listing_attrs, settings.counting_rule_key).distinct()
+    if tasks_for(tables.rolling_availability) and not fits_broadcast(rules):
+        # A lot has at most two rules but many dates, so tasks hold the rules and sort nothing.
+        rules = rules.hint("shuffle_hash")
     envelope = daily_envelope(tables.rolling_availability, tables.schedules)
     return apply_counting_rules(envelope, rules)

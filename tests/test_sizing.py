@@ -200,3 +200,12 @@ def test_slots_that_are_read_once_are_condensed_in_sized_tasks_too(tiny_tasks, s
 def test_a_streamed_join_fills_tasks_only_a_few_times_to_spare_buffers(outgrown, wanted, used):
     joined = streamed_join(outgrown.range(100), outgrown.range(10), wanted, "id")
     assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(joined)) == [str(used)] * 2
+
+
+def test_lot_days_meet_their_rules_without_a_sort(tiny_tasks, source_of, written):
+    key = DEFAULTS.counting_rule_key
+    rules = [(lot, key, value) for lot in range(400) for value in ("yes", "YES", None)[lot % 3 :]]
+    source = source_of(**evenly_booked(), listing_attrs=rules)
+    rows = jobs.lot_day_utilization(tiny_tasks, source)
+    assert "Sort" not in plan_of(written[-1])
+    assert_meets_definition(rows, jobs.lot_day_utilization, source)
