@@ -9,7 +9,6 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,10 +86,11 @@ class AlertRun:
         tables, settings, spark = self._tables, self.settings, self._tables.spark
         tables.verify(SNAPSHOT_TABLES)
         with scratch_scope(spark):
-            # Each of the two large tables is read once, for its detail report and its summary.
-            find_full_days = partial(materialize, soldout.full_lot_days(tables, settings))
-            full_days, recent = concurrently(spark, call, [find_full_days, self._write_prices])
+            # Each of the two large tables is reduced once, for its detail report and its summary.
+            # A stop loses the scratch tables, so neither is made before its outputs are due.
+            recent = self._write_prices()
             on_stored("price_update_detail")
+            full_days = materialize(soldout.full_lot_days(tables, settings))
             writers = [self._write_soldout, partial(self._write_digest, recent)]
             concurrently(spark, lambda write: write(full_days), writers)
             on_stored("soldout_detail")

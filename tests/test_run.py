@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from lotwatch import Tables, jobs
+from lotwatch.plans.alerts import soldout
 from lotwatch.plans.alerts.expiry import expirable_folders, expire_replaced
 from lotwatch.plans.alerts.message import SUBJECT
 from lotwatch.plans.alerts.on_demand import report_on_demand
@@ -117,6 +119,25 @@ def test_stopped_run_keeps_its_window_and_doubles_nothing(
     assert run.soldout_attachment.read().count() == len(ask(odd, "FROM soldout_detail_report"))
 
 
+@pytest.mark.parametrize("any_source", ["odd", "empty"], indirect=True)
+def test_run_that_stops_after_its_prices_condenses_availability_only_on_restart(
+    spark, any_source, output, monkeypatch
+):
+    condense = Mock(wraps=soldout.daily_envelope)
+    monkeypatch.setattr(soldout, "daily_envelope", condense)
+    stopped = AlertRun(Tables(spark, any_source), output, DEFAULTS, DEFAULTS.last_run)
+    with pytest.raises(Stopped):
+        stopped.execute(on_stored=Mock(side_effect=Stopped))
+    assert (stopped.price_attachment.version, condense.call_count) == (1, 0)
+
+    run = AlertRun(Tables(spark, any_source), output, DEFAULTS, DEFAULTS.last_run)
+    run.execute()
+    assert condense.call_count == 1
+    assert_meets_definition(run.price_attachment.read(), jobs.price_update_csv_export, any_source)
+    assert_meets_definition(run.soldout_attachment.read(), jobs.soldout_csv_export, any_source)
+    assert_meets_definition(run.digest.read(), jobs.alert_digest, any_source)
+
+
 def test_run_fails_on_a_damaged_source_and_leaves_the_state(spark, odd, output):
     tables = {name: Tables(spark, odd).read(name) for name in SNAPSHOT_TABLES}
     tables["rolling_availability"] = tables["rolling_availability"].drop("booked")
