@@ -8,10 +8,10 @@ history row by row, use ``salted_join`` or ``tag_repeats``.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from lotwatch.operators.frames import stack, unused_name
+from lotwatch.operators.frames import one_row, stack, unused_name
 from lotwatch.operators.sizing import spread, tasks_for
 
 # A key is salted from this share of the rows on.
@@ -71,33 +71,56 @@ def tag_repeats(scanned: DataFrame, tag: str) -> DataFrame:
     return scanned.withColumn(tag, _row_tag())
 
 
-def count_copies(scanned: DataFrame) -> DataFrame:
+def count_copies(scanned: DataFrame, seen: Observation | None = None) -> DataFrame:
     """Each distinct row of a stored table, with its ``count``.
 
     Where most rows are unique, counting before the shuffle only holds a whole split in memory. A
     large table is therefore shuffled first, except for rows so frequent as to swamp a task.
+    Finding those takes a scan, unless ``observe_keys`` has ``seen`` the whole rows being stored.
     """
     columns, parts = scanned.columns, [scanned]
     if n_tasks := tasks_for(scanned):
-        hot = is_hot(scanned, columns)
+        hot = is_hot(scanned, columns, seen)
         parts = [spread(scanned.where(~hot), n_tasks, *columns), scanned.where(hot)]
     return stack(part.groupBy(*columns).count() for part in parts)
 
 
-def is_hot(rows: DataFrame, keys: list[str]) -> Column:
-    """Whether a row's ``keys`` are among those that one scan of ``rows`` finds to be hot."""
+def observe_keys(rows: DataFrame, keys: list[str], seen: Observation) -> DataFrame:
+    """Have the next action on ``rows`` count them as ``n_rows`` and sketch them for ``is_hot``."""
+    tracked, reported = map(F.lit, _sketch_sizes(HOT_SHARE))
+    frequent = F.call_function("approx_top_k", F.xxhash64(*keys), reported, tracked)
+    return rows.observe(seen, frequent.alias("frequent"), F.count("*").alias("n_rows"))
+
+
+def is_hot(rows: DataFrame, keys: list[str], seen: Observation | None = None) -> Column:
+    """Whether a row's ``keys`` are hot, by one scan of ``rows`` or as they were ``seen`` before."""
     key = F.xxhash64(*keys)
-    return key.isin([row.value for row in frequent_values(rows, key, HOT_SHARE).collect()])
+    return key.isin([row.value for row in frequent_values(rows, key, HOT_SHARE, seen).collect()])
 
 
-def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
+def frequent_values(
+    rows: DataFrame, value: Column, share: float, seen: Observation | None = None
+) -> DataFrame:
     """Each ``value`` that more than ``share`` of the rows have, with ``approx_rows`` of ``n_rows``.
 
     One scan does it, and shuffles only frequent-items sketches. A sketch that tracks ``k`` values
     miscounts by at most ``2.625 / k`` of the rows. It is sized to miscount by less than a quarter
     of ``share`` and cut at three quarters, so no value below half of ``share`` is reported.
+    Values that were ``seen`` by such a sketch during an earlier action are not scanned again.
     """
-    tracked, reported = math.ceil(12 / share), math.ceil(2 / share)
+    tally = _observed_tally(rows, seen) if seen else _scanned_tally(rows, value, share)
+    counted = tally.select(F.inline("frequent").alias("value", "approx_rows"), "n_rows")
+    return counted.where(F.col("approx_rows") >= F.col("n_rows") * (0.75 * share))
+
+
+def _observed_tally(rows: DataFrame, seen: Observation) -> DataFrame:
+    pairs = (F.struct(*map(F.lit, pair)) for pair in seen.get["frequent"])
+    frequent = F.array(*pairs).cast("array<struct<item: bigint, count: bigint>>")
+    return one_row(rows.sparkSession, frequent=frequent, n_rows=F.lit(seen.get["n_rows"]))
+
+
+def _scanned_tally(rows: DataFrame, value: Column, share: float) -> DataFrame:
+    tracked, reported = _sketch_sizes(share)
     merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
         rows.select(value.alias("value"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
@@ -112,11 +135,14 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
             F.expr(f"approx_top_k_estimate({merged}, {reported})").alias("frequent"),
             F.sum("n_rows").alias("n_rows"),
         )
-        .select(F.inline("frequent").alias("value", "approx_rows"), "n_rows")
-        .where(F.col("approx_rows") >= F.col("n_rows") * (0.75 * share))
     )
 
 
+def _sketch_sizes(share: float) -> tuple[int, int]:
+    """How many values a sketch for ``share`` tracks, and how many of them it reports."""
+    return math.ceil(12 / share), math.ceil(2 / share)
+
+
 def _row_tag() -> Column:
     """A hash of a row's position. A retried scan reads in the same order, so it tags alike."""
     return F.xxhash64(F.monotonically_increasing_id())

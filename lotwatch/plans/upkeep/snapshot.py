@@ -1,10 +1,12 @@
 """Loading the source tables into checked tables of the library's own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.operators.frames import stack
-from lotwatch.operators.skew import count_copies
+from lotwatch.operators.skew import count_copies, observe_keys
 from lotwatch.session import concurrently, new_folder
 from lotwatch.sinks.versions import StoredFolder
 from lotwatch.sources.schemas import SCHEMAS, SNAPSHOT_TABLES
@@ -49,14 +51,19 @@ def _load(tables: Tables, name: str, folder: str) -> DataFrame:
     rows, required = tables.read(name), REQUIRED_COLUMNS[name]
     complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in required))
     null_column = F.coalesce(*(F.when(F.isnull(column), column) for column in required))
-    loaded = write_source_table(rows.where(complete), folder, name)
+    # Every row that is read goes to one of the two writes, and is counted on its way there.
+    kept, set_aside = Observation(), Observation()
+    observe = partial(observe_keys, keys=rows.columns, seen=kept)
+    loaded = write_source_table(rows.where(complete), folder, name, observe)
     rejected = rows.where(~complete).withColumn("null_column", null_column)
+    rejected = rejected.observe(set_aside, F.count("*").alias("n_rows"))
     rejected.write.parquet(_rejects_path(folder, name))
-    return _account(name, rows.count(), loaded, rejected_rows(tables.spark, folder, name))
+    n_read = kept.get["n_rows"] + set_aside.get["n_rows"]
+    copies = count_copies(loaded, kept).select("count")
+    return _account(name, n_read, copies, rejected_rows(tables.spark, folder, name))
 
 
-def _account(name: str, n_read: int, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
-    copies = count_copies(loaded).select("count")
+def _account(name: str, n_read: int, copies: DataFrame, rejected: DataFrame) -> DataFrame:
     n_loaded = F.zeroifnull(F.sum("count"))
     return stack([copies, rejected.select("null_column")]).select(
         F.lit(name).alias("table_name"),

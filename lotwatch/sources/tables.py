@@ -1,7 +1,7 @@
 """The marketplace's tables as DataFrames."""
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,16 +115,24 @@ class Tables:
         return f"{self._folder}/{name}.parquet"
 
 
-def write_source_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Add a table to a new source folder, laid out for the reports, and return it as stored."""
+def write_source_table(
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    observe: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Add a table to a new source folder, laid out for the reports, and return it as stored.
+
+    ``observe`` comes after any shuffle, where neither sampling nor a retry shows it a row twice.
+    """
     if name == "schedule_prices":
         by_week = rows.withColumn(EDIT_WEEK, week_start(F.col("last_modified")))
-        writer = by_week.hint("rebalance", EDIT_WEEK).write.partitionBy(EDIT_WEEK)
+        writer = observe(by_week.hint("rebalance", EDIT_WEEK)).write.partitionBy(EDIT_WEEK)
     elif name == "rolling_availability":
         # In date order, the row groups and pages of past dates can be skipped.
-        writer = sorted_in_tasks(rows, "avail_date").write
+        writer = observe(sorted_in_tasks(rows, "avail_date")).write
     else:
-        writer = rows.write
+        writer = observe(rows).write
     writer.parquet(f"{folder}/{name}.parquet")
     return Tables(rows.sparkSession, folder).read(name)
 

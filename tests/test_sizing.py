@@ -8,11 +8,13 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lotwatch import jobs
+from lotwatch.operators import skew
 from lotwatch.operators.availability import daily_envelope
 from lotwatch.operators.sizing import sorted_in_tasks, streamed_join
 from lotwatch.operators.skew import count_copies
 from lotwatch.plans.alerts.soldout import full_lot_days
 from lotwatch.settings import DEFAULTS
+from lotwatch.sources.schemas import SNAPSHOT_TABLES
 from lotwatch.sources.tables import Tables
 from tests.support import assert_meets_definition, assert_same_rows, rows_of
 
@@ -97,6 +99,34 @@ def test_load_sorts_and_counts_availability_in_sized_tasks(outgrown, sample, wri
     assert_meets_definition(account, jobs.source_snapshot_load, sample)
 
 
+@pytest.mark.parametrize("any_source", ["odd", "empty"], indirect=True)
+def test_load_scans_no_table_just_to_count_or_sketch_it(spark, any_source, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.lotwatch.storedBytesPerTask", "200")
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("a scan to count"))
+    monkeypatch.setattr(skew, "_scanned_tally", lambda *_: pytest.fail("a scan to sketch"))
+    job = jobs.source_snapshot_load
+    assert_meets_definition(job(session, any_source), job, any_source)
+
+
+def test_load_counts_a_flood_of_one_row_before_its_shuffle(outgrown, source_of):
+    tables = evenly_booked()
+    tables["rolling_availability"] += [(7, DEFAULTS.today, "12:00:00", None, 99, -50)] * 1000
+    tables["rolling_availability"] += [(n, None, "12:00:00", n, n, n) for n in range(20_000)]
+    tables["rolling_availability"] += [(n, DEFAULTS.today, "", n, n, n) for n in range(20_000)]
+    source = source_of(**tables)
+    account = jobs.source_snapshot_load(outgrown, source)
+    flood = Tables(outgrown, source).rolling_availability.where("capacity IS NULL")
+    assert f"= {flood.select(F.xxhash64(*flood.columns)).first()[0]})" in plan_of(account)
+    assert_meets_definition(account, jobs.source_snapshot_load, source)
+
+
+def test_load_counts_a_table_that_cannot_hold_nulls(spark, empty):
+    tables = {name: Tables(spark, empty).read(name) for name in SNAPSHOT_TABLES}
+    tables["near_me"] = spark.range(3).selectExpr("1L AS listing_id", "id AS near_id")
+    assert ("near_me", 3, 3, 0, 0) in rows_of(jobs.source_snapshot_load(spark, tables))
+
+
 def test_a_row_that_fills_half_a_table_is_counted_early_and_sorted_in_parts(outgrown):
     rows = outgrown.range(60_000).select(F.when(F.col("id") % 2 == 0, F.col("id")).alias("key"))
     counted = count_copies(rows)
