soldout_alert_backfill: take readings through one chain of shuffles

Symptom: Replaying 0.04 GB of input wrote 204 MB of shuffle and read 208 MB.
Evidence: The readings were scanned and shuffled once for the alerts and again for came_true, and the alert path alone regrouped its rows nine times, including lot-days that never came near the threshold.
Fix: The final outcome is now one more point in time in the same pass, a slot's history and its schedule's day share a shuffle, and the unused free-space count and lot-days that cannot sell out are dropped early; only the list of runs is broadcast by hint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 844 -> 677 s, shuffle 2.10 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.37 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 242 -> 242 MB; at 6 GB of input CPU 2748 -> 1816 s, shuffle 12.88 -> 7.59 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.21 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 814 -> 772 MB; with hot keys, at 1 GB of input CPU 792 -> 740 s, shuffle 1.99 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.37 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 236 -> 235 MB.

@@ -46,6 +46,7 @@ def daily_envelope(
     maxima: Sequence[str] = (),
     per: Sequence[str] = (),
     rescan: bool = True,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The extremes of each lot-day's time slices, and the ``maxima`` of columns of either input.
 
@@ -59,6 +60,7 @@ def daily_envelope(
 
     Setting those apart reads ``slots`` up to three times. Turn ``rescan`` off for slots that are
     costly to compute and free of repeats: they are read once, and shuffled by schedule and date.
+    Slots that are spread that way already, over the given ``n_tasks``, are spared that shuffle.
     """
     of_slots = [name for name in maxima if name in slots.columns]
     of_schedules = [name for name in maxima if name not in of_slots]
@@ -66,7 +68,7 @@ def daily_envelope(
     counts = {name: F.col(column) for name, (_, column) in _EXTREMES.items()}
     slices = slots.where(is_time_slice()).withColumns(counts)
     schedule_day, lot_day = [*SCHEDULE_DAY, *per], [*LOT_DAY, *per]
-    n_tasks = tasks_for(slots)
+    n_tasks = n_tasks or tasks_for(slots)
 
     def owned(rows: DataFrame) -> DataFrame:
         return streamed_join(rows, owners, n_tasks, "schedule_id")
@@ -79,7 +81,7 @@ def daily_envelope(
         joined = owned(_condense_busy(slices, "schedule_id", schedule_day, of_slots))
         parts = merge_envelopes(joined, ["schedule_id", *lot_day], maxima).drop("schedule_id")
     else:
-        gathered = spread(slices, n_tasks, *schedule_day)
+        gathered = spread(slices, n_tasks, *SCHEDULE_DAY)
         parts = owned(merge_envelopes(gathered, schedule_day, of_slots))
     return merge_envelopes(spread(parts, n_tasks, *LOT_DAY), lot_day, maxima)
 
@@ -135,17 +137,28 @@ def is_sold_out(booked: str, threshold: int) -> Column:
     return (F.col("capacity") != 1) & (utilization(booked) >= threshold)
 
 
+def may_sell_out(threshold: int) -> Column:
+    """Whether an envelope's bookings could sell out a lot-day that it is a part of.
+
+    The other parts can only raise the capacity, or supply a missing one.
+    """
+    fullest = F.greatest(utilization("min_booked"), utilization("max_booked"))
+    return F.isnull("capacity") | (fullest >= threshold)
+
+
 def judge_lot_days(
     envelope: DataFrame,
     listings: DataFrame,
     attrs: DataFrame,
     settings: Settings,
     how: str = "inner",
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add ``sold_out``, true if any counting rule of the lot says so, and the lot's details.
 
     Only lots of an active location are judged. Those without a counting rule drop out as well,
     unless ``how`` is ``"left"``. Where a rule or the capacity is missing, ``sold_out`` may be null.
+    Given ``n_tasks``, the lot-days meet their lots in a ``streamed_join``.
     """
     watched = (
         lots_with_locations(listings)
@@ -153,15 +166,20 @@ def judge_lot_days(
         .select("lot_id", "location_id", "lot_status", "listing")
         .join(_rule_kinds(attrs, settings), "lot_id", how)
     )
-    judged = envelope.join(watched, "lot_id").withColumn("sold_out", _by_any_rule(settings))
-    return judged.drop("by_emptiest", "by_fullest")
+    ruled = streamed_join(envelope, watched, n_tasks, "lot_id")
+    return ruled.withColumn("sold_out", _by_any_rule(settings)).drop("by_emptiest", "by_fullest")
 
 
 def sold_out_days(
-    envelope: DataFrame, listings: DataFrame, attrs: DataFrame, settings: Settings
+    envelope: DataFrame,
+    listings: DataFrame,
+    attrs: DataFrame,
+    settings: Settings,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The lot-days of ``envelope`` that are sold out, each once."""
-    return judge_lot_days(envelope, listings, attrs, settings).where("sold_out").drop("sold_out")
+    judged = judge_lot_days(envelope, listings, attrs, settings, n_tasks=n_tasks)
+    return judged.where("sold_out").drop("sold_out")
 
 
 def sold_out_by_rule(envelope: DataFrame, attrs: DataFrame, settings: Settings) -> DataFrame:
@@ -192,10 +210,15 @@ def usable_readings(readings: DataFrame) -> DataFrame:
     return readings.where(is_time_slice() & has_usable_counts())
 
 
-def newest_readings(readings: DataFrame) -> DataFrame:
-    """Each slot's newest reading, whole: greatest ``changed_at``, then ``update_id``."""
-    newest = F.max(F.struct("changed_at", "update_id", *COUNTS)).alias("newest")
-    return readings.groupBy(*SLOT).agg(newest).select(*SLOT, "newest.*")
+def newest_reading() -> Column:
+    """Aggregate to the newest reading, whole: greatest ``changed_at``, then ``update_id``."""
+    return F.max(F.struct("changed_at", "update_id", *COUNTS))
+
+
+def newest_readings(readings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each slot's ``newest_reading``, or one for each value of the columns ``per``."""
+    newest = readings.groupBy(*SLOT, *per).agg(newest_reading().alias("newest"))
+    return newest.select(*SLOT, *per, "newest.*")
 
 
 def of_same_schedules(slots: DataFrame, readings: DataFrame) -> DataFrame:

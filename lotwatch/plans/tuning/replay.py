@@ -1,23 +1,26 @@
 """What the recorded runs reported, or would have under other settings."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotwatch.functions.clock import hours_before, seconds_between, to_gmt, week_start
+from lotwatch.functions.clock import hours_before, moment, seconds_between, to_gmt, week_start
 from lotwatch.functions.occupancy import is_time_slice
 from lotwatch.functions.text import is_inactive
 from lotwatch.operators.availability import (
-    COUNTS,
     LOT_DAY,
+    SCHEDULE_DAY,
     SLOT,
     daily_envelope,
+    may_sell_out,
     merge_envelopes,
+    newest_reading,
     newest_readings,
     sold_out_days,
 )
+from lotwatch.operators.frames import one_row, stack
 from lotwatch.operators.intervals import join_periods
 from lotwatch.operators.listings import with_lot
 from lotwatch.operators.ordered import value_periods, with_previous
@@ -32,6 +35,8 @@ from lotwatch.sources.tables import Source, Tables
 
 # About how many runs go by before a reading is replaced. It only sizes tasks.
 _RUNS_PER_READING = 6
+# A time by which every reading has arrived. No run has it, as runs start on whole seconds.
+_THE_END = datetime.max
 
 
 def price_alert_backfill(
@@ -78,16 +83,15 @@ def soldout_alert_backfill(
     runs = materialize(_runs(tables, settings).withColumnRenamed("until", "run_gmt"))
     readings = tables.availability_updates.where(is_time_slice())
     past = F.col("avail_date") < settings.today
-
-    def sold_out(envelope: DataFrame) -> DataFrame:
-        return sold_out_days(envelope, tables.listings, tables.listing_attrs, settings)
-
-    last_readings = newest_readings(readings.where(past))
-    in_the_end = sold_out(daily_envelope(last_readings, tables.schedules, rescan=False))
-    run_before = F.lag("run_ts").over(Window.partitionBy(*LOT_DAY).orderBy("run_ts"))
+    # A task holds its rows twice: in a sort and in an aggregate.
+    n_tasks = tasks_for(readings, fan_out=2) or spark.sparkContext.defaultParallelism
+    envelopes = _envelopes_by_run(readings, tables.schedules, runs, settings, n_tasks)
+    # A lot-day that is sold out in the end has a row without a run, ahead of its alerts.
+    in_order = Window.partitionBy(*LOT_DAY).orderBy(F.asc_nulls_first("run_ts"))
+    run_before = F.lag("run_ts").over(in_order)
     alerts = (
-        sold_out(_envelopes_by_run(readings, tables.schedules, runs))
-        .join(in_the_end.select(*LOT_DAY, F.lit(True).alias("full")), LOT_DAY, "left")
+        sold_out_days(envelopes, tables.listings, tables.listing_attrs, settings, n_tasks)
+        .join(F.broadcast(runs), "run_ts", "left")
         .select(
             "run_ts",
             *LOT_DAY,
@@ -95,8 +99,9 @@ def soldout_alert_backfill(
             "min_booked",
             "max_booked",
             (~run_before.eqNullSafe(F.col("last_run"))).alias("is_new"),
-            F.when(past, F.col("full").isNotNull()).alias("came_true"),
+            F.when(past, F.first("run_ts").over(in_order).isNull()).alias("came_true"),
         )
+        .where(F.col("run_ts").isNotNull())
     )
     path = output or new_folder(spark, "soldout_alert_history")
     return _replace_runs(path, week_start(F.col("run_ts")), runs, alerts)
@@ -173,43 +178,58 @@ def _replace_runs(path: str, partition: Column, runs: DataFrame, alerts: DataFra
     return history.read()
 
 
-def _envelopes_by_run(readings: DataFrame, schedules: DataFrame, runs: DataFrame) -> DataFrame:
-    """The envelope of each coming lot-day as each run knew it.
+def _envelopes_by_run(
+    readings: DataFrame, schedules: DataFrame, runs: DataFrame, settings: Settings, n_tasks: int
+) -> DataFrame:
+    """The envelope of each coming lot-day that may ever be sold out, as each run knew it.
+
+    Rows without a ``run_ts`` hold the past lot-days as all readings have them in the end.
 
     A reading holds for many runs. It is repeated for them only once its lot-day is gathered in
     one task, so the repeats pass no shuffle. The runs, a few a day, go to every task.
     """
-    slots = _as_runs_knew_them(readings, runs)
-    periods = daily_envelope(slots, schedules, per=["after", "until"], rescan=False)
-    cores = runs.sparkSession.sparkContext.defaultParallelism
-    gathered = spread(periods, tasks_for(readings, _RUNS_PER_READING) or cores, *LOT_DAY)
-    known = join_periods(F.broadcast(runs), "run_gmt", gathered)
-    coming = known.where(F.col("avail_date") >= F.col("run_ts").cast("date"))
-    return merge_envelopes(coming, [*LOT_DAY, "run_ts", "last_run"])
-
-
-def _as_runs_knew_them(readings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each slot's newest reading for the runs ``after`` one GMT time and ``until`` another.
+    spark, past = runs.sparkSession, F.col("avail_date") < settings.today
+    slots = _as_runs_knew_them(readings, runs, past, n_tasks)
+    per = ["since", "replaced"]
+    states = daily_envelope(slots, schedules, per=per, rescan=False, n_tasks=n_tasks)
+    ever_full = F.bool_or(may_sell_out(settings.threshold)).over(Window.partitionBy(*LOT_DAY))
+    candidates = states.withColumn("ever_full", ever_full).where("ever_full")
+    cores = spark.sparkContext.defaultParallelism
+    gathered = spread(candidates, tasks_for(readings, _RUNS_PER_READING) or cores, *LOT_DAY)
+    times = stack([runs, one_row(spark, run_gmt=moment(_THE_END))])
+    known = join_periods(F.broadcast(times), "run_gmt", _with_periods(gathered))
+    coming = F.col("avail_date") >= F.col("run_ts").cast("date")
+    asked = known.where(F.when(F.isnull("run_ts"), past).otherwise(coming))
+    return merge_envelopes(asked, [*LOT_DAY, "run_ts"])
+
+
+def _as_runs_knew_them(
+    readings: DataFrame, runs: DataFrame, past: Column, n_tasks: int
+) -> DataFrame:
+    """Each slot's newest reading ``since`` a run's GMT time, and when it is ``replaced``, if ever.
 
-    Readings between two runs are condensed first, so a slot has at most a row per run.
+    Readings between two runs are condensed first, so a slot has at most a row per run. Those that
+    follow the last run count in the end, and only for ``past`` dates. The rows are gathered as
+    ``daily_envelope`` needs them next, so that one shuffle serves both.
     """
-    newest = F.max(F.struct("changed_at", "update_id", *COUNTS)).alias("newest")
-    in_order, tick = Window.partitionBy(*SLOT).orderBy("run_gmt"), F.lit(timedelta.resolution)
+    since = F.coalesce("run_gmt", F.when(past, moment(_THE_END)))
+    timed = _with_next(readings, "received_at", runs.select("run_gmt")).withColumn("since", since)
+    # No alert shows the free spaces, and Spark cannot prune them from a whole reading.
+    needed = timed.where(F.col("since").isNotNull()).withColumn("available", F.lit(0))
+    gathered = spread(newest_readings(needed, per=["since"]), n_tasks, *SCHEDULE_DAY)
+    in_order = Window.partitionBy(*SLOT).orderBy("since")
+    known = {"newest": newest_reading().over(in_order), "replaced": F.lead("since").over(in_order)}
+    return gathered.withColumns(known).select(*SLOT, "newest.*", "since", "replaced")
+
+
+def _with_periods(states: DataFrame) -> DataFrame:
+    """Each state with the GMT periods in which it counts: for the runs, and maybe in the end."""
+    end, tick = moment(_THE_END), F.lit(timedelta.resolution)
     # In no time zone does a run still ask about a date two days after it began in GMT.
     outdated = F.date_add("avail_date", 2).cast("timestamp_ntz")
-    return (
-        _with_next(readings, "received_at", runs.select("run_gmt"))
-        .where(F.col("run_gmt").isNotNull())
-        .groupBy(*SLOT, "run_gmt")
-        .agg(newest)
-        .withColumn("newest", F.max("newest").over(in_order))
-        .select(
-            *SLOT,
-            "newest.*",
-            (F.col("run_gmt") - tick).alias("after"),
-            (F.least(F.lead("run_gmt").over(in_order), outdated) - tick).alias("until"),
-        )
-    )
+    for_runs = F.col("since") - tick, F.least("replaced", outdated) - tick
+    in_the_end = end - tick, F.when(F.isnull("replaced"), end)
+    return states.select("*", F.stack(F.lit(2), *for_runs, *in_the_end).alias("after", "until"))
 
 
 def _runs(tables: Tables, settings: Settings) -> DataFrame:

@@ -86,6 +86,15 @@ def test_replay_shuffles_no_reading_once_per_run(outgrown, sample, written):
     assert not re.search(r"Exchange hashpartitioning\(.*avail_date.*run_ts", plan_of(written[-1]))
 
 
+@pytest.mark.parametrize("any_source", ["odd", "empty"], indirect=True)
+def test_replay_takes_alerts_and_outcomes_through_the_same_shuffles(outgrown, any_source, written):
+    job = jobs.soldout_alert_backfill
+    assert_meets_definition(job(outgrown, any_source), job, any_source)
+    plan = plan_of(written[-1])
+    assert plan.count("/availability_updates.parquet") == 1
+    assert len(re.findall(r"Exchange hashpartitioning\(schedule_id#\w+, avail_date", plan)) == 2
+
+
 def test_picked_counts_are_joined_and_condensed_in_sized_tasks(outgrown, sample):
     rows = jobs.attr_conditional_pick(outgrown, sample)
     assert sized_shuffles(rows) == [["lot_id", "avail_date"], ["schedule_id"], ["schedule_id"]]

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +133,25 @@ def test_backfill_replaces_the_replayed_runs_and_keeps_the_others(spark, source_
     assert replay("2025-03-01 11:00:00") == [6, 11]
     assert replay("2025-03-01 11:00:00") == [6, 11]
     assert replay("2025-03-01 06:00:00", replace(DEFAULTS, price_lookback_hours=0)) == [11]
+
+
+def test_soldout_backfill_judges_every_pair_of_odd_counts_however_late(spark, source_of):
+    # The missing, negative and contradictory counts are made up for the test.
+    counts = list(product([None, -3, 0, 1, 10], [None, -5, 0, 1, 9]))
+    arrivals = [at("2025-03-01 15:00"), at("2025-03-20 00:00")]
+    days = [date(2025, 3, 2), DEFAULTS.today]
+    cases = dict(enumerate(product(counts, counts, ["10:00", "18:00"], arrivals, days), start=1))
+    early, readings = at("2025-03-01 01:00"), []
+    for lot, (first, second, end_time, received, day) in cases.items():
+        readings.append((2 * lot, lot, day, "10:00", *first, None, early, early))
+        readings += [(2 * lot + 1, lot, day, end_time, *second, 3, early, received)] * 2
+    source = source_of(
+        run_state=[(hour, f"2025-03-01 {hour:02d}:00:00", early) for hour in (6, 11, 15)],
+        listings=[(n, 0 if n else None, "Inn", "Active", 45, None) for n in [0, *cases]],
+        listing_attrs=[(lot, 38, rule) for lot in cases for rule in ("yes", None)],
+        schedules=[(lot, lot, None, None) for lot in cases],
+        availability_updates=readings,
+    )
+    history = jobs.soldout_alert_backfill(spark, source)
+    assert_meets_definition(history, jobs.soldout_alert_backfill, source)
+    assert {row.came_true for row in history.collect()} == {True, False, None}
